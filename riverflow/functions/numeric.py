@@ -60,7 +60,7 @@ def lerp(start: ColumnOrName, end: ColumnOrName, share: Column) -> Column:
     return start + (as_column(end) - start) * share
 
 
-def sorted_quantile(values: ColumnOrName, quantile: float) -> Column:
+def sorted_quantile(values: ColumnOrName, quantile: Column) -> Column:
     """The quantile of an ascending, non-empty array, linear between neighbouring elements."""
     position = (F.size(values) - 1) * quantile
     below, above = F.floor(position).cast("int"), F.ceil(position).cast("int")

@@ -1,5 +1,8 @@
 """Jobs that load daily values and keep the stored archive and its catalogue up to date."""
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +10,7 @@ from riverflow.jobs.run import Run
 from riverflow.plans import archive
 from riverflow.runtime import materialise
 from riverflow.sources.schemas import SCHEMAS
-from riverflow.sources.snapshots import Snapshot
+from riverflow.sources.snapshots import Snapshot, SnapshotStore
 from riverflow.sources.text_files import scan_csv
 from riverflow.sources.upserts import UpsertTable
 
@@ -41,9 +44,8 @@ class DailyValueStore:
 
     def merge(self, daily_values: DataFrame, load: str) -> None:
         """Merge a named load of raw readings. A load that is already in changes nothing."""
-        if load not in self.table.loads():
-            tallies = archive.as_tallies(daily_values.select(*archive.SERIES_DAY, "reading", "loaded_at"))
-            self.table.merge(materialise(self._combine(tallies), "load"), load, self._combine)
+        tallies = archive.as_tallies(daily_values.select(*archive.SERIES_DAY, "reading", "loaded_at"))
+        self.table.merge(tallies, load, self._combine)
 
     def read(self) -> DataFrame:
         """Each day's mean finite ``reading``, the ``n_readings`` behind it and when the last row arrived."""
@@ -55,6 +57,14 @@ class DailyValueStore:
         )
 
 
+def snapshot_extents(run: Run, run_dates: Iterable[date]) -> SnapshotStore:
+    """Save, under each run date in turn, the extent of every series as the archive held it that morning."""
+    store = run.store("series_extents")
+    for run_date in run_dates:
+        store.save(archive.series_extents(run.tables.as_of(run_date)["daily_values"]), run_date)
+    return store
+
+
 def refresh_catalogue(run: Run) -> DataFrame:
     """Bring the stored catalogue, at first a copy of ``series_summary``, up to date with the readings held.
 

@@ -19,17 +19,18 @@ def run_met_monthly(run: Run) -> Stage:
     """Reduce the observations to one value per station, variable and month."""
     run.tables.check("met_observations")
     region = climate.in_region(run.tables["met_observations"], run.settings.station_box)
-    return run.publish("met_monthly", lambda: climate.monthly_first(region))
+    return run.table_stage("met_monthly", lambda: climate.monthly_first(region))
 
 
 def run_station_eto(run: Run) -> Stage:
     """Compute monthly ETo at each station."""
     monthly = run_met_monthly(run)
-    return run.publish("station_eto", lambda: climate.estimate_eto(monthly.rows(), run.settings), monthly)
+    return run.table_stage("station_eto", lambda: climate.estimate_eto(monthly.rows(), run.settings), monthly)
 
 
 def run_zone_eto(run: Run) -> Stage:
     """Interpolate monthly ETo to the centroid of each allocation zone."""
     run.tables.check("zones")
     stations = run_station_eto(run)
-    return run.publish("zone_eto", lambda: interpolate_eto(run.tables["zones"], stations.rows(), run.settings), stations)
+    zones = run.tables["zones"]
+    return run.table_stage("zone_eto", lambda: interpolate_eto(zones, stations.rows(), run.settings), stations)

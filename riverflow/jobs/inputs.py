@@ -9,7 +9,6 @@ from riverflow.functions.geometry import bounds
 from riverflow.jobs.run import Run
 from riverflow.plans import validation
 from riverflow.runtime import together
-from riverflow.sources.layers import scan_geometry
 from riverflow.sources.snapshots import Snapshot
 
 # The tables with geometry, and the column that names a feature in each.
@@ -20,7 +19,7 @@ def validate_inputs(run: Run) -> DataFrame:
     """Check schemas and rows, publish the failing rows, and return each check's counts."""
     checks = validation.input_checks(run.tables)
     run.tables.check(*checks, "dataset_types", "unit_catchments")
-    failures = run.store("input_failures").save(validation.failing_rows(run.tables, checks), run.run_date)
+    failures = run.save_table("input_failures", validation.failing_rows(run.tables, checks))
     return validation.count_failures(run.tables, checks, failures)
 
 
@@ -32,14 +31,15 @@ def export_layers(run: Run) -> DataFrame:
         together(run.spark, *(functools.partial(out.add_layer, name, run.tables[name]) for name in LAYER_KEYS))
 
     def inventory(name: str) -> DataFrame:
-        layer = scan_geometry(run.spark, saved.path(f"{name}.layer"))
+        layer = saved.layer(name)
         features = layer.features.select(
             F.lit(name).alias("layer"),
             F.col(LAYER_KEYS[name]).cast("string").alias("feature_key"),
             (F.col("piece") if layer.kind == "polygon" else F.lit(0)).alias("piece"),
             layer.vertices().alias("vertices"),
         )
-        return features.withColumns({"n_vertices": F.size("vertices").cast("long"), **bounds("vertices")}).drop("vertices")
+        measures = {"n_vertices": F.size("vertices").cast("long"), **bounds("vertices")}
+        return features.withColumns(measures).drop("vertices")
 
     saved = run.store("map_layers").write(run.run_date, write)
     return functools.reduce(DataFrame.unionByName, map(inventory, LAYER_KEYS))

@@ -4,33 +4,41 @@ Each stage saves its outputs under the run date and later stages read them from
 again on the same date reuses the stages that finished and redoes the rest.
 """
 
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from riverflow.jobs.run import Run, Stage
 from riverflow.plans import usage
 from riverflow.plans.catchments import Catchments, upstream_consents
+from riverflow.plans.consents import usage_ledger
 from riverflow.plans.flow import FlowEstimation, models_to_report
-from riverflow.plans.naturalisation import naturalise, site_daily_rates, site_take_curves
+from riverflow.plans.flow_reports import compare_runs
+from riverflow.plans.naturalisation import Naturalisation, naturalise, site_daily_rates, site_take_curves
 from riverflow.plans.sites import locate_sites
 from riverflow.runtime import materialise, together
-from riverflow.sources.layers import scan_geometry
-from riverflow.sources.sheets import scan_sheets, sink_sheets
+from riverflow.sources.sheets import scan_sheets, sink_sheets, to_long, to_wide
 from riverflow.sources.snapshots import Snapshot
 
 TAKES_TABLES = ("site_list", "sites", "consents", "reaches", "unit_catchments")
-USAGE_TABLES = (*TAKES_TABLES, "usage_monthly")
+METER_TABLES = ("restrictions", "dataset_types", "daily_values")
 FLOW_TABLES = ("site_list", "sites", "dataset_types", "series_summary", "daily_values")
 MEASURES = ("flow", "usage_rate", "natural_flow")
 
 
+def _usage_tables(run: Run) -> tuple[str, ...]:
+    return TAKES_TABLES + (METER_TABLES if run.settings.usage_from_meters else ("usage_monthly",))
+
+
 class NaturalisationJob:
-    """The stages of one run. Asking for a stage also runs, or reuses, those that it depends on."""
+    """The stages of one run. Asking for a stage also runs, or reuses, those that it depends on.
+
+    The schemas of ``needed_tables``, by default those of all four stages, are checked before anything is written.
+    """
 
-    def __init__(self, run: Run, needed_tables: tuple[str, ...] = USAGE_TABLES + FLOW_TABLES) -> None:
-        run.tables.check(*dict.fromkeys(needed_tables))
+    def __init__(self, run: Run, needed_tables: tuple[str, ...] = ()) -> None:
+        run.tables.check(*dict.fromkeys(needed_tables or _usage_tables(run) + FLOW_TABLES))
         self.run = run.with_filed_sites()
 
     @cached_property
@@ -58,8 +66,8 @@ class NaturalisationJob:
         tables, settings = self.run.tables, self.run.settings
         catchments = Catchments(tables, settings)
         out.add_layer("upstream_waps", catchments.upstream_waps())
-        consents = upstream_consents(self._upstream_waps(out), tables["consents"], settings)
-        located = locate_sites(tables["site_list"], tables["sites"]).where(F.col("site_status") == "ok")
+        consents = upstream_consents(out.layer("upstream_waps").features, tables["consents"], settings)
+        located = locate_sites(tables["site_list"], tables["sites"]).dropna(subset="x")
         together(
             self.run.spark,
             lambda: out.add_csv("upstream_takes", out.add_table("upstream_takes", consents)),
@@ -68,12 +76,13 @@ class NaturalisationJob:
             lambda: out.add_csv("sites_without_catchment", catchments.undelineated()),
         )
 
-    def _upstream_waps(self, takes: Snapshot) -> DataFrame:
-        return scan_geometry(self.run.spark, takes.path("upstream_waps.layer")).features
+    @cached_property
+    def _upstream_waps(self) -> DataFrame:
+        return self.takes.snapshot.layer("upstream_waps").features
 
     def write_usage(self, out: Snapshot) -> None:
-        population = usage.sites_in_groups_of(self.run.tables["sites"], self._upstream_waps(self.takes.snapshot))
-        screened = usage.screen_usage(self.run.tables["usage_monthly"], population, self.run.settings)
+        population = usage.sites_in_groups_of(self.run.tables["sites"], self._upstream_waps)
+        screened = usage.screen_usage(usage_ledger(self.run.tables, self.run.settings), population, self.run.settings)
         ratios = usage.fallback_ratios(screened)
         completed = materialise(usage.impute_usage(screened, ratios), "completed-usage")
         together(
@@ -94,7 +103,7 @@ class NaturalisationJob:
         )
 
     def write_natural(self, out: Snapshot) -> None:
-        summed = site_take_curves(self.usage.rows(), self._upstream_waps(self.takes.snapshot), self.run.settings)
+        summed = site_take_curves(self.usage.rows(), self._upstream_waps, self.run.settings)
         curves = materialise(summed, "site-curves")
         natural = naturalise(self.flow.rows().drop("estimated"), curves)
         together(
@@ -111,7 +120,7 @@ def run_upstream_takes(run: Run) -> Stage:
 
 def run_usage_estimates(run: Run) -> Stage:
     """Estimate the monthly take rates in the zone groups that the catchments touch."""
-    return NaturalisationJob(run, USAGE_TABLES).usage
+    return NaturalisationJob(run, _usage_tables(run)).usage
 
 
 def run_flow_estimates(run: Run) -> Stage:
@@ -124,11 +133,37 @@ def run_natural_flow(run: Run) -> Stage:
     return NaturalisationJob(run).natural
 
 
-def export_sheets(run: Run, natural_flow: DataFrame) -> DataFrame:
-    """Publish natural flow as wide sheets and return the rows that the sheets hold."""
+def export_sheets(run: Run, natural_flow: DataFrame, sites: DataFrame | None = None) -> DataFrame:
+    """Publish natural flow as wide sheets and return the rows that the sheets hold.
 
-    def write(out: Snapshot) -> None:
-        out.add("sheets", lambda path: sink_sheets(natural_flow, path, "flow_site", MEASURES))
+    Giving its distinct ``sites`` saves a pass over the daily rows.
+    """
 
-    sheets = run.store("natural_flow_sheets").write(run.run_date, write)
-    return scan_sheets(run.spark, sheets.path("sheets"), "flow_site", MEASURES)
+    def write(out: Snapshot) -> None:
+        out.add("sheets", lambda path: sink_sheets(to_wide(natural_flow, "flow_site", MEASURES, sites), path))
+
+    saved = run.store("natural_flow_sheets").write(run.run_date, write)
+    return to_long(scan_sheets(run.spark, saved.path("sheets")), "flow_site", MEASURES)
+
+
+def compare_with_earlier_run(run: Run, earlier: date) -> DataFrame:
+    """Save natural flow as it stands and as it stood on an ``earlier`` date, and compare the saved runs.
+
+    The earlier run sees only the daily values that had arrived by then, and fills gaps and chooses models
+    afresh. Both runs add the same takes.
+    """
+    if earlier >= run.run_date:
+        raise ValueError(f"the earlier run ({earlier}) must precede the run date ({run.run_date})")
+    store = run.store("natural_flow_history")
+    curves, then, now = together(
+        run.spark,
+        lambda: Naturalisation(run.tables, run.settings).site_curves,
+        FlowEstimation(run.tables.as_of(earlier), run.settings).daily,
+        FlowEstimation(run.tables, run.settings).daily,
+    )
+    together(
+        run.spark,
+        lambda: store.save(naturalise(then.drop("estimated"), curves), earlier),
+        lambda: store.save(naturalise(now.drop("estimated"), curves), run.run_date),
+    )
+    return compare_runs(store.read(earlier), store.read(run.run_date))

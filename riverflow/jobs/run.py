@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverflow.settings import Settings
+from riverflow.sources.layers import Layer
 from riverflow.sources.snapshots import Snapshot, SnapshotStore
 from riverflow.sources.tables import Tables
 from riverflow.sources.text_files import scan_site_list
@@ -72,9 +73,21 @@ class Run:
         _log.info("%s %s: %s", name, "reused" if reused else "written", snapshot.folder.path)
         return Stage(name, snapshot, reused)
 
-    def publish(self, name: str, df: Callable[[], DataFrame], *after: Stage) -> Stage:
-        """A stage that saves one table and exports it as CSV."""
-        return self.stage(name, lambda out: out.add_csv(name, out.add_table(name, df())), *after)
+    def table_stage(self, name: str, rows: Callable[[], DataFrame], *after: Stage) -> Stage:
+        """A stage that saves the one table that ``rows`` makes and exports it as CSV."""
+        return self.stage(name, lambda out: out.add_csv(name, out.add_table(name, rows())), *after)
+
+    def save_table(self, name: str, df: DataFrame) -> DataFrame:
+        """Publish a table under the run date, in place of any earlier one, and return the saved copy."""
+        return self.store(name).save(df, self.run_date)
+
+    def save_csv(self, name: str, df: DataFrame) -> str:
+        """Publish headed CSV in the same way, and return its path."""
+        return self.store(name).write(self.run_date, lambda out: out.add_csv(name, df)).csv_path(name)
+
+    def save_layer(self, name: str, features: DataFrame) -> Layer:
+        """Publish a map layer in the same way, and return the saved copy."""
+        return self.store(name).write(self.run_date, lambda out: out.add_layer(name, features)).layer(name)
 
     def with_filed_sites(self) -> Run:
         """File the list of requested sites with the results, as CSV, and return a run that reads that copy.
@@ -84,5 +97,5 @@ class Run:
         listed = self.tables["site_list"].select("site").dropna()
         n_sites, digest = listed.agg(F.count("*"), F.sum(F.xxhash64("site").cast("decimal(28)"))).first()
         run = replace(self, request=f"sites:{n_sites}:{digest}")
-        filed = run.stage("site_list", lambda out: out.add_csv("site_list", listed)).snapshot
-        return replace(run, tables=self.tables.replacing(site_list=scan_site_list(self.spark, filed.path("site_list.csv"))))
+        filed = run.stage("site_list", lambda out: out.add_csv("site_list", listed)).snapshot.csv_path("site_list")
+        return replace(run, tables=self.tables.replacing(site_list=scan_site_list(self.spark, filed)))

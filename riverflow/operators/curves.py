@@ -2,17 +2,22 @@
 
 The curve is the shape-preserving cubic (PCHIP) of Fritsch and Butland (1984): it never overshoots, so
 a rate cannot turn negative. Each stretch is held as the four control values of a cubic in Bernstein
-form. Knots only ever fall on the start, middle or end of a month, so within a half month every curve
-is one cubic, and curves add up by adding their control values. Large sums are therefore formed on a
-fifteenth of the rows and made daily last, with the same result as summing daily values.
+form. Knots only ever fall on the start, middle or end of a month, so a month of any curve is two cubics,
+and curves add up by adding those eight control values. Large sums are therefore formed on monthly rows
+and made daily last, with the same result as summing daily values.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riverflow.functions.dates import mid_month, month_number, month_start
+from riverflow.operators.relational import with_columns_once
 
-CONTROLS = ("b0", "b1", "b2", "b3")
+_SEGMENT = ("b0", "b1", "b2", "b3")
+_EARLY = ("early0", "early1", "early2", "early3")
+_LATE = ("late0", "late1", "late2", "late3")
 
 
 def monthly_knots(rates: DataFrame, key: str, value: str) -> DataFrame:
@@ -55,7 +60,7 @@ def pchip_segments(knots: DataFrame, key: str, value: str) -> DataFrame:
 
 def _cubic(share: Column) -> Column:
     """The value of the row's cubic, ``share`` of the way along it."""
-    b0, b1, b2, b3 = map(F.col, CONTROLS)
+    b0, b1, b2, b3 = map(F.col, _SEGMENT)
     rest = 1 - share
     return rest * rest * (rest * b0 + 3 * share * b1) + share * share * (3 * rest * b2 + share * b3)
 
@@ -63,8 +68,9 @@ def _cubic(share: Column) -> Column:
 def pchip_daily(segments: DataFrame, key: str, value: str) -> DataFrame:
     """The curves' value on each ``obs_date`` from first to last knot."""
     days = segments.withColumn("day", F.explode(F.sequence(F.lit(0), F.datediff("last_day", "start"))))
+    on_curve = _cubic(F.col("day") / F.col("length"))
     # The clamp removes only rounding noise, and makes level stretches exact.
-    rate = F.least(F.greatest(_cubic(F.col("day") / F.col("length")), F.least("b0", "b3")), F.greatest("b0", "b3"))
+    rate = F.least(F.greatest(on_curve, F.least("b0", "b3")), F.greatest("b0", "b3"))
     return days.select(key, F.date_add("start", "day").alias("obs_date"), rate.alias(value))
 
 
@@ -72,67 +78,88 @@ def _half_month(day: str) -> Column:
     return 2 * month_number(day) + (F.col(day) >= mid_month(day)).cast("int")
 
 
-def _with_span(pieces: DataFrame) -> DataFrame:
-    """Add the ``first`` and ``last`` day of each row's ``half_month``."""
-    month, is_late = month_start(F.shiftright("half_month", 1)), F.col("half_month").bitwiseAND(1) == 1
-    return pieces.withColumns(
-        {
-            "first": F.when(is_late, mid_month(month)).otherwise(month),
-            "last": F.when(is_late, F.last_day(month)).otherwise(F.date_sub(mid_month(month), 1)),
-        }
-    )
-
-
-def half_month_pieces(segments: DataFrame, key: str) -> DataFrame:
-    """Cut segments into one cubic per ``half_month``, running from its first to its last day."""
-    halves = segments.withColumn("half_month", F.explode(F.sequence(_half_month("start"), _half_month("last_day"))))
-    shares = {name: F.datediff(day, "start") / F.col("length") for name, day in (("u", "first"), ("v", "last"))}
-    b0, b1, b2, b3, u, v = map(F.col, (*CONTROLS, "u", "v"))
+def _half_month_pieces(segments: DataFrame, key: str) -> DataFrame:
+    """Cut segments into one cubic per half of a ``month``, running from that half's first day to its last."""
+    halves = segments.withColumn("half", F.explode(F.sequence(_half_month("start"), _half_month("last_day"))))
+    halves = halves.withColumns({"month": F.shiftright("half", 1), "is_late": F.col("half").bitwiseAND(1) == 1})
+    day_one, is_late = month_start("month"), F.col("is_late")
+    begins, middle, ends = (F.datediff(day, "start") for day in (day_one, mid_month(day_one), F.last_day(day_one)))
+    shares = {
+        "u": F.when(is_late, middle).otherwise(begins) / F.col("length"),
+        "v": F.when(is_late, ends).otherwise(middle - 1) / F.col("length"),
+    }
+    b0, b1, b2, b3, u, v = map(F.col, (*_SEGMENT, "u", "v"))
 
     def blossom(twice: Column, once: Column) -> Column:
-        """De Casteljau's scheme with two of its three steps at one end of the piece and one at ``once``."""
+        """De Casteljau's scheme with two of its three steps at ``twice`` and one at ``once``."""
         w0, w1, w2 = (1 - twice) * (1 - twice), 2 * twice * (1 - twice), twice * twice
         return (1 - once) * (w0 * b0 + w1 * b1 + w2 * b2) + once * (w0 * b1 + w1 * b2 + w2 * b3)
 
     controls = (blossom(u, u), blossom(u, v), blossom(v, u), blossom(v, v))
-    named = (control.alias(name) for name, control in zip(CONTROLS, controls))
-    return _with_span(halves).withColumns(shares).select(key, "half_month", *named)
+    named = (control.alias(name) for name, control in zip(_SEGMENT, controls))
+    return halves.withColumns(shares).select(key, "month", "is_late", *named)
 
 
-def sum_pieces(pieces: DataFrame, key: str, count: str) -> DataFrame:
-    """Add up the pieces that share ``key`` and half month, with their number in the column ``count``."""
-    sums = (F.sum(name).alias(name) for name in CONTROLS)
-    return pieces.groupBy(key, "half_month").agg(*sums, F.count("*").alias(count))
+def sum_curves(segments: DataFrame, members: DataFrame, key: str, total: str, count: str) -> DataFrame:
+    """For each ``total``, add up the curves of the keys that the distinct pairs in ``members`` assign to it.
 
-
-def pieces_daily(pieces: DataFrame, value: str) -> DataFrame:
-    """One row per piece and ``obs_date``, with the curve's value in place of the controls."""
-    days = _with_span(pieces).withColumn("span", F.datediff("last", "first"))
-    others = [name for name in pieces.columns if name not in ("half_month", *CONTROLS)]
-    return days.withColumn("day", F.explode(F.sequence(F.lit(0), "span"))).select(
-        *others, F.date_add("first", "day").alias("obs_date"), _cubic(F.col("day") / F.col("span")).alias(value)
+    Returns *monthly curves*: ``total``, ``month``, eight controls, and in ``count`` the number of curves.
+    A key may count towards many totals, so the keys that count towards the same ones are summed first and
+    only that *pool* is repeated.
+    """
+    totals_of_key = members.groupBy(key).agg(F.sort_array(F.collect_list(total)).alias("totals"))
+    pooled = totals_of_key.withColumn("pool", F.unhex(F.md5(F.to_json("totals"))))
+    outlets = pooled.dropDuplicates(["pool"]).select("pool", F.explode_outer("totals").alias(total))
+
+    pieces = _half_month_pieces(segments.join(pooled.select(key, "pool"), key), "pool")
+    is_late = F.col("is_late")
+    by_half = (
+        F.sum(F.when(chosen, F.col(control))).alias(name)
+        for chosen, names in ((~is_late, _EARLY), (is_late, _LATE))
+        for control, name in zip(_SEGMENT, names)
     )
+    pools = pieces.groupBy("pool", "month").agg(*by_half, F.count_if(is_late).alias(count))
+    sums = (F.sum(name).alias(name) for name in (*_EARLY, *_LATE, count))
+    return pools.join(outlets, "pool").groupBy(total, "month").agg(*sums)
+
+
+def _halves(curves: DataFrame) -> DataFrame:
+    """Monthly curves as one row per ``half``: its ``first`` day, the ``span`` to its last, and its cubic."""
+    day_one = month_start("month")
+    middle = mid_month(day_one)
+
+    def half(number: int, first: Column, last: Column, controls: Sequence[str]) -> Column:
+        return F.struct(
+            (2 * F.col("month") + number).alias("half"),
+            first.alias("first"),
+            F.datediff(last, first).alias("span"),
+            *(F.col(control).alias(name) for control, name in zip(controls, _SEGMENT)),
+        )
 
+    others = [name for name in curves.columns if name not in ("month", *_EARLY, *_LATE)]
+    both = F.array(half(0, day_one, F.date_sub(middle, 1), _EARLY), half(1, middle, F.last_day(day_one), _LATE))
+    return curves.select(*others, F.inline(both))
 
-def curve_on_days(days: DataFrame, pieces: DataFrame, key: str, value: str) -> DataFrame:
-    """Add the curve's value to each row of ``days`` by ``key`` and ``obs_date``; null off the curve.
 
-    A key's pieces travel as one array, two elements per month, so the join needs only the key. Daily
-    rows that are already partitioned by it are then neither shuffled nor sorted.
+def curves_daily(curves: DataFrame, value: str) -> DataFrame:
+    """Monthly curves as one row per ``obs_date``, with the curve's value in place of month and controls."""
+    days = _halves(curves).withColumn("day", F.explode(F.sequence(F.lit(0), "span")))
+    daily = days.withColumns({"obs_date": F.date_add("first", "day"), value: _cubic(F.col("day") / F.col("span"))})
+    return daily.drop("half", "first", "span", "day", *_SEGMENT)
+
+
+def curves_on_days(days: DataFrame, curves: DataFrame, key: str, value: str) -> DataFrame:
+    """Add the monthly curves' value to each row of ``days`` by ``key`` and ``obs_date``; null off the curve.
+
+    A key's cubics travel as one array, so the join needs only the key. Daily rows that are already
+    partitioned by it are then neither shuffled nor sorted.
     """
-    piece = F.struct("first", F.datediff("last", "first").alias("span"), *CONTROLS)
-    gathered = (
-        _with_span(pieces)
-        .groupBy(key)
-        .agg(
-            F.min("half_month").alias("_from"),
-            F.max("half_month").alias("_to"),
-            F.map_from_entries(F.collect_list(F.struct("half_month", piece))).alias("_by_half"),
-        )
-    )
-    in_order = F.transform(F.sequence("_from", "_to"), lambda half: F.col("_by_half")[half])
-    curves = gathered.select(key, "_from", in_order.alias("_pieces")).hint("shuffle_hash")
-    matched = days.join(curves, key, "left").select(
-        *days.columns, F.inline(F.array(F.get("_pieces", _half_month("obs_date") - F.col("_from"))))
-    )
-    return matched.select(*days.columns, _cubic(F.datediff("obs_date", "first") / F.col("span")).alias(value))
+    entries = F.collect_list(F.struct("half", F.struct("first", "span", *_SEGMENT))).alias("entries")
+    gathered = _halves(curves).groupBy(key).agg(F.min("half").alias("_from"), F.max("half").alias("_to"), entries)
+    indexed = with_columns_once(gathered, {"by_half": F.map_from_entries("entries")})
+    in_order = F.transform(F.sequence("_from", "_to"), lambda half: F.col("by_half")[half])
+    packed = indexed.select(key, "_from", in_order.alias("_cubics"))
+    cubic = F.get("_cubics", _half_month("obs_date") - F.col("_from"))
+    matched = days.join(packed.hint("shuffle_hash"), key, "left").select(*days.columns, cubic.alias("_cubic"))
+    placed = matched.select("*", "_cubic.*").withColumn("_share", F.try_divide(F.datediff("obs_date", "first"), "span"))
+    return placed.select(*days.columns, _cubic(F.col("_share")).alias(value))

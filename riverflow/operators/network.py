@@ -176,7 +176,7 @@ def downstream_nodes(links: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFram
     """List every node on every node's path: ``node``, ``reached`` and the fewest ``hops`` between them.
 
     Each link states its own length in a ``hops`` column. A node reaches itself in 0 hops. The result
-    grows with the depth of the network, so contract it to the nodes of interest first.
+    grows with the depth of the network, so reduce it to the nodes of interest first.
     """
     walked = _per_block(links, _walk_block, "node long, reached long, hops long, open boolean", 0, block_rows)
     paths = materialise(walked, "walks")

@@ -12,12 +12,13 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riverflow.functions.numeric import floor_nonpositive
-from riverflow.operators.timeseries import Axis
+from riverflow.operators.timeseries import slot_of, unpack
 from riverflow.runtime import spread
+from riverflow.settings import Period
 
 # A fit that leaves less than this share of the variance is perfect; a range this narrow is no variation.
 NEGLIGIBLE = 1e-12
@@ -31,27 +32,34 @@ _PAIR_SCHEMA = (
 )
 
 
-def align_series(samples: DataFrame, vectors: DataFrame, candidates: DataFrame, axis: Axis) -> DataFrame:
-    """Read each candidate predictor on the days on which its target has a positive sample.
-
-    ``samples`` has ``target``, ``obs_date`` and ``y``; ``vectors`` has ``predictor`` and the packed series
-    ``x``; ``candidates`` pairs the two. Returns one row per candidate with the parallel arrays ``slot``,
-    ``y`` and ``x``, which the axis bounds.
-    """
-    sampled = (
-        axis.with_slots(samples.where(F.col("y") > 0))
+def pack_samples(samples: DataFrame, period: Period) -> DataFrame:
+    """Each ``target``'s positive values ``y`` in the period, one per ``obs_date``, as the arrays ``slot`` and ``y``."""
+    sample = F.struct(slot_of("obs_date", period).alias("slot"), "y")
+    return (
+        samples.where(period.contains("obs_date") & (F.col("y") > 0))
         .groupBy("target")
-        .agg(F.sort_array(F.collect_list(F.struct("slot", "y"))).alias("samples"))
+        .agg(F.sort_array(F.collect_list(sample)).alias("samples"))
         .select("target", "samples.slot", "samples.y")
     )
+
+
+def align_series(samples: DataFrame, vectors: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Read each candidate predictor on the days on which its target was sampled.
+
+    ``samples`` comes from :func:`pack_samples`, ``vectors`` has ``predictor`` and the vector ``x``, and
+    ``candidates`` pairs the two. Returns one row per candidate with the parallel arrays ``slot``, ``y``
+    and ``x``.
+    """
     on_sample_days = F.transform("slot", lambda slot: F.col("x")[slot]).alias("x")
-    joined = candidates.join(sampled, "target").join(vectors, "predictor")
+    joined = candidates.join(samples, "target").join(vectors, "predictor")
     return joined.select("target", "predictor", "slot", "y", on_sample_days)
 
 
 def paired_days(aligned: DataFrame) -> DataFrame:
     """One row per candidate and ``slot`` on which both ``y`` and ``x`` are positive."""
-    return aligned.select("target", "predictor", F.inline(F.arrays_zip("slot", "y", "x"))).where(F.col("x") > 0)
+    arrays = [name for name in aligned.columns if name in ("slot", "y", "x")]
+    others = [name for name in aligned.columns if name not in arrays]
+    return aligned.select(*others, F.inline(F.arrays_zip(*arrays))).where(F.col("x") > 0)
 
 
 def fit_line(rows: DataFrame, keys: Sequence[str], x: str, y: str, min_obs: int) -> DataFrame:
@@ -73,7 +81,7 @@ def fit_line(rows: DataFrame, keys: Sequence[str], x: str, y: str, min_obs: int)
 
 def fit_one_predictor(aligned: DataFrame, min_obs: int) -> DataFrame:
     """Fit every target on each of its candidates alone. Adds ``f_value`` to the columns of :func:`fit_line`."""
-    logged = paired_days(aligned).withColumns({"x": F.log("x"), "y": F.log("y")})
+    logged = paired_days(aligned.drop("slot")).withColumns({"x": F.log("x"), "y": F.log("y")})
     r2 = F.col("r2")
     f_value = F.when(1 - r2 <= NEGLIGIBLE, math.inf).otherwise(r2 * (F.col("n_obs") - 2) / (1 - r2))
     return fit_line(logged, ["target", "predictor"], "x", "y", min_obs).withColumn("f_value", f_value)
@@ -158,7 +166,7 @@ def fit_two_predictors(
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
     )
     task = ("target", "low", "high")
-    # Three coefficients fit any three days, so a fourth is needed to judge them.
+    # Three coefficients fit any three days, so a fourth is needed to test them.
     return spread(dealt, *task).groupBy(*task).applyInArrow(
         lambda rows: _fit_blocks(rows, max(min_obs, 4), best_only), _PAIR_SCHEMA
     )
@@ -183,24 +191,51 @@ def select_model(models: DataFrame) -> DataFrame:
     return leading.withColumn("place", place).where(F.col("place") == 1).select(*models.columns)
 
 
-def predict(models: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Add to each model its predicted vector ``y``, null on days on which a predictor is null.
+def best_models(aligned: DataFrame, min_obs: int) -> DataFrame:
+    """The choice of :func:`select_model` among each target's fits on one and on two predictors."""
+    single, double = fit_one_predictor(aligned, min_obs), fit_two_predictors(aligned, min_obs, best_only=True)
+    return select_model(as_models(single).unionByName(as_models(double)))
+
+
+def _terms(models: DataFrame) -> DataFrame:
+    return models.select("*", F.posexplode("predictors").alias("term", "predictor"))
+
+
+def _term_values() -> list[Column]:
+    """Aggregates that put the ``x`` of a model's terms side by side, as ``x1`` and ``x2``."""
+    return [F.any_value(F.when(F.col("term") == term, F.col("x")), True).alias(f"x{term + 1}") for term in (0, 1)]
 
-    Predictor values at or below zero count as 0.001. There is no bias correction.
+
+def _predicted() -> Column:
+    """The model's value. Predictors at or below zero count as 0.001, and there is no bias correction."""
+    first, second = (F.get("slopes", term) * F.log(floor_nonpositive(f"x{term + 1}")) for term in (0, 1))
+    return F.exp(F.col("intercept") + first + F.when(F.size("slopes") > 1, second).otherwise(0.0))
+
+
+def predict_from_vectors(models: DataFrame, vectors: DataFrame, period: Period) -> DataFrame:
+    """Repeat each model's row with its value ``y`` on every ``obs_date`` on which all its predictors have one.
+
+    A row with null ``slopes`` passes its one predictor through unchanged. The result is partitioned by
+    ``target``, and no daily row is shuffled to get there.
     """
-    first = vectors.select(F.col("predictor").alias("_first"), F.col("x").alias("_x1"))
-    last = vectors.select(F.col("predictor").alias("_last"), F.col("x").alias("_x2"))
-    # A model of one predictor meets it twice, the second time with slope 0.
-    slope_1, slope_2 = F.col("slopes")[0], F.coalesce(F.get("slopes", 1), F.lit(0.0))
-    y = F.zip_with(
-        "_x1",
-        "_x2",
-        lambda x1, x2: F.exp(
-            F.col("intercept") + slope_1 * F.log(floor_nonpositive(x1)) + slope_2 * F.log(floor_nonpositive(x2))
-        ),
-    )
-    keyed = models.withColumns({"_first": F.element_at("predictors", 1), "_last": F.element_at("predictors", -1)})
-    return keyed.join(first, "_first").join(last, "_last").select(*models.columns, y.alias("y"))
+    gathered = spread(_terms(models).join(vectors, "predictor"), "target").groupBy(*models.columns).agg(*_term_values())
+    days = unpack(gathered.withColumn("x2", F.coalesce("x2", F.array())), period, "x1", "x2")
+    y = F.when(F.isnull("slopes"), F.col("x1")).otherwise(_predicted())
+    has_all = F.isnotnull("x2") | (F.size("predictors") == 1)
+    return days.where(has_all).select(*models.columns, "obs_date", y.alias("y"))
+
+
+def predict(models: DataFrame, series: DataFrame) -> DataFrame:
+    """``target``, ``obs_date`` and ``y`` for the days on which all predictors have an ``x`` in long form."""
+    days = _terms(models).join(series, "predictor").groupBy("target", "obs_date", "slopes", "intercept")
+    return days.agg(*_term_values()).select("target", "obs_date", _predicted().alias("y")).where(F.isnotnull("y"))
+
+
+def fitted_days(models: DataFrame, aligned: DataFrame) -> DataFrame:
+    """The days that each model was fitted on, as ``y``, ``x1`` and ``x2``, partitioned by ``target``."""
+    chosen = _terms(models).join(aligned, ["target", "predictor"]).repartition("target")
+    days = paired_days(chosen).groupBy("target", "n_obs", "slopes", "slot", "y")
+    return days.agg(*_term_values(), F.count("*").alias("n_terms")).where(F.col("n_terms") == F.size("slopes"))
 
 
 def leave_one_out(models: DataFrame, aligned: DataFrame) -> DataFrame:
@@ -209,17 +244,7 @@ def leave_one_out(models: DataFrame, aligned: DataFrame) -> DataFrame:
     Nothing is refitted: a day's error without that day is its residual over one minus its leverage. Both
     scores are null if some day has leverage 1, that is, if the other days give no unique fit.
     """
-    terms = models.select("target", F.posexplode("predictors").alias("term", "predictor"))
-    logged = (F.max(F.when(F.col("term") == term, F.log("x"))).alias(f"x{term + 1}") for term in (0, 1))
-    days = (
-        paired_days(aligned)
-        .join(terms, ["target", "predictor"])
-        .repartition("target")
-        .groupBy("target", "slot")
-        .agg(F.log(F.max("y")).alias("y"), *logged, F.count("*").alias("n_terms"))
-        .join(models, "target")
-        .where(F.col("n_terms") == F.size("predictors"))
-    )
+    days = fitted_days(models, aligned).withColumns({name: F.log(name) for name in ("y", "x1", "x2")})
     all_days = Window.partitionBy("target")
     centred = days.withColumns({name: F.col(name) - F.avg(name).over(all_days) for name in ("y", "x1", "x2")})
 

@@ -1,116 +1,126 @@
-"""Operators on daily series in long form: key columns, ``obs_date`` and a value, one row per key and day.
+"""Operators on daily series.
 
-Raw readings are reduced to one row per day before they get here. The calendar therefore bounds every
-window and group in this module, however many readings a single site files.
+In *long* form a series has one row per ``obs_date``. As a *vector* it is one row, with an array that has
+a *slot* for every day of a period and null on the days without a value. Vectors are joined by key alone
+and indexed by day, so lining up series moves one row per series instead of thousands. In both forms the
+calendar bounds every group, window and array, however many readings a single site files.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
-from datetime import date, timedelta
+from collections.abc import Callable, Sequence
 
 import pandas as pd
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riverflow.functions.numeric import lerp
+from riverflow.functions.numeric import is_finite, lerp
 from riverflow.settings import Period
 
+_DAYS_PER_BLOCK = 16
 
-class Axis:
-    """The days that a set of series share, numbered from 0 in the column ``slot``.
 
-    It has at most one row per calendar day, so it is safe to collect and to broadcast.
-    """
+def slot_of(day: str, period: Period) -> Column:
+    """The day's place in a vector over the period, from 0."""
+    return F.datediff(day, F.lit(period.start))
 
-    def __init__(self, spark: SparkSession, days: Iterable[date]) -> None:
-        self.days = sorted(days)
-        columns = {"slot": pa.array(range(len(self.days)), pa.int32()), "obs_date": pa.array(self.days, pa.date32())}
-        self._table = F.broadcast(spark.createDataFrame(pa.table(columns)))
-
-    @classmethod
-    def calendar(cls, spark: SparkSession, period: Period) -> Axis:
-        """Every day of the period."""
-        return cls(spark, (period.start + timedelta(days) for days in range(period.n_days)))
-
-    @classmethod
-    def observed(cls, series: DataFrame) -> Axis:
-        """The days on which any of the series has a row."""
-        return cls(series.sparkSession, (day for (day,) in series.select("obs_date").distinct().collect()))
-
-    def __len__(self) -> int:
-        return len(self.days)
-
-    def with_slots(self, df: DataFrame) -> DataFrame:
-        """Add ``slot`` to the rows whose ``obs_date`` is on the axis, and drop the others."""
-        return df.join(self._table, "obs_date")
-
-    def with_dates(self, df: DataFrame) -> DataFrame:
-        """Put ``obs_date`` in the place of ``slot``."""
-        return df.join(self._table, "slot").select(*("obs_date" if name == "slot" else name for name in df.columns))
-
-
-def _with_next(series: DataFrame, keys: Sequence[str], value: str, axis: Axis) -> DataFrame:
-    """Each known value with the next one and the number of axis days missing before and after it."""
-    in_order = Window.partitionBy(*keys).orderBy("slot")
-    return axis.with_slots(series.where(F.isnotnull(value))).withColumns(
-        {
-            "_next_date": F.lead("obs_date").over(in_order),
-            "_next_value": F.lead(value).over(in_order),
-            "_gap": F.lead("slot", default=len(axis)).over(in_order) - F.col("slot") - 1,
-            "_leading_gap": F.when(F.lag("slot").over(in_order).isNull(), F.col("slot")).otherwise(0),
-        }
-    )
 
+def date_of(slot: Column | str, period: Period) -> Column:
+    """The inverse of :func:`slot_of`."""
+    return F.date_add(F.lit(period.start), slot)
 
-def _fill(known: DataFrame, keys: Sequence[str], value: str, axis: Axis, limit: int) -> DataFrame:
-    step = F.col("_step")
-    days = (
-        known.withColumnRenamed("obs_date", "_date")
-        .withColumn("_step", F.explode(F.sequence(-F.col("_leading_gap"), "_gap")))
-        .withColumn("slot", F.col("slot") + step)
-    )
-    on_line = lerp(value, "_next_value", F.datediff("obs_date", "_date") / F.datediff("_next_date", "_date"))
-    filled = step.between(1, limit)
-    result = F.when(step == 0, F.col(value)).when(filled, F.coalesce(on_line, value))
-    return axis.with_dates(days).select(*keys, "obs_date", result.alias(value), filled.alias("filled"))
 
+def nulls(count: Column | int) -> Column:
+    """A vector without any value."""
+    return F.array_repeat(F.lit(None).cast("double"), count)
 
-def fill_linear(series: DataFrame, keys: Sequence[str], value: str, axis: Axis, limit: int) -> DataFrame:
-    """One row per series and axis day, with the first ``limit`` days of each gap ``filled``.
 
-    Between two values the fill is linear in calendar days; after the last value it repeats that value.
-    Days before the first value, and the rest of a longer gap, are null.
+def densify(readings: DataFrame, keys: Sequence[str], value: str, period: Period) -> DataFrame:
+    """Turn raw readings into one vector per key, holding the mean of each day's finite readings.
+
+    Readings are first averaged into rows of 16 days. That aggregation starts before the shuffle, so it
+    shrinks a site with very many readings a day, and ordinary series as well.
     """
-    return _fill(_with_next(series, keys, value, axis), keys, value, axis, limit)
+    slot = slot_of("obs_date", period)
+    placed = readings.where(period.contains("obs_date") & is_finite(value)).select(
+        *keys, value, (slot % _DAYS_PER_BLOCK).alias("day"), (slot - slot % _DAYS_PER_BLOCK).alias("start")
+    )
+    means = F.array(*(F.expr(f"avg({value}) FILTER (WHERE day = {day})") for day in range(_DAYS_PER_BLOCK)))
+    blocks = placed.groupBy(*keys, "start").agg(means.alias("means"))
+    series = blocks.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("start", "means"))).alias("blocks"))
+
+    def up_to_next(block: Column, i: Column) -> Column:
+        length = F.coalesce(F.get("blocks", i + 1)["start"], F.lit(period.n_days)) - block["start"]
+        return F.concat(F.slice(block["means"], 1, length), nulls(length - _DAYS_PER_BLOCK))
+
+    vector = F.concat(nulls(F.col("blocks")[0]["start"]), F.flatten(F.transform("blocks", up_to_next)))
+    return series.select(*keys, vector.alias(value))
+
+
+def unpack(vectors: DataFrame, period: Period, *values: str) -> DataFrame:
+    """The long form of parallel vectors, for the days on which the first of them has a value."""
+    others = [name for name in vectors.columns if name not in values]
+    days = vectors.select(*others, F.posexplode(F.arrays_zip(*values)).alias("slot", "day"))
+    return days.select(*others, date_of("slot", period).alias("obs_date"), "day.*").where(F.isnotnull(values[0]))
+
+
+def with_gaps(vectors: DataFrame, value: str) -> DataFrame:
+    """Add ``gaps``: the ``first`` and ``last`` slot of each run of nulls, in order."""
+    vector = F.col(value)
+    missing = F.filter(F.sequence(F.lit(0), F.size(vector) - 1), lambda slot: vector[slot].isNull())
+
+    def run_ends(step: int) -> Column:
+        return F.filter("missing", lambda slot, i: ~F.get("missing", i + step).eqNullSafe(slot + step))
+
+    gaps = F.arrays_zip(run_ends(-1).alias("first"), run_ends(1).alias("last"))
+    return vectors.withColumn("missing", missing).select(*vectors.columns, gaps.alias("gaps"))
+
+
+def slots_missing_everywhere(vectors: DataFrame, value: str, period: Period) -> list[int]:
+    """The slots at which no vector has a value. The period's length bounds what is collected."""
+    days = vectors.select(F.posexplode(value).alias("slot", value)).where(F.isnotnull(value))
+    (seen,) = days.select("slot").distinct().toArrow().columns
+    return sorted(set(range(period.n_days)).difference(seen.to_pylist()))
+
+
+def _with_gap_days(vectors: DataFrame, skipped: Sequence[int]) -> DataFrame:
+    """Give each gap its ``days``: its slots less the skipped ones."""
+    days = f"filter(sequence(gap.first, gap.last), slot -> slot NOT IN ({', '.join(map(str, [-1, *skipped]))}))"
+    return vectors.withColumn("gaps", F.expr(f"transform(gaps, gap -> struct(gap.first, gap.last, {days} AS days))"))
+
+
+def _fill(vectors: DataFrame, value: str, name: str, limit: int) -> DataFrame:
+    vector = F.col(value)
 
+    def through_to_next_gap(gap: Column, i: Column) -> Column:
+        first, last = gap["first"], gap["last"]
+        before, after = F.get(vector, first - 1), F.get(vector, last + 1)
 
-def densify(series: DataFrame, keys: Sequence[str], value: str, axis: Axis) -> DataFrame:
-    """One row per series and axis day, null where the series has no value."""
-    return fill_linear(series, keys, value, axis, limit=0).drop("filled")
+        def estimate(slot: Column) -> Column:
+            on_line = lerp(before, after, (slot - first + 1) / (last - first + 2))
+            return F.when(F.array_contains(F.slice(gap["days"], 1, limit), slot), F.coalesce(on_line, before))
 
+        n_known = F.coalesce(F.get("gaps", i + 1)["first"], F.size(vector)) - last - 1
+        return F.concat(F.transform(F.sequence(first, last), estimate), F.slice(vector, last + 2, n_known))
 
-def complete_series(series: DataFrame, keys: Sequence[str], value: str, axis: Axis, limit: int) -> DataFrame:
-    """The rows of :func:`fill_linear` for only those series that it leaves without a null."""
-    fillable = (F.col("_gap") <= limit) & (F.col("_leading_gap") == 0)
-    known = _with_next(series, keys, value, axis).withColumn("_kept", F.every(fillable).over(Window.partitionBy(*keys)))
-    return _fill(known.where("_kept"), keys, value, axis, limit)
+    head = F.slice(vector, 1, F.coalesce(F.get("gaps", 0)["first"], F.size(vector)))
+    return vectors.withColumn(name, F.concat(head, F.flatten(F.transform("gaps", through_to_next_gap)))).drop("gaps")
 
 
-def pack(dense: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Turn series with a row on every axis day into *vectors*: one row each, the values in one array.
+def fill_linear(vectors: DataFrame, value: str, name: str, limit: int, skipped: Sequence[int] = ()) -> DataFrame:
+    """Add the vector ``name``: ``value`` with the first ``limit`` days of each of its ``gaps`` filled.
 
-    Vectors are joined by key alone, so lining up series shuffles a row per series rather than per day.
+    Between two values the fill is linear in time; after the last value it repeats that value; before the
+    first there is none. The ``skipped`` slots stay null and do not count towards the limit.
     """
-    return dense.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("obs_date", value)))[value].alias(value))
+    return _fill(_with_gap_days(vectors, skipped), value, name, limit)
 
 
-def unpack(vectors: DataFrame, value: str, axis: Axis) -> DataFrame:
-    """The inverse of :func:`pack`. Other columns are repeated on every day."""
-    others = [name for name in vectors.columns if name != value]
-    return axis.with_dates(vectors.select(*others, F.posexplode(value).alias("slot", value)))
+def complete_series(vectors: DataFrame, value: str, name: str, limit: int, skipped: Sequence[int] = ()) -> DataFrame:
+    """The result of :func:`fill_linear` for only those series in which it leaves no gap."""
+    stays_open = F.exists("gaps", lambda gap: F.size(gap["days"]) > F.when(gap["first"] == 0, 0).otherwise(limit))
+    return _fill(_with_gap_days(vectors, skipped).where(~stays_open), value, name, limit)
 
 
 def consecutive_runs(days: DataFrame, keys: Sequence[str], day: str, *measures: Column) -> DataFrame:

@@ -97,7 +97,8 @@ def sketch_percentiles(daily_values: DataFrame) -> DataFrame:
     quantiles = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
     estimates = F.percentile_approx("reading", list(quantiles.values()), PERCENTILE_ACCURACY)
     by_series = daily_values.where(is_finite("reading")).groupBy(*SERIES)
-    return by_series.agg(F.count("*").alias("n_readings"), *(estimates[i].alias(name) for i, name in enumerate(quantiles)))
+    named = (estimates[i].alias(name) for i, name in enumerate(quantiles))
+    return by_series.agg(F.count("*").alias("n_readings"), *named)
 
 
 def sketch_coverage(daily_values: DataFrame) -> DataFrame:
@@ -108,11 +109,12 @@ def sketch_coverage(daily_values: DataFrame) -> DataFrame:
     """
     site = F.xxhash64("site_id")
     distinct = {"n_sites": site, "n_site_days": F.xxhash64(site, "obs_date")}
+    sketches = (F.theta_sketch_agg(name, SKETCH_BITS).alias(name) for name in distinct)
     yearly = (
         daily_values.where(is_finite("reading"))
-        .select("dataset_id", water_year("obs_date").alias("water_year"), *(v.alias(k) for k, v in distinct.items()))
+        .withColumns({"water_year": water_year("obs_date"), **distinct})
         .groupBy("dataset_id", "water_year")
-        .agg(F.count("*").alias("n_readings"), *(F.theta_sketch_agg(name, SKETCH_BITS).alias(name) for name in distinct))
+        .agg(F.count("*").alias("n_readings"), *sketches)
     )
     return yearly.groupingSets([["dataset_id", "water_year"], ["dataset_id"]], "dataset_id", "water_year").agg(
         F.sum("n_readings").alias("n_readings"),

@@ -11,7 +11,7 @@ from riverflow.operators.spatial import make_points, points_in_polygons, snap_to
 from riverflow.plans.consents import CONSENT_COLUMNS, select_consents
 from riverflow.plans.rivers import end_paths, reach_links, tile_columns
 from riverflow.plans.sites import ZONE, locate_sites, requested_sites
-from riverflow.runtime import materialise
+from riverflow.runtime import materialise, together
 from riverflow.settings import Settings
 from riverflow.sources.tables import Tables
 
@@ -123,7 +123,8 @@ class Catchments:
     def outlines(self) -> DataFrame:
         """Each site's unit catchments merged into as few polygons as possible: ``piece`` and ``rings``."""
         edges = dissolve.boundary_edges(self._unit_pieces.join(self._subcatchments, "reach_id"), "gauged")
-        return dissolve.assemble_polygons(dissolve.cancel_shared_edges(self._pass_down(edges), "flow_site"), "flow_site")
+        outermost = dissolve.cancel_shared_edges(self._pass_down(edges), "flow_site")
+        return dissolve.assemble_polygons(outermost, "flow_site")
 
     def undelineated(self) -> DataFrame:
         """The listed sites that get no catchment, each with the ``reason``."""
@@ -148,10 +149,26 @@ class Catchments:
 
     def upstream_waps(self) -> DataFrame:
         """The abstraction points in each site's catchment, each once, with their positions and zones."""
-        located = self._pass_down(self.wap_units().join(self._subcatchments, "reach_id"))
+        units, _ = together(
+            self.tables.spark, lambda: materialise(self.wap_units(), "wap-units"), lambda: self._gauged_pairs
+        )
+        located = self._pass_down(units.join(self._subcatchments, "reach_id"))
         return located.select("flow_site", "wap", "x", "y", *ZONE).distinct()
 
 
 def upstream_consents(upstream_waps: DataFrame, consents: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """The consents in force during the period at the abstraction points above each site."""
     return fan_out(select_consents(consents, settings), upstream_waps).select("flow_site", *CONSENT_COLUMNS)
+
+
+def describe_outlines(outlines: DataFrame) -> DataFrame:
+    """One row per site of :meth:`Catchments.outlines`: its measures and its outline as well-known text."""
+    perimeter = F.aggregate("rings", F.lit(0.0), lambda total, ring: total + geometry.line_length(ring))
+    polygons = F.sort_array(F.collect_list(F.struct("piece", "rings")))["rings"]
+    return outlines.groupBy("flow_site").agg(
+        F.count("*").alias("n_pieces"),
+        F.sum(F.size("rings") - 1).alias("n_holes"),
+        F.sum(geometry.polygon_area("rings")).alias("area_m2"),
+        F.sum(perimeter).alias("perimeter_m"),
+        geometry.multipolygon_wkt(polygons).alias("outline_wkt"),
+    )

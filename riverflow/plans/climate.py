@@ -7,6 +7,7 @@ from riverflow.functions import dates, fao56
 from riverflow.functions.geometry import has_position
 from riverflow.functions.numeric import finite, is_finite, lerp, or_zero
 from riverflow.functions.text import lookup
+from riverflow.operators.projection import reproject
 from riverflow.settings import Box, Settings
 
 # The observed properties that evapotranspiration needs, and their names as variables.
@@ -41,6 +42,11 @@ def needed_observations(observations: DataFrame) -> DataFrame:
     return needed.select("station_id", "observed_property", "result_time", *numbers)
 
 
+def project_stations(observations: DataFrame) -> DataFrame:
+    """Each position at which a station was seen, with its grid coordinates ``x`` and ``y``."""
+    return reproject(observations.where(has_position("lon", "lat")).select("station_id", "lon", "lat").distinct())
+
+
 def earliest_aggregates() -> list[Column]:
     """The aggregates that reduce rows of :func:`monthly_candidates`. They also merge their own results."""
     return [F.min(name).alias(name) for name in ("first_reading", "first_position")]

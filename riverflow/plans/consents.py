@@ -7,6 +7,7 @@ from riverflow.functions import dates
 from riverflow.functions.numeric import finite, or_zero
 from riverflow.operators.timeseries import consecutive_runs
 from riverflow.plans.datasets import daily_means, meter_readings
+from riverflow.runtime import materialise
 from riverflow.settings import Settings
 from riverflow.sources.tables import Tables
 
@@ -110,6 +111,13 @@ def metered_ledger(tables: Tables, settings: Settings = Settings()) -> DataFrame
     return share_metered_volume(allocation, meter_readings(in_period, tables["dataset_types"]))
 
 
+def usage_ledger(tables: Tables, settings: Settings = Settings()) -> DataFrame:
+    """The monthly allocation and usage that estimates start from, as the settings choose."""
+    if settings.usage_from_meters:
+        return materialise(metered_ledger(tables, settings).dropna(subset="water_use"), "metered-ledger")
+    return tables["usage_monthly"]
+
+
 def find_restriction_spells(restrictions: DataFrame) -> DataFrame:
     """Each consent's unbroken runs of restricted days, with the days fully stopped and the mean fraction."""
     stopped = F.count_if(F.col("fraction") == 0).cast("int").alias("days_stopped")

@@ -1,25 +1,25 @@
 """Daily flow at the requested sites, from their own recorders or by regression on nearby ones."""
 
-from datetime import date, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riverflow.functions.numeric import or_zero
 from riverflow.functions.text import join_terms, split_terms
 from riverflow.operators import regression
 from riverflow.operators.relational import mark_known
 from riverflow.operators.spatial import make_points, within_distance
-from riverflow.operators.timeseries import Axis, densify, pack, unpack
+from riverflow.operators.timeseries import date_of, unpack
 from riverflow.plans.datasets import GAUGED_FLOW, daily_means, of_datasets
 from riverflow.plans.recorders import Recorders
 from riverflow.plans.sites import locate_sites, requested_sites
-from riverflow.runtime import checkpoint, materialise, spread
-from riverflow.settings import Period, Settings
+from riverflow.runtime import checkpoint, materialise, together
+from riverflow.settings import FLOW_TOLERANCE, Settings
 from riverflow.sources.tables import Tables
 
-REPORT_SCHEMA = "flow_site string, predictors string, slopes string, intercept double, n_obs long, r2 double, f_value double"
+REPORT_SCHEMA = (
+    "flow_site string, predictors string, slopes string, intercept double, n_obs long, r2 double, f_value double"
+)
 
 _SITE_NAMES = {"target": "flow_site", "predictor": "recorder", "predictor_1": "recorder_1", "predictor_2": "recorder_2"}
 
@@ -33,8 +33,8 @@ def _neighbours(sites: DataFrame, targets: DataFrame, predictors: DataFrame, rad
     return within_distance(*located, radius)
 
 
-def _as_vectors(flows: DataFrame) -> DataFrame:
-    return checkpoint(pack(flows, ["site_id"], "flow").toDF("predictor", "x"))
+def _predictors(recorders: Recorders) -> DataFrame:
+    return recorders.complete.select("site_id", "flow").toDF("predictor", "x")
 
 
 class FlowEstimation:
@@ -60,26 +60,29 @@ class FlowEstimation:
         pairs = _neighbours(self.tables["sites"], unrecorded, recorders, self.settings.search_radius)
         return pairs.withColumnsRenamed(_SITE_NAMES)
 
-    @cached_property
-    def _candidates(self) -> DataFrame:
-        return materialise(self.nearby_recorders().drop("distance_m").toDF("target", "predictor"), "candidates")
+    def _gaugings(self) -> DataFrame:
+        gaugings = of_datasets(self.tables["daily_values"], self.tables["dataset_types"], GAUGED_FLOW)
+        means = daily_means(gaugings.withColumnRenamed("site_id", "target"), ["target"], "y")
+        return regression.pack_samples(means, self.settings.period)
 
     @cached_property
-    def _vectors(self) -> DataFrame:
-        """The complete series of the recorders that are requested or near a site in need of one."""
-        needed = self._candidates.select("predictor").union(self._requested).distinct()
-        return _as_vectors(self.recorders.completed(sites=needed))
+    def _aligned(self) -> DataFrame:
+        """Each site's gaugings beside the flows of each nearby complete recorder on those days."""
+        vectors, gaugings, candidates = together(
+            self.tables.spark,
+            lambda: _predictors(self.recorders),
+            lambda: materialise(self._gaugings(), "gaugings"),
+            lambda: self._candidates,
+        )
+        return checkpoint(regression.align_series(gaugings, vectors, candidates))
 
     @cached_property
-    def _aligned(self) -> DataFrame:
-        in_period = self.tables["daily_values"].where(self.settings.period.contains("obs_date"))
-        gaugings = daily_means(of_datasets(in_period, self.tables["dataset_types"], GAUGED_FLOW), ["site_id"], "y")
-        samples = gaugings.withColumnRenamed("site_id", "target")
-        return regression.align_series(samples, self._vectors, self._candidates, self.recorders.axis)
+    def _candidates(self) -> DataFrame:
+        return materialise(self.nearby_recorders().drop("distance_m").toDF("target", "predictor"), "candidates")
 
     def gauging_pairs(self) -> DataFrame:
         """Each positive gauging beside the positive same-day flow of each nearby complete recorder."""
-        pairs = self.recorders.axis.with_dates(regression.paired_days(self._aligned))
+        pairs = regression.paired_days(self._aligned).withColumn("slot", date_of("slot", self.settings.period))
         return pairs.toDF("flow_site", "recorder", "obs_date", "gauged_flow", "recorder_flow")
 
     def fits_one(self) -> DataFrame:
@@ -90,16 +93,9 @@ class FlowEstimation:
         """Each gauged site's fit on every two nearby recorders."""
         return regression.fit_two_predictors(self._aligned, self.settings.min_gaugings).withColumnsRenamed(_SITE_NAMES)
 
-    @cached_property
-    def _stored_alignment(self) -> DataFrame:
-        return checkpoint(self._aligned)
-
     @cached_property
     def _models(self) -> DataFrame:
-        aligned, min_obs = self._stored_alignment, self.settings.min_gaugings
-        single = regression.as_models(regression.fit_one_predictor(aligned, min_obs))
-        double = regression.as_models(regression.fit_two_predictors(aligned, min_obs, best_only=True))
-        return materialise(regression.select_model(single.unionByName(double)), "models")
+        return materialise(regression.best_models(self._aligned, self.settings.min_gaugings), "models")
 
     def models(self) -> DataFrame:
         """The fit with the highest F statistic at each gauged site."""
@@ -107,30 +103,48 @@ class FlowEstimation:
 
     def validation(self) -> DataFrame:
         """The leave-one-out error and skill of each site's model."""
-        return regression.leave_one_out(self._models, self._stored_alignment).withColumnsRenamed(_SITE_NAMES)
+        return regression.leave_one_out(self._models, self._aligned).withColumnsRenamed(_SITE_NAMES)
 
     def daily(self) -> DataFrame:
         """``flow`` on every axis day at each recorded or modelled site, partitioned by ``flow_site``."""
-        recorded = self._vectors.toDF("flow_site", "flow").join(self._requested, "flow_site", "left_semi")
-        modelled = regression.predict(self._models, self._vectors).select("target", "y", F.lit(True))
-        vectors = spread(recorded.withColumn("estimated", F.lit(False)).union(modelled), "flow_site")
-        return unpack(vectors, "flow", self.recorders.axis).select("flow_site", "obs_date", "flow", "estimated")
+        modelled = self._models.select("target", "predictors", "slopes", "intercept")
+        recorded = self._requested.select(F.col("flow_site").alias("target"), F.array("flow_site").alias("predictors"))
+        sources = modelled.unionByName(recorded, allowMissingColumns=True)
+        days = regression.predict_from_vectors(sources, _predictors(self.recorders), self.settings.period)
+        return days.select("target", "obs_date", "y", F.isnotnull("slopes")).toDF(
+            "flow_site", "obs_date", "flow", "estimated"
+        )
+
+    def sites_with_flow(self) -> DataFrame:
+        """The ``flow_site`` of each site in :meth:`daily`, without computing any flow."""
+        recorded = self._requested.join(self.recorders.complete, F.col("flow_site") == F.col("site_id"), "left_semi")
+        return recorded.union(self._models.select("target"))
+
+    def extrapolation(self) -> DataFrame:
+        """The range of the gaugings that each model was fitted on, and the days estimated below and above it."""
+        used = regression.fitted_days(self._models, self._aligned).groupBy("target")
+        ranges = used.agg(F.min("y").alias("lowest_gauging"), F.max("y").alias("highest_gauging"))
+        models = self._models.select("target", "predictors", "slopes", "intercept").join(ranges, "target")
+        days = regression.predict_from_vectors(models, _predictors(self.recorders), self.settings.period)
+        return days.groupBy(F.col("target").alias("flow_site"), "lowest_gauging", "highest_gauging").agg(
+            F.count("*").alias("n_days"),
+            F.count_if(F.col("y") < F.col("lowest_gauging") - FLOW_TOLERANCE).alias("days_below"),
+            F.count_if(F.col("y") > F.col("highest_gauging") + FLOW_TOLERANCE).alias("days_above"),
+        )
 
     def site_status(self) -> DataFrame:
         """Where each listed site's flow comes from, or why it has none, with the evidence at hand."""
-        usable_slots = F.filter("slot", lambda slot, i: F.col("x")[i] > 0)
-        evidence = (
-            self._stored_alignment.select("target", F.posexplode_outer(usable_slots).alias("position", "slot"))
-            .groupBy(F.col("target").alias("flow_site"))
-            .agg(F.count_if(or_zero("position") == 0).alias("n_recorders"), F.count_distinct("slot").alias("n_gaugings"))
+        n_gaugings = regression.paired_days(self._aligned).groupBy("target").agg(F.count_distinct("slot"))
+        complete = self.recorders.complete.select("site_id")
+        n_recorders = self._candidates.join(complete.toDF("predictor"), "predictor").groupBy("target").count()
+        sites = (
+            locate_sites(self.tables["site_list"], self.tables["sites"])
+            .join(n_recorders.toDF("flow_site", "n_recorders"), "flow_site", "left")
+            .join(n_gaugings.toDF("flow_site", "n_gaugings"), "flow_site", "left")
         )
-        sites = locate_sites(self.tables["site_list"], self.tables["sites"]).join(evidence, "flow_site", "left")
-        for flag, ids in (
-            ("is_complete", self._vectors.select("predictor")),
-            ("is_catalogued", self.recorders.catalogue.select("site_id")),
-            ("is_modelled", self._models.select("target")),
-        ):
-            sites = mark_known(sites, "flow_site", ids, flag)
+        sites = mark_known(sites, "flow_site", complete, "is_complete")
+        sites = mark_known(sites, "flow_site", self.recorders.catalogue.select("site_id"), "is_catalogued")
+        sites = mark_known(sites, "flow_site", self._models.select("target"), "is_modelled")
         status = (
             F.when(F.col("site_status") == "unknown", "unknown")
             .when(F.col("is_complete"), "recorded")
@@ -155,29 +169,28 @@ def models_from_report(report: DataFrame) -> DataFrame:
 
 def extend_flows(models: DataFrame, recorders: Recorders) -> DataFrame:
     """Apply models to the days after the study period on which all their recorders have a flow."""
-    afterwards = Period(recorders.settings.period.end + timedelta(1), date.max)
-    flows = materialise(recorders.daily_flows(afterwards, models.select(F.explode("predictors"))), "later-flows")
-    axis = Axis.observed(flows)
-    predicted = regression.predict(models, _as_vectors(densify(flows, ["site_id"], "flow", axis)))
-    return unpack(predicted.select("flow_site", F.col("y").alias("flow")), "flow", axis).where(F.isnotnull("flow"))
+    later = recorders.readings.where(F.col("obs_date") > recorders.settings.period.end)
+    flows = daily_means(later.withColumnRenamed("site_id", "predictor"), ["predictor"], "x")
+    predicted = regression.predict(models.withColumnRenamed("flow_site", "target"), flows)
+    return predicted.toDF("flow_site", "obs_date", "flow")
 
 
 def infill_recorders(recorders: Recorders) -> DataFrame:
     """Complete the recorders dropped for long gaps from the nearby complete one, the ``donor``, that fits best."""
-    settings, axis = recorders.settings, recorders.axis
-    vectors = _as_vectors(recorders.completed())
-    donors = vectors.select(F.col("predictor").alias("site_id"))
-    dropped = materialise(recorders.catalogue.select("site_id").join(donors, "site_id", "left_anti"), "dropped")
-    own = materialise(recorders.daily_flows(sites=dropped), "own-flows")
-
-    candidates = _neighbours(recorders.tables["sites"], dropped, donors, settings.search_radius)
-    aligned = regression.align_series(own.toDF("target", "obs_date", "y"), vectors, candidates, axis)
-    best = regression.select_model(regression.as_models(regression.fit_one_predictor(aligned, settings.min_gaugings)))
-    predicted = regression.predict(best, vectors).select(
-        F.col("target").alias("site_id"), F.col("predictors")[0].alias("donor"), "y"
+    settings, donors = recorders.settings, _predictors(recorders)
+    dropped = checkpoint(recorders.observed.join(recorders.complete.select("site_id"), "site_id", "left_anti"))
+    own = unpack(dropped.select("site_id", "reading").toDF("target", "own"), settings.period, "own")
+    candidates = _neighbours(
+        recorders.tables["sites"], dropped.select("site_id"), donors.select("predictor"), settings.search_radius
     )
-    return (
-        unpack(predicted, "y", axis)
-        .join(own, ["site_id", "obs_date"], "left")
-        .select("site_id", "obs_date", F.coalesce("flow", "y").alias("flow"), F.isnull("flow").alias("estimated"), "donor")
+    samples = regression.pack_samples(own.withColumnRenamed("own", "y"), settings.period)
+    aligned = regression.align_series(samples, donors, candidates)
+    best = regression.select_model(regression.as_models(regression.fit_one_predictor(aligned, settings.min_gaugings)))
+    days = regression.predict_from_vectors(best, donors, settings.period).join(own, ["target", "obs_date"], "left")
+    return days.select(
+        F.col("target").alias("site_id"),
+        "obs_date",
+        F.coalesce("own", "y").alias("flow"),
+        F.isnull("own").alias("estimated"),
+        F.col("predictors")[0].alias("donor"),
     )

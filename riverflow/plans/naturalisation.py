@@ -9,7 +9,8 @@ from riverflow.functions import dates
 from riverflow.functions.numeric import or_zero
 from riverflow.operators import curves
 from riverflow.plans import usage
-from riverflow.plans.catchments import Catchments, fan_out
+from riverflow.plans.catchments import Catchments
+from riverflow.plans.consents import usage_ledger
 from riverflow.plans.flow import FlowEstimation
 from riverflow.runtime import materialise, spread, together
 from riverflow.settings import Settings
@@ -43,20 +44,19 @@ def wap_daily_rates(rates: DataFrame, upstream_waps: DataFrame, settings: Settin
 
 
 def site_take_curves(rates: DataFrame, upstream_waps: DataFrame, settings: Settings = Settings()) -> DataFrame:
-    """The summed curve of the ``n_waps`` points above each site, as one cubic per half month."""
-    pieces = curves.half_month_pieces(_take_curves(rates, upstream_waps, settings), "wap")
-    return curves.sum_pieces(fan_out(pieces, upstream_waps), "flow_site", "n_waps")
+    """The summed curve of the ``n_waps`` points above each site, with one row per month."""
+    return curves.sum_curves(_take_curves(rates, upstream_waps, settings), upstream_waps, "wap", "flow_site", "n_waps")
 
 
 def site_daily_rates(site_curves: DataFrame) -> DataFrame:
     """The total daily take above each site, and the number of points that it comes from."""
-    days = curves.pieces_daily(spread(site_curves, "flow_site"), "usage_rate")
+    days = curves.curves_daily(spread(site_curves, "flow_site"), "usage_rate")
     return days.select("flow_site", "obs_date", "usage_rate", "n_waps")
 
 
 def naturalise(flows: DataFrame, site_curves: DataFrame) -> DataFrame:
     """Add the day's upstream ``usage_rate``, 0 if there is none, and ``natural_flow`` to each ``flow``."""
-    with_usage = curves.curve_on_days(flows, site_curves, "flow_site", "usage_rate").fillna({"usage_rate": 0.0})
+    with_usage = curves.curves_on_days(flows, site_curves, "flow_site", "usage_rate").fillna({"usage_rate": 0.0})
     return with_usage.withColumn("natural_flow", F.col("flow") + F.col("usage_rate"))
 
 
@@ -81,12 +81,13 @@ class Naturalisation:
     def monthly_rates(self) -> DataFrame:
         """The estimated monthly rates of all points in the zone groups that the catchments touch."""
         population = usage.sites_in_groups_of(self.tables["sites"], self.upstream_waps)
-        return usage.monthly_rates(usage.complete_usage(self.tables["usage_monthly"], population, self.settings))
+        ledger = usage_ledger(self.tables, self.settings)
+        return usage.monthly_rates(usage.complete_usage(ledger, population, self.settings))
 
     @cached_property
     def site_curves(self) -> DataFrame:
         """The summed take curve above each site."""
-        return site_take_curves(self.monthly_rates, self.upstream_waps, self.settings)
+        return materialise(site_take_curves(self.monthly_rates, self.upstream_waps, self.settings), "site-curves")
 
     def natural_flow(self) -> DataFrame:
         """``flow``, ``usage_rate`` and ``natural_flow`` by site and day, partitioned by ``flow_site``."""

@@ -2,16 +2,24 @@
 
 from functools import cached_property
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riverflow.functions.dates import days_spanned
-from riverflow.functions.numeric import is_finite
-from riverflow.operators.timeseries import Axis, apply_per_series, complete_series
+from riverflow.functions.numeric import round_output
+from riverflow.operators.timeseries import (
+    complete_series,
+    consecutive_runs,
+    date_of,
+    densify,
+    fill_linear,
+    nulls,
+    slots_missing_everywhere,
+    unpack,
+    with_gaps,
+)
 from riverflow.plans.datasets import RECORDED_FLOW, daily_means, of_datasets
-from riverflow.settings import Period, Settings
+from riverflow.runtime import checkpoint, spread
+from riverflow.settings import Settings
 from riverflow.sources.tables import Tables
 
 
@@ -36,79 +44,61 @@ class Recorders:
         return chosen.select("site_id", "dataset_id", "from_date", "to_date")
 
     @cached_property
-    def _recorder_readings(self) -> DataFrame:
-        finite_readings = self.tables["daily_values"].where(is_finite("reading"))
-        return of_datasets(finite_readings, self.tables["dataset_types"], RECORDED_FLOW)
-
-    def _readings(self, period: Period, sites: DataFrame | None = None) -> DataFrame:
-        series = self.catalogue if sites is None else self.catalogue.join(sites.toDF("site_id"), "site_id", "left_semi")
-        return self._recorder_readings.where(period.contains("obs_date")).join(
-            series, ["site_id", "dataset_id"], "left_semi"
-        )
-
-    def daily_flows(self, period: Period | None = None, sites: DataFrame | None = None) -> DataFrame:
-        """Each recorder's mean ``flow`` on the days on which it has a finite reading.
+    def readings(self) -> DataFrame:
+        """The raw rows, of any date, of the series in the catalogue."""
+        recorded = of_datasets(self.tables["daily_values"], self.tables["dataset_types"], RECORDED_FLOW)
+        return recorded.join(self.catalogue, ["site_id", "dataset_id"], "left_semi")
 
-        ``period`` defaults to the study period. ``sites``, a one-column table, narrows what is read.
-        """
-        return daily_means(self._readings(period or self.settings.period, sites), ["site_id"], "flow")
+    @cached_property
+    def observed(self) -> DataFrame:
+        """Each recorder's daily mean ``reading`` as a vector, with its ``gaps``, from one pass over the archive."""
+        return checkpoint(with_gaps(densify(self.readings, ["site_id"], "reading", self.settings.period), "reading"))
 
     @cached_property
-    def axis(self) -> Axis:
-        """The days of the period on which any recorder has a flow, or all of them on a calendar axis."""
+    def skipped_slots(self) -> list[int]:
+        """The days that do not count because no recorder has a flow; none on a calendar axis."""
         if self.settings.calendar_axis:
-            return Axis.calendar(self.tables.spark, self.settings.period)
-        return Axis.observed(self._readings(self.settings.period))
+            return []
+        return slots_missing_everywhere(self.observed, "reading", self.settings.period)
+
+    @cached_property
+    def complete(self) -> DataFrame:
+        """The recorders whose gaps are all short, with the filled vector ``flow`` beside ``reading``."""
+        return complete_series(self.observed, "reading", "flow", self.settings.gap_limit, self.skipped_slots)
+
+    def _long(self, vectors: DataFrame) -> DataFrame:
+        days = unpack(spread(vectors, "site_id"), self.settings.period, "flow", "reading")
+        return days.select("site_id", "obs_date", "flow", F.isnull("reading").alias("filled"))
 
-    def completed(self, sites: DataFrame | None = None) -> DataFrame:
-        """``flow`` on every axis day, with short gaps ``filled``. Recorders that keep a gap are dropped."""
-        return complete_series(self.daily_flows(sites=sites), ["site_id"], "flow", self.axis, self.settings.gap_limit)
+    def completed(self) -> DataFrame:
+        """The daily ``flow`` of the complete recorders and whether it was ``filled``, partitioned by site."""
+        return self._long(self.complete)
+
+    def patched(self) -> DataFrame:
+        """Like :meth:`completed`, but for all recorders: a long gap is filled only at its start."""
+        return self._long(fill_linear(self.observed, "reading", "flow", self.settings.gap_limit, self.skipped_slots))
 
     def gaps(self) -> DataFrame:
         """Every run of calendar days in the period on which a recorder has no finite reading."""
         period = self.settings.period
-        # A stand-in for the day before the period exposes leading gaps and series without any reading.
-        eve = self.catalogue.select("site_id", F.date_sub(F.lit(period.start), 1).alias("obs_date"))
-        days = self.daily_flows().drop("flow").unionByName(eve)
-        resumes = F.lead("obs_date").over(Window.partitionBy("site_id").orderBy("obs_date"))
-        spans = days.select(
-            "site_id",
-            F.date_add("obs_date", 1).alias("first_date"),
-            F.coalesce(F.date_sub(resumes, 1), F.lit(period.end)).alias("last_date"),
-        )
-        leading, trailing = F.col("first_date") == period.start, F.col("last_date") == period.end
+        vectors = self.catalogue.join(densify(self.readings, ["site_id"], "reading", period), "site_id", "left")
+        vectors = vectors.select("site_id", F.coalesce("reading", nulls(period.n_days)).alias("reading"))
+        first, last = F.col("first"), F.col("last")
+        leading, trailing = first == 0, last == period.n_days - 1
         kind = F.when(leading & trailing, "whole").when(leading, "leading").when(trailing, "trailing")
-        return spans.where(F.col("first_date") <= F.col("last_date")).withColumns(
-            {"n_days": days_spanned("first_date", "last_date"), "gap_kind": kind.otherwise("interior")}
+        gaps = with_gaps(vectors, "reading").select("site_id", F.inline_outer("gaps")).dropna()
+        return gaps.select(
+            "site_id",
+            date_of(first, period).alias("first_date"),
+            date_of(last, period).alias("last_date"),
+            (last - first + 1).alias("n_days"),
+            kind.otherwise("interior").alias("gap_kind"),
         )
 
-
-def separate_baseflow(flows: DataFrame, recession: float = 0.925) -> DataFrame:
-    """Add ``baseflow`` by one forward pass of the digital filter of Lyne and Hollick (1979)."""
-
-    def filter_series(series: pd.DataFrame) -> pd.DataFrame:
-        flow = np.maximum(series["flow"].to_numpy(), 0.0)
-        storm = [0.0]
-        for rise, ceiling in zip(((1 + recession) / 2 * np.diff(flow)).tolist(), flow[1:].tolist()):
-            storm.append(min(max(recession * storm[-1] + rise, 0.0), ceiling))
-        return series.assign(baseflow=flow - storm)
-
-    schema = "site_id string, obs_date date, flow double, baseflow double"
-    return apply_per_series(flows.select("site_id", "obs_date", "flow"), ["site_id"], filter_series, schema)
-
-
-def seasonal_profiles(flows: DataFrame) -> DataFrame:
-    """Each site's ``profile``: its mean flow in each month of the year over its overall mean.
-
-    Sites that lack a month, or whose mean is not positive, have none. Rounding at the twelfth decimal
-    keeps floating-point noise from telling equal profiles apart.
-    """
-    months = flows.groupBy("site_id", F.month("obs_date").alias("month")).agg(
-        F.sum("flow").alias("total"), F.count("*").alias("n_days")
-    )
-    monthly_means = F.sort_array(F.collect_list(F.struct("month", (F.col("total") / F.col("n_days")).alias("mean"))))
-    sites = months.groupBy("site_id").agg(
-        (F.sum("total") / F.sum("n_days")).alias("overall"), monthly_means["mean"].alias("means")
-    )
-    profile = F.transform("means", lambda mean: F.round(mean / F.col("overall"), 12))
-    return sites.where((F.col("overall") > 0) & (F.size("means") == 12)).select("site_id", profile.alias("profile"))
+    def flatlines(self, min_days: int = 7) -> DataFrame:
+        """The runs of at least ``min_days`` consecutive days on which a recorder has one positive ``flow``."""
+        in_period = self.readings.where(self.settings.period.contains("obs_date"))
+        # Averaging repeats of one value can disturb its last bit, which rounding takes out again.
+        flows = daily_means(in_period, ["site_id"], "flow").withColumn("flow", round_output("flow", digits=9))
+        runs = consecutive_runs(flows.where(F.col("flow") > 0), ["site_id", "flow"], "obs_date")
+        return runs.where(F.col("n_days") >= min_days).select("site_id", "first_date", "last_date", "n_days", "flow")

@@ -68,7 +68,8 @@ def _pooled_mean() -> Column:
 
 def zone_level() -> Column:
     """In an aggregation over grouping sets of the zone columns: ``zone``, ``group`` or ``overall``."""
-    return F.when(F.grouping("zone_group") == 1, "overall").when(F.grouping("zone_name") == 1, "group").otherwise("zone")
+    all_groups, all_zones = (F.grouping(name) == 1 for name in ZONE)
+    return F.when(all_groups, "overall").when(all_zones, "group").otherwise("zone")
 
 
 def mean_ratios(screened: DataFrame) -> DataFrame:

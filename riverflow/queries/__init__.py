@@ -1,16 +1,45 @@
-"""Ready-made queries with the default settings. Each takes a session and a folder of Parquet tables.
+"""Ready-made queries. Each takes a session, a folder of Parquet tables and, optionally, :class:`Options`."""
 
-A query that publishes outputs does so in a fresh scratch folder. To keep them, or to choose other
-settings, call the jobs and plans that the query is made of.
-"""
+from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import SparkSession
 
 from riverflow.jobs.run import Run
 from riverflow.runtime import scratch_folder
+from riverflow.settings import Settings
 from riverflow.sources.tables import Tables
+from riverflow.sources.text_files import scan_observations, scan_site_list
 
 
-def scratch_run(spark: SparkSession, data_dir: str) -> Run:
-    """A run dated today whose results last until the application ends."""
-    return Run(Tables.parquet(spark, data_dir), scratch_folder(spark, "results"))
+@dataclass(frozen=True)
+class Options:
+    """How to run a query.
+
+    Attributes:
+        settings: The parameters of the study.
+        results: Where outputs are published. Unset, they go to a scratch folder that ends with the session.
+        run_date: The date that outputs are stamped with; today if unset.
+        sites_csv: A headed CSV of requested sites, read instead of the table ``site_list``.
+        observations_json: Landed JSON lines, read instead of the table ``met_observations``.
+    """
+
+    settings: Settings = Settings()
+    results: str | None = None
+    run_date: date | None = None
+    sites_csv: str | None = None
+    observations_json: str | None = None
+
+    def tables(self, spark: SparkSession, data_dir: str) -> Tables:
+        """The input tables."""
+        tables = Tables.parquet(spark, data_dir)
+        if self.sites_csv:
+            tables = tables.replacing(site_list=scan_site_list(spark, self.sites_csv))
+        if self.observations_json:
+            tables = tables.replacing(met_observations=scan_observations(spark, self.observations_json))
+        return tables
+
+    def run(self, spark: SparkSession, data_dir: str) -> Run:
+        """A run on the input tables, for a query that publishes outputs."""
+        folder = self.results or scratch_folder(spark, "results")
+        return Run(self.tables(spark, data_dir), folder, self.run_date or date.today(), self.settings)

@@ -6,58 +6,55 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverflow.jobs.archive import refresh_catalogue
+from riverflow.jobs.archive import refresh_catalogue, snapshot_extents
 from riverflow.jobs.inputs import export_layers, validate_inputs
 from riverflow.plans import archive
 from riverflow.plans.datasets import RECORDED_FLOW, of_datasets, scan_series
-from riverflow.queries import scratch_run
-from riverflow.sources.tables import Tables
+from riverflow.queries import Options
 
 
-def series_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_extract(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
     """The raw recorder and gauging flows of the requested sites, also exported as CSV by site and date."""
-    run = scratch_run(spark, data_dir)
-    tables = run.tables
-    extract = scan_series(tables["daily_values"], tables["dataset_types"], tables["site_list"], run.settings.period)
-    run.stage("series_extract", lambda out: out.add_csv("series_extract", extract.orderBy("site_id", "obs_date")))
+    tables = options.tables(spark, data_dir)
+    extract = scan_series(tables["daily_values"], tables["dataset_types"], tables["site_list"], options.settings.period)
+    options.run(spark, data_dir).save_csv("series_extract", extract.orderBy("site_id", "obs_date"))
     return extract
 
 
-def dated_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the archive held at the start of three water years, read from snapshots by date and as the latest.
+def dated_snapshots(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
+    """What the archive held on 1 July of the years around the period's end, read back from snapshots.
 
-    The middle year is back-filled last and then rerun, which must neither double it nor make it the latest.
+    The middle year is back-filled last and then rerun, which neither doubles it nor makes it the latest.
     """
-    run = scratch_run(spark, data_dir)
-    store = run.store("series_extents")
-    first, second, third = (date(year, 7, 1) for year in (2017, 2018, 2019))
-    for run_date in (first, third, second, second):
-        store.save(archive.series_extents(run.tables.as_of(run_date)["daily_values"]), run_date)
-    reads = (store.read(day).select(F.lit("given" if day else "latest").alias("request"), "*") for day in (None, first, second))
+    run = options.run(spark, data_dir)
+    before, middle, after = (date(options.settings.period.end.year + offset, 7, 1) for offset in (-1, 0, 1))
+    store = snapshot_extents(run, [before, after, middle, middle])
+    requests = (("latest", None), ("given", before), ("given", middle))
+    reads = (store.read(day).select(F.lit(request).alias("request"), "*") for request, day in requests)
     return functools.reduce(DataFrame.unionByName, reads)
 
 
-def series_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_summary_refresh(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
     """A stored copy of the series catalogue, brought up to date with the readings held."""
-    return refresh_catalogue(scratch_run(spark, data_dir))
+    return refresh_catalogue(options.run(spark, data_dir))
 
 
-def approx_flow_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_flow_percentiles(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
     """Quick low, median and high flows of every recorder series."""
-    tables = Tables.parquet(spark, data_dir)
+    tables = options.tables(spark, data_dir)
     return archive.sketch_percentiles(of_datasets(tables["daily_values"], tables["dataset_types"], RECORDED_FLOW))
 
 
-def approx_archive_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many sites and site-days each dataset has per water year, to judge what can be studied."""
-    return archive.sketch_coverage(Tables.parquet(spark, data_dir)["daily_values"])
+def approx_archive_coverage(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
+    """About how many sites and site-days each dataset has per water year, which shows what can be studied."""
+    return archive.sketch_coverage(options.tables(spark, data_dir)["daily_values"])
 
 
-def input_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def input_validation(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
     """How many input rows fail each check. The failing rows are saved by run date."""
-    return validate_inputs(scratch_run(spark, data_dir))
+    return validate_inputs(options.run(spark, data_dir))
 
 
-def geometry_layer_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def geometry_layer_export(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
     """The vertex count and bounds of every site, reach, unit catchment and zone, as exported to map layers."""
-    return export_layers(scratch_run(spark, data_dir))
+    return export_layers(options.run(spark, data_dir))

@@ -1,91 +1,81 @@
 """Queries on sites, the river network and catchments."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from riverflow.functions import geometry
 from riverflow.jobs.naturalisation import run_upstream_takes
 from riverflow.plans import rivers
-from riverflow.plans.catchments import Catchments
+from riverflow.plans.catchments import Catchments, describe_outlines
 from riverflow.plans.sites import locate_sites
-from riverflow.queries import scratch_run
-from riverflow.sources.layers import scan_geometry
-from riverflow.sources.tables import Tables
+from riverflow.queries import Options
 
 
-def upstream_takes(spark: SparkSession, data_dir: str) -> DataFrame:
+def _catchments(spark: SparkSession, data_dir: str, options: Options) -> Catchments:
+    return Catchments(options.tables(spark, data_dir), options.settings)
+
+
+def upstream_takes(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
     """The consents in force above each requested site, from the first stage of the main job."""
-    return run_upstream_takes(scratch_run(spark, data_dir)).rows()
+    return run_upstream_takes(options.run(spark, data_dir)).rows()
 
 
-def flow_site_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def flow_site_points(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
     """Whether each listed site is known and where it lies. The located ones are saved as a point layer."""
-    run = scratch_run(spark, data_dir).with_filed_sites()
+    run = options.run(spark, data_dir).with_filed_sites()
     listed = locate_sites(run.tables["site_list"], run.tables["sites"])
-    run.stage("flow_sites", lambda out: out.add_layer("flow_sites", listed.where(F.col("site_status") == "ok")))
+    run.save_layer("flow_sites", listed.dropna(subset="x"))
     return listed
 
 
-def site_reach_snap(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_reach_snap(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
     """The river reach nearest to each requested site, if one is close enough."""
-    return Catchments(Tables.parquet(spark, data_dir)).site_reaches()
+    return _catchments(spark, data_dir, options).site_reaches()
 
 
-def upstream_reaches(spark: SparkSession, data_dir: str) -> DataFrame:
+def upstream_reaches(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
     """Every reach that drains to each requested site."""
-    return Catchments(Tables.parquet(spark, data_dir)).upstream_reaches()
+    return _catchments(spark, data_dir, options).upstream_reaches()
 
 
-def catchment_delineation(spark: SparkSession, data_dir: str) -> DataFrame:
+def catchment_delineation(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
     """The size and bounds of each requested site's catchment. Its polygons are saved as a layer."""
-    run = scratch_run(spark, data_dir)
-    catchments = Catchments(run.tables)
-    run.stage("catchments", lambda out: out.add_layer("catchments", catchments.pieces()))
+    catchments = _catchments(spark, data_dir, options)
+    options.run(spark, data_dir).save_layer("catchments", catchments.pieces())
     return catchments.extents()
 
 
-def catchment_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
+def catchment_outlines(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
     """One outline per catchment as well-known text, with its pieces, holes, area and perimeter."""
-    perimeter = F.aggregate("rings", F.lit(0.0), lambda total, ring: total + geometry.line_length(ring))
-    polygons = F.sort_array(F.collect_list(F.struct("piece", "rings")))["rings"]
-    pieces = Catchments(Tables.parquet(spark, data_dir)).outlines()
-    return pieces.groupBy("flow_site").agg(
-        F.count("*").alias("n_pieces"),
-        F.sum(F.size("rings") - 1).alias("n_holes"),
-        F.sum(geometry.polygon_area("rings")).alias("area_m2"),
-        F.sum(perimeter).alias("perimeter_m"),
-        geometry.multipolygon_wkt(polygons).alias("outline_wkt"),
-    )
-
-
-def wap_unit_catchments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return describe_outlines(_catchments(spark, data_dir, options).outlines())
+
+
+def wap_unit_catchments(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
     """The unit catchments that hold each consented abstraction point."""
-    return Catchments(Tables.parquet(spark, data_dir)).wap_units().select("wap", "reach_id").distinct()
+    return _catchments(spark, data_dir, options).wap_units().select("wap", "reach_id").distinct()
 
 
-def upstream_waps(spark: SparkSession, data_dir: str) -> DataFrame:
+def upstream_waps(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
     """The abstraction points above each requested site, saved as a point layer."""
-    run = scratch_run(spark, data_dir)
-    stage = run.stage("upstream_waps", lambda out: out.add_layer("waps", Catchments(run.tables).upstream_waps()))
-    return scan_geometry(spark, stage.snapshot.path("waps.layer")).features.drop("geometry")
+    waps = _catchments(spark, data_dir, options).upstream_waps()
+    return options.run(spark, data_dir).save_layer("upstream_waps", waps).features.drop("geometry")
 
 
-def site_nesting(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_nesting(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
     """The next requested site below each one, and how many lie above it."""
-    return Catchments(Tables.parquet(spark, data_dir)).nesting().drop("reach_id")
+    return _catchments(spark, data_dir, options).nesting().drop("reach_id")
 
 
-def sites_without_catchment(spark: SparkSession, data_dir: str) -> DataFrame:
+def sites_without_catchment(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
     """The listed sites that cannot be delineated, and why. No take is added to their flow."""
-    return Catchments(Tables.parquet(spark, data_dir)).undelineated()
+    return _catchments(spark, data_dir, options).undelineated()
 
 
-def reach_outlets(spark: SparkSession, data_dir: str) -> DataFrame:
+def reach_outlets(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
     """Where every reach's water ends up: at an outlet, at a broken link or in a loop."""
-    return rivers.trace_outlets(Tables.parquet(spark, data_dir)["reaches"])
+    return rivers.trace_outlets(options.tables(spark, data_dir)["reaches"])
 
 
-def reach_accumulation(spark: SparkSession, data_dir: str) -> DataFrame:
+def reach_accumulation(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
     """The reaches, area and abstraction points above every reach, gauged or not."""
-    tables = Tables.parquet(spark, data_dir)
-    return rivers.accumulate_reaches(tables["reaches"], tables["unit_catchments"], Catchments(tables).wap_units())
+    tables = options.tables(spark, data_dir)
+    wap_units = Catchments(tables, options.settings).wap_units()
+    return rivers.accumulate_reaches(tables["reaches"], tables["unit_catchments"], wap_units)

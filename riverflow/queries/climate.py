@@ -2,83 +2,82 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riverflow.functions.geometry import has_position
 from riverflow.jobs.climate import run_met_monthly, run_station_eto, run_zone_eto
-from riverflow.operators.projection import reproject
 from riverflow.plans import climate, zones
-from riverflow.plans.usage import screen_usage
 from riverflow.plans.usage_reports import irrigation_response
-from riverflow.queries import scratch_run
+from riverflow.queries import Options
+from riverflow.queries.usage import usage_plausibility
 from riverflow.runtime import materialise
-from riverflow.sources.tables import Tables
 
 
-def _station_eto(tables: Tables) -> DataFrame:
-    return climate.estimate_eto(climate.monthly_first(tables["met_observations"]))
+def _observations(spark: SparkSession, data_dir: str, options: Options) -> DataFrame:
+    return climate.in_region(options.tables(spark, data_dir)["met_observations"], options.settings.station_box)
 
 
-def met_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def _station_eto(spark: SparkSession, data_dir: str, options: Options) -> DataFrame:
+    return climate.estimate_eto(climate.monthly_first(_observations(spark, data_dir, options)), options.settings)
+
+
+def met_monthly(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
     """One value per station, variable and month, from the first stage of the climate job."""
-    return run_met_monthly(scratch_run(spark, data_dir)).rows()
+    return run_met_monthly(options.run(spark, data_dir)).rows()
 
 
-def met_variables(spark: SparkSession, data_dir: str) -> DataFrame:
+def met_variables(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
     """Each station's months with both temperatures, with a column per climate variable."""
-    return climate.pivot_variables(climate.monthly_first(Tables.parquet(spark, data_dir)["met_observations"]))
+    return climate.pivot_variables(climate.monthly_first(_observations(spark, data_dir, options)))
 
 
-def station_radiation(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_radiation(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
     """The radiation, vapour pressures and wind that go into each station's evapotranspiration."""
-    return climate.radiation_terms(met_variables(spark, data_dir))
+    return climate.radiation_terms(met_variables(spark, data_dir, options), options.settings)
 
 
-def station_eto(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_eto(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
     """Monthly evapotranspiration at each station, from the second stage of the climate job."""
-    return run_station_eto(scratch_run(spark, data_dir)).rows()
+    return run_station_eto(options.run(spark, data_dir)).rows()
 
 
-def eto_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def eto_anomalies(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
     """Each station's monthly evapotranspiration against its normal, also summed through the water year."""
-    return climate.compare_with_normals(_station_eto(Tables.parquet(spark, data_dir)))
+    return climate.compare_with_normals(_station_eto(spark, data_dir, options))
 
 
-def station_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_projection(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
     """Every position of every station on the planar grid of the sites and zones."""
-    located = Tables.parquet(spark, data_dir)["met_observations"].where(has_position("lon", "lat"))
-    return reproject(located.select("station_id", "lon", "lat").distinct())
+    return climate.project_stations(_observations(spark, data_dir, options))
 
 
-def zone_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_centroids(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
     """The area and centre of mass of each allocation zone."""
-    return zones.locate_zones(Tables.parquet(spark, data_dir)["zones"])
+    return zones.locate_zones(options.tables(spark, data_dir)["zones"], options.settings)
 
 
-def zone_eto(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_eto(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
     """Monthly evapotranspiration in each zone by cubic interpolation, from the last stage of the climate job."""
-    return run_zone_eto(scratch_run(spark, data_dir)).rows()
+    return run_zone_eto(options.run(spark, data_dir)).rows()
 
 
-def zone_eto_linear(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_eto_linear(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
     """Monthly evapotranspiration in each zone, linear between the three stations around it."""
-    tables = Tables.parquet(spark, data_dir)
-    stations = materialise(_station_eto(tables), "station-eto")
-    return zones.interpolate_eto(tables["zones"], stations, method="linear").drop("x", "y")
+    stations = materialise(_station_eto(spark, data_dir, options), "station-eto")
+    polygons = options.tables(spark, data_dir)["zones"]
+    return zones.interpolate_eto(polygons, stations, options.settings, method="linear").drop("x", "y")
 
 
-def zone_nearest_station(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_nearest_station(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
     """Monthly evapotranspiration in each zone from its nearest working station."""
-    tables = Tables.parquet(spark, data_dir)
-    return zones.nearest_station_eto(tables["zones"], _station_eto(tables))
+    stations = _station_eto(spark, data_dir, options)
+    return zones.nearest_station_eto(options.tables(spark, data_dir)["zones"], stations, options.settings)
 
 
-def site_zone_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_zone_check(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
     """Whether the zone recorded for each site agrees with the map. Usage ratios depend on it."""
-    tables = Tables.parquet(spark, data_dir)
+    tables = options.tables(spark, data_dir)
     return zones.check_site_zones(tables["sites"], tables["zones"])
 
 
-def irrigation_eto_response(spark: SparkSession, data_dir: str) -> DataFrame:
+def irrigation_eto_response(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
     """How the share of irrigation allocation used rises with evapotranspiration in each zone group."""
-    tables = Tables.parquet(spark, data_dir)
-    screened = screen_usage(tables["usage_monthly"], tables["sites"])
-    return irrigation_response(screened, zone_nearest_station(spark, data_dir))
+    screened = usage_plausibility(spark, data_dir, options)
+    return irrigation_response(screened, zone_nearest_station(spark, data_dir, options))

@@ -1,107 +1,115 @@
 """Queries on recorders, regressions and estimated flow."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riverflow.jobs.naturalisation import run_flow_estimates
-from riverflow.jobs.run import Run
-from riverflow.operators.clustering import k_means, mean_vector
-from riverflow.plans import flow
+from riverflow.plans import flow, regimes
 from riverflow.plans.flow import FlowEstimation
-from riverflow.plans.recorders import Recorders, seasonal_profiles, separate_baseflow
-from riverflow.queries import scratch_run
-from riverflow.sources.tables import Tables
+from riverflow.plans.recorders import Recorders
+from riverflow.queries import Options
 from riverflow.sources.text_files import scan_csv
 
-N_REGIMES = 4
 
+def _recorders(spark: SparkSession, data_dir: str, options: Options) -> Recorders:
+    return Recorders(options.tables(spark, data_dir), options.settings)
 
-def _save_report(run: Run, models: DataFrame) -> str:
-    stage = run.stage("flow_models", lambda out: out.add_csv("flow_models", flow.models_to_report(models)))
-    return stage.snapshot.path("flow_models.csv")
 
+def _estimation(spark: SparkSession, data_dir: str, options: Options) -> FlowEstimation:
+    return FlowEstimation(options.tables(spark, data_dir), options.settings)
 
-def flow_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def flow_estimates(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
     """Recorded or regressed daily flow at each requested site, from the third stage of the main job."""
-    return run_flow_estimates(scratch_run(spark, data_dir)).rows()
+    return run_flow_estimates(options.run(spark, data_dir)).rows()
 
 
-def recorder_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+def recorder_catalogue(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
     """The recorder series chosen for each site that has one covering the study period."""
-    return Recorders(Tables.parquet(spark, data_dir)).catalogue
+    return _recorders(spark, data_dir, options).catalogue
 
 
-def recorder_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+def recorder_gap_fill(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
     """The recorders' daily flows with short gaps filled. Recorders with longer gaps are left out."""
-    return Recorders(Tables.parquet(spark, data_dir)).completed()
+    return _recorders(spark, data_dir, options).completed()
+
 
+def recorder_patched_flows(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
+    """The daily flows of all recorders, incomplete ones too, with each gap filled as far as the limit allows."""
+    return _recorders(spark, data_dir, options).patched()
 
-def recorder_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def recorder_gaps(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
     """Every gap in the covering recorders, which shows what gets filled and why some are dropped."""
-    return Recorders(Tables.parquet(spark, data_dir)).gaps()
+    return _recorders(spark, data_dir, options).gaps()
+
 
+def recorder_flatlines(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
+    """Spells in which a recorder repeats one positive flow, as a stuck instrument does."""
+    return _recorders(spark, data_dir, options).flatlines()
 
-def recorder_infill(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def recorder_infill(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
     """The dropped recorders, with their missing days estimated from the best nearby complete one."""
-    return flow.infill_recorders(Recorders(Tables.parquet(spark, data_dir)))
+    return flow.infill_recorders(_recorders(spark, data_dir, options))
 
 
-def nearby_recorders(spark: SparkSession, data_dir: str) -> DataFrame:
+def nearby_recorders(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
     """The recorders near each requested site that has none of its own."""
-    return FlowEstimation(Tables.parquet(spark, data_dir)).nearby_recorders()
+    return _estimation(spark, data_dir, options).nearby_recorders()
 
 
-def gauging_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def gauging_pairs(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
     """The input of the regressions: each gauging beside the same day's flow at each nearby recorder."""
-    return FlowEstimation(Tables.parquet(spark, data_dir)).gauging_pairs()
+    return _estimation(spark, data_dir, options).gauging_pairs()
 
 
-def flow_fits_one(spark: SparkSession, data_dir: str) -> DataFrame:
+def flow_fits_one(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
     """The log-log fit of each gauged site on each nearby recorder."""
-    return FlowEstimation(Tables.parquet(spark, data_dir)).fits_one()
+    return _estimation(spark, data_dir, options).fits_one()
 
 
-def flow_fits_two(spark: SparkSession, data_dir: str) -> DataFrame:
+def flow_fits_two(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
     """The log-log fit of each gauged site on every two nearby recorders."""
-    return FlowEstimation(Tables.parquet(spark, data_dir)).fits_two()
+    return _estimation(spark, data_dir, options).fits_two()
 
 
-def flow_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def flow_models(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
     """The best regression of each gauged site, also saved as a report."""
-    run = scratch_run(spark, data_dir)
-    models = FlowEstimation(run.tables).models()
-    _save_report(run, models)
+    models = _estimation(spark, data_dir, options).models()
+    options.run(spark, data_dir).save_csv("flow_models", flow.models_to_report(models))
     return models
 
 
-def flow_model_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def flow_model_validation(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
     """How well each site's regression predicts a gauging that is left out of the fit."""
-    return FlowEstimation(Tables.parquet(spark, data_dir)).validation()
+    return _estimation(spark, data_dir, options).validation()
+
+
+def flow_model_extrapolation(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
+    """On how many days each site's estimated flow lies outside the range of the gaugings behind it."""
+    return _estimation(spark, data_dir, options).extrapolation()
 
 
-def flow_site_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def flow_site_status(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
     """Where each listed site's flow comes from, or why it has none, saved by run date."""
-    run = scratch_run(spark, data_dir)
-    return run.store("flow_site_status").save(FlowEstimation(run.tables).site_status(), run.run_date)
+    status = _estimation(spark, data_dir, options).site_status()
+    return options.run(spark, data_dir).save_table("flow_site_status", status)
 
 
-def flow_from_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def flow_from_saved_models(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
     """Flows after the study period, predicted from a saved regression report without refitting."""
-    run = scratch_run(spark, data_dir)
-    estimation = FlowEstimation(run.tables)
-    report = scan_csv(spark, _save_report(run, estimation.models()), flow.REPORT_SCHEMA)
-    return flow.extend_flows(flow.models_from_report(report), estimation.recorders)
+    estimation = _estimation(spark, data_dir, options)
+    report = options.run(spark, data_dir).save_csv("flow_models", flow.models_to_report(estimation.models()))
+    return flow.extend_flows(flow.models_from_report(scan_csv(spark, report, flow.REPORT_SCHEMA)), estimation.recorders)
 
 
-def series_baseflow(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_baseflow(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
     """Each complete recorder's flow with its baseflow, the part that storms do not explain."""
-    return separate_baseflow(recorder_gap_fill(spark, data_dir))
+    return regimes.separate_baseflow(recorder_gap_fill(spark, data_dir, options))
 
 
-def flow_regime_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def flow_regime_clusters(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
     """Recorders grouped by their seasonal pattern. Each group's mean profile is saved by run date."""
-    run = scratch_run(spark, data_dir)
-    clustered = k_means(seasonal_profiles(Recorders(run.tables).completed()), "profile", N_REGIMES, "cluster_no")
-    regimes = clustered.groupBy("cluster_no").agg(F.count("*").alias("n_sites"), mean_vector("profile", 12).alias("profile"))
-    run.store("flow_regimes").save(regimes, run.run_date)
+    clustered = regimes.cluster_regimes(recorder_gap_fill(spark, data_dir, options))
+    options.run(spark, data_dir).save_table("flow_regimes", regimes.mean_profiles(clustered))
     return clustered

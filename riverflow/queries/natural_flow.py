@@ -1,105 +1,97 @@
 """Queries on daily takes, natural flow and the statistics drawn from it."""
 
-from datetime import date
+from dataclasses import replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riverflow.jobs.naturalisation import export_sheets, run_natural_flow
-from riverflow.plans import flow_reports
-from riverflow.plans.flow import FlowEstimation
-from riverflow.plans.naturalisation import Naturalisation, naturalise, site_daily_rates, wap_daily_rates
-from riverflow.plans.usage_reports import volume_balance
-from riverflow.queries import scratch_run
-from riverflow.runtime import materialise, together
-from riverflow.settings import Settings
-from riverflow.sources.tables import Tables
+from riverflow.jobs.naturalisation import compare_with_earlier_run, export_sheets, run_natural_flow
+from riverflow.plans import consents, flow_reports, usage_reports
+from riverflow.plans.naturalisation import Naturalisation, site_daily_rates, wap_daily_rates
+from riverflow.queries import Options
+from riverflow.runtime import materialise
 
-# The first day after the default period, on which a study of it could first have been run.
-EARLY_RUN_DATE = date(2018, 7, 1)
 
+def _study(spark: SparkSession, data_dir: str, options: Options) -> Naturalisation:
+    return Naturalisation(options.tables(spark, data_dir), options.settings)
 
-def _study(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> Naturalisation:
-    return Naturalisation(Tables.parquet(spark, data_dir), settings)
 
-
-def natural_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+def natural_flow(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
     """The main job: each requested site's daily flow had nobody upstream taken water."""
-    return run_natural_flow(scratch_run(spark, data_dir)).rows()
+    return run_natural_flow(options.run(spark, data_dir)).rows()
+
+
+def natural_flow_from_meters(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
+    """Natural flow with takes estimated from consents, restrictions and meters instead of the permit ledger."""
+    settings = replace(options.settings, usage_from_meters=True)
+    return Naturalisation(options.tables(spark, data_dir), settings).natural_flow()
 
 
-def natural_flow_wide_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def natural_flow_wide_export(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
     """Natural flow as it stands in wide sheets, exported with a column per site and measure."""
-    natural = materialise(_study(spark, data_dir).natural_flow(), "natural-flow")
-    return export_sheets(scratch_run(spark, data_dir), natural)
+    study = _study(spark, data_dir, options)
+    return export_sheets(options.run(spark, data_dir), study.natural_flow(), study.flows.sites_with_flow())
 
 
-def wap_daily_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def wap_daily_rate(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
     """The smooth daily take rate of each abstraction point above a requested site."""
-    study = _study(spark, data_dir)
-    return wap_daily_rates(study.monthly_rates, study.upstream_waps)
+    study = _study(spark, data_dir, options)
+    return wap_daily_rates(study.monthly_rates, study.upstream_waps, options.settings)
 
 
-def site_usage_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_usage_rate(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
     """The total daily take above each requested site, also exported as CSV."""
-    rates = site_daily_rates(materialise(_study(spark, data_dir).site_curves, "site-curves"))
-    scratch_run(spark, data_dir).stage("site_usage_rate", lambda out: out.add_csv("site_usage_rate", rates))
+    rates = site_daily_rates(_study(spark, data_dir, options).site_curves)
+    options.run(spark, data_dir).save_csv("site_usage_rate", rates)
     return rates
 
 
-def site_usage_zero_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_usage_zero_filled(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
     """The total daily take above each requested site when a month without allocation means no take."""
-    return site_daily_rates(_study(spark, data_dir, Settings(zero_fill_months=True)).site_curves).drop("n_waps")
+    settings = replace(options.settings, zero_fill_months=True)
+    return site_daily_rates(Naturalisation(options.tables(spark, data_dir), settings).site_curves).drop("n_waps")
 
 
-def usage_volume_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def usage_volume_balance(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
     """How much volume the daily take curves add to or lose from the monthly estimates."""
-    study = _study(spark, data_dir)
+    study = _study(spark, data_dir, options)
     monthly = materialise(study.monthly_rates, "monthly-rates")
-    return volume_balance(wap_daily_rates(monthly, study.upstream_waps), monthly)
+    return usage_reports.volume_balance(wap_daily_rates(monthly, study.upstream_waps, options.settings), monthly)
 
 
-def flow_duration_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+def flow_duration_curves(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
     """The observed and natural flows that each site exceeds for given shares of the time."""
-    return flow_reports.duration_curves(_study(spark, data_dir).natural_flow())
+    return flow_reports.duration_curves(_study(spark, data_dir, options).natural_flow())
 
 
-def annual_low_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+def annual_low_flows(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
     """Seven-day annual low flows, observed and natural, and their long-term means."""
-    return flow_reports.low_flows(_study(spark, data_dir).natural_flow())
+    return flow_reports.low_flows(_study(spark, data_dir, options).natural_flow())
 
 
-def low_flow_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def low_flow_spells(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
     """Spells below the natural mean annual low flow, and how many of their days abstraction caused."""
-    return flow_reports.spells_below_low_flow(_study(spark, data_dir).natural_flow())
+    return flow_reports.spells_below_low_flow(_study(spark, data_dir, options).natural_flow())
 
 
-def abstraction_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
+def abstraction_pressure(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
     """The share of each river's natural flow that was taken, month by month."""
-    return flow_reports.monthly_pressure(_study(spark, data_dir).natural_flow())
+    return flow_reports.monthly_pressure(_study(spark, data_dir, options).natural_flow())
+
+
+def allocation_pressure(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
+    """The rate consented above each site in each water year, as a share of its natural mean annual low flow."""
+    study = _study(spark, data_dir, options)
+    natural, allocation = study.natural_flow(), consents.allocation_series(study.tables["consents"], options.settings)
+    return flow_reports.allocation_against_low_flow(natural, allocation, study.upstream_waps)
 
 
-def river_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+def river_gains(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
     """The natural flow that a river gains or loses between a site and those directly above it."""
-    study = _study(spark, data_dir)
+    study = _study(spark, data_dir, options)
     return flow_reports.monthly_gains(study.natural_flow(), study.catchments.nesting())
 
 
-def run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How readings that arrived after the period's end changed natural flow, from two saved runs.
-
-    Takes do not depend on the daily values, so both runs share them.
-    """
-    run = scratch_run(spark, data_dir)
-    store = run.store("natural_flow")
-    curves, early_flows, flows = together(
-        spark,
-        lambda: materialise(Naturalisation(run.tables).site_curves, "site-curves"),
-        FlowEstimation(run.tables.as_of(EARLY_RUN_DATE)).daily,
-        FlowEstimation(run.tables).daily,
-    )
-    together(
-        spark,
-        lambda: store.save(naturalise(early_flows.drop("estimated"), curves), EARLY_RUN_DATE),
-        lambda: store.save(naturalise(flows.drop("estimated"), curves), run.run_date),
-    )
-    return flow_reports.compare_runs(store.read(EARLY_RUN_DATE), store.read(run.run_date))
+def run_comparison(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
+    """How readings that arrived after the period's end changed natural flow, from two saved runs."""
+    return compare_with_earlier_run(options.run(spark, data_dir), options.settings.period.end + timedelta(1))

@@ -1,4 +1,5 @@
 SELECT * FROM consents
 WHERE consent_status IN (
-    'Issued - Active', 'Terminated - Surrendered', 'Terminated - Expired', 'Terminated - Replaced', 'Terminated - Cancelled'
+    'Issued - Active', 'Terminated - Surrendered', 'Terminated - Expired', 'Terminated - Replaced',
+    'Terminated - Cancelled'
 )

@@ -1,8 +1,10 @@
 -- uses: natural_flow
 WITH weeks AS (
-    SELECT flow_site, water_year, count(*) OVER w AS n, avg(flow) OVER w AS observed, avg(natural_flow) OVER w AS naturalised
+    SELECT flow_site, water_year, count(*) OVER w AS n, avg(flow) OVER w AS observed,
+           avg(natural_flow) OVER w AS naturalised
     FROM (SELECT *, year(obs_date + INTERVAL 6 MONTH)::INT AS water_year FROM natural_flow)
-    WINDOW w AS (PARTITION BY flow_site, water_year ORDER BY obs_date RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW)
+    WINDOW w AS (PARTITION BY flow_site, water_year ORDER BY obs_date
+        RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW)
 ),
 years AS (
     SELECT flow_site, water_year, count(*)::INT AS n_days,

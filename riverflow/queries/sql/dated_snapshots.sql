@@ -1,5 +1,7 @@
 SELECT request, run_date, site_id, dataset_id, count(*) AS n_rows, max(obs_date) AS last_date
 FROM daily_values
-JOIN (VALUES ('latest', DATE '2019-07-01'), ('given', DATE '2017-07-01'), ('given', DATE '2018-07-01')) AS reads(request, run_date)
+JOIN (
+    VALUES ('latest', DATE '2019-07-01'), ('given', DATE '2017-07-01'), ('given', DATE '2018-07-01')
+) AS reads(request, run_date)
   ON epoch_us(loaded_at) < epoch_us(run_date::TIMESTAMP)
 GROUP BY ALL

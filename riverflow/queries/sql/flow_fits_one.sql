@@ -1,6 +1,7 @@
 -- uses: gauging_pairs
 WITH fits AS (
-    SELECT flow_site, recorder, count(*) AS n_obs, regr_intercept(y, x) AS intercept, regr_slope(y, x) AS slope, regr_r2(y, x) AS r2
+    SELECT flow_site, recorder, count(*) AS n_obs, regr_intercept(y, x) AS intercept, regr_slope(y, x) AS slope,
+           regr_r2(y, x) AS r2
     FROM (SELECT *, ln(gauged_flow) AS y, ln(recorder_flow) AS x FROM gauging_pairs)
     GROUP BY flow_site, recorder HAVING count(*) >= 8 AND min(x) < max(x) AND min(y) < max(y)
 )

@@ -11,7 +11,8 @@ moments AS (
     FROM days GROUP BY 1, 2, 3 HAVING count(*) >= 8 AND min(y) < max(y) AND min(x1) < max(x1) AND min(x2) < max(x2)
 ),
 solved AS (
-    SELECT *, (s1y * s22 - s2y * s12) / (s11 * s22 - s12 * s12) AS slope_1, (s2y * s11 - s1y * s12) / (s11 * s22 - s12 * s12) AS slope_2,
+    SELECT *, (s1y * s22 - s2y * s12) / (s11 * s22 - s12 * s12) AS slope_1,
+           (s2y * s11 - s1y * s12) / (s11 * s22 - s12 * s12) AS slope_2,
            (s1y * s1y / s11 + pow(s2y - s12 * s1y / s11, 2) / (s22 - s12 * s12 / s11)) / syy AS r2
     FROM moments WHERE s12 * s12 < (1 - 1e-12) * s11 * s22
 )

@@ -17,7 +17,8 @@ refits AS (
 misses AS (
     SELECT *, CASE WHEN NOT two THEN dy - d1 * s1y / nullif(s11, 0)
                    WHEN s12 * s12 < (1 - 1e-12) * s11 * s22
-                   THEN dy - (d1 * (s1y * s22 - s2y * s12) + d2 * (s2y * s11 - s1y * s12)) / (s11 * s22 - s12 * s12) END AS miss
+                   THEN dy - (d1 * (s1y * s22 - s2y * s12) + d2 * (s2y * s11 - s1y * s12))
+                       / (s11 * s22 - s12 * s12) END AS miss
     FROM refits
 )
 SELECT flow_site, count(*) AS n_obs, CASE WHEN count(miss) = count(*) THEN sqrt(avg(miss * miss)) END AS rmse_log,

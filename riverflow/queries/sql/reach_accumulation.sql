@@ -6,5 +6,6 @@ WITH RECURSIVE drains AS (
 ),
 homes AS (SELECT min(reach_id) AS reach_id FROM wap_unit_catchments GROUP BY wap),
 waps AS (SELECT reach_id, count(*) AS n FROM homes GROUP BY reach_id)
-SELECT below AS reach_id, count(*) AS n_reaches, coalesce(sum(area), 0) AS area_m2, coalesce(sum(n), 0)::BIGINT AS n_waps
+SELECT below AS reach_id, count(*) AS n_reaches, coalesce(sum(area), 0) AS area_m2,
+       coalesce(sum(n), 0)::BIGINT AS n_waps
 FROM drains LEFT JOIN unit_measures USING (reach_id) LEFT JOIN waps USING (reach_id) GROUP BY below

@@ -4,7 +4,8 @@ WITH RECURSIVE measured AS (
     FROM reaches LEFT JOIN reach_segments USING (reach_id) GROUP BY ALL
 ),
 climb AS (
-    SELECT reach_id, if(downstream_id IS NULL, 'outlet', 'broken') AS status, reach_id AS end_reach_id, 0 AS hops, length_m
+    SELECT reach_id, if(downstream_id IS NULL, 'outlet', 'broken') AS status, reach_id AS end_reach_id, 0 AS hops,
+           length_m
     FROM measured WHERE downstream_id IS NULL OR downstream_id NOT IN (SELECT reach_id FROM reaches)
     UNION ALL
     SELECT m.reach_id, status, end_reach_id, hops + 1, c.length_m + m.length_m

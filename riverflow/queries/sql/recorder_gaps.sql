@@ -1,6 +1,7 @@
 -- uses: recorder_days
 WITH grid AS (
-    SELECT site_id, unnest(generate_series(TIMESTAMP '2007-07-31', TIMESTAMP '2018-06-30', INTERVAL 1 DAY))::DATE AS obs_date
+    SELECT site_id,
+           unnest(generate_series(TIMESTAMP '2007-07-31', TIMESTAMP '2018-06-30', INTERVAL 1 DAY))::DATE AS obs_date
     FROM recorder_catalogue
 ),
 absent AS (

@@ -7,7 +7,8 @@ days AS (
     WHERE o.flow > 0 AND d.flow > 0
 ),
 fits AS (
-    SELECT site_id, recorder, regr_intercept(y, x) AS intercept, regr_slope(y, x) AS slope, regr_r2(y, x) AS r2, count(*) AS n
+    SELECT site_id, recorder, regr_intercept(y, x) AS intercept, regr_slope(y, x) AS slope, regr_r2(y, x) AS r2,
+           count(*) AS n
     FROM days GROUP BY 1, 2 HAVING count(*) >= 8 AND min(x) < max(x) AND min(y) < max(y)
 ),
 scored AS (SELECT *, CASE WHEN 1 - r2 <= 1e-12 THEN 'infinity'::DOUBLE ELSE r2 * (n - 2) / (1 - r2) END AS f FROM fits),

@@ -1,5 +1,7 @@
 -- uses: natural_flow site_nesting
-WITH monthly AS (SELECT flow_site, last_day(obs_date) AS month_end, avg(n.natural_flow) AS outflow FROM natural_flow n GROUP BY 1, 2),
+WITH monthly AS (
+    SELECT flow_site, last_day(obs_date) AS month_end, avg(n.natural_flow) AS outflow FROM natural_flow n GROUP BY 1, 2
+),
 feeders AS (
     SELECT next_site AS flow_site, reach_id, month_end, avg(outflow) AS feed
     FROM monthly JOIN site_nesting USING (flow_site) JOIN site_reach_snap USING (flow_site) GROUP BY 1, 2, 3

@@ -1,5 +1,6 @@
 WITH held AS (
-    SELECT site_id, dataset_id, min(obs_date) AS earliest, max(obs_date) AS latest FROM daily_values WHERE isfinite(reading) GROUP BY ALL
+    SELECT site_id, dataset_id, min(obs_date) AS earliest, max(obs_date) AS latest
+    FROM daily_values WHERE isfinite(reading) GROUP BY ALL
 )
 SELECT site_id, dataset_id, least(s.from_date, earliest) AS from_date, greatest(s.to_date, latest) AS to_date,
        CASE WHEN s.site_id IS NULL THEN 'inserted'

@@ -15,12 +15,14 @@ computed AS (
 ),
 all_months AS (
     SELECT station_id, lon, lat,
-           last_day(unnest(generate_series(date_trunc('month', min(month_end)), max(month_end), INTERVAL 1 MONTH))) AS month_end
+           last_day(unnest(generate_series(date_trunc('month', min(month_end)), max(month_end),
+               INTERVAL 1 MONTH))) AS month_end
     FROM computed GROUP BY 1, 2, 3
 ),
 bridged AS (
     SELECT m.*, a.month_end < b.month_end AS filled,
-           a.total + (b.total - a.total) * (m.month_end - a.month_end) / greatest(b.month_end - a.month_end, 1) AS eto_mm
+           a.total + (b.total - a.total) * (m.month_end - a.month_end)
+               / greatest(b.month_end - a.month_end, 1) AS eto_mm
     FROM all_months m
     ASOF JOIN computed a ON a.station_id = m.station_id AND m.month_end >= a.month_end
     ASOF JOIN computed b ON b.station_id = m.station_id AND m.month_end <= b.month_end

@@ -7,7 +7,8 @@ WITH kept AS (
     WHERE month_end BETWEEN DATE '2007-07-31' AND DATE '2018-06-30' AND isfinite(restr_allo) AND restr_allo > 0
 ),
 rated AS (
-    SELECT *, used_volume / restr_allo AS month_ratio, sum(coalesce(used_volume, 0)) OVER w / sum(restr_allo) OVER w AS year_ratio
+    SELECT *, used_volume / restr_allo AS month_ratio,
+           sum(coalesce(used_volume, 0)) OVER w / sum(restr_allo) OVER w AS year_ratio
     FROM kept WINDOW w AS (PARTITION BY wap, water_use, water_year)
 )
 SELECT *, coalesce(year_ratio BETWEEN 0.04 AND 2 AND month_ratio >= 0.001, false) AS plausible FROM rated

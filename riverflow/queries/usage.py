@@ -8,94 +8,92 @@ from riverflow.jobs.naturalisation import run_usage_estimates
 from riverflow.jobs.usage import backtest_ratio_model, run_usage_from_meters
 from riverflow.plans import consents, usage, usage_reports
 from riverflow.plans.catchments import Catchments
-from riverflow.queries import scratch_run
-from riverflow.sources.tables import Tables
+from riverflow.queries import Options
 
-# The last two water years of the default period are held out to test the ratio model.
-TRAIN_UNTIL = date(2016, 6, 30)
+HELD_OUT_YEARS = 2
 
 
-def _screened(tables: Tables) -> DataFrame:
-    return usage.screen_usage(tables["usage_monthly"], tables["sites"])
+def _completed(spark: SparkSession, data_dir: str, options: Options) -> DataFrame:
+    tables = options.tables(spark, data_dir)
+    return usage.complete_usage(tables["usage_monthly"], tables["sites"], options.settings)
 
 
-def consents_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
+def consents_in_force(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
     """The consents that were in force on some day of the study period."""
-    return consents.select_consents(Tables.parquet(spark, data_dir)["consents"])
+    return consents.select_consents(options.tables(spark, data_dir)["consents"], options.settings)
 
 
-def allocation_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def allocation_monthly(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
     """The volume consented to each abstraction point by use and month."""
-    return consents.allocation_series(Tables.parquet(spark, data_dir)["consents"])
+    return consents.allocation_series(options.tables(spark, data_dir)["consents"], options.settings)
 
 
-def restricted_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+def restricted_allocation(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
     """Monthly allocation beside what low-flow restrictions left of it."""
-    tables = Tables.parquet(spark, data_dir)
-    return consents.restrict_allocation(tables["consents"], tables["restrictions"])
+    tables = options.tables(spark, data_dir)
+    return consents.restrict_allocation(tables["consents"], tables["restrictions"], options.settings)
 
 
-def restriction_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def restriction_spells(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
     """Each consent's unbroken spells of restriction, a measure of how reliable its supply is."""
-    return consents.find_restriction_spells(Tables.parquet(spark, data_dir)["restrictions"])
+    return consents.find_restriction_spells(options.tables(spark, data_dir)["restrictions"])
 
 
-def metered_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+def metered_usage(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
     """Metered volume by point, use and month, beside the restricted allocation."""
-    return consents.metered_ledger(Tables.parquet(spark, data_dir))
+    return consents.metered_ledger(options.tables(spark, data_dir), options.settings)
 
 
-def usage_plausibility(spark: SparkSession, data_dir: str) -> DataFrame:
+def usage_plausibility(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
     """Which reported monthly volumes can be trusted, judged against allocation."""
-    return _screened(Tables.parquet(spark, data_dir))
+    tables = options.tables(spark, data_dir)
+    return usage.screen_usage(tables["usage_monthly"], tables["sites"], options.settings)
 
 
-def usage_ratio_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+def usage_ratio_levels(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
     """The mean share of allocation used in each zone, each zone group and overall."""
-    return usage.mean_ratios(_screened(Tables.parquet(spark, data_dir)))
+    return usage.mean_ratios(usage_plausibility(spark, data_dir, options))
 
 
-def usage_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+def usage_ratios(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
     """The ratio that stands in for missing usage in each zone, use and month of year, saved by run date."""
-    run = scratch_run(spark, data_dir)
-    return run.store("usage_ratios").save(usage.fallback_ratios(_screened(run.tables)), run.run_date)
+    ratios = usage.fallback_ratios(usage_plausibility(spark, data_dir, options))
+    return options.run(spark, data_dir).save_table("usage_ratios", ratios)
 
 
-def usage_imputed(spark: SparkSession, data_dir: str) -> DataFrame:
+def usage_imputed(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
     """The whole region's monthly usage with untrusted volumes estimated, saved by run date."""
-    run = scratch_run(spark, data_dir)
-    completed = usage.complete_usage(run.tables["usage_monthly"], run.tables["sites"])
-    return run.store("completed_usage").save(completed, run.run_date)
+    return options.run(spark, data_dir).save_table("completed_usage", _completed(spark, data_dir, options))
 
 
-def usage_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+def usage_estimates(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
     """Monthly take rates in the zone groups above the requested sites, from the second stage of the main job."""
-    return run_usage_estimates(scratch_run(spark, data_dir)).rows()
+    return run_usage_estimates(options.run(spark, data_dir)).rows()
 
 
-def usage_from_meters(spark: SparkSession, data_dir: str) -> DataFrame:
+def usage_from_meters(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
     """Monthly take rates for the whole region, from consents and meters instead of the permit ledger."""
-    return run_usage_from_meters(scratch_run(spark, data_dir)).rows()
+    return run_usage_from_meters(options.run(spark, data_dir)).rows()
 
 
-def usage_ratio_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A learned prediction of the share of allocation used in held-out months, beside a seasonal mean."""
-    return backtest_ratio_model(scratch_run(spark, data_dir), TRAIN_UNTIL)
+def usage_ratio_model(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
+    """The learned share of allocation used in the last two water years, beside the truth and a seasonal mean."""
+    train_until = date(options.settings.period.end.year - HELD_OUT_YEARS, 6, 30)
+    return backtest_ratio_model(options.run(spark, data_dir), train_until)
 
 
-def catchment_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+def catchment_allocation(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
     """The water allocated above each requested site by water year and use."""
-    waps = Catchments(Tables.parquet(spark, data_dir)).upstream_waps()
-    return usage_reports.allocation_above_sites(restricted_allocation(spark, data_dir), waps)
+    waps = Catchments(options.tables(spark, data_dir), options.settings).upstream_waps()
+    return usage_reports.allocation_above_sites(restricted_allocation(spark, data_dir, options), waps)
 
 
-def zone_water_use(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_water_use(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
     """Yearly water accounts by zone, zone group and region."""
-    tables = Tables.parquet(spark, data_dir)
-    return usage_reports.zone_accounts(usage.complete_usage(tables["usage_monthly"], tables["sites"]))
+    return usage_reports.zone_accounts(_completed(spark, data_dir, options))
 
 
-def usage_exceedance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The points that reported more than they were allowed in a water year, worst first in each zone group."""
-    tables = Tables.parquet(spark, data_dir)
+def usage_exceedance(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
+    """The points that reported more than they were allowed in a water year, ranked in each zone group."""
+    tables = options.tables(spark, data_dir)
     return usage_reports.rank_exceedances(tables["usage_monthly"], tables["sites"])

@@ -19,6 +19,9 @@ ACCEPTED_STATUSES = (
     "Terminated - Cancelled",
 )
 
+# Flows that differ by no more than this (m3/s) are the same flow.
+FLOW_TOLERANCE = 1e-6
+
 
 def _require(condition: bool, message: str) -> None:
     if not condition:
@@ -96,6 +99,7 @@ class Settings:
         snap_distance: How far a flow site may lie from its river reach, in metres.
         gap_limit: The longest recorder gap that is filled, in days on the shared axis.
         calendar_axis: Count every calendar day, not only those on which some recorder has a flow.
+        usage_from_meters: Build monthly usage from consents, restrictions and meters, not ``usage_monthly``.
         zero_fill_months: Treat a month without allocation as no take instead of bridging it.
         consent_statuses: The statuses of consents that count.
         plausibility: The limits for trusting reported usage.
@@ -111,6 +115,7 @@ class Settings:
     snap_distance: float = 1_000.0
     gap_limit: int = 10
     calendar_axis: bool = False
+    usage_from_meters: bool = False
     zero_fill_months: bool = False
     consent_statuses: tuple[str, ...] = ACCEPTED_STATUSES
     plausibility: Plausibility = Plausibility()

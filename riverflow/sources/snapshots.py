@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riverflow.sources.folders import CommitLog, Folder
-from riverflow.sources.layers import sink_geometry
+from riverflow.sources.layers import Layer, scan_geometry, sink_geometry
 from riverflow.sources.text_files import sink_csv
 
 _DATE_PREFIX = "run_date="
@@ -63,6 +63,14 @@ class Snapshot:
         """Read a saved table with the schema that it was saved with."""
         return self.folder.spark.read.schema(StructType.fromJson(self.outputs[name]["schema"])).parquet(self.path(name))
 
+    def csv_path(self, name: str) -> str:
+        """Where a CSV export lies."""
+        return self.path(f"{name}.csv")
+
+    def layer(self, name: str) -> Layer:
+        """Read a saved map layer."""
+        return scan_geometry(self.folder.spark, self.path(f"{name}.layer"))
+
     def is_intact(self) -> bool:
         """True if every output still has the size that it was written with."""
         return all((self.folder / name).n_bytes() == output["n_bytes"] for name, output in self.outputs.items())

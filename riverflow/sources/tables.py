@@ -17,7 +17,7 @@ from riverflow.sources.schemas import SCHEMAS, SchemaError, schema_faults
 
 def cast_columns(df: DataFrame, schema: str) -> DataFrame:
     """Select the schema's columns with its types. Nested columns that arrive as text are read as JSON."""
-    found = dict(df.dtypes)
+    found = {name.lower(): kind for name, kind in df.dtypes}
     columns = []
     for field in StructType.fromDDL(schema):
         if field.dataType.typeName() == "array" and found.get(field.name) == "string":

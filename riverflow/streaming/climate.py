@@ -17,6 +17,7 @@ class StationEto(TalliedTable):
     keys = ("station_id", "month_end")
     tally_keys = climate.MONTHLY_KEY
     scope = ("station_id",)
+    withdraws = True
 
     def prepare(self, arriving: DataFrame) -> DataFrame:
         return climate.monthly_candidates(arriving)

@@ -56,6 +56,7 @@ class VolumeAlerts(_MeterTable):
 
     keys = scope = ("wap", "water_year")
     tally_keys = (*scope, "obs_date")
+    withdraws = True
 
     @cached_property
     def _allocations(self) -> DataFrame:
@@ -69,11 +70,12 @@ class VolumeAlerts(_MeterTable):
     def derive(self, tallies: DataFrame) -> DataFrame:
         so_far = F.sum("volume").over(Window.partitionBy(*self.keys).orderBy("obs_date"))
         is_over = F.col("so_far") - F.col("allocation") > ALERT_MARGIN
+        first_day_over = F.min(F.when(is_over, F.col("obs_date")))
         return (
             self._daily_volumes(tallies)
             .join(self._allocations, [*self.keys])
             .withColumn("so_far", so_far)
             .groupBy(*self.keys, "allocation")
-            .agg(F.max("so_far").alias("metered_volume"), F.min(F.when(is_over, F.col("obs_date"))).alias("exceeded_on"))
+            .agg(F.max("so_far").alias("metered_volume"), first_day_over.alias("exceeded_on"))
             .dropna(subset="exceeded_on")
         )

@@ -1,13 +1,15 @@
 """Helpers shared by the tests: small hand-made tables, DuckDB over the sample data, and comparisons."""
 
+import contextlib
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import date, datetime, timedelta, timezone
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -89,7 +91,8 @@ def _flat(table: pa.Table) -> pa.Table:
     for name, column in zip(table.column_names, table.columns):
         if pa.types.is_list(column.type):
             padded = [[*items, None, None] for items in column.to_pylist()]
-            columns |= {f"{name}[{i}]": pa.array([items[i] for items in padded], column.type.value_type) for i in (0, 1)}
+            for i in (0, 1):
+                columns[f"{name}[{i}]"] = pa.array([items[i] for items in padded], column.type.value_type)
         else:
             columns[name] = column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column
     return pa.table(columns)
@@ -98,7 +101,7 @@ def _flat(table: pa.Table) -> pa.Table:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, atol: float = 1e-9) -> None:
     """Both have the same columns, types and rows in any order; doubles agree to seven digits."""
     actual, expected = (_flat(side.toArrow() if isinstance(side, DataFrame) else side) for side in (actual, expected))
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
     is_double = {field.name: pa.types.is_floating(field.type) for field in actual.schema}
     order = [(name, "ascending") for name in sorted(is_double, key=is_double.get)]
@@ -109,3 +112,23 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             np.testing.assert_allclose(actual[name].to_numpy(), expected[name].to_numpy(), 1e-7, atol, err_msg=name)
         else:
             assert actual[name].equals(expected[name]), f"values differ in {name}"
+
+
+def assert_close(actual: Sequence[Sequence], expected: Sequence[Sequence], atol: float = 1e-9) -> None:
+    """Two lists of rows agree in order, numbers approximately."""
+    assert len(actual) == len(expected)
+    for got, wanted in zip(actual, expected):
+        assert tuple(got) == tuple(
+            pytest.approx(value, rel=1e-9, abs=atol) if isinstance(value, float) else value for value in wanted
+        )
+
+
+@contextlib.contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change one setting of the session for a while."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

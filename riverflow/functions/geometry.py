@@ -43,14 +43,15 @@ def bounds(vertices: ColumnOrName, margin: float = 0.0) -> dict[str, Column]:
 
 def _per_edge(vertices: Column, measure: Callable[[Column, Column], Column]) -> Column:
     """``measure`` of each vertex and the next. The last pairs with itself, so one vertex is a point."""
-    return F.transform(vertices, lambda a, i: measure(a, F.coalesce(F.get(vertices, i + 1), a)))
+    following = F.concat(F.slice(vertices, 2, F.size(vertices)), F.slice(vertices, -1, 1))
+    return F.zip_with(vertices, following, measure)
 
 
 def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
-def _turn(a: Column, b: Column, x: Column, y: Column) -> Column:
+def turn(a: Column, b: Column, x: Column, y: Column) -> Column:
     """Twice the signed area of the triangle from an edge to a point: positive when the point is left."""
     return (a["x"] - x) * (b["y"] - y) - (b["x"] - x) * (a["y"] - y)
 
@@ -73,36 +74,19 @@ def distance_to_line(vertices: ColumnOrName, x: ColumnOrName = "x", y: ColumnOrN
     return F.array_min(_per_edge(as_column(vertices), lambda a, b: distance_to_edge(a, b, x, y)))
 
 
-def _fan_sum(ring: Column, weight: Callable[[Column, Column, Column], Column]) -> Column:
-    """Sum signed area times ``weight`` over the triangles from a ring's first vertex to its edges.
+def signed_area(ring: ColumnOrName) -> Column:
+    """The area of a ring: positive if it runs anticlockwise.
 
-    Measuring from a vertex rather than from the grid's origin keeps large coordinates precise.
+    It sums triangles from the ring's first vertex, not from the grid's origin, to keep large coordinates precise.
     """
     apex = F.get(ring, 0)
-    return _total(_per_edge(ring, lambda a, b: _turn(a, b, apex["x"], apex["y"]) * weight(apex, a, b))) / 2
-
-
-def signed_area(ring: ColumnOrName) -> Column:
-    """The area of a ring: positive if it runs anticlockwise."""
-    return _fan_sum(as_column(ring), lambda apex, a, b: F.lit(1.0))
-
-
-def _shell_less_holes(rings: ColumnOrName, measure: Callable[[Column], Column]) -> Column:
-    return or_zero(_total(F.transform(rings, lambda ring, i: F.when(i == 0, 1).otherwise(-1) * measure(ring))))
+    return _total(_per_edge(as_column(ring), lambda a, b: turn(a, b, apex["x"], apex["y"]))) / 2
 
 
 def polygon_area(rings: ColumnOrName) -> Column:
     """The area of the shell less that of the holes; 0 without rings."""
-    return _shell_less_holes(rings, lambda ring: F.abs(signed_area(ring)))
-
-
-def polygon_moment(rings: ColumnOrName, axis: str) -> Column:
-    """Area times the centroid's ``axis`` coordinate (``"x"`` or ``"y"``). It adds up over pieces."""
-
-    def centre(apex: Column, a: Column, b: Column) -> Column:
-        return (apex[axis] + a[axis] + b[axis]) / 3
-
-    return _shell_less_holes(rings, lambda ring: F.signum(signed_area(ring)) * _fan_sum(ring, centre))
+    areas = F.transform(rings, lambda ring, i: F.when(i == 0, 1).otherwise(-1) * F.abs(signed_area(ring)))
+    return or_zero(_total(areas))
 
 
 def polygon_contains(rings: ColumnOrName, x: ColumnOrName = "x", y: ColumnOrName = "y") -> Column:
@@ -111,11 +95,11 @@ def polygon_contains(rings: ColumnOrName, x: ColumnOrName = "x", y: ColumnOrName
 
     def crosses_ray(a: Column, b: Column) -> Column:
         rises = b["y"] > y
-        return (((a["y"] > y) != rises) & ((_turn(a, b, x, y) > 0) == rises)).cast("int")
+        return (((a["y"] > y) != rises) & ((turn(a, b, x, y) > 0) == rises)).cast("int")
 
     def touches(a: Column, b: Column) -> Column:
         between_ends = (a["x"] - x) * (b["x"] - x) + (a["y"] - y) * (b["y"] - y) <= 0
-        return between_ends & (_turn(a, b, x, y) == 0)
+        return between_ends & (turn(a, b, x, y) == 0)
 
     crossings = _total(F.flatten(F.transform(rings, lambda ring: _per_edge(ring, crosses_ray))))
     on_boundary = F.exists(rings, lambda ring: F.array_contains(_per_edge(ring, touches), True))

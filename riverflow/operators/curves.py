@@ -78,7 +78,7 @@ def _half_month(day: str) -> Column:
     return 2 * month_number(day) + (F.col(day) >= mid_month(day)).cast("int")
 
 
-def _half_month_pieces(segments: DataFrame, key: str) -> DataFrame:
+def _half_month_pieces(segments: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Cut segments into one cubic per half of a ``month``, running from that half's first day to its last."""
     halves = segments.withColumn("half", F.explode(F.sequence(_half_month("start"), _half_month("last_day"))))
     halves = halves.withColumns({"month": F.shiftright("half", 1), "is_late": F.col("half").bitwiseAND(1) == 1})
@@ -97,7 +97,7 @@ def _half_month_pieces(segments: DataFrame, key: str) -> DataFrame:
 
     controls = (blossom(u, u), blossom(u, v), blossom(v, u), blossom(v, v))
     named = (control.alias(name) for name, control in zip(_SEGMENT, controls))
-    return halves.withColumns(shares).select(key, "month", "is_late", *named)
+    return halves.withColumns(shares).select(*keys, "month", "is_late", *named)
 
 
 def sum_curves(segments: DataFrame, members: DataFrame, key: str, total: str, count: str) -> DataFrame:
@@ -107,20 +107,21 @@ def sum_curves(segments: DataFrame, members: DataFrame, key: str, total: str, co
     A key may count towards many totals, so the keys that count towards the same ones are summed first and
     only that *pool* is repeated.
     """
-    totals_of_key = members.groupBy(key).agg(F.sort_array(F.collect_list(total)).alias("totals"))
-    pooled = totals_of_key.withColumn("pool", F.unhex(F.md5(F.to_json("totals"))))
-    outlets = pooled.dropDuplicates(["pool"]).select("pool", F.explode_outer("totals").alias(total))
+    # A pool is named by a 128-bit digest of its set of totals, so that the set need not be gathered.
+    pool = ["pool_high", "pool_low"]
+    pooled = members.groupBy(key).agg(*(F.bit_xor(F.xxhash64(F.lit(half), total)).alias(half) for half in pool))
+    outlets = members.join(pooled, key).select(*pool, total).distinct()
 
-    pieces = _half_month_pieces(segments.join(pooled.select(key, "pool"), key), "pool")
+    pieces = _half_month_pieces(segments.join(pooled, key), pool)
     is_late = F.col("is_late")
     by_half = (
         F.sum(F.when(chosen, F.col(control))).alias(name)
         for chosen, names in ((~is_late, _EARLY), (is_late, _LATE))
         for control, name in zip(_SEGMENT, names)
     )
-    pools = pieces.groupBy("pool", "month").agg(*by_half, F.count_if(is_late).alias(count))
+    pools = pieces.groupBy(*pool, "month").agg(*by_half, F.count_if(is_late).alias(count))
     sums = (F.sum(name).alias(name) for name in (*_EARLY, *_LATE, count))
-    return pools.join(outlets, "pool").groupBy(total, "month").agg(*sums)
+    return pools.join(outlets, list(pool)).groupBy(total, "month").agg(*sums)
 
 
 def _halves(curves: DataFrame) -> DataFrame:

@@ -21,11 +21,12 @@ from riverflow.functions.numeric import at_least, is_finite
 from riverflow.runtime import materialise, spread
 
 METHODS = ("linear", "cubic")
-STATIONS_PER_TILE = 256
+STATIONS_PER_TILE = 160
 
 # Within a task, lengths are in tile widths and the tile is the unit square.
 _MARGIN = 0.25
 _GROWTH = 4
+_MAX_HALVINGS = 60
 _TOLERANCE = 1e-12
 _MATRIX_CELLS = 2_000_000
 
@@ -35,6 +36,12 @@ def _cross(u: np.ndarray, v: np.ndarray) -> np.ndarray:
     return u.real * v.imag - u.imag * v.real
 
 
+def _distances(points: np.ndarray, stations: np.ndarray) -> np.ndarray:
+    """The matrix of distances from each point to each station."""
+    dx, dy = points.real[:, None] - stations.real, points.imag[:, None] - stations.imag
+    return np.sqrt(dx * dx + dy * dy)
+
+
 def _corner_weights(corners: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """The barycentric coordinates of each target in its triangle."""
     offsets = corners - targets[:, None]
@@ -52,8 +59,8 @@ def enclosing_triangles(stations: np.ndarray, targets: np.ndarray) -> np.ndarray
     triangles = np.full((len(targets), 3), -1)
     if len(stations) < 3:
         return triangles
-    a = np.abs(stations - targets[:, None]).argmin(1)
-    distances = np.abs(stations - stations[a, None])
+    a = _distances(targets, stations).argmin(1)
+    distances = _distances(stations[a], stations)
     b = np.where(distances > 0, distances, np.inf).argmin(1)
     # A target in line with its first edge sets out on both sides, as only one may hold a triangle.
     side = _cross(stations[a] - targets, stations[b] - targets)
@@ -91,12 +98,11 @@ def _is_exposed(stations: np.ndarray, tested: np.ndarray, diameter: float) -> np
     Each neighbour blocks an arc of the directions in which the circle's centre could lie. The arcs are
     swept in order of their starts, looking for a direction that none of them covers.
     """
-    offsets = stations - tested[:, None]
-    distances = np.abs(offsets)
+    distances = _distances(tested, stations)
     owner, neighbour = np.nonzero((distances > 0) & (distances < diameter))
     half = np.arccos(distances[owner, neighbour] / diameter)
     # Lifting each station's angles to a range of its own lets one sort and one sweep serve them all.
-    start = (np.angle(offsets[owner, neighbour]) - half) % math.tau + 3 * math.tau * owner
+    start = (np.angle(stations[neighbour] - tested[owner]) - half) % math.tau + 3 * math.tau * owner
     order = start.argsort()
     start, end = start[order], (start + 2 * half)[order]
     furthest = np.full(len(tested), -np.inf)
@@ -108,7 +114,7 @@ def _is_exposed(stations: np.ndarray, tested: np.ndarray, diameter: float) -> np
 
 
 def _spline_terms(stations: np.ndarray, points: np.ndarray) -> np.ndarray:
-    distances = np.abs(points[:, None] - stations)
+    distances = _distances(points, stations)
     return np.c_[distances * distances * distances, np.ones(len(points)), points.real, points.imag]
 
 
@@ -154,15 +160,15 @@ def _interpolate_tile(rows: pa.Table, value: str, method: str, is_last: bool) ->
 def _tiling(stations: DataFrame, stations_per_tile: int) -> tuple[float, float, list[float]]:
     """The south-west corner of the stations, and the tile width of each level.
 
-    The first width is the largest at which even the most crowded tile keeps to ``stations_per_tile``.
-    The last covers all the stations.
+    For the first level, the tiles' area is halved until even the most crowded one keeps to
+    ``stations_per_tile``. The last level's tile covers all the stations.
     """
     west, south, east, north = stations.agg(F.min("x"), F.min("y"), F.max("x"), F.max("y")).first()
     if west is None:
         return 0.0, 0.0, [1.0]
     whole = 1.001 * max(east - west, north - south) or 1.0
-    halvings = F.explode(F.sequence(F.lit(0), F.lit(30)))
-    width = whole / F.pow(2, "halvings")
+    halvings = F.explode(F.sequence(F.lit(0), F.lit(_MAX_HALVINGS)))
+    width = whole / F.sqrt(F.pow(2, "halvings"))
     tiles = (
         stations.select("x", "y")
         .distinct()
@@ -171,7 +177,7 @@ def _tiling(stations: DataFrame, stations_per_tile: int) -> tuple[float, float,
         .count()
     )
     (crowded,) = tiles.where(F.col("count") > stations_per_tile).agg(F.max("halvings")).first()
-    widths = [whole if crowded is None else whole / 2 ** (crowded + 1)]
+    widths = [whole if crowded is None else whole / math.sqrt(2 ** (crowded + 1))]
     while widths[-1] < whole:
         widths.append(min(widths[-1] * _GROWTH, whole))
     return west, south, widths

@@ -93,15 +93,22 @@ def within_distance(targets: DataFrame, points: DataFrame, radius: float) -> Dat
 
 
 def centroids(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``area_m2`` and the centre of mass ``x``, ``y`` of each feature's polygon pieces, if it has an area."""
-    measured = pieces.select(
-        *keys,
-        geometry.polygon_area("rings").alias("area_m2"),
-        *(geometry.polygon_moment("rings", axis).alias(axis) for axis in "xy"),
-    )
-    area = F.sum("area_m2")
-    return (
-        measured.groupBy(*keys)
-        .agg(area.alias("area_m2"), *(F.try_divide(F.sum(axis), area).alias(axis) for axis in "xy"))
-        .where(F.col("area_m2") > 0)
+    """``area_m2`` and the centre of mass ``x``, ``y`` of each feature's polygons, if it has an area.
+
+    A feature has one row per ``piece``. Each ring is cut into triangles from its first vertex.
+    """
+    ring_key, apex, a, b = [*keys, "piece", "ring_no"], F.col("apex"), F.col("a"), F.col("b")
+    triangles = pieces.select(*keys, "piece", F.posexplode("rings").alias("ring_no", "ring")).select(
+        *ring_key,
+        F.get("ring", 0).alias("apex"),
+        F.inline(F.arrays_zip("ring", F.slice("ring", 2, F.size("ring")))).alias("a", "b"),
     )
+    signed = geometry.turn(a, b, apex["x"], apex["y"]) / 2
+    moments = (F.sum(signed * (apex[axis] + a[axis] + b[axis]) / 3).alias(axis) for axis in "xy")
+    rings = triangles.groupBy(*ring_key).agg(F.sum(signed).alias("signed"), *moments)
+
+    # Whatever their winding, the shell adds and the holes subtract.
+    sign = F.signum("signed") * F.when(F.col("ring_no") == 0, 1).otherwise(-1)
+    area = F.sum(sign * F.col("signed"))
+    centre = (F.try_divide(F.sum(sign * F.col(axis)), area).alias(axis) for axis in "xy")
+    return rings.groupBy(*keys).agg(area.alias("area_m2"), *centre).where(F.col("area_m2") > 0)

@@ -143,7 +143,8 @@ class Catchments:
 
     def wap_units(self) -> DataFrame:
         """Each consented abstraction point with the ``reach_id`` of every unit-catchment piece that holds it."""
-        consented = self.tables["consents"].where(F.col("consent_status").isin(*self.settings.consent_statuses))
+        accepted = self.tables["consents"].where(F.col("consent_status").isin(*self.settings.consent_statuses))
+        consented = accepted.select("wap").distinct()
         waps = self.tables["sites"].withColumnRenamed("site_id", "wap").join(consented, "wap", "left_semi")
         return points_in_polygons(make_points(waps, "wap", *ZONE), self._unit_pieces.select("reach_id", "rings"))
 

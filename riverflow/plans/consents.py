@@ -7,7 +7,7 @@ from riverflow.functions import dates
 from riverflow.functions.numeric import finite, or_zero
 from riverflow.operators.timeseries import consecutive_runs
 from riverflow.plans.datasets import daily_means, meter_readings
-from riverflow.runtime import materialise
+from riverflow.runtime import materialise, spread
 from riverflow.settings import Settings
 from riverflow.sources.tables import Tables
 
@@ -27,8 +27,7 @@ def _consent_months(consents: DataFrame, settings: Settings) -> DataFrame:
     """Each consent row by month: its ``first`` and ``last`` day in force and the volume allowed ``per_day``."""
     months = settings.period.whole_months()
     spans = (
-        select_consents(consents, settings)
-        .where(F.col("annual_volume") > 0)
+        spread(select_consents(consents, settings).where(F.col("annual_volume") > 0), *CONSENT_COLUMNS)
         .withColumn("first", F.greatest("from_date", F.lit(months.start)))
         .withColumn("last", F.least("to_date", F.lit(months.end)))
     )

@@ -169,8 +169,7 @@ def models_from_report(report: DataFrame) -> DataFrame:
 
 def extend_flows(models: DataFrame, recorders: Recorders) -> DataFrame:
     """Apply models to the days after the study period on which all their recorders have a flow."""
-    later = recorders.readings.where(F.col("obs_date") > recorders.settings.period.end)
-    flows = daily_means(later.withColumnRenamed("site_id", "predictor"), ["predictor"], "x")
+    flows = recorders.daily_flows(F.col("obs_date") > recorders.settings.period.end).toDF("predictor", "obs_date", "x")
     predicted = regression.predict(models.withColumnRenamed("flow_site", "target"), flows)
     return predicted.toDF("flow_site", "obs_date", "flow")
 

@@ -2,7 +2,7 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riverflow.functions.numeric import round_output
@@ -17,6 +17,7 @@ from riverflow.operators.timeseries import (
     unpack,
     with_gaps,
 )
+from riverflow.plans.archive import SERIES
 from riverflow.plans.datasets import RECORDED_FLOW, daily_means, of_datasets
 from riverflow.runtime import checkpoint, spread
 from riverflow.settings import Settings
@@ -43,16 +44,29 @@ class Recorders:
         chosen = covering.withColumn("place", place).where(F.col("place") == 1)
         return chosen.select("site_id", "dataset_id", "from_date", "to_date")
 
+    def in_catalogue(self, rows: DataFrame) -> DataFrame:
+        """The rows of the chosen series, without their ``dataset_id``.
+
+        Apply it after aggregating. Spark moves it down to the scan while the catalogue is small enough to
+        broadcast, and otherwise no raw reading has to be shuffled by site.
+        """
+        return rows.join(self.catalogue, [*SERIES], "left_semi").drop("dataset_id")
+
     @cached_property
-    def readings(self) -> DataFrame:
-        """The raw rows, of any date, of the series in the catalogue."""
-        recorded = of_datasets(self.tables["daily_values"], self.tables["dataset_types"], RECORDED_FLOW)
-        return recorded.join(self.catalogue, ["site_id", "dataset_id"], "left_semi")
+    def _readings(self) -> DataFrame:
+        return of_datasets(self.tables["daily_values"], self.tables["dataset_types"], RECORDED_FLOW)
+
+    def daily_flows(self, days: Column) -> DataFrame:
+        """Each recorder's mean ``flow``, unfilled, on the days that meet a condition on ``obs_date``."""
+        return self.in_catalogue(daily_means(self._readings.where(days), SERIES, "flow"))
+
+    def _vectors(self) -> DataFrame:
+        return self.in_catalogue(densify(self._readings, SERIES, "reading", self.settings.period))
 
     @cached_property
     def observed(self) -> DataFrame:
         """Each recorder's daily mean ``reading`` as a vector, with its ``gaps``, from one pass over the archive."""
-        return checkpoint(with_gaps(densify(self.readings, ["site_id"], "reading", self.settings.period), "reading"))
+        return checkpoint(with_gaps(self._vectors(), "reading"))
 
     @cached_property
     def skipped_slots(self) -> list[int]:
@@ -81,7 +95,7 @@ class Recorders:
     def gaps(self) -> DataFrame:
         """Every run of calendar days in the period on which a recorder has no finite reading."""
         period = self.settings.period
-        vectors = self.catalogue.join(densify(self.readings, ["site_id"], "reading", period), "site_id", "left")
+        vectors = self.catalogue.join(self._vectors(), "site_id", "left")
         vectors = vectors.select("site_id", F.coalesce("reading", nulls(period.n_days)).alias("reading"))
         first, last = F.col("first"), F.col("last")
         leading, trailing = first == 0, last == period.n_days - 1
@@ -97,8 +111,8 @@ class Recorders:
 
     def flatlines(self, min_days: int = 7) -> DataFrame:
         """The runs of at least ``min_days`` consecutive days on which a recorder has one positive ``flow``."""
-        in_period = self.readings.where(self.settings.period.contains("obs_date"))
+        means = self.daily_flows(self.settings.period.contains("obs_date"))
         # Averaging repeats of one value can disturb its last bit, which rounding takes out again.
-        flows = daily_means(in_period, ["site_id"], "flow").withColumn("flow", round_output("flow", digits=9))
+        flows = means.withColumn("flow", round_output("flow", digits=9))
         runs = consecutive_runs(flows.where(F.col("flow") > 0), ["site_id", "flow"], "obs_date")
         return runs.where(F.col("n_days") >= min_days).select("site_id", "first_date", "last_date", "n_days", "flow")

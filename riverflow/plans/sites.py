@@ -10,7 +10,7 @@ ZONE = ("zone_group", "zone_name")
 
 def requested_sites(site_list: DataFrame, sites: DataFrame) -> DataFrame:
     """The rows of ``sites`` that the list names exactly, with their id as ``flow_site``."""
-    listed = site_list.select(F.col("site").alias("flow_site"))
+    listed = site_list.select(F.col("site").alias("flow_site")).distinct()
     return sites.withColumnRenamed("site_id", "flow_site").join(listed, "flow_site", "left_semi")
 
 

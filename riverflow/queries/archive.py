@@ -16,7 +16,8 @@ from riverflow.queries import Options
 def series_extract(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
     """The raw recorder and gauging flows of the requested sites, also exported as CSV by site and date."""
     tables = options.tables(spark, data_dir)
-    extract = scan_series(tables["daily_values"], tables["dataset_types"], tables["site_list"], options.settings.period)
+    sites = tables["site_list"].select("site")
+    extract = scan_series(tables["daily_values"], tables["dataset_types"], sites, options.settings.period)
     options.run(spark, data_dir).save_csv("series_extract", extract.orderBy("site_id", "obs_date"))
     return extract
 

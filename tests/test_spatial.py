@@ -90,7 +90,8 @@ def test_centroids_weigh_pieces_and_subtract_holes(spark):
         ("far", 1.0, 1_600_000.6, 5_000_000.6),
         ("holed", 16.0, 41.5 / 16, 31.5 / 16),
     ]
-    assert_close(rows_of(spatial.centroids(frame(spark, f"name string, rings {POLYGON}", pieces), ["name"])), expected)
+    numbered = frame(spark, f"piece int, name string, rings {POLYGON}", [(i, *row) for i, row in enumerate(pieces)])
+    assert_close(rows_of(spatial.centroids(numbered, ["name"])), expected)
 
 
 def test_lines_without_two_vertices_have_no_length(spark):

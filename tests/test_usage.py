@@ -39,7 +39,8 @@ def test_a_consent_needs_an_exact_status_and_one_day_in_the_period(spark):
 
 
 def test_a_whole_water_year_allocates_the_annual_volume(spark):
-    table = make_tables(spark, consents=[consent("c", date(1990, 1, 1), date(2199, 1, 1), 1000.0, use=None)])["consents"]
+    endless = consent("c", date(1990, 1, 1), date(2199, 1, 1), 1000.0, use=None)
+    table = make_tables(spark, consents=[endless])["consents"]
     months = consents.allocation_series(table, Settings(period=Period(date(2015, 7, 20), date(2017, 6, 2))))
     assert_close(rows_of(months.groupBy("water_use").agg(F.count("*"), F.sum("allocation"))), [(None, 24, 2000.0)])
 

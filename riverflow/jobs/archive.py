@@ -15,21 +15,21 @@ from riverflow.sources.text_files import scan_csv
 from riverflow.sources.upserts import UpsertTable
 
 
-def ingest_delivery(run: Run, delivery: str) -> DataFrame:
+def ingest_delivery(run: Run, path: str, name: str) -> DataFrame:
     """Load a CSV delivery of daily values, and count what was stored by dataset and outcome.
 
-    The files are parsed once. Good rows go to ``status=accepted`` of the snapshot's table ``lines``, and
-    all others to ``status=quarantined``, with the reason in ``outcome``.
+    The files are parsed once, into the table ``lines`` of the store ``deliveries/<name>``. Good rows go to
+    its partition ``status=accepted``, and all others to ``status=quarantined`` with the reason in ``outcome``.
     """
     run.tables.check("sites", "dataset_types")
-    lines = scan_csv(run.spark, delivery, SCHEMAS["daily_values"], keep_malformed_in="raw_line")
+    lines = scan_csv(run.spark, path, SCHEMAS["daily_values"], keep_malformed_in="raw_line")
     judged = archive.judge_lines(lines, run.tables["sites"], run.tables["dataset_types"])
     status = F.when(F.col("outcome") == "accepted", "accepted").otherwise("quarantined")
 
     def write(out: Snapshot) -> None:
         out.add_table("lines", judged.withColumn("status", status), partition_by=["status"])
 
-    return archive.count_outcomes(run.store("deliveries").write(run.run_date, write).table("lines"))
+    return archive.count_outcomes(run.store(f"deliveries/{name}").write(run.run_date, write).table("lines"))
 
 
 class DailyValueStore:

@@ -51,7 +51,7 @@ def align_series(samples: DataFrame, vectors: DataFrame, candidates: DataFrame)
     and ``x``.
     """
     on_sample_days = F.transform("slot", lambda slot: F.col("x")[slot]).alias("x")
-    joined = candidates.join(samples, "target").join(vectors, "predictor")
+    joined = spread(candidates, "target", "predictor").join(samples, "target").join(vectors, "predictor")
     return joined.select("target", "predictor", "slot", "y", on_sample_days)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from riverflow.functions import dates
 from riverflow.functions.geometry import has_position
-from riverflow.functions.numeric import or_zero
+from riverflow.functions.numeric import or_zero, round_output
 from riverflow.operators.interpolation import interpolate_points
 from riverflow.operators.projection import reproject
 from riverflow.operators.spatial import centroids, make_points, points_in_polygons, within_distance
@@ -37,7 +37,9 @@ def interpolate_eto(
         .join(stations.select("month_end").distinct(), "month_end", "left_semi")
         .select(*ZONE, "month_end", "x", "y")
     )
-    return interpolate_points(reproject(stations), targets, "month_end", "eto_mm", method, min_value=0.0)
+    # Rounding to the micrometre makes one position of longitudes that are a full turn apart.
+    placed = reproject(stations).withColumns({axis: round_output(axis, digits=6) for axis in "xy"})
+    return interpolate_points(placed, targets, "month_end", "eto_mm", method, min_value=0.0)
 
 
 def nearest_station_eto(zones: DataFrame, station_eto: DataFrame, settings: Settings = Settings()) -> DataFrame:

@@ -23,6 +23,11 @@ class Folder:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def exists(self) -> bool:
+        """Whether there is anything at the path."""
+        system, path = self._locate()
+        return system.exists(path)
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""
         system, path = self._locate()
@@ -74,14 +79,24 @@ class CommitLog:
 
     def __init__(self, folder: Folder) -> None:
         self._records = folder / "_commits"
+        self._version = 0
+
+    @staticmethod
+    def _name(version: int) -> str:
+        return f"{version:010d}.json"
 
     def latest(self) -> dict[str, Any] | None:
         """The newest record, with its ``version``; ``None`` before the first commit."""
-        names = [name for name in self._records.names() if name.endswith(".json")]
-        return json.loads(self._records.read_text(names[-1])) if names else None
+        # The folder is listed once; after that, looking for the next number is enough.
+        if not self._version:
+            numbers = (name.removesuffix(".json") for name in self._records.names())
+            self._version = max((int(number) for number in numbers if number.isdigit()), default=0)
+        while (self._records / self._name(self._version + 1)).exists():
+            self._version += 1
+        return json.loads(self._records.read_text(self._name(self._version))) if self._version else None
 
     def commit(self, record: dict[str, Any], after: dict[str, Any] | None) -> dict[str, Any]:
         """Publish ``record`` as the successor of ``after``. Fails if another writer got there first."""
         record = {**record, "version": after["version"] + 1 if after else 1}
-        self._records.publish_text(f"{record['version']:010d}.json", json.dumps(record, indent=1))
+        self._records.publish_text(self._name(record["version"]), json.dumps(record, indent=1))
         return record

@@ -1,8 +1,8 @@
-"""Headed CSV and JSON lines, always with a declared schema so that ids stay text."""
+"""Headed CSV and JSON lines, read without guessing types, so that ids stay text."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from riverflow.functions.numeric import round_output
 from riverflow.sources.schemas import SCHEMAS
@@ -23,6 +23,11 @@ def sink_csv(df: DataFrame, path: str, rounded: Sequence[str] = (), compression:
     exported.write.options(**_CSV_DIALECT, **_FULL_PRECISION_TIMES, compression=compression).csv(path)
 
 
+def _csv_reader(spark: SparkSession, multiline: bool) -> DataFrameReader:
+    # With a null marker that never occurs, an empty field is null while "" stays the empty text.
+    return spark.read.options(**_CSV_DIALECT, multiLine=multiline, enforceSchema=False, nullValue="\0")
+
+
 def scan_csv(
     spark: SparkSession, path: str, schema: str, *, keep_malformed_in: str | None = None, multiline: bool = True
 ) -> DataFrame:
@@ -32,16 +37,15 @@ def scan_csv(
     hold its text. Turning ``multiline`` off forbids line breaks inside values, which lets Spark split
     one large file over many tasks.
     """
-    # With a null marker that never occurs, an empty field is null while "" stays the empty text.
-    reader = spark.read.options(**_CSV_DIALECT, multiLine=multiline, enforceSchema=False, nullValue="\0")
+    reader = _csv_reader(spark, multiline)
     if keep_malformed_in is None:
         return reader.csv(path, schema, mode="FAILFAST")
     return reader.csv(path, f"{schema}, {keep_malformed_in} string", columnNameOfCorruptRecord=keep_malformed_in)
 
 
 def scan_site_list(spark: SparkSession, path: str) -> DataFrame:
-    """Read the requested flow sites from CSV with the single column ``site``."""
-    return scan_csv(spark, path, SCHEMAS["site_list"])
+    """Read the requested flow sites from the column ``site`` of headed CSV. Other columns are ignored."""
+    return _csv_reader(spark, multiline=True).csv(path, inferSchema=False).select("site")
 
 
 def sink_json(df: DataFrame, path: str) -> None:

@@ -141,11 +141,11 @@ def test_a_delivery_is_split_into_accepted_and_quarantined_lines(spark, tmp_path
     }
     (tmp_path / "delivery.csv").write_text("\n".join(["site_id,dataset_id,obs_date,reading,loaded_at", *lines]))
     run = Run(valley(spark), f"{tmp_path}/results", RUN_DATE)
-    counts = archive.ingest_delivery(run, f"{tmp_path}/delivery.csv")
+    counts = archive.ingest_delivery(run, f"{tmp_path}/delivery.csv", "january")
     assert dict(rows_of(counts, "outcome", "n_rows")) == {
         name: [*lines.values()].count(name) for name in lines.values()
     }
-    stored = run.store("deliveries").read(name="lines")
+    stored = run.store("deliveries/january").read(name="lines")
     assert rows_of(stored.where("status = 'accepted'"), "site_id", "obs_date", "reading") == [("007", START, 1.5)]
     assert rows_of(stored.where("raw_line LIKE '%fault%'"), "status", "obs_date") == [("quarantined", date(2020, 1, 2))]
 

@@ -39,13 +39,19 @@ def test_csv_keeps_text_numbers_and_instants_exactly(spark, tmp_path):
 
 
 def test_a_hand_typed_site_list_is_read_as_text(spark, tmp_path):
-    (tmp_path / "sites.csv").write_bytes(b"site\r\n0123\r\n123\r\n\r\n 45\r\n")
+    (tmp_path / "sites.csv").write_bytes("site,note\r\n0123,x\r\n123\r\n\r\n 45,\r\n".encode("utf-8-sig"))
     assert rows_of(text_files.scan_site_list(spark, f"{tmp_path}/sites.csv")) == [(" 45",), ("0123",), ("123",)]
 
 
+def test_a_site_list_of_awkward_ids_survives_being_filed(spark, tmp_path):
+    listed = frame(spark, "site string", [(text,) for text in [*AWKWARD_TEXT, "  ", "site"] if text is not None])
+    text_files.sink_csv(listed, f"{tmp_path}/sites")
+    assert rows_of(text_files.scan_site_list(spark, f"{tmp_path}/sites")) == rows_of(listed)
+
+
 def test_a_list_without_its_header_is_refused(spark, tmp_path):
     (tmp_path / "sites.csv").write_text("0123\n456\n")
-    with pytest.raises(Exception, match="header"):
+    with pytest.raises(Exception, match="`site`"):
         text_files.scan_site_list(spark, f"{tmp_path}/sites.csv").collect()
 
 

@@ -4,6 +4,7 @@ A point is ``struct<x, y>`` and a line or ring is an array of points. A polygon
 rings: the shell first, then its holes, each wound either way.
 """
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -14,6 +15,14 @@ from riverflow.functions.numeric import is_finite, or_zero
 
 BOUNDS = ("min_x", "min_y", "max_x", "max_y")
 
+# Each kind's tag in well-known text, and how deeply its points are nested in brackets.
+_WKT_FORMS = {
+    "point": ("POINT", 1),
+    "line": ("LINESTRING", 1),
+    "polygon": ("POLYGON", 2),
+    "multipolygon": ("MULTIPOLYGON", 3),
+}
+
 
 def has_position(x: ColumnOrName = "x", y: ColumnOrName = "y") -> Column:
     """True where both coordinates are finite; never null."""
@@ -93,26 +102,30 @@ def polygon_contains(rings: ColumnOrName, x: ColumnOrName = "x", y: ColumnOrName
     """True if the point lies inside an odd number of rings or on any of them."""
     x, y = as_column(x), as_column(y)
 
-    def crosses_ray(a: Column, b: Column) -> Column:
-        rises = b["y"] > y
-        return (((a["y"] > y) != rises) & ((turn(a, b, x, y) > 0) == rises)).cast("int")
-
-    def touches(a: Column, b: Column) -> Column:
-        between_ends = (a["x"] - x) * (b["x"] - x) + (a["y"] - y) * (b["y"] - y) <= 0
-        return between_ends & (turn(a, b, x, y) == 0)
-
-    crossings = _total(F.flatten(F.transform(rings, lambda ring: _per_edge(ring, crosses_ray))))
-    on_boundary = F.exists(rings, lambda ring: F.array_contains(_per_edge(ring, touches), True))
-    return (crossings % 2 == 1) | on_boundary
-
-
-def multipolygon_wkt(polygons: ColumnOrName) -> Column:
-    """An array of polygons as well-known text, which mapping tools read directly."""
-
-    def listed(items: ColumnOrName, text: Callable[[Column], Column]) -> Column:
-        return F.concat(F.lit("("), F.array_join(F.transform(items, text), ", "), F.lit(")"))
-
-    def ring_text(ring: Column) -> Column:
-        return listed(ring, lambda point: F.concat_ws(" ", point["x"], point["y"]))
-
-    return F.concat(F.lit("MULTIPOLYGON "), listed(polygons, lambda rings: listed(rings, ring_text)))
+    def crossings(a: Column, b: Column) -> Column:
+        """How often the edge crosses the ray eastwards from the point; NaN if the point is on the edge."""
+        side, rises = turn(a, b, x, y), b["y"] > y
+        between_ends = (a["x"] - x) * (b["x"] - x) <= 0
+        return (
+            F.when((a["y"] - y) * (b["y"] - y) > 0, 0.0)
+            .when(between_ends & (side == 0), math.nan)
+            .when(((a["y"] > y) != rises) & ((side > 0) == rises), 1.0)
+            .otherwise(0.0)
+        )
+
+    # NaN survives the sum and is not even, so one pass finds both the interior and the boundary.
+    return _total(F.flatten(F.transform(rings, lambda ring: _per_edge(ring, crossings)))) % 2 != 0
+
+
+def well_known_text(geometry: ColumnOrName, kind: str) -> Column:
+    """A ``point``, ``line``, ``polygon`` or ``multipolygon`` as the text that mapping tools read."""
+
+    def text(part: Column, depth: int) -> Column:
+        if depth == 0:
+            return F.concat_ws(" ", part["x"], part["y"])
+        items = F.array_join(F.transform(part, lambda item: text(item, depth - 1)), ", ")
+        return F.when(F.size(part) == 0, "EMPTY").otherwise(F.concat(F.lit("("), items, F.lit(")")))
+
+    geometry, (tag, depth) = as_column(geometry), _WKT_FORMS[kind]
+    body = text(F.array(geometry) if kind == "point" else geometry, depth)
+    return F.when(geometry.isNotNull(), F.concat(F.lit(f"{tag} "), body))

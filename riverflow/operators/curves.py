@@ -121,7 +121,7 @@ def sum_curves(segments: DataFrame, members: DataFrame, key: str, total: str, co
     )
     pools = pieces.groupBy(*pool, "month").agg(*by_half, F.count_if(is_late).alias(count))
     sums = (F.sum(name).alias(name) for name in (*_EARLY, *_LATE, count))
-    return pools.join(outlets, list(pool)).groupBy(total, "month").agg(*sums)
+    return pools.join(outlets, pool).groupBy(total, "month").agg(*sums)
 
 
 def _halves(curves: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riverflow.functions import geometry
+from riverflow.operators.relational import with_columns_once
 
 _CELL = ["_grid", "_column", "_row"]
 _GRID_FACTORS = (1, 8, 64, 512, 4096, math.inf)
@@ -41,7 +42,7 @@ def points_in_boxes(points: DataFrame, boxes: DataFrame, cell_size: float) -> Da
     grid = F.coalesce(*(F.when(extent <= size * _MAX_CELLS_ACROSS, number) for number, size in enumerate(sizes)))
     size = F.lit([float(size) for size in sizes])[F.col("_grid")]
     filed = (
-        boxes.withColumn("_grid", F.explode(F.array(grid)))
+        with_columns_once(boxes, {"_grid": grid, **{name: F.col(name) for name in geometry.BOUNDS}})
         .withColumn("_column", _cells(min_x, max_x, size))
         .withColumn("_row", _cells(min_y, max_y, size))
     )

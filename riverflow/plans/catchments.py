@@ -171,5 +171,5 @@ def describe_outlines(outlines: DataFrame) -> DataFrame:
         F.sum(F.size("rings") - 1).alias("n_holes"),
         F.sum(geometry.polygon_area("rings")).alias("area_m2"),
         F.sum(perimeter).alias("perimeter_m"),
-        geometry.multipolygon_wkt(polygons).alias("outline_wkt"),
+        geometry.well_known_text(polygons, "multipolygon").alias("outline_wkt"),
     )

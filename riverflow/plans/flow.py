@@ -9,7 +9,7 @@ from riverflow.functions.text import join_terms, split_terms
 from riverflow.operators import regression
 from riverflow.operators.relational import mark_known
 from riverflow.operators.spatial import make_points, within_distance
-from riverflow.operators.timeseries import date_of, unpack
+from riverflow.operators.timeseries import date_of, slot_of
 from riverflow.plans.datasets import GAUGED_FLOW, daily_means, of_datasets
 from riverflow.plans.recorders import Recorders
 from riverflow.plans.sites import locate_sites, requested_sites
@@ -63,7 +63,8 @@ class FlowEstimation:
     def _gaugings(self) -> DataFrame:
         gaugings = of_datasets(self.tables["daily_values"], self.tables["dataset_types"], GAUGED_FLOW)
         means = daily_means(gaugings.withColumnRenamed("site_id", "target"), ["target"], "y")
-        return regression.pack_samples(means, self.settings.period)
+        requested = means.join(self._requested.toDF("target"), "target", "left_semi")
+        return regression.pack_samples(requested, self.settings.period)
 
     @cached_property
     def _aligned(self) -> DataFrame:
@@ -106,7 +107,7 @@ class FlowEstimation:
         return regression.leave_one_out(self._models, self._aligned).withColumnsRenamed(_SITE_NAMES)
 
     def daily(self) -> DataFrame:
-        """``flow`` on every axis day at each recorded or modelled site, partitioned by ``flow_site``."""
+        """``flow`` on every day at each recorded or modelled site, partitioned by ``flow_site``."""
         modelled = self._models.select("target", "predictors", "slopes", "intercept")
         recorded = self._requested.select(F.col("flow_site").alias("target"), F.array("flow_site").alias("predictors"))
         sources = modelled.unionByName(recorded, allowMissingColumns=True)
@@ -178,18 +179,22 @@ def infill_recorders(recorders: Recorders) -> DataFrame:
     """Complete the recorders dropped for long gaps from the nearby complete one, the ``donor``, that fits best."""
     settings, donors = recorders.settings, _predictors(recorders)
     dropped = checkpoint(recorders.observed.join(recorders.complete.select("site_id"), "site_id", "left_anti"))
-    own = unpack(dropped.select("site_id", "reading").toDF("target", "own"), settings.period, "own")
-    candidates = _neighbours(
-        recorders.tables["sites"], dropped.select("site_id"), donors.select("predictor"), settings.search_radius
+    own = dropped.select(F.col("site_id").alias("target"), F.col("reading").alias("own"))
+    samples = own.select(
+        "target",
+        F.array_compact(F.transform("own", lambda flow, slot: F.when(flow > 0, slot))).alias("slot"),
+        F.filter("own", lambda flow: flow > 0).alias("y"),
     )
-    samples = regression.pack_samples(own.withColumnRenamed("own", "y"), settings.period)
-    aligned = regression.align_series(samples, donors, candidates)
-    best = regression.select_model(regression.as_models(regression.fit_one_predictor(aligned, settings.min_gaugings)))
-    days = regression.predict_from_vectors(best, donors, settings.period).join(own, ["target", "obs_date"], "left")
-    return days.select(
+    sites = recorders.tables["sites"]
+    candidates = _neighbours(sites, own.select("target"), donors.select("predictor"), settings.search_radius)
+    fits = regression.fit_one_predictor(regression.align_series(samples, donors, candidates), settings.min_gaugings)
+    days = regression.predict_from_vectors(regression.select_model(regression.as_models(fits)), donors, settings.period)
+
+    own_flow = F.col("own")[slot_of("obs_date", settings.period)]
+    return days.join(own.hint("shuffle_hash"), "target").select(
         F.col("target").alias("site_id"),
         "obs_date",
-        F.coalesce("own", "y").alias("flow"),
-        F.isnull("own").alias("estimated"),
+        F.coalesce(own_flow, "y").alias("flow"),
+        own_flow.isNull().alias("estimated"),
         F.col("predictors")[0].alias("donor"),
     )

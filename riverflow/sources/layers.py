@@ -6,7 +6,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverflow.functions.geometry import has_position
+from riverflow.functions.geometry import has_position, well_known_text
 
 GRID_CRS = "EPSG:2193"
 
@@ -24,6 +24,10 @@ class Layer(NamedTuple):
         flat = {"point": F.array(geometry), "line": geometry, "polygon": F.flatten(geometry)}[self.kind]
         return F.when(geometry.isNotNull(), flat).otherwise(F.array())
 
+    def as_text(self) -> DataFrame:
+        """The features with their geometry as well-known text in ``wkt``. As CSV, desktop GIS tools open this."""
+        return self.features.withColumn("wkt", well_known_text("geometry", self.kind)).drop("geometry")
+
 
 def sink_geometry(features: DataFrame, path: str, crs: str = GRID_CRS) -> None:
     """Write a layer of polygons (from ``rings``), lines (``vertices``) or points (``x`` and ``y``)."""

@@ -80,7 +80,13 @@ def test_layers_come_back_unchanged_with_their_coordinate_system(spark, tmp_path
 def test_a_layer_can_be_read_by_attribute(spark, tmp_path):
     sink_geometry(valley(spark)["sites"], f"{tmp_path}/layer")
     chosen = scan_geometry(spark, f"{tmp_path}/layer", {"zone_name": ["Mid", "East"], "zone_group": ["Valley"]})
-    assert rows_of(chosen.features, "site_id") == [("7",)]
+    assert rows_of(chosen.as_text(), "site_id", "wkt") == [("7", "POINT (15000.0 5000.0)")]
+
+
+def test_lines_become_text_even_when_empty_or_missing(spark, tmp_path):
+    sink_geometry(valley(spark)["reaches"], f"{tmp_path}/layer")
+    texts = dict(rows_of(scan_geometry(spark, f"{tmp_path}/layer").as_text(), "reach_id", "wkt"))
+    assert [texts[1], texts[3], texts[7]] == ["LINESTRING (10000.0 5000.0, 0.0 5000.0)", None, "LINESTRING EMPTY"]
 
 
 def test_sheets_are_plain_csv_in_date_order_and_read_back(spark, tmp_path):

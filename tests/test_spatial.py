@@ -101,7 +101,7 @@ def test_lines_without_two_vertices_have_no_length(spark):
 
 def test_polygons_become_well_known_text(spark):
     polygons = frame(spark, f"rings {POLYGON}", [([ring((0, 0), (1, 0), (0, 1.5))],)])
-    (text,) = polygons.select(geometry.multipolygon_wkt(F.array("rings"))).first()
+    (text,) = polygons.select(geometry.well_known_text(F.array("rings"), "multipolygon")).first()
     assert text == "MULTIPOLYGON (((0.0 0.0, 1.0 0.0, 0.0 1.5, 0.0 0.0)))"
 
 

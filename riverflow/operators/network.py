@@ -20,7 +20,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,6 +34,12 @@ TILE = ("tile_x", "tile_y")
 _TILE_BITS_PER_LEVEL = 3
 
 
+def end_paths(links: DataFrame, ending: Column) -> DataFrame:
+    """Make paths end at exactly the nodes for which ``ending`` is not null."""
+    target = F.when(ending.isNull(), F.col("target")).otherwise(F.col("node"))
+    return links.withColumns({"ending": ending, "target": target})
+
+
 def _per_block(
     nodes: DataFrame,
     work: Callable[[pd.DataFrame], Iterable[pd.DataFrame]],
@@ -116,6 +122,7 @@ def _extend(paths: DataFrame, onward: DataFrame, sums: Sequence[str]) -> DataFra
 
 
 def _finish_paths(paths: DataFrame, sums: Sequence[str], level: int, block_rows: int) -> DataFrame:
+    """Shortcut within blocks, finish the portals' paths on the next level, and append those."""
     shortcut = _per_block(paths, lambda block: _shortcut_block(block, sums), paths.schema, level, block_rows)
     paths = materialise(shortcut, "paths")
     entered = paths.where(F.isnull("ending")).select(F.col("target").alias("node"))
@@ -228,13 +235,13 @@ def _double(forest: DataFrame, weights: Sequence[str]) -> DataFrame:
 
 
 def _accumulate_forest(forest: DataFrame, weights: Sequence[str], level: int, block_rows: int) -> DataFrame:
+    """Find on the next level what flows into each portal, add it there, and sum within blocks."""
     schema = StructType([*forest.schema, *StructType.fromDDL("block long, portal long, leaves boolean")])
     nodes = materialise(_per_block(forest, _exits_of_block, schema, level, block_rows), "blocks")
     if not nodes.where("leaves").isEmpty():
-        shortcuts = nodes.select(
-            "node", F.col("portal").alias("target"), F.when(~F.col("leaves"), "root").alias("ending"), *TILE
-        ).withColumn("target", F.when(F.isnull("ending"), F.col("target")).otherwise(F.col("node")))
-        portals = shortcuts.join(_sum_into(nodes.where("leaves"), "portal", weights), "node")
+        arriving = _sum_into(nodes.where("leaves"), "portal", weights)
+        shortcuts = end_paths(nodes.withColumn("target", F.col("portal")), F.when(~F.col("leaves"), "root"))
+        portals = shortcuts.select("node", "target", "ending", *TILE).join(arriving, "node")
         inflow = _accumulate_forest(_double(portals, weights), weights, level + 1, block_rows)
         nodes = _add_weights(nodes, inflow, weights)
     return nodes.groupBy("block").applyInPandas(

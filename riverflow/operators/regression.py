@@ -167,18 +167,16 @@ def fit_two_predictors(
     )
     task = ("target", "low", "high")
     # Three coefficients fit any three days, so a fourth is needed to test them.
-    return spread(dealt, *task).groupBy(*task).applyInArrow(
-        lambda rows: _fit_blocks(rows, max(min_obs, 4), best_only), _PAIR_SCHEMA
-    )
+    fewest_days = max(min_obs, 4)
+    tasks = spread(dealt, *task).groupBy(*task)
+    return tasks.applyInArrow(lambda rows: _fit_blocks(rows, fewest_days, best_only), _PAIR_SCHEMA)
 
 
 def as_models(fits: DataFrame) -> DataFrame:
     """Fits of one or of two predictors as model rows."""
-    terms = (F.array(*(name for name in fits.columns if name.startswith(stem))) for stem in ("predictor", "slope"))
-    predictors, slopes = terms
-    return fits.select(
-        "target", predictors.alias("predictors"), slopes.alias("slopes"), "intercept", "n_obs", "r2", "f_value"
-    )
+    predictors = F.array(*(name for name in fits.columns if name.startswith("predictor"))).alias("predictors")
+    slopes = F.array(*(name for name in fits.columns if name.startswith("slope"))).alias("slopes")
+    return fits.select("target", predictors, slopes, "intercept", "n_obs", "r2", "f_value")
 
 
 def select_model(models: DataFrame) -> DataFrame:

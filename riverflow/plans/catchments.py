@@ -9,7 +9,7 @@ from riverflow.functions import geometry
 from riverflow.operators import dissolve, network
 from riverflow.operators.spatial import make_points, points_in_polygons, snap_to_lines
 from riverflow.plans.consents import CONSENT_COLUMNS, select_consents
-from riverflow.plans.rivers import end_paths, reach_links, tile_columns
+from riverflow.plans.rivers import reach_links, tile_columns
 from riverflow.plans.sites import ZONE, locate_sites, requested_sites
 from riverflow.runtime import materialise, together
 from riverflow.settings import Settings
@@ -53,7 +53,8 @@ class Catchments:
         """``reach_id``, the first ``gauged`` reach at or below it, and the ``hops`` to that."""
         gauged = self._snapped.select(F.col("reach_id").alias("node"), F.lit("gauged").alias("cut")).distinct()
         links = reach_links(self.tables["reaches"]).join(gauged, "node", "left")
-        paths = network.trace_paths(end_paths(links, F.coalesce("cut", "ending"))).where(F.col("ending") == "gauged")
+        cut = network.end_paths(links, F.coalesce("cut", "ending"))
+        paths = network.trace_paths(cut).where(F.col("ending") == "gauged")
         return paths.select(F.col("node").alias("reach_id"), F.col("end").alias("gauged"), "hops")
 
     @cached_property
@@ -67,7 +68,7 @@ class Catchments:
             .withColumns({"hops": F.coalesce(F.col("hops") + 1, F.lit(0)), **tile_columns(F.col("x"), F.col("y"))})
             .select(F.col("reach_id").alias("node"), "target", "hops", *network.TILE)
         )
-        pairs = network.downstream_nodes(end_paths(links, F.when(F.isnull("target"), "lowest site")))
+        pairs = network.downstream_nodes(network.end_paths(links, F.when(F.isnull("target"), "lowest site")))
         return pairs.toDF("gauged", "reach_id", "hops_below")
 
     def _pass_down(self, per_subcatchment: DataFrame) -> DataFrame:

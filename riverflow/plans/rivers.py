@@ -17,12 +17,6 @@ def tile_columns(x: Column, y: Column) -> dict[str, Column]:
     return {name: or_zero(F.floor(value / TILE_M)) for name, value in zip(network.TILE, (x, y))}
 
 
-def end_paths(links: DataFrame, ending: Column) -> DataFrame:
-    """Make paths end at the nodes for which ``ending`` is not null."""
-    target = F.when(ending.isNull(), F.col("target")).otherwise(F.col("node"))
-    return links.withColumns({"ending": ending, "target": target})
-
-
 def reach_links(reaches: DataFrame) -> DataFrame:
     """The reaches as links, with their ``length_m``. A path ends at an ``outlet`` or a ``broken`` link."""
     head = F.get("vertices", 0)
@@ -35,7 +29,7 @@ def reach_links(reaches: DataFrame) -> DataFrame:
     )
     checked = mark_known(links, "target", reaches.select("reach_id"), "is_linked")
     ending = F.when(F.col("is_outlet"), "outlet").when(~F.col("is_linked"), "broken")
-    return end_paths(checked, ending).drop("is_outlet", "is_linked")
+    return network.end_paths(checked, ending).drop("is_outlet", "is_linked")
 
 
 def trace_outlets(reaches: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """A model of the share of its allocation that an abstraction point uses in a month.
 
-The share is a product of effects: one for the use and season, one for the zone, and one for the habits
+The share is a product of effects: the month of the year, the use in that month, the zone, and the habits
 of the point. Each effect is the mean of what the broader ones leave of the logged share, shrunk towards
 none where it rests on few rows. An effect unseen in training is none, so every row gets a prediction.
 Training is a grouped aggregate per level, and the model is a table that grows with the number of points.
@@ -72,9 +72,8 @@ def add_baseline(rows: DataFrame, training: DataFrame) -> DataFrame:
     (overall,) = training.agg(F.avg("month_ratio")).first()
     seasonal = _with_month(training).groupBy(*SEASON).agg(F.avg("month_ratio").alias("seasonal"))
     baseline = F.coalesce("seasonal", F.lit(overall)).alias("baseline_ratio")
-    return _with_month(rows).join(seasonal, [*SEASON], "left").select(*rows.columns, baseline).dropna(
-        subset="baseline_ratio"
-    )
+    joined = _with_month(rows).join(seasonal, [*SEASON], "left")
+    return joined.select(*rows.columns, baseline).dropna(subset="baseline_ratio")
 
 
 def prediction_errors(predictions: DataFrame) -> DataFrame:

@@ -97,8 +97,8 @@ class Settings:
         min_gaugings: The fewest paired days on which a regression is accepted.
         search_radius: How far to look for recorders or climate stations, in metres.
         snap_distance: How far a flow site may lie from its river reach, in metres.
-        gap_limit: The longest recorder gap that is filled, in days on the shared axis.
-        calendar_axis: Count every calendar day, not only those on which some recorder has a flow.
+        gap_limit: The longest recorder gap that is filled, in days.
+        calendar_axis: Treat a day that no recorder has as part of a gap, instead of skipping it.
         usage_from_meters: Build monthly usage from consents, restrictions and meters, not ``usage_monthly``.
         zero_fill_months: Treat a month without allocation as no take instead of bridging it.
         consent_statuses: The statuses of consents that count.

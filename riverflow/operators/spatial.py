@@ -69,6 +69,9 @@ def snap_to_lines(points: DataFrame, lines: DataFrame, point_id: str, line_id: s
     return (
         points_in_boxes(points, boxes, cell_size=8 * max_distance)
         .select(*points.columns, line_id, geometry.distance_to_line("vertices").alias("distance_m"))
+        # Any number of lines may meet at one vertex or be copies; they become one row before the shuffle.
+        .groupBy(*points.columns, distance)
+        .agg(F.min(line_id).alias(line_id))
         .withColumn("shortest", F.min(distance).over(candidates))
         .where(distance <= F.least(F.col("shortest") + SNAP_TIE_M, F.lit(max_distance)))
         .groupBy(*points.columns)

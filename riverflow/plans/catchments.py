@@ -11,7 +11,7 @@ from riverflow.operators.spatial import make_points, points_in_polygons, snap_to
 from riverflow.plans.consents import CONSENT_COLUMNS, select_consents
 from riverflow.plans.rivers import reach_links, tile_columns
 from riverflow.plans.sites import ZONE, locate_sites, requested_sites
-from riverflow.runtime import materialise, together
+from riverflow.runtime import materialise, spread, together
 from riverflow.settings import Settings
 from riverflow.sources.tables import Tables
 
@@ -101,7 +101,7 @@ class Catchments:
 
     def pieces(self) -> DataFrame:
         """The unit-catchment polygons that make up each site's catchment."""
-        within = self._unit_pieces.join(self._subcatchments, "reach_id")
+        within = spread(self._unit_pieces, "reach_id").join(self._subcatchments, "reach_id")
         return self._pass_down(within).select("flow_site", "reach_id", "piece", "rings")
 
     def extents(self) -> DataFrame:
@@ -124,7 +124,7 @@ class Catchments:
     def outlines(self) -> DataFrame:
         """Each site's unit catchments merged into as few polygons as possible: ``piece`` and ``rings``."""
         edges = dissolve.boundary_edges(self._unit_pieces.join(self._subcatchments, "reach_id"), "gauged")
-        outermost = dissolve.cancel_shared_edges(self._pass_down(edges), "flow_site")
+        outermost = dissolve.cancel_shared_edges(self._pass_down(spread(edges, *edges.columns)), "flow_site")
         return dissolve.assemble_polygons(outermost, "flow_site")
 
     def undelineated(self) -> DataFrame:

@@ -50,7 +50,10 @@ def nearest_station_eto(zones: DataFrame, station_eto: DataFrame, settings: Sett
     """
     month = dates.month_number("month_end")
     bits = {"word": F.shiftright(month, 6), "bit": F.call_function("shiftleft", F.lit(1).cast("long"), month)}
-    working = materialise(_in_period(station_eto, settings).where(~F.col("filled")).withColumns(bits), "working")
+    # Of the stations that share a position only the lowest id can win, so the others go before the join.
+    by_position = _in_period(station_eto, settings).where(~F.col("filled")).groupBy("lon", "lat", "month_end")
+    lowest = by_position.agg(F.min("station_id").alias("station_id"), F.min_by("eto_mm", "station_id").alias("eto_mm"))
+    working = materialise(lowest.withColumns(bits), "working")
     calendars = working.groupBy("station_id", "lon", "lat", "word").agg(F.bit_or("bit").alias("months"))
     candidates = within_distance(
         locate_zones(zones, settings).drop("area_m2"),

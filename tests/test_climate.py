@@ -111,3 +111,12 @@ def test_recorded_zones_are_checked_against_the_map(spark):
         ("e", None, "no_position"),
     ]
     assert rows_of(zones.locate_zones(tables["zones"], Settings(zone_groups=("H",))), "zone_name") == [("Base",)]
+
+
+def test_longitudes_a_full_turn_apart_are_one_station_position(spark):
+    month = date(2015, 1, 31)
+    corners = [("a", 179.5, -0.5, 10), ("b", -179.3, -0.5, 0), ("b again", 180.7, -0.5, 20), ("c", 180.0, 0.6, 10)]
+    stations = frame(spark, STATION_ETO, [(name, month, lon, lat, eto, False) for name, lon, lat, eto in corners])
+    pieces = [(name, None, 0, [square(x, 10_000_000, 100)]) for name, x in (("within", 2_380_000), ("beyond", 0))]
+    found = zones.interpolate_eto(make_tables(spark, zones=pieces)["zones"], stations)
+    assert_close(rows_of(found, "zone_name", "month_end", "eto_mm"), [("beyond", month, None), ("within", month, 10.0)])

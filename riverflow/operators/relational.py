@@ -1,11 +1,14 @@
 """Small relational helpers that shape plans: what reaches the scan, and what is evaluated only once."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riverflow.runtime import fits_broadcast, task_count
+
 MAX_LISTED_KEYS = 200
+MAX_SALTED_KEYS = 1_000
 
 
 def keep_keys(df: DataFrame, keys: DataFrame, max_listed: int = MAX_LISTED_KEYS) -> DataFrame:
@@ -19,6 +22,26 @@ def keep_keys(df: DataFrame, keys: DataFrame, max_listed: int = MAX_LISTED_KEYS)
     return df.where(F.col(name).isin(listed)) if len(listed) <= max_listed else df.join(keys, name, "left_semi")
 
 
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows``, most of which may share one key, to a ``table`` that has few rows per key.
+
+    A table within the broadcast limit is left for Spark to broadcast. Otherwise one pass over the keys of
+    ``rows`` finds those that would overfill a task. Their rows stay as divided as they arrive, and the table's
+    rows are copied to each part. ``rows`` is thus read twice. ``how`` is an inner or any left join, and the
+    keys have the same types on both sides.
+    """
+    if fits_broadcast(table):
+        return rows.join(table, list(keys), how)
+    n_salts = task_count(rows.sparkSession)
+    rows, table = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (rows, table))
+    (frequent,) = rows.freqItems(["_key_hash"], 1 / min(2 * n_salts, MAX_SALTED_KEYS)).first()
+    is_hot = F.expr(f"_key_hash IN ({', '.join(f'{value}L' for value in frequent)})") if frequent else F.lit(False)
+    salt = F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0)
+    salts = F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))
+    copies = table.withColumn("_salt", F.explode(salts)).drop("_key_hash")
+    return rows.withColumn("_salt", salt).drop("_key_hash").join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def mark_known(df: DataFrame, column: str, keys: DataFrame, flag: str) -> DataFrame:
     """Add the boolean ``flag``: whether ``column`` occurs in the one-column table of unique ``keys``."""
     known = keys.toDF(column).withColumn(flag, F.lit(True))

@@ -12,7 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from riverflow.sources.folders import Folder
 
@@ -57,6 +57,12 @@ def materialise(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def materialise_measuring(df: DataFrame, label: str, measure: Column) -> tuple[DataFrame, Any]:
+    """Like :func:`materialise`, with the value of the aggregate ``measure``, taken as the rows are written."""
+    observation = Observation()
+    return materialise(df.observe(observation, measure.alias("measure")), label), observation.get["measure"]
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a reliable checkpoint.
 
@@ -70,14 +76,23 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many partitions keep the whole cluster busy."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def spread(df: DataFrame, *keys: Column | str) -> DataFrame:
     """Partition by ``keys`` ahead of a step that does far more work than its input's size suggests.
 
     Adaptive execution would merge such small partitions; an explicit count stops it.
     """
-    spark = df.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+    return df.repartition(task_count(df.sparkSession), *keys)
+
+
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether the optimizer's estimate of the table's size is within the session's limit for broadcasts."""
+    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -1,6 +1,7 @@
 """Column expressions on texts, and a way to carry a caller's columns past an operator's own."""
 
 import string
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,3 +47,12 @@ class Carried:
         replaced = {name.lower() for name in results}
         kept = [F.col(alias).alias(name) for alias, name in self._names.items() if name.lower() not in replaced]
         return df.select(*kept, *(column.alias(name) for name, column in results.items()))
+
+
+def keeping_columns(df: DataFrame, used: Sequence[str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply a ``step`` that reads the ``used`` columns, and return just the columns that ``df`` had.
+
+    The others pass under stand-in names, so that none is replaced by a result of the step.
+    """
+    names = [name if name in used else f"_aside{position}" for position, name in enumerate(df.columns)]
+    return step(df.toDF(*names)).select(names).toDF(*df.columns)

@@ -3,12 +3,23 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverflow.llm import line_dedup, mixing, personal_data, sharding
+from riverflow.llm import language_model, line_dedup, mixing, personal_data, quality, sharding, subwords, word_frequency
+from riverflow.llm.minhash import Similarity
+from riverflow.llm.near_duplicates import find_near_duplicates
+from riverflow.llm.optimiser import Weights
+from riverflow.llm.pieces import load_vocabulary
+from riverflow.llm.prefix_forest import nearest_neighbours
+from riverflow.llm.sorted_lists import top_inner_products
+from riverflow.runtime import materialise
 
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_VOLUME = 1.5
 MAX_COPIES = 2
 N_SHARDS = 16
+N_NEIGHBOURS = 5
+QUERY_SPACING = 50
+DUPLICATE_THRESHOLD = 0.85
+QUALITY_THRESHOLD = 0.3
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -22,6 +33,26 @@ def standard_mix(docs: DataFrame) -> DataFrame:
     return mixing.plan_mix(docs, weights, volume=MIX_VOLUME, max_copies=MAX_COPIES)
 
 
+def _in_fold(n_folds: int, fold: int) -> Column:
+    """Whether the CRC-32 of a document's id, written as text, leaves the remainder ``fold``. A null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
+
+
+def _held_out_of_classifier() -> Column:
+    return _in_fold(5, 0)
+
+
+def standard_classifier(spark: SparkSession, data_dir: str) -> Weights:
+    """The quality classifier learned from ``documents`` and ``labels``, with a fifth of the ids held out."""
+    labels = read_table(spark, data_dir, "labels").where(~_held_out_of_classifier())
+    return quality.fit_quality(read_table(spark, data_dir, "documents"), labels)
+
+
+def _vectors_and_queries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    vectors = read_table(spark, data_dir, "embeddings")
+    return vectors, vectors.where(F.col("vec_id") % QUERY_SPACING == 0)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the mix takes from each document, beside the size and target of its source."""
     planned = standard_mix(read_table(spark, data_dir, "documents"))
@@ -29,6 +60,46 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return planned.select("doc_id", "size", "source_size", "target", taken, "source", "rate", "copies")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under an attention model and under word counts, both learned from 6 in 7."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", _in_fold(7, 2).alias("held_out"))
+    counts, vocabulary = word_frequency.count_words(docs.where(~F.col("held_out"))), load_vocabulary()
+    prepared = word_frequency.score_words(language_model.add_subwords(docs, vocabulary), counts)
+    prepared = materialise(prepared.drop("text"), "subwords")
+    model = language_model.train_language_model(prepared.where(~F.col("held_out")), vocabulary)
+    train_tokens = F.lit(counts.n_tokens).cast("long").alias("train_tokens")
+    return language_model.score_subwords(prepared, model).select(
+        "doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score", "n_subwords"
+    )
+
+
+def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five embeddings found nearest, by cosine, to each one whose id is divisible by 50."""
+    return nearest_neighbours(*_vectors_and_queries(spark, data_dir), N_NEIGHBOURS)
+
+
+def exact_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five embeddings with the greatest integer inner product with each one whose id is divisible by 50."""
+    return top_inner_products(*_vectors_and_queries(spark, data_dir), N_NEIGHBOURS)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, where a link needs 85% of two documents' shingles in common."""
+    grouped = find_near_duplicates(read_table(spark, data_dir, "documents"), Similarity(DUPLICATE_THRESHOLD))
+    kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    return grouped.select("doc_id", "n_shingles", "component_id", kept.alias("kept"))
+
+
+def encoded_documents(docs: DataFrame) -> DataFrame:
+    """The SentencePiece ids of each of ``docs``, and whether decoding them gives its text back."""
+    return subwords.encode(docs, load_vocabulary(), verify=True).select("doc_id", "n_tokens", "token_ids", "round_trip")
+
+
+def sentencepiece_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as SentencePiece ids, checked by decoding them again."""
+    return encoded_documents(read_table(spark, data_dir, "documents"))
+
+
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """A manifest of the shuffled corpus: each document's shard and slot, with its size and checksum.
 
@@ -71,3 +142,10 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kind(*common)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be of good quality, and whether it was held out of the classifier's training."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = quality.score_quality(docs, standard_classifier(spark, data_dir), threshold=QUALITY_THRESHOLD)
+    return scored.select("doc_id", _held_out_of_classifier().alias("held_out"), "score", "predicted")

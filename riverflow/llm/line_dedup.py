@@ -3,7 +3,7 @@
 A run is a Parquet table, bucketed and sorted by hash, that says in how many documents a line was seen and which
 of them keeps it. A batch of documents is merge-anti-joined with the runs, which removes the lines whose fate is
 settled, and what is left becomes a new run. When a level fills, its runs are merged into one of the next level.
-Only the batch is ever shuffled: runs are joined and compacted bucket by bucket.
+Stored runs are never shuffled: they are joined and compacted bucket by bucket.
 """
 
 from __future__ import annotations
@@ -137,8 +137,17 @@ class LineIndex:
     def _merged(self, names: list[str]) -> DataFrame:
         if not names:
             return self._spark.range(0).select(F.inline(F.lit(None).cast(f"array<struct<{_RUN_SCHEMA}>>")))
-        entries = functools.reduce(DataFrame.union, map(self._read, names))
-        return entries.groupBy("line_hash").agg(F.sum("n_docs").alias("n_docs"), F.max("keeper").alias("keeper"))
+        return functools.reduce(self._merge_two, map(self._read, names))
+
+    @staticmethod
+    def _merge_two(newer: DataFrame, older: DataFrame) -> DataFrame:
+        # Not a union and a sum: Spark 4.1 takes a union of bucketed scans to be bucketed, and then sums each run apart.
+        older = older.toDF("line_hash", "older_docs", "older_keeper").hint("merge")
+        return newer.join(older, "line_hash", "full").select(
+            "line_hash",
+            (F.zeroifnull("n_docs") + F.zeroifnull("older_docs")).alias("n_docs"),
+            F.greatest("keeper", "older_keeper").alias("keeper"),
+        )
 
     @contextlib.contextmanager
     def _table_name(self) -> Iterator[str]:

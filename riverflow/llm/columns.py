@@ -45,8 +45,9 @@ class Carried:
     def restore(self, df: DataFrame, **results: Column) -> DataFrame:
         """The carried columns of ``df`` under their own names, then ``results``, which replace namesakes."""
         replaced = {name.lower() for name in results}
-        kept = [F.col(alias).alias(name) for alias, name in self._names.items() if name.lower() not in replaced]
-        return df.select(*kept, *(column.alias(name) for name, column in results.items()))
+        kept = {alias: name for alias, name in self._names.items() if name.lower() not in replaced}
+        # The names come back in a step of their own, where no result's formula can mistake them for its inputs.
+        return df.select(*kept, *results.values()).toDF(*kept.values(), *results)
 
 
 def keeping_columns(df: DataFrame, used: Sequence[str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:

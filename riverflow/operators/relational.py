@@ -9,32 +9,39 @@ from riverflow.runtime import fits_broadcast, task_count
 
 MAX_LISTED_KEYS = 200
 MAX_SALTED_KEYS = 1_000
+# Hot keys are looked for in this share of the rows. What is found shapes the plan, never the result.
+_PROBED_SHARE = 0.05
 
 
 def keep_keys(df: DataFrame, keys: DataFrame, max_listed: int = MAX_LISTED_KEYS) -> DataFrame:
     """The rows of ``df`` whose key occurs in the one-column table ``keys``.
 
     A few keys become an ``IN`` list, which a database or a partitioned table uses to skip data. More
-    than ``max_listed`` are matched by a semi-join.
+    than ``max_listed`` are matched by a :func:`salted_join`.
     """
     (name,) = keys.columns
     listed = [key for (key,) in keys.take(max_listed + 1)]
-    return df.where(F.col(name).isin(listed)) if len(listed) <= max_listed else df.join(keys, name, "left_semi")
+    if len(listed) <= max_listed:
+        return df.where(F.col(name).isin(listed))
+    return salted_join(df, keys, [name], "left_semi")
 
 
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, most of which may share one key, to a ``table`` that has few rows per key.
 
-    A table within the broadcast limit is left for Spark to broadcast. Otherwise one pass over the keys of
-    ``rows`` finds those that would overfill a task. Their rows stay as divided as they arrive, and the table's
-    rows are copied to each part. ``rows`` is thus read twice. ``how`` is an inner or any left join, and the
-    keys have the same types on both sides.
+    If either side is within the broadcast limit, or ``rows`` is a stream, this is a plain join. Otherwise one
+    pass over the keys of ``rows`` finds those that would overfill a task. Their rows stay as divided as they
+    arrive, and the table's rows are copied to each part. ``rows`` is thus read twice. ``how`` is an inner or any
+    left join, and the keys have the same types on both sides.
     """
-    if fits_broadcast(table):
+    if rows.isStreaming or fits_broadcast(table) or fits_broadcast(rows):
         return rows.join(table, list(keys), how)
+    if rows.select(*keys).dtypes != table.select(*keys).dtypes:
+        raise TypeError(f"the keys {', '.join(keys)} differ in type, and so would their hashes")
     n_salts = task_count(rows.sparkSession)
     rows, table = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (rows, table))
-    (frequent,) = rows.freqItems(["_key_hash"], 1 / min(2 * n_salts, MAX_SALTED_KEYS)).first()
+    sample = rows.select("_key_hash").sample(_PROBED_SHARE, seed=0)
+    (frequent,) = sample.freqItems(["_key_hash"], 1 / min(2 * n_salts, MAX_SALTED_KEYS)).first()
     is_hot = F.expr(f"_key_hash IN ({', '.join(f'{value}L' for value in frequent)})") if frequent else F.lit(False)
     salt = F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0)
     salts = F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))
@@ -45,7 +52,7 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
 def mark_known(df: DataFrame, column: str, keys: DataFrame, flag: str) -> DataFrame:
     """Add the boolean ``flag``: whether ``column`` occurs in the one-column table of unique ``keys``."""
     known = keys.toDF(column).withColumn(flag, F.lit(True))
-    return df.join(known, column, "left").select(*df.columns, F.isnotnull(flag).alias(flag))
+    return salted_join(df, known, [column], "left").select(*df.columns, F.isnotnull(flag).alias(flag))
 
 
 def with_columns_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:

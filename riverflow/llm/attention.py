@@ -2,31 +2,30 @@
 
 Each position attends to itself and to those before it in its window. A hidden layer reads the position's own
 embedding and what it gathered, and predicts the next token. So that this does not cost a softmax over the whole
-vocabulary, a token is spelled as the digits of its frequency rank, and each digit has a softmax of its own. The
-corpus's counts supply these with a prior, given the digits before; the network learns how context shifts it.
+vocabulary, a token is spelled as its path down a binary tree, with one output for the turn at each depth (Morin and
+Bengio, 2005). The corpus's counts give every turn its prior odds; the network learns how context shifts them.
 """
 
 import math
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 from numpy.lib.stride_tricks import sliding_window_view
 
 from riverflow.llm.arrays import offsets_of, ranges
 from riverflow.llm.optimiser import Weights
 
-_N_DIGITS = 4
 # Attention scores are limited so that their exponentials stay within single precision.
 _MAX_AFFINITY = 30.0
+# Products of at most this many rows take the path for small matrices in BLAS, which copies nothing.
+_ROWS_PER_PRODUCT = 512
 
 
 class Spelling(NamedTuple):
-    """By token id, its ``digits`` and the ``nodes`` at which they are chosen; by node, each digit's ``prior``."""
+    """By token id and depth, the side of the turn that is ``not_taken``, as 1 or -1, and its prior ``odds``."""
 
-    digits: np.ndarray
-    nodes: np.ndarray
-    prior: np.ndarray
+    not_taken: np.ndarray
+    odds: np.ndarray
 
 
 class Windows(NamedTuple):
@@ -38,16 +37,20 @@ class Windows(NamedTuple):
 
 
 def spell(counts: np.ndarray) -> Spelling:
-    """The spelling under which, with no context, a token's probability is proportional to its count plus one."""
-    base = max(2, math.ceil(len(counts) ** (1 / _N_DIGITS)))
-    ranks = np.argsort(np.argsort(-counts, kind="stable"))
-    mass = np.zeros(base**_N_DIGITS)
-    mass[ranks] = counts + 1
-    levels = [mass.reshape(base**depth, base, -1).sum(axis=2) for depth in range(_N_DIGITS)]
-    branches = np.concatenate(levels)
-    prefixes, digits = np.divmod(ranks[:, None] // base ** np.arange(_N_DIGITS)[::-1], base)
-    nodes = prefixes + offsets_of(np.array([len(level) for level in levels]))[:-1]
-    return Spelling(digits, nodes, (branches / np.maximum(branches.sum(axis=1, keepdims=True), 1)).astype(np.float32))
+    """The spelling under which, with no context, a token's probability is proportional to its count plus one.
+
+    Each node halves the counts of a range of ids as nearly as the tree's depth allows. With ids in alphabetical
+    order, the first turns therefore say whether a word begins, and with what letter.
+    """
+    ids, mass, turns = np.arange(len(counts)), offsets_of(counts.astype(np.int64) + 1), []
+    low, high = np.zeros_like(ids), np.full_like(ids, len(ids))
+    for room in 2 ** np.arange((len(ids) - 1).bit_length())[::-1]:
+        even = np.searchsorted(mass, (mass[low] + mass[high]) // 2)
+        middle = even.clip(np.maximum(low + 1, high - room), np.minimum(high - 1, low + room))
+        goes_right, left, right = ids >= middle, mass[middle] - mass[low], mass[high] - mass[middle]
+        turns.append((np.where(goes_right, -1, 1), np.where(goes_right, left, right) / np.where(goes_right, right, left)))
+        low, high = np.where(goes_right, middle, low), np.where(goes_right, high, middle)
+    return Spelling(*(np.stack(columns, axis=1, dtype=np.float32) for columns in zip(*turns)))
 
 
 def cut_windows(tokens: np.ndarray, offsets: np.ndarray, length: int, overlap: int) -> Windows:
@@ -66,56 +69,69 @@ def cut_windows(tokens: np.ndarray, offsets: np.ndarray, length: int, overlap: i
 def initial_weights(spelling: Spelling, width: int, length: int, random: np.random.Generator) -> Weights:
     """Weights under which the network predicts the prior."""
     weights = {
-        "tokens": random.normal(0, 0.3, (len(spelling.digits), width)),
+        "tokens": random.normal(0, 0.3, (len(spelling.odds), width)),
         "positions": random.normal(0, 0.05, (length, width)),
         "query": random.normal(0, 1 / width, (width, width)),
         "recency": -0.5 * np.abs(np.arange(length) - 1.0).clip(0, 10),
         "own": np.eye(width),
         "gathered": random.normal(0, 0.5 * width**-0.5, (width, width)),
-        "output": np.zeros((width, _N_DIGITS * spelling.prior.shape[1])),
+        "output": np.zeros((width, spelling.odds.shape[1])),
     }
     return {name: values.astype(np.float32) for name, values in weights.items()}
 
 
 class Forward:
-    """One pass over a batch of windows. ``log_probabilities`` holds the natural logarithm for each prediction."""
-
-    def __init__(self, weights: Weights, spelling: Spelling, tokens: np.ndarray) -> None:
-        self._weights, self._inputs, targets = weights, tokens[:, :-1], tokens[:, 1:].ravel()
-        places = np.arange(self._inputs.shape[1])
-        self._lags = places[:, None] - places
-
-        self._embedded = weights["tokens"].take(self._inputs, axis=0)
-        self._embedded += weights["positions"]
-        self._queries = _project(self._embedded, weights["query"])
-        self._attention = self._queries @ _transposed(self._embedded)
-        np.exp(self._attention.clip(-_MAX_AFFINITY, _MAX_AFFINITY, out=self._attention), out=self._attention)
-        self._attention *= np.tril(np.exp(weights["recency"])[self._lags])
-        self._attention /= _row_sums(self._attention)
-        self._gathered = self._attention @ self._embedded
-        self._hidden = np.tanh(_project(self._embedded, weights["own"]) + _project(self._gathered, weights["gathered"]))
-
-        base = spelling.prior.shape[1]
-        self._odds = _project(self._hidden, weights["output"]).reshape(-1, base)
-        np.exp(self._odds, out=self._odds)
-        self._odds *= spelling.prior.take(spelling.nodes.take(targets, axis=0).ravel(), axis=0)
-        self._totals = _row_sums(self._odds).ravel()
-        self._chosen = np.arange(0, self._odds.size, base) + spelling.digits.take(targets, axis=0).ravel()
-        by_digit = np.log(self._odds.take(self._chosen) / self._totals)
-        self.log_probabilities = _row_sums(by_digit.reshape(-1, _N_DIGITS)).reshape(self._inputs.shape)
+    """One pass over a batch of windows, whose first ``n_context`` positions are attended to but predict nothing.
+
+    NumPy is slow to sum along short rows and to broadcast over them, so both are done as matrix products.
+    """
+
+    def __init__(self, weights: Weights, spelling: Spelling, tokens: np.ndarray, n_context: int = 0) -> None:
+        self._weights, self._inputs = weights, tokens[:, :-1].astype(np.intp)
+        targets, places = tokens[:, n_context + 1 :].astype(np.intp), np.arange(self._inputs.shape[1])
+        self._lags = places[n_context:, None] - places
+
+        self._embedded = embedded = weights["tokens"].take(self._inputs, axis=0)
+        embedded += weights["positions"]
+        self._keys = np.ascontiguousarray(embedded.swapaxes(1, 2))
+        asking = np.ascontiguousarray(embedded[:, n_context:])
+        self._queries = _project(asking, weights["query"])
+        self._attention = attention = self._queries @ self._keys
+        np.exp(attention.clip(-_MAX_AFFINITY, _MAX_AFFINITY, out=attention), out=attention)
+        attention *= np.exp(weights["recency"])[self._lags] * (self._lags >= 0)
+        attention /= _project(attention, np.ones((len(places), len(places)), attention.dtype))
+        self._gathered = attention @ embedded
+        self._hidden = hidden = _project(asking, weights["own"])
+        hidden += _project(self._gathered, weights["gathered"])
+        np.tanh(hidden, out=hidden)
+
+        self._not_taken = spelling.not_taken.take(targets, axis=0)
+        self._odds = odds = _project(hidden, weights["output"])
+        odds *= self._not_taken
+        np.exp(odds, out=odds)
+        odds *= spelling.odds.take(targets, axis=0)
+
+    @property
+    def log_probabilities(self) -> np.ndarray:
+        """The natural logarithm of the probability of each token that is predicted."""
+        surprises = np.log(1 + self._odds)
+        return _project(surprises, np.full((surprises.shape[-1], 1), -1, surprises.dtype))[..., 0]
 
     def gradients(self, counted: np.ndarray) -> tuple[Weights, np.ndarray]:
-        """The gradient of the mean loss of the ``counted`` predictions, and the ids that its ``tokens`` rows are for."""
+        """The gradient of the summed loss of the ``counted`` predictions, for a pass without ``n_context``.
+
+        Also returns the ids that the gradient's ``tokens`` rows are for.
+        """
         weights, embedded, attention = self._weights, self._embedded, self._attention
-        share = np.repeat(counted.ravel().astype(embedded.dtype) / int(counted.sum()), _N_DIGITS)
-        d_logits = np.einsum("ij,i->ij", self._odds, share / self._totals)
-        d_logits.ravel()[self._chosen] -= share
-        d_logits = d_logits.reshape(*counted.shape, -1)
+        d_logits = self._odds / (1 + self._odds)
+        d_logits *= self._not_taken
+        d_logits[np.nonzero(~counted)] = 0
 
-        d_hidden = _project(d_logits, weights["output"].T) * (1 - self._hidden * self._hidden)
+        d_hidden = _project(d_logits, weights["output"].T)
+        d_hidden *= 1 - self._hidden * self._hidden
         d_gathered = _project(d_hidden, weights["gathered"].T)
-        d_scores = d_gathered @ _transposed(embedded)
-        d_scores -= _row_sums(d_gathered * self._gathered)
+        d_scores = d_gathered @ self._keys
+        d_scores -= _project(d_gathered * self._gathered, np.ones_like(self._keys[0]))
         d_scores *= attention
         d_queries = d_scores @ embedded
         d_embedded = _project(d_hidden, weights["own"].T)
@@ -123,10 +139,9 @@ class Forward:
         d_embedded += attention.swapaxes(1, 2) @ d_gathered
         d_embedded += d_scores.swapaxes(1, 2) @ self._queries
 
-        codes, ids = pd.factorize(self._inputs.ravel())
-        by_channel = [np.bincount(codes, channel) for channel in d_embedded.reshape(len(codes), -1).T]
+        ids, d_tokens = _sums_by_id(self._inputs.ravel(), d_embedded, len(weights["tokens"]))
         return {
-            "tokens": np.array(by_channel, embedded.dtype).T,
+            "tokens": d_tokens,
             "positions": d_embedded.sum(axis=0),
             "query": _outer_sum(embedded, d_queries),
             "recency": np.bincount(np.abs(self._lags).ravel(), d_scores.sum(axis=0).ravel()),
@@ -136,19 +151,26 @@ class Forward:
         }, ids
 
 
-def _project(values: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    """``values @ matrix`` as one product, where NumPy would make one for each window."""
-    return (values.reshape(-1, values.shape[-1]) @ np.ascontiguousarray(matrix)).reshape(*values.shape[:-1], -1)
-
+def _in_blocks(values: np.ndarray) -> np.ndarray:
+    """The rows along the last axis, stacked in blocks of equal size."""
+    return values.reshape(-1, math.gcd(values.size // values.shape[-1], _ROWS_PER_PRODUCT), values.shape[-1])
 
-def _transposed(values: np.ndarray) -> np.ndarray:
-    return np.ascontiguousarray(values.swapaxes(1, 2))
 
-
-def _row_sums(values: np.ndarray) -> np.ndarray:
-    """Sums along the last axis, kept with length one. For short rows a product is much faster than ``sum``."""
-    return _project(values, np.ones((values.shape[-1], 1), values.dtype))
+def _project(values: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """``values @ matrix``."""
+    return (_in_blocks(values) @ np.ascontiguousarray(matrix)).reshape(*values.shape[:-1], -1)
 
 
 def _outer_sum(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return left.reshape(-1, left.shape[-1]).T @ right.reshape(-1, right.shape[-1])
+    return (_in_blocks(left).swapaxes(1, 2) @ _in_blocks(right)).sum(axis=0)
+
+
+def _sums_by_id(ids: np.ndarray, values: np.ndarray, n_ids: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ids, and for each the sum of its rows of ``values``."""
+    places, codes = np.arange(len(ids)), np.empty(n_ids, np.intp)
+    codes[ids] = places
+    distinct = ids[codes.take(ids) == places]
+    codes[distinct] = places[: len(distinct)]
+    sums = np.zeros((len(distinct), values.shape[-1]), values.dtype)
+    np.add.at(sums.ravel(), np.arange(sums.size).reshape(sums.shape).take(codes.take(ids), axis=0).ravel(), values.ravel())
+    return distinct, sums

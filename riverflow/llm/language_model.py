@@ -5,6 +5,7 @@ every token, by local descent with averaging (Stich, 2019): in each phase every
 the corpus from the shared weights, and Spark then averages their changes. Only weights are ever shuffled.
 """
 
+import functools
 import itertools
 import math
 from collections.abc import Callable, Iterator
@@ -16,14 +17,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riverflow.llm.arrays import binaries_of, bytes_of, lower_case_words, slabs, sums_of, text_slices
-from riverflow.llm.attention import Forward, Spelling, Windows, cut_windows, initial_weights, spell
+from riverflow.llm.arrays import Words, binaries_of, bytes_of, slabs, sums_of
+from riverflow.llm.attention import Forward, Windows, cut_windows, initial_weights, spell
 from riverflow.llm.optimiser import Adam, Weights
-from riverflow.llm.pieces import Vocabulary
+from riverflow.llm.word_encoder import WordEncoder
+from riverflow.llm.word_steps import WordStep
 
 _ID_TYPE = np.dtype("<u2")
 _IDS_AT_ONCE = 1 << 21
-_SCORED_AT_ONCE = 2_048
+_SCORED_AT_ONCE = 4_096
 
 
 @dataclass(frozen=True)
@@ -56,49 +58,43 @@ class Recipe:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model. Its size is set by the vocabulary and the recipe, not by the corpus."""
+    """The corpus's ``counts`` of each id, and the trained ``weights``.
+
+    The model's size is set by the vocabulary and the recipe, not by the corpus.
+    """
 
     recipe: Recipe
-    spelling: Spelling
+    counts: np.ndarray
     weights: Weights
 
 
-def add_subwords(docs: DataFrame, vocabulary: Vocabulary, *, text_column: str = "text") -> DataFrame:
-    """Add ``subwords``: a start id, the ids of the text's lower-cased words and an end id, packed two bytes each.
-
-    A null text counts as empty. Write the result down if it is to be read more than once, as training does.
-    """
+def subword_step(vocabulary: WordEncoder) -> WordStep:
+    """The ``subwords`` that the model reads: a start id, the ids of the words and an end id, packed two bytes each."""
     if vocabulary.size > np.iinfo(_ID_TYPE).max + 1:
         raise ValueError("the vocabulary's ids must fit two bytes")
 
-    @F.arrow_udf("binary")
-    def subwords(texts: pa.Array) -> pa.Array:
-        packed = []
-        for part in text_slices(texts):
-            words = lower_case_words(part)
-            ids = vocabulary.encode_words(words._replace(distinct=pc.binary_replace_slice(words.distinct, 0, 0, b" ")))
-            offsets = ids.offsets.to_numpy()
-            marks = np.tile([vocabulary.start_id, vocabulary.end_id], len(part))
-            marked = np.insert(ids.values.to_numpy().astype(_ID_TYPE), np.repeat(offsets, 2)[1:-1], marks)
-            packed.append(binaries_of(marked, _ID_TYPE.itemsize * (offsets + 2 * np.arange(len(offsets)))))
-        return pa.concat_arrays(packed).cast(pa.binary())
+    def pack(encode: Callable[[Words], pa.Array], words: Words) -> pa.Array:
+        ids = encode(words)
+        offsets, marks = ids.offsets.to_numpy(), np.tile([vocabulary.start_id, vocabulary.end_id], len(ids))
+        marked = np.insert(ids.values.to_numpy().astype(_ID_TYPE), np.repeat(offsets, 2)[1:-1], marks)
+        return binaries_of(marked, _ID_TYPE.itemsize * (offsets + 2 * np.arange(len(offsets)))).cast(pa.binary())
 
-    return docs.withColumn("subwords", subwords(F.col(text_column).cast("string")))
+    return WordStep("binary", lambda: functools.partial(pack, vocabulary.start()))
 
 
-def train_language_model(rows: DataFrame, vocabulary: Vocabulary, recipe: Recipe = Recipe()) -> LanguageModel:
+def train_language_model(rows: DataFrame, vocabulary: WordEncoder, recipe: Recipe = Recipe()) -> LanguageModel:
     """Learn from every token in the ``subwords`` of every row. Repeated rows count each time, and null ones not.
 
     With no rows, all ids are equally likely. The same rows in the same partitions give the same model.
     """
     sequences = rows.select("subwords").dropna()
-    spelling = spell(_count_ids(sequences, vocabulary.size))
-    weights = initial_weights(spelling, recipe.width, recipe.window, np.random.default_rng(recipe.seed))
+    counts = _count_ids(sequences, vocabulary.size)
+    weights = initial_weights(spell(counts), recipe.width, recipe.window, np.random.default_rng(recipe.seed))
     draw = F.pmod(F.xxhash64(F.lit(recipe.seed), "subwords"), 1 << 30) / (1 << 30)
     for number, (low, high) in enumerate(itertools.pairwise((0, *recipe.phases, 1)), 1):
         share = sequences.where((draw >= low) & (draw < high))
-        weights = _train_phase(share, LanguageModel(recipe, spelling, weights), recipe.learning_rate / number)
-    return LanguageModel(recipe, spelling, weights)
+        weights = _train_phase(share, LanguageModel(recipe, counts, weights), recipe.learning_rate / number)
+    return LanguageModel(recipe, counts, weights)
 
 
 def score_subwords(rows: DataFrame, model: LanguageModel) -> DataFrame:
@@ -111,10 +107,14 @@ def score_subwords(rows: DataFrame, model: LanguageModel) -> DataFrame:
 
     @F.arrow_udf("double")
     def score(sequences: pa.Array) -> pa.Array:
-        scores, step = [], max(1, _SCORED_AT_ONCE // recipe.window)
+        scores, spelling, step = [], spell(model.counts), max(1, _SCORED_AT_ONCE // recipe.window)
         for tokens, counted, offsets in _windows_of(sequences, recipe.window, recipe.overlap):
-            batches = np.split(tokens, range(step, len(tokens), step))
-            logs = np.concatenate([Forward(model.weights, model.spelling, batch).log_probabilities for batch in batches])
+            logs = np.zeros(counted.shape, np.float32)
+            opening = offsets[:-1]
+            for n_context, windows in ((0, opening), (recipe.overlap, np.delete(np.arange(len(logs)), opening))):
+                for first in range(0, len(windows), step):
+                    batch = windows[first : first + step]
+                    logs[batch, n_context:] = Forward(model.weights, spelling, tokens[batch], n_context).log_probabilities
             scores.append(sums_of(np.where(counted, logs, 0).ravel(), offsets * recipe.window, np.float64))
         return pc.if_else(sequences.is_valid(), np.concatenate(scores) / math.log(10), None)
 
@@ -165,16 +165,16 @@ def _flat(weights: Weights) -> np.ndarray:
 
 def _train_phase(sequences: DataFrame, model: LanguageModel, rate: float) -> Weights:
     """The mean of the weights that the partitions arrive at, each counting by its number of tokens."""
-    recipe = model.recipe
+    recipe, step = model.recipe, model.recipe.batch_windows
 
     def descend(batches: Iterator[pa.Array]) -> np.ndarray:
-        weights = {name: values.copy() for name, values in model.weights.items()}
+        weights, spelling = {name: values.copy() for name, values in model.weights.items()}, spell(model.counts)
         optimiser, random, n_tokens = Adam(weights), np.random.default_rng(recipe.seed), 0
         for batch in batches:
             for tokens, counted, _ in _windows_of(batch, recipe.window, 0):
                 n_tokens += int(counted.sum())
-                for chosen in np.array_split(random.permutation(len(tokens)), -(-len(tokens) // recipe.batch_windows)):
-                    gradients, ids = Forward(weights, model.spelling, tokens[chosen]).gradients(counted[chosen])
+                for chosen in np.split(random.permutation(len(tokens)), range(step, len(tokens), step)):
+                    gradients, ids = Forward(weights, spelling, tokens[chosen]).gradients(counted[chosen])
                     optimiser.step(gradients, rate, {"tokens": ids})
         return n_tokens * np.append(_flat(weights) - _flat(model.weights), 1)
 

@@ -22,8 +22,11 @@ class Adam:
         self._n_steps += 1
         rate *= (1 - _SQUARE_DECAY**self._n_steps) ** 0.5 / (1 - _MEAN_DECAY**self._n_steps)
         for name, gradient in gradients.items():
-            at = (rows or {}).get(name, slice(None))
-            self._means[name][at] = mean = _MEAN_DECAY * self._means[name][at] + (1 - _MEAN_DECAY) * gradient
-            square = _SQUARE_DECAY * self._squares[name][at] + (1 - _SQUARE_DECAY) * gradient * gradient
-            self._squares[name][at] = square
-            self._weights[name][at] -= rate * mean / (np.sqrt(square) + 1e-8)
+            whole, at = (self._weights[name], self._means[name], self._squares[name]), (rows or {}).get(name)
+            values, mean, square = parts = whole if at is None else [state.take(at, axis=0) for state in whole]
+            mean += (1 - _MEAN_DECAY) * (gradient - mean)
+            square += (1 - _SQUARE_DECAY) * (gradient * gradient - square)
+            values -= rate * mean / (np.sqrt(square) + 1e-8)
+            if at is not None:
+                for state, part in zip(whole, parts):
+                    state[at] = part

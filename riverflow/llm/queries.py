@@ -10,7 +10,8 @@ from riverflow.llm.optimiser import Weights
 from riverflow.llm.pieces import load_vocabulary
 from riverflow.llm.prefix_forest import nearest_neighbours
 from riverflow.llm.sorted_lists import top_inner_products
-from riverflow.runtime import materialise
+from riverflow.llm.word_encoder import WordEncoder
+from riverflow.llm.word_steps import read_words
 
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_VOLUME = 1.5
@@ -63,12 +64,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under an attention model and under word counts, both learned from 6 in 7."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", _in_fold(7, 2).alias("held_out"))
-    counts, vocabulary = word_frequency.count_words(docs.where(~F.col("held_out"))), load_vocabulary()
-    prepared = word_frequency.score_words(language_model.add_subwords(docs, vocabulary), counts)
-    prepared = materialise(prepared.drop("text"), "subwords")
+    counts, vocabulary = word_frequency.count_words(docs.where(~F.col("held_out"))), WordEncoder()
+    prepared = read_words(
+        docs, subwords=language_model.subword_step(vocabulary), lookups=word_frequency.lookup_step(counts)
+    )
     model = language_model.train_language_model(prepared.where(~F.col("held_out")), vocabulary)
     train_tokens = F.lit(counts.n_tokens).cast("long").alias("train_tokens")
-    return language_model.score_subwords(prepared, model).select(
+    return word_frequency.score_words(language_model.score_subwords(prepared, model), counts).select(
         "doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score", "n_subwords"
     )
 

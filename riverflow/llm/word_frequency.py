@@ -14,8 +14,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riverflow.llm.arrays import lists_of, lower_case_words, sums_of, text_slices
-from riverflow.llm.columns import ROW_KEY, Carried, row_key
+from riverflow.llm.arrays import Words, lists_of, lower_case_words, sums_of, text_slices
+from riverflow.llm.columns import Carried
+from riverflow.llm.word_steps import WORDS_SLICE_BYTES, WordStep
 from riverflow.operators.relational import salted_join
 from riverflow.runtime import materialise
 
@@ -40,7 +41,7 @@ def count_words(docs: DataFrame, *, text_column: str = "text") -> WordCounts:
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch["text"]):
+            for part in text_slices(batch["text"], WORDS_SLICE_BYTES):
                 words = lower_case_words(part)
                 counts = np.bincount(words.codes, minlength=len(words.distinct))
                 yield pa.record_batch({"word": words.distinct, "count": counts})
@@ -52,57 +53,44 @@ def count_words(docs: DataFrame, *, text_column: str = "text") -> WordCounts:
     return WordCounts(table, *(total or 0 for total in table.agg(totals).first()[0]))
 
 
-def score_words(
-    docs: DataFrame,
-    counts: WordCounts,
-    *,
-    n_common: int = COMMON_WORDS,
-    id_column: str = "doc_id",
-    text_column: str = "text",
-) -> DataFrame:
-    """Add ``n_tokens``, ``n_known`` (those that were counted) and ``base_score``.
+def lookup_step(counts: WordCounts, n_common: int = COMMON_WORDS) -> WordStep:
+    """Look up, inside each task, the ``n_common`` most frequent words of at most ``COMMON_WORD_BYTES``.
 
-    That is the sum over a text's tokens of ``log10((count + 1) / (n_tokens + n_distinct + 1))``, with the totals
-    of ``counts``. The ``n_common`` most frequent words of at most ``COMMON_WORD_BYTES`` are looked up inside each
-    task. All the others go through a join, so the result does not depend on ``n_common``.
-
-    A null or empty text is just its end. Ids may be null or repeated; every row is scored by its own text.
+    The other words are listed, for :func:`score_words` to join. So scores do not depend on ``n_common``.
     """
-    short = counts.table.where(F.octet_length("word") <= COMMON_WORD_BYTES)
-    common = _most_frequent(short, n_common).toArrow().combine_chunks()
-    common_words = common["word"]
+    common = _most_frequent(counts.table.where(F.octet_length("word") <= COMMON_WORD_BYTES), n_common).toArrow()
+    common_words = common["word"].combine_chunks()
     common_logs = np.append(np.rint(np.log10(common["count"].to_numpy() + 1) / _LOG_UNIT), 0).astype(np.int64)
 
-    @F.arrow_udf("struct<n_words: long, log_sum: long, others: array<string>>")
-    def look_up(texts: pa.Array) -> pa.Array:
-        results = []
-        for part in text_slices(texts):
-            words = lower_case_words(part)
-            slots = pc.fill_null(pc.index_in(words.distinct, common_words), -1).to_numpy()
-            missing = np.flatnonzero((slots < 0)[words.codes])
-            others = lists_of(words.distinct.take(words.codes[missing]), np.searchsorted(missing, words.offsets))
-            columns = [np.diff(words.offsets), sums_of(common_logs[slots][words.codes], words.offsets, np.int64), others]
-            results.append(pa.StructArray.from_arrays(columns, ["n_words", "log_sum", "others"]))
-        return pa.concat_arrays(results)
-
-    carried = Carried(docs)
-    keyed = carried.rows.withColumns(row_key(carried[id_column], carried[text_column]))
-    partial = keyed.select(*ROW_KEY, look_up(carried[text_column].cast("string")).alias("found"))
-    partial = materialise(partial.select(*ROW_KEY, "found.*", F.monotonically_increasing_id().alias("row")), "words")
-
-    others = salted_join(partial.select("row", F.explode("others").alias("word")), counts.table, ["word"])
+    def look_up(words: Words) -> pa.Array:
+        logs = common_logs[pc.fill_null(pc.index_in(words.distinct, common_words), -1).to_numpy()].take(words.codes)
+        missing = np.flatnonzero(logs == 0)
+        others = lists_of(words.distinct.take(words.codes[missing]), np.searchsorted(missing, words.offsets))
+        columns = [np.diff(words.offsets), sums_of(logs, words.offsets, np.int64), others.value_lengths(), others]
+        return pa.StructArray.from_arrays(columns, ["n_words", "log_sum", "n_others", "others"])
+
+    return WordStep("struct<n_words: long, log_sum: long, n_others: int, others: array<string>>", lambda: look_up)
+
+
+def score_words(rows: DataFrame, counts: WordCounts) -> DataFrame:
+    """Add ``n_tokens``, ``n_known`` (those that were counted) and ``base_score`` to rows with ``lookups``.
+
+    The score is the sum over a text's tokens of ``log10((count + 1) / (n_tokens + n_distinct + 1))``, with the totals
+    of ``counts``. A null or empty text is just its end. Every row is scored on its own, whatever else it holds.
+    """
+    carried = Carried(rows)
+    lookups, numbered = carried["lookups"], carried.rows.withColumn("row", carried["text_number"])
+    others = salted_join(numbered.select("row", F.explode(lookups["others"]).alias("word")), counts.table, ["word"])
     log = F.rint(F.log10(F.col("count") + 1) / _LOG_UNIT).cast("long")
-    rest = others.groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(log).alias("rare_sum"))
-    n_tokens = F.col("n_words") + 1
-    numerators = (F.col("log_sum") + F.zeroifnull("rare_sum")) * _LOG_UNIT + math.log10(counts.n_texts + 1)
-    scores = partial.join(rest, "row", "left").select(
-        *ROW_KEY,
-        n_tokens.alias("n_tokens"),
-        (F.col("n_words") - F.size("others") + F.zeroifnull("n_rare") + min(counts.n_texts, 1)).alias("n_known"),
-        (numerators - n_tokens * math.log10(counts.n_tokens + counts.n_distinct + 1)).alias("base_score"),
+    rare = others.groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(log).alias("rare_sum"))
+    n_tokens = lookups["n_words"] + 1
+    numerators = (lookups["log_sum"] + F.zeroifnull("rare_sum")) * _LOG_UNIT + math.log10(counts.n_texts + 1)
+    return carried.restore(
+        numbered.join(rare, "row", "left"),
+        n_tokens=n_tokens,
+        n_known=lookups["n_words"] - lookups["n_others"] + F.zeroifnull("n_rare") + min(counts.n_texts, 1),
+        base_score=numerators - n_tokens * math.log10(counts.n_tokens + counts.n_distinct + 1),
     )
-    scored = salted_join(keyed, materialise(scores.distinct(), "word-scores"), ROW_KEY)
-    return carried.restore(scored, **{name: F.col(name) for name in ("n_tokens", "n_known", "base_score")})
 
 
 def _most_frequent(table: DataFrame, limit: int) -> DataFrame:

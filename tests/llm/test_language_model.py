@@ -11,9 +11,10 @@ import pytest
 from riverflow.llm import queries
 from riverflow.llm.arrays import offsets_of
 from riverflow.llm.attention import Forward, cut_windows, initial_weights, spell
-from riverflow.llm.language_model import Recipe, add_subwords, score_subwords, train_language_model
-from riverflow.llm.pieces import load_vocabulary
-from riverflow.llm.word_frequency import count_words, score_words
+from riverflow.llm.language_model import Recipe, score_subwords, subword_step, train_language_model
+from riverflow.llm.word_encoder import WordEncoder
+from riverflow.llm.word_frequency import count_words, lookup_step, score_words
+from riverflow.llm.word_steps import read_words
 from riverflow.runtime import materialise
 from tests.llm.corpus import collect_checking_extras, documents, odd_rows, prose, with_clashing_columns, words_of
 from tests.support import assert_close, rows_of, sample_folder, session_setting
@@ -21,6 +22,10 @@ from tests.support import assert_close, rows_of, sample_folder, session_setting
 N_IDS, WINDOW = 50, 6
 
 
+def add_subwords(docs, vocabulary):
+    return read_words(docs, subwords=subword_step(vocabulary))
+
+
 def base_scores(training_texts, texts):
     counts = Counter(token for text in training_texts for token in [*words_of(text), None])
     n_tokens = counts.total()
@@ -62,7 +67,7 @@ def test_gradients_equal_finite_differences(network):
     gradients, ids = Forward(weights, spelling, tokens).gradients(counted)
 
     def loss(changed):
-        return -Forward(weights | changed, spelling, tokens).log_probabilities[counted].mean()
+        return -Forward(weights | changed, spelling, tokens).log_probabilities[counted].sum()
 
     for name, values in weights.items():
         step = random.normal(0, 1e-6, values.shape)
@@ -87,16 +92,16 @@ def test_the_sample_corpus_has_exact_baselines_and_beats_subword_counts_when_hel
     found = rows_of(queries.language_model_scores(spark, sample_folder("sf0.01")))
     assert_close([row[:6] for row in found], [(*key, *base) for *key, base in zip(table["doc_id"], held_out, baselines)])
 
-    docs = add_subwords(queries.read_table(spark, sample_folder("sf0.01"), "documents"), load_vocabulary())
+    docs = add_subwords(queries.read_table(spark, sample_folder("sf0.01"), "documents"), WordEncoder())
     ids = np.array([np.frombuffer(packed, "<u2")[1:] for _, packed in rows_of(docs, "doc_id", "subwords")], object)
-    counts = np.bincount(np.concatenate(ids[~held_out]), minlength=load_vocabulary().size) + 1
+    counts = np.bincount(np.concatenate(ids[~held_out]), minlength=WordEncoder().size) + 1
     by_counts = np.log10(counts / counts.sum())[np.concatenate(ids[held_out])].sum()
     assert 0.93 * by_counts < sum(row[6] for row in found if row[1]) < 0
 
 
 def test_averaged_tasks_learn_what_only_attention_can_see(spark):
     # The last word repeats the first, and the word between says nothing about it.
-    animals, vocabulary = ["cat", "dog", "fish", "bird"], load_vocabulary()
+    animals, vocabulary = ["cat", "dog", "fish", "bird"], WordEncoder()
     rows = [(n, f"{animals[n % 4]} and {animals[n % 4]} {n}") for n in range(15_000)]
     corpus = materialise(add_subwords(documents(spark, rows), vocabulary).repartition(3), "corpus")
     model = train_language_model(corpus, vocabulary, Recipe(batch_windows=8))
@@ -106,13 +111,16 @@ def test_averaged_tasks_learn_what_only_attention_can_see(spark):
 
 
 def test_odd_rows_with_most_words_left_to_the_join(spark):
-    rows, vocabulary = [*odd_rows(), (20, prose(20, 50) + " unseen ÜNÏ")], load_vocabulary()
-    docs = add_subwords(with_clashing_columns(documents(spark, rows), "Score", "n_known", "word", "found"), vocabulary)
-    training = docs.where("doc_id IS DISTINCT FROM 20")
+    rows, vocabulary = [*odd_rows(), (20, prose(20, 50) + " unseen ÜNÏ")], WordEncoder()
+    docs = with_clashing_columns(documents(spark, rows), "Score", "n_known", "word", "lookups", "text_number")
+    is_training = "doc_id IS DISTINCT FROM 20"
     with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
-        scored = score_words(docs, count_words(training), n_common=30)
-        found = collect_checking_extras(score_subwords(scored, train_language_model(training, vocabulary)))
-    expected = base_scores([text for _, text, _ in odd_rows()], [row["text"] for row in found])
+        counts = count_words(docs.where(is_training))
+        steps = {"subwords": subword_step(vocabulary), "lookups": lookup_step(counts, n_common=30)}
+        read = read_words(docs.withColumn("original", docs["text"]), **steps)
+        model = train_language_model(read.where(is_training), vocabulary)
+        found = collect_checking_extras(score_words(score_subwords(read, model), counts))
+    expected = base_scores([text for _, text, _ in odd_rows()], [row["original"] for row in found])
     assert len(found) == len(rows)
     assert_close([(r["n_tokens"], r["n_known"], r["base_score"]) for r in found], [(n, k, s) for n, k, _, s in expected])
     assert all(-math.inf < row["score"] < 0 for row in found)
@@ -121,9 +129,10 @@ def test_odd_rows_with_most_words_left_to_the_join(spark):
 
 
 def test_an_empty_corpus_gives_uniform_models_and_an_empty_table_no_scores(spark):
-    vocabulary = load_vocabulary()
-    empty, docs = (add_subwords(documents(spark, rows), vocabulary) for rows in ([], [(1, "the the")]))
-    model, counts = train_language_model(empty, vocabulary), count_words(empty)
+    vocabulary, counts = WordEncoder(), count_words(documents(spark, []))
+    steps = {"subwords": subword_step(vocabulary), "lookups": lookup_step(counts)}
+    empty, docs = (read_words(documents(spark, rows), **steps) for rows in ([], [(1, "the the")]))
+    model = train_language_model(empty, vocabulary)
     found = rows_of(score_subwords(score_words(docs, counts), model), "n_tokens", "n_known", "base_score", "score")
     assert_close(found, [(3, 0, 0.0, -3 * math.log10(vocabulary.size))], atol=1e-4)
     assert score_subwords(score_words(empty, counts), model).collect() == []

@@ -156,25 +156,35 @@ def _home_tiles(homes: DataFrame, seats: DataFrame) -> DataFrame:
     return present.select("node", "node", "block", "block", F.lit(True)).toDF("node", "component", "low", "high", "is_low")
 
 
+def _families_met(members: DataFrame, seats: DataFrame) -> DataFrame:
+    """Each ``node`` with every ``family``, and its ``n_blocks``, that it sits with in a bucket that is still open.
+
+    A bucket is closed if its nodes are of one component or have met in one home tile. Near copies sit with the same
+    families in most of their buckets, so buckets are first reduced to their *company*, a digest of that set.
+    """
+    ends = [end(name).alias(f"{end.__name__}_{name}") for name in ("component", "home") for end in (F.min, F.max)]
+    present = seats.join(members, "node").groupBy("bucket", "family", "n_blocks").agg(*ends)
+    bucket = Window.partitionBy("bucket")
+    spans = [F.min(f"min_{name}").over(bucket) < F.max(f"max_{name}").over(bucket) for name in ("component", "home")]
+    company = {name: F.bit_xor(F.xxhash64(F.lit(name), "family")).over(bucket) for name in ("company", "company_too")}
+    present = present.withColumns({"is_open": spans[0] & spans[1], **company}).where("is_open")
+    present = materialise(present.select("bucket", *company, "family", "n_blocks"), "open-buckets")
+
+    keeps = salted_join(seats.select("bucket", "node"), present.select("bucket", *company).distinct(), ["bucket"])
+    met = salted_join(keeps.drop("bucket").distinct(), present.drop("bucket").distinct(), list(company))
+    return met.drop(*company).distinct()
+
+
 def _remaining_tiles(homes: DataFrame, seats: DataFrame) -> DataFrame:
     """Tiles in which every two nodes meet that share a bucket but not yet a component."""
-    homes = materialise(homes.withColumn("home", F.xxhash64("block")).drop("block", "n_blocks"), "homes")
-    seats = seats.select("bucket", "node")
-    spans = seats.join(homes, "node").groupBy("bucket").agg(
-        ((F.min("component") < F.max("component")) & (F.min("home") < F.max("home"))).alias("is_open")
-    )
-    seats = materialise(salted_join(seats, spans.where("is_open").select("bucket"), ["bucket"]), "open-seats")
-
+    homes = materialise(homes.withColumnRenamed("block", "home").drop("n_blocks"), "homes")
     # A large component is a family of its own, whose blocks need not meet each other. Small ones stay pooled.
-    members = homes.join(seats.select("node"), "node", "left_semi")
-    sizes = members.groupBy("component").agg((F.sum("load") >= 0.5).alias("is_whole"))
+    sizes = homes.groupBy("component").agg((F.sum("load") >= 0.5).alias("is_whole"))
     name = F.when(F.col("is_whole"), F.col("component")).otherwise(F.col("family"))
-    members = salted_join(members, sizes, ["component"]).withColumn("family", F.struct("is_whole", name.alias("name")))
-    members = _cut_into_blocks(materialise(members.select("node", "component", "load", "family"), "families"))
+    members = salted_join(homes, sizes, ["component"]).withColumn("family", F.struct("is_whole", name.alias("name")))
+    members = _cut_into_blocks(materialise(members.drop("is_whole"), "families"))
 
-    present = seats.join(members, "node").select("bucket", "family", "n_blocks").distinct()
-    visits = salted_join(seats, present, ["bucket"]).drop("bucket").distinct()
-    visits = visits.join(members.select("node", "component", "block"), "node")
+    visits = _families_met(members, seats).join(members.select("node", "component", "block"), "node")
     visits = visits.where(~F.col("family.is_whole") | (F.col("family") != F.col("block.family")))
     visits = visits.withColumn("number", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
     own, other = F.col("block"), _block(F.col("number"))

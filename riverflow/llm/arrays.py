@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 1 << 20
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -64,6 +64,7 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]
     for first, end in slabs(offsets_of(sizes), limit):
         part = texts[first:end]
         yield pc.fill_null(part, "") if part.null_count else part
+    pa.default_memory_pool().release_unused()
 
 
 class Words(NamedTuple):

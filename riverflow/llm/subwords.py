@@ -14,6 +14,7 @@ from riverflow.llm.arrays import offsets_of, slabs, text_slices
 from riverflow.llm.columns import Carried
 from riverflow.llm.pieces import Vocabulary
 
+BATCH_BYTES = 8 << 20
 _IDS_PER_SLAB = 1 << 21
 
 
@@ -30,7 +31,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, *, verify: bool = False, tex
     @F.arrow_udf("struct<ids: array<int>, round_trip: boolean>")
     def encoded(texts: pa.Array) -> pa.Array:
         results = []
-        for part in text_slices(texts):
+        for part in text_slices(texts, BATCH_BYTES):
             ids = vocabulary.encode(part)
             agrees = pc.equal(vocabulary.decode(ids), part) if verify else pa.nulls(len(part), pa.bool_())
             results.append(pa.StructArray.from_arrays([ids, agrees], ["ids", "round_trip"]))

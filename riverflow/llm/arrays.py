@@ -68,7 +68,7 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]
 
 
 class Words(NamedTuple):
-    """The words of some texts: each ``distinct`` one once, their ``codes`` in text order, and the texts' ``offsets``."""
+    """The words of some texts: the ``distinct`` ones, their ``codes`` in text order, and the texts' ``offsets``."""
 
     distinct: pa.Array
     codes: np.ndarray

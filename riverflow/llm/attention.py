@@ -29,7 +29,7 @@ class Spelling(NamedTuple):
 
 
 class Windows(NamedTuple):
-    """Rows of ``tokens``, in which each predicts the next; which predictions are ``counted``; the texts' ``offsets``."""
+    """Rows of ``tokens``, each predicting the next; which predictions are ``counted``; the texts' ``offsets``."""
 
     tokens: np.ndarray
     counted: np.ndarray
@@ -48,7 +48,8 @@ def spell(counts: np.ndarray) -> Spelling:
         even = np.searchsorted(mass, (mass[low] + mass[high]) // 2)
         middle = even.clip(np.maximum(low + 1, high - room), np.minimum(high - 1, low + room))
         goes_right, left, right = ids >= middle, mass[middle] - mass[low], mass[high] - mass[middle]
-        turns.append((np.where(goes_right, -1, 1), np.where(goes_right, left, right) / np.where(goes_right, right, left)))
+        odds = np.where(goes_right, left, right) / np.where(goes_right, right, left)
+        turns.append((np.where(goes_right, -1, 1), odds))
         low, high = np.where(goes_right, middle, low), np.where(goes_right, high, middle)
     return Spelling(*(np.stack(columns, axis=1, dtype=np.float32) for columns in zip(*turns)))
 
@@ -172,5 +173,6 @@ def _sums_by_id(ids: np.ndarray, values: np.ndarray, n_ids: int) -> tuple[np.nda
     distinct = ids[codes.take(ids) == places]
     codes[distinct] = places[: len(distinct)]
     sums = np.zeros((len(distinct), values.shape[-1]), values.dtype)
-    np.add.at(sums.ravel(), np.arange(sums.size).reshape(sums.shape).take(codes.take(ids), axis=0).ravel(), values.ravel())
+    cells = np.arange(sums.size).reshape(sums.shape).take(codes.take(ids), axis=0)
+    np.add.at(sums.ravel(), cells.ravel(), values.ravel())
     return distinct, sums

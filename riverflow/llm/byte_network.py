@@ -87,7 +87,8 @@ def gradients(weights: Weights, chunks: Chunks, labels: np.ndarray) -> Weights:
     d_peaks = d_hidden @ weights["hidden"].T
 
     # Only the window at which a filter peaked takes part in its gradient.
-    windows = sliding_window_view(chunks.content, FILTER_BYTES, axis=1)[np.arange(len(best))[:, None], best * FILTER_STRIDE]
+    windows = sliding_window_view(chunks.content, FILTER_BYTES, axis=1)
+    windows = windows[np.arange(len(best))[:, None], best * FILTER_STRIDE]
     cells = np.arange(N_FILTERS * FILTER_BYTES).reshape(N_FILTERS, FILTER_BYTES) * 256 + windows
     d_cells = np.bincount(cells.ravel(), np.repeat(d_peaks.ravel(), FILTER_BYTES), N_FILTERS * FILTER_BYTES * 256)
     d_cells = d_cells.reshape(-1, 256).astype(responses.dtype)

@@ -114,7 +114,8 @@ def score_subwords(rows: DataFrame, model: LanguageModel) -> DataFrame:
             for n_context, windows in ((0, opening), (recipe.overlap, np.delete(np.arange(len(logs)), opening))):
                 for first in range(0, len(windows), step):
                     batch = windows[first : first + step]
-                    logs[batch, n_context:] = Forward(model.weights, spelling, tokens[batch], n_context).log_probabilities
+                    forward = Forward(model.weights, spelling, tokens[batch], n_context)
+                    logs[batch, n_context:] = forward.log_probabilities
             scores.append(sums_of(np.where(counted, logs, 0).ravel(), offsets * recipe.window, np.float64))
         return pc.if_else(sequences.is_valid(), np.concatenate(scores) / math.log(10), None)
 
@@ -127,7 +128,8 @@ def _windows_of(sequences: pa.Array, length: int, overlap: int) -> Iterator[Wind
     data, offsets = bytes_of(sequences)
     ids, offsets = data.view(_ID_TYPE), offsets // _ID_TYPE.itemsize
     for first, end in slabs(offsets, _IDS_AT_ONCE):
-        yield cut_windows(ids[offsets[first] : offsets[end]], offsets[first : end + 1] - offsets[first], length, overlap)
+        bounds = offsets[first : end + 1]
+        yield cut_windows(ids[bounds[0] : bounds[-1]], bounds - bounds[0], length, overlap)
 
 
 def _sum_vectors(sequences: DataFrame, size: int, vector_of: Callable[[Iterator[pa.Array]], np.ndarray]) -> np.ndarray:

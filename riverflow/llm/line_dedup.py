@@ -212,4 +212,5 @@ def _remove_lines(
     )
     kept = F.when(F.isnull(dropped), text).otherwise(F.array_join(F.flatten(stretches), "\n"))
     n_dropped = F.coalesce(F.array_size(dropped), F.lit(0))
-    return carried.restore(marked, **{text_column: kept}, n_lines=n_lines.cast("long"), n_dropped=n_dropped.cast("long"))
+    counts = {"n_lines": n_lines.cast("long"), "n_dropped": n_dropped.cast("long")}
+    return carried.restore(marked, **{text_column: kept}, **counts)

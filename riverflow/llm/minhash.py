@@ -84,7 +84,7 @@ class Similarity:
 
     def __post_init__(self) -> None:
         if not (0.5 <= self.threshold <= 1 and 0 < self.miss_probability < 1 and self.shingle_words > 0):
-            raise ValueError("threshold must be from 0.5 to 1, miss_probability inside 0 to 1, and shingle_words positive")
+            raise ValueError("a similarity needs 0.5 <= threshold <= 1, 0 < miss_probability < 1 and shingle_words > 0")
 
     @property
     def n_bands(self) -> int:
@@ -122,7 +122,8 @@ class Similarity:
         return pa.StructArray.from_arrays(columns, ["n_shingles", "fingerprint", "signature"])
 
     def _signatures(self, shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        factors = np.random.default_rng(self.seed).integers(1 << 32, size=self.n_bands * BAND_HASHES, dtype=np.uint32) | 1
+        random = np.random.default_rng(self.seed)
+        factors = random.integers(1 << 32, size=self.n_bands * BAND_HASHES, dtype=np.uint32) | 1
         signatures = np.zeros((len(offsets) - 1, len(factors)), np.uint8)
         for first, end in slabs(offsets, _SHINGLES_AT_ONCE):
             filled = first + np.flatnonzero(np.diff(offsets[first : end + 1]))

@@ -27,7 +27,7 @@ _DRAW_BITS = 52
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float], *, source_column: str = "source") -> DataFrame:
-    """``source`` and ``weight``: the sources in order of code points, null last, take the weights of ``cycle`` in turn."""
+    """``source`` and ``weight``: in order of code points, null last, the sources take those of ``cycle`` in turn."""
     sources = docs.select(F.col(source_column).alias("source")).distinct()
     numbered, _ = number_rows(sources, [F.asc_nulls_last("source")], "turn")
     weights = F.array(*(F.lit(float(weight)) for weight in cycle))

@@ -90,7 +90,8 @@ def _verdicts(keyed: DataFrame, doc_id: Column, text: Column, similarity: Simila
     headed = salted_join(grouped, heads, ["component"]).select("fingerprint", "head")
     rows = salted_join(sketches.select(*ROW_KEY, "rank", "n_shingles", "fingerprint"), headed, ["fingerprint"], "left")
     head = F.coalesce("head", "rank")
-    verdicts = rows.select(*ROW_KEY, "n_shingles", head["doc"].alias("component_id"), (head == F.col("rank")).alias("kept"))
+    kept = head == F.col("rank")
+    verdicts = rows.select(*ROW_KEY, "n_shingles", head["doc"].alias("component_id"), kept.alias("kept"))
     return materialise(verdicts.distinct(), "verdicts")
 
 
@@ -153,7 +154,8 @@ def _home_tiles(homes: DataFrame, seats: DataFrame) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("block").orderBy(F.desc("count"), "hub"))
     guests = votes.withColumn("place", place).where(F.col("place") <= _N_GUESTS).select("block", "hub")
     present = homes.select("block", "node").union(guests).distinct()
-    return present.select("node", "node", "block", "block", F.lit(True)).toDF("node", "component", "low", "high", "is_low")
+    sides = {"low": F.col("block"), "high": F.col("block"), "is_low": F.lit(True)}
+    return present.withColumns({"component": F.col("node"), **sides})
 
 
 def _families_met(members: DataFrame, seats: DataFrame) -> DataFrame:

@@ -170,7 +170,8 @@ def _running_sums(values: Column) -> Column:
         return F.aggregate(items, first, lambda sums, item: F.concat(sums, F.array(F.element_at(sums, -1) + item)))
 
     def blocks_of(items: Column) -> Column:
-        return F.transform(F.sequence(F.lit(1), F.size(items), F.lit(_SUM_BLOCK)), lambda at: F.slice(items, at, _SUM_BLOCK))
+        firsts = F.sequence(F.lit(1), F.size(items), F.lit(_SUM_BLOCK))
+        return F.transform(firsts, lambda first: F.slice(items, first, _SUM_BLOCK))
 
     def sums_of(blocks: Column) -> Column:
         totals = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda total, item: total + item))

@@ -60,7 +60,8 @@ class Vocabulary:
         for text, piece in ids.items():
             histories[piece] = [(ids[first], ids[last], rank) for first, last, rank in _merge_history(text, ranks)]
         self._first_state = offsets_of(np.array([len(history) for history in histories]))
-        self._leftmost, self._rightmost, self._next_rank = np.array(list(itertools.chain(*histories)), np.int32).T.copy()
+        states = np.array(list(itertools.chain(*histories)), np.int32)
+        self._leftmost, self._rightmost, self._next_rank = states.T.copy()
         # A piece that merging never arrives at cannot be part of any encoding.
         reachable = sorted((piece for piece in scores if histories[piece][-1][0] == piece), key=surfaces.__getitem__)
         self._searched = np.array(reachable, np.int32)

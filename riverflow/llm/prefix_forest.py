@@ -61,7 +61,8 @@ def nearest_neighbours(
             for query, is_candidate in enumerate(forest.candidates(wanted[batch], quotas[batch]), first):
                 found = np.flatnonzero(is_candidate & (shard.ids != asked.ids[query]))
                 # Unlike a matrix product, this sums every row in the same order, so equal vectors tie exactly.
-                scores = np.einsum("ij,j->i", held[found], wanted[query]) / (norms[found] * np.linalg.norm(wanted[query]))
+                products = np.einsum("ij,j->i", held[found], wanted[query])
+                scores = products / (norms[found] * np.linalg.norm(wanted[query]))
                 best = _greatest(scores, k)
                 hits.append((np.full(len(best), query), found[best], scores[best]))
         return tuple(map(np.concatenate, zip(*hits)))

@@ -126,6 +126,7 @@ def _some_chunks(chunks: Chunks, documents: np.ndarray, most: int, random: np.ra
     """Up to ``most`` chunks of each document, evenly spaced from a random start."""
     available = np.diff(chunks.offsets)[documents]
     counts = np.minimum(available, most)
-    places = (ranges(0, counts) + np.repeat(random.random(len(documents)), counts)) * np.repeat(available / counts, counts)
+    starts, spacings = (np.repeat(values, counts) for values in (random.random(len(documents)), available / counts))
+    places = (ranges(0, counts) + starts) * spacings
     picked = np.repeat(chunks.offsets[documents], counts) + places.astype(np.int64)
     return Chunks(chunks.content[picked], chunks.lengths[picked], offsets_of(counts))

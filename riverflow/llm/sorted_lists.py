@@ -76,7 +76,7 @@ class SortedLists:
         """The least and the greatest score that each of the ascending ``rows`` can still have, by query and row."""
         picked = rows if len(rows) < len(self._known) else slice(None)
         at_fronts = queries * self._values[self._depth - 1], queries * self._values[-self._depth]
-        least, greatest = np.split(np.vstack([np.minimum(*at_fronts), np.maximum(*at_fronts)]) @ self._unseen[picked].T, 2)
+        least, greatest = (end(*at_fronts) @ self._unseen[picked].T for end in (np.minimum, np.maximum))
         so_far = queries @ self._known[picked].T
         return so_far + least, so_far + greatest
 

@@ -38,7 +38,7 @@ def finite_vectors(df: DataFrame, id_column: str, vector_column: str) -> DataFra
     def is_finite(value: Column) -> Column:
         return F.abs(value) < math.inf
 
-    typed = df.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<double>").alias("vector"))
+    typed = df.select(F.col(id_column).cast("long"), F.col(vector_column).cast("array<double>")).toDF("id", "vector")
     return typed.where(F.isnotnull("id") & F.forall("vector", is_finite))
 
 

@@ -32,7 +32,8 @@ def read_words(docs: DataFrame, *, text_column: str = "text", **steps: WordStep)
     def take_steps(texts: pa.Array) -> pa.Array:
         functions = [step.start() for step in steps.values()]
         slices = map(lower_case_words, text_slices(texts, WORDS_SLICE_BYTES))
-        return pa.concat_arrays([pa.StructArray.from_arrays([f(words) for f in functions], [*steps]) for words in slices])
+        columns = ([function(words) for function in functions] for words in slices)
+        return pa.concat_arrays([pa.StructArray.from_arrays(values, list(steps)) for values in columns])
 
     carried = Carried(docs)
     stepped = carried.rows.withColumn("results", take_steps(carried[text_column].cast("string")))

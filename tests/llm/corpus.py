@@ -18,7 +18,7 @@ CLASHING = (
     "lines", "node", "number", "odd `name`", "position", "rank", "row", "stratum", "text_hash", "tilt", "weight",
 )
 
-_SYLLABLES = ("an", "be", "cor", "di", "en", "fa", "gu", "ho", "in", "ké", "lo", "mu", "ne", "or", "pa", "ri", "st", "th")
+_SYLLABLES = "an be cor di en fa gu ho in ké lo mu ne or pa ri st th".split()
 _TO_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 

@@ -90,7 +90,8 @@ def test_the_sample_corpus_has_exact_baselines_and_beats_subword_counts_when_hel
     held_out = np.array([zlib.crc32(str(doc).encode()) % 7 == 2 for doc in table["doc_id"]])
     baselines = base_scores(np.array(table["text"], object)[~held_out], table["text"])
     found = rows_of(queries.language_model_scores(spark, sample_folder("sf0.01")))
-    assert_close([row[:6] for row in found], [(*key, *base) for *key, base in zip(table["doc_id"], held_out, baselines)])
+    expected = [(doc, is_held_out, *base) for doc, is_held_out, base in zip(table["doc_id"], held_out, baselines)]
+    assert_close([row[:6] for row in found], expected)
 
     docs = add_subwords(queries.read_table(spark, sample_folder("sf0.01"), "documents"), WordEncoder())
     ids = np.array([np.frombuffer(packed, "<u2")[1:] for _, packed in rows_of(docs, "doc_id", "subwords")], object)
@@ -122,7 +123,8 @@ def test_odd_rows_with_most_words_left_to_the_join(spark):
         found = collect_checking_extras(score_words(score_subwords(read, model), counts))
     expected = base_scores([text for _, text, _ in odd_rows()], [row["original"] for row in found])
     assert len(found) == len(rows)
-    assert_close([(r["n_tokens"], r["n_known"], r["base_score"]) for r in found], [(n, k, s) for n, k, _, s in expected])
+    baselines = [(row["n_tokens"], row["n_known"], counts.n_tokens, row["base_score"]) for row in found]
+    assert_close(baselines, list(expected))
     assert all(-math.inf < row["score"] < 0 for row in found)
     wordless = [row["score"] for row in found if row["n_subwords"] == 1]
     assert wordless == pytest.approx([wordless[0]] * 4)

@@ -55,7 +55,8 @@ def test_odd_rows_and_borderline_keys_without_broadcasts(spark):
         (15, f"{NOTICE}\nthe keeper keeps both\n{NOTICE}"),
     ]
     with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
-        found = collect_checking_extras(dedup_lines(with_clashing_columns(documents(spark, rows), "N_Lines"), n_batches=4))
+        docs = with_clashing_columns(documents(spark, rows), "N_Lines")
+        found = collect_checking_extras(dedup_lines(docs, n_batches=4))
     assert Counter(tuple(row[name] for name in RESULT) for row in found) == Counter(brute_force(rows))
 
 
@@ -74,7 +75,8 @@ def test_an_index_grows_over_sessions_in_any_order_and_compacts_by_level(spark,
     assert shapes == [[1], [0, 1], [1, 1], [1, 1], [0, 0, 1], [1, 0, 1]]
     assert rows_of(index.clean(documents(spark, rows)), *RESULT) == brute_force(rows)
 
-    newest = [pq.read_table(file)["line_hash"].to_pylist() for file in (tmp_path / index.levels[0][0]).glob("*.parquet")]
+    files = (tmp_path / index.levels[0][0]).glob("*.parquet")
+    newest = [pq.read_table(file)["line_hash"].to_pylist() for file in files]
     assert len(newest) == 2 and all(hashes == sorted(hashes) for hashes in newest)
     assert not any(hashlib.md5(NOTICE.lower().encode()).digest() in hashes for hashes in newest)
     assert not [table for table in spark.catalog.listTables() if table.name.startswith("line_run")]

@@ -49,7 +49,7 @@ def test_the_sample_corpus_meets_its_targets(spark):
 def test_rates_are_exponential_tilts_that_meet_the_targets_however_the_rows_are_dealt(spark):
     sources = ["hot"] * 6 + ["up", "up", "full", "unweighted"]
     docs = documents(spark, [(n, prose(n, 1 + n // 10), sources[n % 10]) for n in range(600)])
-    weights = frame(spark, WEIGHTS, [("hot", 1.0), ("up", 2.5), ("full", 50.0), ("absent", 9.0), ("unweighted", math.nan)])
+    weights = frame(spark, WEIGHTS, {"hot": 1, "up": 2.5, "full": 50, "absent": 9, "unweighted": math.nan}.items())
     planned = plan_mix(docs, weights, max_copies=3)
     found = planned.toArrow().sort_by("doc_id")
     groups, tenth = by_source(found.to_pylist()), 60 * 61 / 2

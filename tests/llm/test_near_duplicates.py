@@ -14,7 +14,15 @@ from riverflow.llm.arrays import bytes_of
 from riverflow.llm.components import connected_components
 from riverflow.llm.minhash import Similarity, prune, share_a_band
 from riverflow.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
-from tests.llm.corpus import collect_checking_extras, documents, edited, odd_rows, prose, with_clashing_columns, words_of
+from tests.llm.corpus import (
+    collect_checking_extras,
+    documents,
+    edited,
+    odd_rows,
+    prose,
+    with_clashing_columns,
+    words_of,
+)
 from tests.support import frame, rows_of, sample_folder, session_setting
 
 
@@ -65,8 +73,9 @@ def test_odd_rows(spark):
     rows = [*odd_rows(), (7, prose(8, 30), "web"), (8, edited(prose(4, 40_000), 9), "web")]
     found = collect_checking_extras(find_near_duplicates(with_clashing_columns(documents(spark, rows), "KEPT")))
     heads = {(None, prose(8, 30)): 7, rows[-1][:2]: 4}
-    expected = [(doc, len(shingles(text)), heads.get((doc, text), doc), (doc, text) not in heads) for doc, text, _ in rows]
-    assert Counter((row["doc_id"], row["n_shingles"], row["component_id"], row["kept"]) for row in found) == Counter(expected)
+    assert Counter((row["doc_id"], row["n_shingles"], row["component_id"], row["kept"]) for row in found) == Counter(
+        (doc, len(shingles(text)), heads.get((doc, text), doc), (doc, text) not in heads) for doc, text, _ in rows
+    )
 
 
 def test_an_empty_table_stays_empty(spark):
@@ -99,5 +108,6 @@ def test_components_of_a_long_shuffled_chain_a_star_and_a_ring(spark):
     chain = random.Random(1).sample(range(300), 300)
     links = [*itertools.pairwise(chain), *((999, leaf) for leaf in range(400, 500)), (600, 601), (601, 602), (602, 600)]
     found = connected_components(frame(spark, "a long, b long", [*links, (7, 7), (700, 700), links[0]]))
-    expected = [(n, 0) for n in range(1, 300)] + [(n, 400) for n in range(401, 500)] + [(601, 600), (602, 600), (999, 400)]
+    groups = {0: range(1, 300), 400: [*range(401, 500), 999], 600: [601, 602]}
+    expected = sorted((node, least) for least, nodes in groups.items() for node in nodes)
     assert rows_of(found) == expected

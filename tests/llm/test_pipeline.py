@@ -55,6 +55,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
 
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     for name in ("documents", "labels"):
-        pq.write_table(pq.read_schema(f"{sample_folder('sf0.001')}/{name}.parquet").empty_table(), tmp_path / f"{name}.parquet")
+        schema = pq.read_schema(f"{sample_folder('sf0.001')}/{name}.parquet")
+        pq.write_table(schema.empty_table(), tmp_path / f"{name}.parquet")
     tokens = corpus_pipeline.run(spark, str(tmp_path))
     assert (tokens.columns, tokens.count()) == (TOKEN_COLUMNS, 0)

@@ -35,9 +35,10 @@ def test_the_permutation_scatters_neighbours_at_any_size_and_follows_the_seed():
 def test_the_sample_corpus_lands_where_the_formula_says(spark):
     table = pq.read_table(f"{sample_folder('sf0.01')}/documents.parquet").sort_by("doc_id").to_pylist()
     positions = FeistelPermutation(len(table)).forward(np.arange(len(table)))
+    contents = [row["text"].encode() for row in table]
     expected = [
-        (row["doc_id"], len(row["text"].encode()) + 1, zlib.crc32(row["text"].encode()), "rows", at % 16, at // 16, None, n)
-        for n, (row, at) in enumerate(zip(table, positions))
+        (row["doc_id"], len(content) + 1, zlib.crc32(content), "rows", at % 16, at // 16, None, number)
+        for number, (row, content, at) in enumerate(zip(table, contents, positions))
     ]
     with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
         assert rows_of(queries.shuffled_shards(spark, sample_folder("sf0.01"))) == expected
@@ -63,6 +64,7 @@ def test_an_empty_table_has_no_slots(spark):
 def test_written_shards_hold_their_texts_in_slot_order(spark, tmp_path):
     texts = {n: prose(n, 5) for n in range(50)}
     write_shards(assign_shards(documents(spark, texts.items()), 2), f"{tmp_path}/shards", rows_per_file=10)
-    read = [row for file in sorted(tmp_path.glob("shards/*/*/*.parquet")) for row in pq.ParquetFile(file).read().to_pylist()]
+    files = sorted(tmp_path.glob("shards/*/*/*.parquet"))
+    read = [row for file in files for row in pq.ParquetFile(file).read().to_pylist()]
     assert [row["slot"] for row in read] == [*range(25), *range(25)]
     assert {row["doc_id"]: row["text"] for row in read} == texts

@@ -32,7 +32,8 @@ def library():
 def test_the_suffix_array_finds_every_occurrence(words, patterns):
     text, patterns = b"".join(word.encode() + b"\xff" for word in words), patterns + [word[-20:] for word in words]
     found = SuffixArray(np.frombuffer(text, np.uint8), 20).occurrences(*bytes_of(pa.array(patterns)))
-    expected = [(n, hit.start()) for n, pattern in enumerate(patterns) for hit in re.finditer(f"(?={pattern})".encode(), text)]
+    searches = (re.finditer(f"(?={pattern})".encode(), text) for pattern in patterns)
+    expected = [(number, hit.start()) for number, hits in enumerate(searches) for hit in hits]
     assert sorted(zip(*found)) == expected
 
 
@@ -65,7 +66,8 @@ def test_odd_rows_make_the_round_trip(spark):
     found = collect_checking_extras(decode(encoded, vocabulary))
     assert len(found) == len(rows)
     for row in found:
-        assert (row["decoded"], row["round_trip"]) == (("a b", False) if row["doc_id"] == 9 else (row["text"] or "", True))
+        expected = ("a b", False) if row["doc_id"] == 9 else (row["text"] or "", True)
+        assert (row["decoded"], row["round_trip"]) == expected
     assert decode(encode(documents(spark, []), vocabulary), vocabulary).collect() == []
 
 

@@ -40,7 +40,8 @@ def test_the_forest_recalls_nine_in_ten_with_exact_scores(spark, scale):
     found = rows_of(queries.approximate_neighbours(spark, sample_folder(scale)))
     assert [hit[:2] for hit in found] == [hit[:2] for hit in sorted(truth)]
     assert len({hit[::2] for hit in found} & {hit[::2] for hit in truth}) >= 0.9 * len(truth)
-    assert all(score == pytest.approx(cosine(vectors[query], vectors[row]), abs=1e-12) for query, _, row, score in found)
+    for query, _, row, score in found:
+        assert score == pytest.approx(cosine(vectors[query], vectors[row]), abs=1e-12)
 
 
 def test_candidates_are_the_rows_that_share_the_longest_prefix_that_fills_the_quota():

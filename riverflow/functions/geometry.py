@@ -117,6 +117,17 @@ def polygon_contains(rings: ColumnOrName, x: ColumnOrName = "x", y: ColumnOrName
     return _total(F.flatten(F.transform(rings, lambda ring: _per_edge(ring, crossings)))) % 2 != 0
 
 
+def convex_contains(corners: ColumnOrName, slack: float = 0.0) -> Column:
+    """True if ``x``, ``y`` is inside anticlockwise convex ``corners``, or at most ``slack`` outside; never null."""
+    corners, x, y = as_column(corners), F.col("x"), F.col("y")
+
+    def is_left(a: Column, b: Column) -> Column:
+        return turn(a, b, x, y) >= -slack * norm(b["x"] - a["x"], b["y"] - a["y"])
+
+    sides = _per_edge(F.concat(corners, F.slice(corners, 1, 1)), is_left)
+    return F.coalesce(F.array_min(sides), F.lit(False))
+
+
 def well_known_text(geometry: ColumnOrName, kind: str) -> Column:
     """A ``point``, ``line``, ``polygon`` or ``multipolygon`` as the text that mapping tools read."""
 
@@ -129,3 +140,33 @@ def well_known_text(geometry: ColumnOrName, kind: str) -> Column:
     geometry, (tag, depth) = as_column(geometry), _WKT_FORMS[kind]
     body = text(F.array(geometry) if kind == "point" else geometry, depth)
     return F.when(geometry.isNotNull(), F.concat(F.lit(f"{tag} "), body))
+
+
+def parse_well_known_text(text: ColumnOrName) -> dict[str, Column]:
+    """The ``geometry_type`` of a text in any form that :func:`well_known_text` writes, and its ``parts``.
+
+    Every type is nested as deeply as a multipolygon. The parts are null if the text is anything but such a form
+    with two finite coordinates per point.
+    """
+    text = F.upper(text)
+    tag = F.regexp_extract(text, r"^\s*([A-Z]+)", 1)
+    # With its brackets exchanged and each point quoted, the rest of the text is JSON.
+    body = F.replace(F.regexp_replace(text, r"^\s*[A-Z]+", ""), F.lit("EMPTY"), F.lit("()"))
+    body = F.regexp_replace(body, r"(?<=[(,])\s*+([-+.0-9E]++)\s++([-+.0-9E]++)", '{"x":"$1","y":"$2"}')
+    body = F.replace(F.replace(body, F.lit("("), F.lit("[")), F.lit(")"), F.lit("]"))
+    n_missing = F.coalesce(*(F.when(tag == name, 3 - depth) for name, depth in _WKT_FORMS.values()))
+    opening, closing = (F.repeat(F.lit(bracket), n_missing) for bracket in "[]")
+    nested = F.concat(F.lit('{"parts":'), opening, body, closing, F.lit("}"))
+    parsed = F.from_json(nested, "parts array<array<array<struct<x:string,y:string>>>>")["parts"]
+
+    def as_numbers(part: Column, depth: int) -> Column:
+        if depth == 0:
+            return F.struct(*(part[axis].try_cast("double").alias(axis) for axis in "xy"))
+        return F.transform(part, lambda item: as_numbers(item, depth - 1))
+
+    def is_sound(parts: Column) -> Column:
+        points = F.flatten(F.flatten(parts))
+        return F.forall(points, lambda p: has_position(p["x"], p["y"])) & ((tag != "POINT") | (F.size(points) <= 1))
+
+    parts = F.get(F.filter(F.array(as_numbers(parsed, 3)), is_sound), 0)
+    return {"geometry_type": F.nullif(tag, F.lit("")), "parts": parts}

@@ -1,197 +1,54 @@
 """Interpolation from scattered stations to target points, without gathering all stations in one task.
 
-The map is cut into tiles, and a task sees one tile's targets with the stations in and around it. That
-settles nearly every target. The rest lie in triangles too wide for the tile, in voids or along the rim
-of the network. The corners of such a triangle touch a wide empty circle, which few stations do. Only
-those *exposed* stations follow the remaining targets to the next level, whose tiles are four times as
-wide. So the convex hull and the Delaunay triangles are exact at any distance, while tasks stay small.
+Targets outside the stations' convex hull leave first. The others are placed in a quadtree with a fixed origin,
+whose tiles on level ``n`` are ``2 ** n`` wide. A tile is *crowded*, and is divided, if its view holds too many
+stations. A tile's size thus follows the stations around it and nothing else.
+
+``cubic`` takes one pass. An undivided tile gets all the stations in its view. Beyond that, the view of each of its
+ancestors adds one station per cell, so the further away stations are, the more they are thinned.
+
+``linear`` goes from the finest level to the coarsest, and passes on the targets whose triangle is too wide for the
+view. The corners of such a triangle touch a wide empty circle, which few stations do. Only those *exposed* stations
+go on into a crowded view. So the triangles are exact at any distance. Stations along one line are all exposed.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from riverflow.functions.geometry import has_position
+from riverflow.functions import geometry
 from riverflow.functions.numeric import at_least, is_finite
-from riverflow.runtime import materialise, spread
+from riverflow.operators import surfaces
+from riverflow.operators.relational import salted_join
+from riverflow.operators.surfaces import MARGIN
+from riverflow.runtime import materialise, materialise_measuring, spread, together
 
 METHODS = ("linear", "cubic")
-STATIONS_PER_TILE = 160
-
-# Within a task, lengths are in tile widths and the tile is the unit square.
-_MARGIN = 0.25
-_GROWTH = 4
-_MAX_HALVINGS = 60
-_TOLERANCE = 1e-12
-_MATRIX_CELLS = 2_000_000
-
-
-def _cross(u: np.ndarray, v: np.ndarray) -> np.ndarray:
-    """The cross product of plane vectors, which are held as complex numbers throughout."""
-    return u.real * v.imag - u.imag * v.real
-
+STATIONS_PER_TILE = 400
+TARGETS_PER_TASK = 100_000
+STATIONS_PER_HULL = 1_000_000
 
-def _distances(points: np.ndarray, stations: np.ndarray) -> np.ndarray:
-    """The matrix of distances from each point to each station."""
-    dx, dy = points.real[:, None] - stations.real, points.imag[:, None] - stations.imag
-    return np.sqrt(dx * dx + dy * dy)
+_TILE = ["_level", "_column", "_row"]
+_LEVELS_PER_PASS = 8
+# Below this many levels, coordinates no longer have the digits to tell tiles apart.
+_MAX_DEPTH = 48
+_ON_HULL = 1e-12
 
 
-def _corner_weights(corners: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """The barycentric coordinates of each target in its triangle."""
-    offsets = corners - targets[:, None]
-    areas = _cross(offsets[:, [1, 2, 0]], offsets[:, [2, 0, 1]])
-    return areas / areas.sum(1, keepdims=True)
+class _Quadtree(NamedTuple):
+    """The ``crowded`` tiles, the ``top`` level, where a tile sees every station, and the ``bottom``, with no crowd."""
 
-
-def enclosing_triangles(stations: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """The three stations of the Delaunay triangle around each target; -1 where there is none.
-
-    The station nearest to a target and its own nearest neighbour form a Delaunay edge. From there the
-    walk crosses one triangle at a time. The triangle left of an edge is completed by the station that
-    sees the edge under the widest angle, and if there is no such station the target is outside the hull.
-    """
-    triangles = np.full((len(targets), 3), -1)
-    if len(stations) < 3:
-        return triangles
-    a = _distances(targets, stations).argmin(1)
-    distances = _distances(stations[a], stations)
-    b = np.where(distances > 0, distances, np.inf).argmin(1)
-    # A target in line with its first edge sets out on both sides, as only one may hold a triangle.
-    side = _cross(stations[a] - targets, stations[b] - targets)
-    left, right = np.flatnonzero(side >= -_TOLERANCE), np.flatnonzero(side <= _TOLERANCE)
-    walkers, a, b = np.r_[left, right], np.r_[a[left], b[right]], np.r_[b[left], a[right]]
-
-    for _ in range(2 * len(stations)):
-        if not walkers.size:
-            break
-        turn = (stations - stations[a, None]).conj() * (stations - stations[b, None])
-        is_left = turn.imag > _TOLERANCE * np.abs(turn.real)
-        cotangent = np.divide(turn.real, turn.imag, out=np.full(turn.shape, np.inf), where=is_left)
-        in_hull = is_left.any(1)
-        walkers, corners = walkers[in_hull], np.c_[a, b, cotangent.argmin(1)][in_hull]
-        weights = _corner_weights(stations[corners], targets[walkers])
-        arrived = weights.min(1) >= -_TOLERANCE
-        triangles[walkers[arrived]] = corners[arrived]
-        going = ~arrived & (weights[:, 2] >= -_TOLERANCE)
-        walkers, corners, away_from_a = walkers[going], corners[going], (weights[:, 0] < weights[:, 1])[going]
-        a, b = np.where(away_from_a, corners[:, [2, 1]].T, corners[:, [0, 2]].T)
-    return triangles
-
-
-def _circle_in_view(corners: np.ndarray) -> np.ndarray:
-    """True where a triangle's circumcircle stays within the margin, so no unseen station can lie in it."""
-    u, v = corners[:, 1] - corners[:, 0], corners[:, 2] - corners[:, 0]
-    to_centre = 1j * (u * np.abs(v) ** 2 - v * np.abs(u) ** 2) / (2 * _cross(u, v))
-    centre = corners[:, 0] + to_centre - (0.5 + 0.5j)
-    return np.maximum(np.abs(centre.real), np.abs(centre.imag)) + np.abs(to_centre) <= 0.5 + _MARGIN
-
-
-def _is_exposed(stations: np.ndarray, tested: np.ndarray, diameter: float) -> np.ndarray:
-    """True where an empty circle of this diameter touches the tested station.
-
-    Each neighbour blocks an arc of the directions in which the circle's centre could lie. The arcs are
-    swept in order of their starts, looking for a direction that none of them covers.
-    """
-    distances = _distances(tested, stations)
-    owner, neighbour = np.nonzero((distances > 0) & (distances < diameter))
-    half = np.arccos(distances[owner, neighbour] / diameter)
-    # Lifting each station's angles to a range of its own lets one sort and one sweep serve them all.
-    start = (np.angle(stations[neighbour] - tested[owner]) - half) % math.tau + 3 * math.tau * owner
-    order = start.argsort()
-    start, end = start[order], (start + 2 * half)[order]
-    furthest = np.full(len(tested), -np.inf)
-    np.maximum.at(furthest, owner, end)
-    covered = np.maximum(np.r_[-np.inf, np.maximum.accumulate(end)][:-1], furthest[owner] - math.tau)
-    exposed = np.isinf(furthest)
-    exposed[owner[start >= covered]] = True
-    return exposed
-
-
-def _spline_terms(stations: np.ndarray, points: np.ndarray) -> np.ndarray:
-    distances = _distances(points, stations)
-    return np.c_[distances * distances * distances, np.ones(len(points)), points.real, points.imag]
-
-
-def _spline_coefficients(stations: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Fit the radial spline, distance cubed plus a plane, that passes through all the stations."""
-    terms = _spline_terms(stations, stations)
-    system = np.r_[terms, np.c_[terms[:, -3:].T, np.zeros((3, 3))]]
-    return np.linalg.solve(system, np.r_[values, 0, 0, 0])
-
-
-def _interpolate_tile(rows: pa.Table, value: str, method: str, is_last: bool) -> pa.Table:
-    """Estimate one tile's targets. Returns them, null where unsettled, with the tile's exposed stations."""
-    position = rows["_u"].to_numpy() + 1j * rows["_v"].to_numpy()
-    is_station, values = rows["_station"].to_numpy(), rows[value].to_numpy().copy()
-    # A fixed order makes ties between triangulations fall the same way on every attempt.
-    known = np.flatnonzero(is_station)[position[is_station].argsort()]
-    stations, readings = position[known], values[known]
-
-    def in_chunks(chosen: np.ndarray) -> list[np.ndarray]:
-        size = max(1, _MATRIX_CELLS // max(1, len(stations)))
-        return [chosen[start : start + size] for start in range(0, len(chosen), size)]
-
-    spline = None
-    for targets in in_chunks(np.flatnonzero(~is_station)):
-        triangles = enclosing_triangles(stations, position[targets])
-        targets, triangles = targets[triangles[:, 0] >= 0], triangles[triangles[:, 0] >= 0]
-        if method == "linear":
-            on_plane = (_corner_weights(stations[triangles], position[targets]) * readings[triangles]).sum(1)
-            values[targets] = np.where(is_last | _circle_in_view(stations[triangles]), on_plane, np.nan)
-        elif targets.size:
-            spline = _spline_coefficients(stations, readings) if spline is None else spline
-            values[targets] = _spline_terms(stations, position[targets]) @ spline
-
-    keep = ~is_station
-    if not is_last:
-        for own in in_chunks(np.flatnonzero(is_station & rows["_at_home"].to_numpy())):
-            # A circle no wider than the margin is always in view; the slack absorbs rounding.
-            keep[own] = _is_exposed(stations, position[own], 0.99 * _MARGIN)
-    rows = rows.set_column(rows.schema.get_field_index(value), value, pa.array(values, from_pandas=True))
-    return rows.filter(keep).drop_columns(["_u", "_v", "_at_home", "_column", "_row"])
-
-
-def _tiling(stations: DataFrame, stations_per_tile: int) -> tuple[float, float, list[float]]:
-    """The south-west corner of the stations, and the tile width of each level.
-
-    For the first level, the tiles' area is halved until even the most crowded one keeps to
-    ``stations_per_tile``. The last level's tile covers all the stations.
-    """
-    west, south, east, north = stations.agg(F.min("x"), F.min("y"), F.max("x"), F.max("y")).first()
-    if west is None:
-        return 0.0, 0.0, [1.0]
-    whole = 1.001 * max(east - west, north - south) or 1.0
-    halvings = F.explode(F.sequence(F.lit(0), F.lit(_MAX_HALVINGS)))
-    width = whole / F.sqrt(F.pow(2, "halvings"))
-    tiles = (
-        stations.select("x", "y")
-        .distinct()
-        .withColumn("halvings", halvings)
-        .groupBy("halvings", F.floor((F.col("x") - west) / width), F.floor((F.col("y") - south) / width))
-        .count()
-    )
-    (crowded,) = tiles.where(F.col("count") > stations_per_tile).agg(F.max("halvings")).first()
-    widths = [whole if crowded is None else whole / math.sqrt(2 ** (crowded + 1))]
-    while widths[-1] < whole:
-        widths.append(min(widths[-1] * _GROWTH, whole))
-    return west, south, widths
-
-
-def _deal_to_tiles(points: DataFrame, u: Column, v: Column) -> DataFrame:
-    """Send each target to its tile, and each station also to the tiles whose margin it lies in."""
-    margin = F.when(F.col("_station"), _MARGIN).otherwise(0.0)
-    column, row = F.col("_column"), F.col("_row")
-    return (
-        points.withColumn("_column", F.explode(F.sequence(F.floor(u - margin), F.floor(u + margin))))
-        .withColumn("_row", F.explode(F.sequence(F.floor(v - margin), F.floor(v + margin))))
-        .withColumns({"_u": u - column, "_v": v - row, "_at_home": (F.floor(u) == column) & (F.floor(v) == row)})
-    )
+    crowded: DataFrame
+    top: int
+    bottom: int
 
 
 def interpolate_points(
@@ -202,31 +59,219 @@ def interpolate_points(
     method: str = "cubic",
     min_value: float | None = None,
     stations_per_tile: int = STATIONS_PER_TILE,
+    targets_per_task: int = TARGETS_PER_TASK,
 ) -> DataFrame:
     """Add ``value`` to each target, interpolated from the stations with the same ``by``, such as a month.
 
     Both sides have ``x`` and ``y``; stations that share a position are averaged. ``linear`` is the plane
-    of the enclosing Delaunay triangle. ``cubic`` is the radial spline through the stations in and around
-    the target's tile. Both pass through the stations and reproduce planes. The value is null outside the
+    of the enclosing Delaunay triangle. ``cubic`` is the radial spline through all near stations and a thinned
+    set of the far ones. Both pass through the stations and reproduce planes. The value is null outside the
     stations' convex hull and where they all lie on one line.
     """
     if method not in METHODS:
         raise ValueError(f"method must be one of {METHODS}, not {method!r}")
-    usable = stations.where(has_position() & is_finite(value))
-    known = materialise(usable.groupBy(by, "x", "y").agg(F.avg(value).alias(value)), "stations")
-    west, south, widths = _tiling(known, stations_per_tile)
+    usable = stations.where(geometry.has_position() & is_finite(value))
+    known, (n_rows, extent) = materialise_measuring(
+        usable.groupBy(by, "x", "y").agg(F.avg(value).alias("_value")),
+        "stations",
+        F.struct(F.count("*"), F.greatest(F.max("x") - F.min("x"), F.max("y") - F.min("y"))),
+    )
+    extent = extent or 1.0
+
+    def test_hulls() -> tuple[DataFrame, DataFrame]:
+        hulls = materialise(_hulls(known, by, n_rows), "hulls")
+        is_inside = geometry.has_position() & geometry.convex_contains("_corners", _ON_HULL * extent)
+        tested = salted_join(targets, hulls, [by], "left").select(*targets.columns, is_inside.alias("_inside"))
+        return hulls, materialise(tested, "targets")
 
-    points = targets.withColumn("_station", F.lit(False)).unionByName(
-        known.withColumn("_station", F.lit(True)), allowMissingColumns=True
+    (hulls, tested), tree = together(
+        known.sparkSession, test_hulls, lambda: _quadtree(known, extent, stations_per_tile)
+    )
+    inside, outside = (
+        tested.where(F.col("_inside") == side).drop("_inside").withColumn("_value", F.lit(None).cast("double"))
+        for side in (True, False)
     )
-    is_target, settled = ~F.col("_station"), points.limit(0)
-    for width in widths:
-        is_last = width == widths[-1]
-        dealt = _deal_to_tiles(points, (F.col("x") - west) / width, (F.col("y") - south) / width)
-        tiles = spread(dealt, by, "_column", "_row").groupBy(by, "_column", "_row")
-        estimated = tiles.applyInArrow(lambda rows: _interpolate_tile(rows, value, method, is_last), points.schema)
-        points = materialise(estimated, "tiles")
-        settled = settled.unionByName(points.where(is_target & (F.isnotnull(value) | is_last)))
-        points = points.where(~is_target | F.isnull(value))
-    estimate = F.col(value) if min_value is None else at_least(value, min_value)
-    return settled.select(*targets.columns, estimate.alias(value))
+    if method == "cubic":
+        estimated = _by_splines(known, inside, hulls, tree, by, targets_per_task)
+    else:
+        estimated = _by_triangles(known, inside, tree, by, targets_per_task)
+    estimate = F.col("_value") if min_value is None else at_least("_value", min_value)
+    return estimated.unionByName(outside).select(*targets.columns, estimate.alias(value))
+
+
+def _positions(rows: pa.Table) -> np.ndarray:
+    return rows["x"].to_numpy() + 1j * rows["y"].to_numpy()
+
+
+def _hulls(stations: DataFrame, by: str, n_rows: int) -> DataFrame:
+    """The ``_corners`` of each proper convex hull, anticlockwise. Hulls of parts are merged until one is left."""
+    schema = StructType([*stations.schema]).add("_place", "long")
+
+    def corners_of(rows: pa.Table) -> pa.Table:
+        corners = rows.take(surfaces.hull_corners(_positions(rows))).drop_columns("_part")
+        return corners.append_column("_place", pa.array(range(len(corners))))
+
+    n_parts, corners = math.ceil(max(n_rows, 1) / STATIONS_PER_HULL), stations
+    while n_parts:
+        parts = corners.drop("_place").withColumn("_part", F.pmod(F.xxhash64("x", "y"), n_parts))
+        corners = parts.groupBy(by, "_part").applyInArrow(corners_of, schema)
+        n_parts = math.ceil(n_parts / 1_000) if n_parts > 1 else 0
+    in_order = F.sort_array(F.collect_list(F.struct("_place", "x", "y", "_value")))
+    return corners.groupBy(by).agg(in_order.alias("_corners")).where(F.size("_corners") >= 3)
+
+
+def _each(df: DataFrame, name: str, first: Column | int, last: Column | int) -> DataFrame:
+    return df.withColumn(name, F.explode(F.sequence(F.lit(first), F.lit(last))))
+
+
+def _in_tiles(points: DataFrame, margin: Column | float = 0.0) -> DataFrame:
+    """Each point with every tile of its ``_level`` that it lies in, or within ``margin`` tile widths of."""
+    u, v = (F.col(axis) / F.pow(2.0, "_level") for axis in "xy")
+    columns = _each(points, "_column", F.floor(u - margin), F.floor(u + margin))
+    tiles = _each(columns, "_row", F.floor(v - margin), F.floor(v + margin))
+    return tiles.withColumn("_at_home", (F.floor(u) == F.col("_column")) & (F.floor(v) == F.col("_row")))
+
+
+def _quadtree(stations: DataFrame, extent: float, stations_per_tile: int) -> _Quadtree:
+    """Count the positions in every view, some levels at a time, down to a level without a crowd."""
+    top = math.ceil(math.log2(1.001 * extent / MARGIN))
+    positions, crowded = stations.select("x", "y").distinct(), None
+    for coarsest in range(top, top - _MAX_DEPTH, -_LEVELS_PER_PASS):
+        finest = coarsest - _LEVELS_PER_PASS + 1
+        counts = _in_tiles(_each(positions, "_level", finest, coarsest), MARGIN).groupBy(_TILE).count()
+        found, lowest = materialise_measuring(
+            counts.where(F.col("count") > stations_per_tile).select(_TILE), "crowded-tiles", F.min("_level")
+        )
+        crowded = found if crowded is None else crowded.union(found)
+        if lowest != finest:
+            return _Quadtree(crowded, top, coarsest if lowest is None else lowest - 1)
+    raise ValueError(f"more than {stations_per_tile} stations lie too close to be told apart; round their positions")
+
+
+def _per_tile(
+    points: DataFrame,
+    targets: DataFrame,
+    keys: Sequence[str],
+    work: Callable[[pa.Table], pa.Table],
+    schema: StructType,
+    limit: int,
+) -> DataFrame:
+    """Apply ``work`` to each tile's ``points``: its stations, and its ``targets``, which have no value yet.
+
+    A tile with more than ``limit`` targets is dealt in shares, each with all its stations.
+    """
+    is_target = F.isnull("_value")
+    counts = targets.groupBy(*keys).agg(F.ceil(F.count("*") / limit).alias("_n_shares"))
+    overfull = materialise(counts.where(F.col("_n_shares") > 1), "overfull-tiles")
+    n_shares = F.coalesce("_n_shares", F.lit(1))
+    own = F.pmod(F.xxhash64(*targets.columns), n_shares)
+    first, last = F.when(is_target, own).otherwise(0), F.when(is_target, own).otherwise(n_shares - 1)
+    shares = _each(salted_join(points, overfull, keys, "left"), "_share", first, last)
+    return spread(shares, *keys, "_share").groupBy(*keys, "_share").applyInArrow(work, schema)
+
+
+def _local(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A tile's positions in tile widths from its corner, its values, and the rows of its distinct stations."""
+    level, column, row = (rows[name][0].as_py() for name in _TILE)
+    positions, values = _positions(rows) / 2.0**level - complex(column, row), rows["_value"].to_numpy().copy()
+    stations = np.flatnonzero(~np.isnan(values))
+    # A fixed order makes ties between triangulations fall the same way on every attempt.
+    return positions, values, stations[np.unique(positions[stations], return_index=True)[1]]
+
+
+def _with_values(rows: pa.Table, values: np.ndarray, names: Sequence[str]) -> pa.Table:
+    return rows.drop_columns("_value").append_column("_value", pa.array(values, from_pandas=True)).select(names)
+
+
+def _cells_in_sight(tiles: DataFrame, top: int) -> DataFrame:
+    """For each tile, the cells that make up its own view (``_is_near``) and what each ancestor's view adds.
+
+    A view is 4 by 4 cells of half its tile's width. Its parent's view is 8 by 8 of those same cells.
+    """
+    cells = _each(tiles.select(F.struct(_TILE).alias("_tile")), "_up", 0, top - F.col("_tile._level"))
+    is_near, below = F.col("_up") == 0, F.greatest(F.col("_up") - 1, F.lit(0))
+    in_inner_view = F.lit(True)
+    for axis in ("_column", "_row"):
+        child = F.call_function("shiftright", F.col("_tile")[axis], below)
+        start = 4 * F.shiftright(child, 1) - 2
+        cells = _each(cells, axis, start, start + 7)
+        in_inner_view &= F.col(axis).between(2 * child - 1, 2 * child + 2)
+    level = F.col("_tile._level") + below - 1
+    return cells.where(is_near == in_inner_view).withColumns({"_level": level, "_is_near": is_near}).drop("_up")
+
+
+def _by_splines(
+    stations: DataFrame, targets: DataFrame, hulls: DataFrame, tree: _Quadtree, by: str, limit: int
+) -> DataFrame:
+    names = targets.columns
+
+    def estimate(rows: pa.Table) -> pa.Table:
+        positions, values, known = _local(rows)
+        is_target = np.isnan(values)
+        if is_target.any():
+            values[is_target] = surfaces.spline_values(positions[known], values[known], positions[is_target])
+        return _with_values(rows, values, names).filter(is_target)
+
+    ancestors = _in_tiles(_each(targets.select("x", "y").distinct(), "_level", tree.bottom, tree.top))
+    undivided = salted_join(ancestors, tree.crowded, _TILE, "left_anti").groupBy("x", "y")
+    homes = materialise(undivided.agg(F.max(F.struct(_TILE)).alias("_tile")).select("x", "y", "_tile.*"), "homes")
+    placed = salted_join(targets, homes, ["x", "y"])
+
+    cells = _in_tiles(_each(stations, "_level", tree.bottom - 1, tree.top - 1)).drop("_at_home")
+    width = F.pow(2.0, "_level")
+    off_centre = F.hypot(F.col("x") / width - F.col("_column") - 0.5, F.col("y") / width - F.col("_row") - 0.5)
+    central = cells.groupBy(by, *_TILE).agg(F.min(F.struct(off_centre, "x", "y", "_value")).alias("_central"))
+    thinned = central.select(by, *_TILE, "_central.x", "_central.y", "_central._value")
+    offered = cells.withColumn("_is_near", F.lit(True)).unionByName(thinned.withColumn("_is_near", F.lit(False)))
+    sight = _cells_in_sight(homes.select(_TILE).distinct(), tree.top)
+    seen = salted_join(sight, offered, [*_TILE, "_is_near"]).select(*stations.columns, "_tile.*")
+
+    # Three corners of the hull keep a tile's stations from lying on one line.
+    thirds = (F.col("_corners")[F.floor(F.size("_corners") * third / 3).cast("int")] for third in range(3))
+    frames = placed.select(by, *_TILE).distinct().join(hulls, by).select(by, *_TILE, F.inline(F.array(*thirds)))
+    points = placed.unionByName(seen.unionByName(frames.drop("_place")), allowMissingColumns=True)
+    return _per_tile(points, placed, [by, *_TILE], estimate, targets.schema, limit)
+
+
+def _working_tiles(tree: _Quadtree, level: int, above: int) -> DataFrame:
+    """The tiles of a level that lie in a crowded view of the level ``above``, where it ``_thins``, or border one.
+
+    A target further out need not be tried yet: a triangle from there to a thinned tile has exposed corners.
+    """
+    tiles, ratio, thins = tree.crowded.where(F.col("_level") == above), 2 ** (above - level), F.lit(True)
+    for axis in ("_column", "_row"):
+        tiles = _each(tiles, f"{axis}_step", -1, 2 * ratio)
+        tiles = tiles.withColumn(axis, ratio * F.col(axis) - ratio // 2 + F.col(f"{axis}_step"))
+        thins &= F.col(f"{axis}_step").between(0, 2 * ratio - 1)
+    return materialise(tiles.groupBy("_column", "_row").agg(F.bool_or(thins).alias("_thins")), "working-tiles")
+
+
+def _by_triangles(stations: DataFrame, targets: DataFrame, tree: _Quadtree, by: str, limit: int) -> DataFrame:
+    names, top = targets.columns, tree.top
+
+    def estimate(rows: pa.Table) -> pa.Table:
+        """The tile's targets, with a value if it is certain, and those of its own stations that go on."""
+        positions, values, known = _local(rows)
+        is_target, is_last = np.isnan(values), rows["_level"][0].as_py() == top
+        goes_on = ~is_target & rows["_at_home"].to_numpy() & (rows["_share"].to_numpy() == 0) & (not is_last)
+        if rows["_thins"][0].as_py():
+            goes_on[goes_on] = surfaces.exposed_stations(positions[known], positions[goes_on])
+        values[is_target] = surfaces.plane_values(positions[known], values[known], positions[is_target], is_last)
+        is_done = pa.array(is_target & (is_last | ~np.isnan(values)))
+        return _with_values(rows, values, names).append_column("_is_done", is_done).filter(is_target | goes_on)
+
+    points, settled = targets.unionByName(stations, allowMissingColumns=True), targets.limit(0)
+    schema = StructType([*points.schema]).add("_is_done", "boolean")
+    for level in [*range(tree.bottom, top, 2), top]:
+        dealt = _in_tiles(points.withColumn("_level", F.lit(level)), F.when(F.isnull("_value"), 0.0).otherwise(MARGIN))
+        if level == top:
+            dealt = dealt.withColumn("_thins", F.lit(False))
+        else:
+            dealt = salted_join(dealt, _working_tiles(tree, level, min(level + 2, top)), ["_column", "_row"], "left")
+        working = dealt.where(F.isnotnull("_thins"))
+        worked = _per_tile(working, working.where(F.isnull("_value")), [by, *_TILE], estimate, schema, limit)
+        waiting = dealt.where(F.isnull("_thins") & F.col("_at_home")).select(*names, F.lit(False).alias("_is_done"))
+        outcome = materialise(worked.unionByName(waiting), "tiles")
+        settled = settled.unionByName(outcome.where("_is_done").select(names))
+        points = outcome.where(~F.col("_is_done")).select(names)
+    return settled

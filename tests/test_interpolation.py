@@ -7,8 +7,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from riverflow.operators.interpolation import METHODS, enclosing_triangles, interpolate_points
-from tests.support import assert_close, frame, rows_of
+from riverflow.operators import interpolation
+from riverflow.operators.interpolation import METHODS, interpolate_points
+from riverflow.operators.surfaces import enclosing_triangles
+from tests.support import assert_close, frame, rows_of, session_setting
 
 
 def delaunay_value(points: np.ndarray, values: np.ndarray, targets: np.ndarray) -> np.ndarray:
@@ -82,6 +84,29 @@ def test_tiled_cubic_passes_through_stations_and_stays_near_the_global_spline(sp
     assert np.nansum(np.abs(found[len(points) :] - whole)) < 0.003 * whole.sum()
 
 
+def test_a_dense_cluster_on_a_curved_field_leaves_distant_targets_alone(spark):
+    chance = np.random.default_rng(6)
+    points, targets = chance.uniform(0, 1000, (700, 2)), chance.uniform(0, 1000, (1000, 2))
+    values = 80 + 20 * np.sin(points[:, 0] / 70) * np.cos(points[:, 1] / 90) + chance.normal(0, 1, len(points))
+    cluster = chance.uniform(100, 110, (1500, 2))
+    before = interpolate(spark, points, values, targets, "cubic")
+    on_field = spline_value(points, values, cluster)
+    after = interpolate(spark, np.r_[points, cluster], np.r_[values, on_field], targets, "cubic")
+    distant = targets.max(1) > 512
+    np.testing.assert_allclose(after[distant], before[distant], atol=0.01)
+    assert np.nansum(np.abs(after - spline_value(points, values, targets))) < 0.001 * np.nansum(after)
+
+
+@pytest.mark.parametrize("method", METHODS)
+def test_hulls_from_parts_and_tiles_in_shares_give_the_same_plane(spark, monkeypatch, method):
+    monkeypatch.setattr(interpolation, "STATIONS_PER_HULL", 10)
+    points, targets = uneven_stations()
+    plane = points @ [0.02, -0.01] + 30
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        found = interpolate(spark, points, plane, targets, method, stations_per_tile=50, targets_per_task=20)
+    np.testing.assert_allclose(found, delaunay_value(points, plane, targets), atol=1e-6)
+
+
 @pytest.mark.parametrize("method", METHODS)
 def test_each_month_has_its_own_stations_hull_and_floor(spark, method):
     square = [(1, 0, 0, -1), (1, 1, 0, 0), (1, 0, 1, 1), (1, 1, 1, 1), (1, 1, 1, 3), (1, None, 5, 9), (1, 9, 9, None)]

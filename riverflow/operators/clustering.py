@@ -1,69 +1,36 @@
 """Repeatable k-means clustering of array columns.
 
-The result of a single k-means run depends on its seeds, and the seeds of Spark ML depend on how the
-input is partitioned. Here, buckets chosen by hash are condensed to weighted centres until one bucket is
-left (Guha et al., 2003). The best of many runs on that summary seeds Lloyd's iteration over all rows.
+The result of a single k-means run depends on its seeds, and the seeds of Spark ML depend on how the input is
+partitioned. Here many runs go side by side, and all their chance comes from hashes of the points. Every step is one
+aggregation over all points, which returns a few numbers per run and cluster.
 """
 
 from __future__ import annotations
 
-import math
+import json
+from typing import NamedTuple
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riverflow.runtime import materialise, spread
+from riverflow.operators.relational import with_columns_once
+from riverflow.runtime import materialise
 
-BUCKET_ROWS = 2_000
+N_RUNS = 64
+# A run is finished when no cluster is empty and at most this share of rows lie nearer another cluster's mean.
+STRAY_SHARE = 0.001
 
-_CONDENSING_FACTOR = 20
-_RESTARTS = 60
-_MAX_STEPS = 100
+_STEPS_OF_GRACE = 3
+_Centres = list[list[float]]
 
 
-def _lloyd(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> tuple[float, np.ndarray, np.ndarray]:
-    """One weighted run from k-means++ seeds: its cost, and the centres and weights of non-empty clusters."""
-    random = np.random.default_rng(seed)
-    centres, gaps = [], np.ones(len(points))
-    while len(centres) < k and gaps.any():
-        centres.append(points[random.choice(len(points), p=weights * gaps / (weights @ gaps))])
-        to_newest = ((points - centres[-1]) ** 2).sum(1)
-        gaps = to_newest if len(centres) == 1 else np.minimum(gaps, to_newest)
+class _Run(NamedTuple):
+    """A run's ``cost`` so far, the ``centres`` that divide the points, and the ``means`` of that division."""
 
-    centres = np.array(centres)
-    for _ in range(_MAX_STEPS):
-        distances = ((points[:, None] - centres) ** 2).sum(2)
-        labels = distances.argmin(1)
-        members = (labels == np.unique(labels)[:, None]) * weights
-        previous, centres = centres, members @ points / members.sum(1, keepdims=True)
-        if np.array_equal(previous, centres):
-            break
-    return weights @ distances.min(1), centres, members.sum(1)
-
-
-def _condense(points: DataFrame, n_buckets: int, k: int, restarts: int) -> DataFrame:
-    """Replace each bucket of weighted points by up to ``k`` weighted centres."""
-
-    def best_run(bucket: pd.DataFrame) -> pd.DataFrame:
-        vectors = np.stack(bucket["point"])
-        order = np.lexsort(vectors.T)
-        runs = (_lloyd(vectors[order], bucket["weight"].to_numpy()[order], k, seed) for seed in range(restarts))
-        _, centres, weights = min(runs, key=lambda run: (-len(run[1]), run[0]))
-        return pd.DataFrame({"point": list(centres), "weight": weights})
-
-    buckets = points.withColumn("bucket", F.pmod(F.xxhash64("point"), F.lit(n_buckets)))
-    return spread(buckets, "bucket").groupBy("bucket").applyInPandas(best_run, "point array<double>, weight long")
-
-
-def _nearest(column: str, centres: list[list[float]]) -> Column:
-    def squared_distance(centre: Column) -> Column:
-        squares = F.zip_with(column, centre, lambda a, b: (a - b) * (a - b))
-        return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
-
-    ranked = F.transform(F.lit(centres), lambda centre, i: F.struct(squared_distance(centre), i.alias("number")))
-    return F.array_min(ranked)["number"]
+    cost: float
+    centres: _Centres
+    means: _Centres
+    is_finished: bool = False
 
 
 def mean_vector(column: str, length: int) -> Column:
@@ -71,22 +38,86 @@ def mean_vector(column: str, length: int) -> Column:
     return F.array(*(F.avg(F.col(column)[i]) for i in range(length)))
 
 
-def k_means(rows: DataFrame, column: str, k: int, name: str, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
-    """Add the cluster number ``name``, from 0. There are fewer than ``k`` only if too few rows differ."""
+def k_means(rows: DataFrame, column: str, k: int, name: str) -> DataFrame:
+    """Add the cluster number ``name``, from 0. There are fewer than ``k`` only if too few rows differ.
+
+    After a few steps, each further one drops the costlier half of the runs. The last goes on until it is finished.
+    """
     rows = materialise(rows, "points")
-    summary = rows.groupBy(F.col(column).alias("point")).agg(F.count("*").alias("weight"))
-    per_bucket = max(k, bucket_rows // _CONDENSING_FACTOR)
-    n_points, bucket_rows = rows.count(), max(bucket_rows, 2 * per_bucket)
-    while (n_buckets := math.ceil(n_points / bucket_rows)) > 1:
-        summary, n_points = _condense(summary, n_buckets, per_bucket, restarts=1), n_buckets * per_bucket
-    centres = sorted(centre for centre, _ in _condense(summary, 1, k, _RESTARTS).collect())
-    if not centres:
+    points = materialise(rows.groupBy(F.col(column).alias("point")).agg(F.count("*").alias("weight")), "weights")
+    runs = [_Run(0.0, [], sorted(seeds)) for seeds in _seeds(points, k) if seeds]
+    if not runs:
         return rows.withColumn(name, F.lit(0))
-
-    for _ in range(_MAX_STEPS):
-        means = rows.groupBy(_nearest(column, centres)).agg(mean_vector(column, len(centres[0])))
-        moved = [mean for _, mean in sorted(means.collect())]
-        if len(moved) < len(centres) or np.allclose(moved, centres, rtol=1e-4, atol=0):
-            break
-        centres = moved
-    return rows.withColumn(name, _nearest(column, centres))
+    for _ in range(_STEPS_OF_GRACE):
+        runs = _step(points, runs)
+    while not all(run.is_finished for run in runs):
+        runs = _step(points, sorted(runs)[: max(1, len(runs) // 2)])
+    return rows.withColumn(name, _nearest(column, F.lit(min(runs).centres))["number"])
+
+
+def _nearest(point: str, centres: Column) -> Column:
+    """The ``number`` of the nearest centre and the squared distance, ``gap``, to it; null without centres."""
+
+    def candidate(centre: Column, number: Column) -> Column:
+        squares = F.zip_with(point, centre, lambda a, b: (a - b) * (a - b))
+        gap = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+        return F.struct(gap.alias("gap"), number.alias("number"))
+
+    return F.array_min(F.transform(centres, candidate))
+
+
+def _against(points: DataFrame, **centres_by_run: list[_Centres]) -> DataFrame:
+    """Each point once for every ``run``, with its :func:`_nearest` among each named set of that run's centres."""
+    (n_runs,) = {len(centres) for centres in centres_by_run.values()}
+    nearest = {
+        name: _nearest("point", F.from_json(F.lit(json.dumps(centres)), "array<array<array<double>>>")[F.col("run")])
+        for name, centres in centres_by_run.items()
+    }
+    return with_columns_once(points.withColumn("run", F.explode(F.sequence(F.lit(0), F.lit(n_runs - 1)))), nearest)
+
+
+def _seeds(points: DataFrame, k: int) -> list[_Centres]:
+    """The k-means++ seeds of every run. A point is drawn by winning a race whose speed is its weighted gap."""
+    seeds = [[] for _ in range(N_RUNS)]
+    for draw in range(k):
+        chance = (F.shiftrightunsigned(F.xxhash64("point", "run", F.lit(draw)), 12) + 0.5) / 2**52
+        racers = _against(points, seed=seeds).withColumn("speed", F.col("weight") * F.coalesce("seed.gap", F.lit(1.0)))
+        winner = F.min_by("point", -F.log(chance) / F.col("speed"))
+        for run, point in racers.where(F.col("speed") > 0).groupBy("run").agg(winner).collect():
+            seeds[run].append(point)
+    return seeds
+
+
+def _steady(value: float) -> float:
+    """The value without the last digits, which depend on the order of a sum."""
+    return float(f"{value:.13g}")
+
+
+def _step(points: DataFrame, runs: list[_Run]) -> list[_Run]:
+    """Give every point to its nearest mean, and either finish each unfinished run or move its means."""
+    finished, going = [run for run in runs if run.is_finished], [run for run in runs if not run.is_finished]
+    if not going:
+        return finished
+    weight, length = F.col("weight"), len(going[0].means[0])
+    placed = _against(points, old=[run.centres for run in going], new=[run.means for run in going])
+    clusters = placed.groupBy("run", "new.number").agg(
+        F.sum(weight).alias("size"),
+        F.sum(F.when(F.col("old.number") == F.col("new.number"), 0).otherwise(weight)).alias("strays"),
+        F.sum(weight * F.col("new.gap")).alias("cost"),
+        F.array(*(F.sum(weight * F.col("point")[i]) / F.sum(weight) for i in range(length))).alias("mean"),
+        F.max(F.struct("new.gap", "point")).alias("furthest"),
+        (F.count("*") == 1).alias("is_single"),
+    )
+    summaries = sorted(clusters.collect())
+    for number, run in enumerate(going):
+        own = [cluster for cluster in summaries if cluster.run == number]
+        cost, strays, size = (sum(cluster[name] for cluster in own) for name in ("cost", "strays", "size"))
+        if strays <= STRAY_SHARE * size:
+            finished.append(run._replace(cost=_steady(cost), is_finished=True))
+            continue
+        # An empty cluster starts again from the point that is served worst, and the run is not judged until it has.
+        means = [max(cluster.furthest for cluster in own).point] * len(run.means)
+        for cluster in own:
+            means[cluster.number] = cluster.furthest.point if cluster.is_single else list(map(_steady, cluster.mean))
+        finished.append(_Run(_steady(cost), run.means if len(own) == len(means) else [], means))
+    return finished

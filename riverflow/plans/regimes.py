@@ -12,15 +12,26 @@ from riverflow.operators.clustering import k_means, mean_vector
 from riverflow.operators.timeseries import apply_per_series
 
 
+def _storm_flow(flow: np.ndarray, recession: float) -> np.ndarray:
+    """Each day takes ``recession`` of the day before, adds part of the rise in flow, and stays from 0 to the flow.
+
+    Two such steps make one of the same form, so every day's history is composed by doubling, not day by day.
+    """
+    rise = (1 + recession) / 2 * np.diff(flow, prepend=flow[0])
+    low, high, span = np.zeros_like(flow), np.r_[0.0, flow[1:]], 1
+    while span < len(flow):
+        carried_rise, *carried = recession**span * np.array([rise, low, high])[:, :-span] + rise[span:]
+        low[span:], high[span:] = np.clip(carried, low[span:], high[span:])
+        rise[span:], span = carried_rise, 2 * span
+    return high
+
+
 def separate_baseflow(flows: DataFrame, recession: float = 0.925) -> DataFrame:
     """Add ``baseflow`` by one forward pass of the digital filter of Lyne and Hollick (1979)."""
 
     def filter_series(series: pd.DataFrame) -> pd.DataFrame:
         flow = np.maximum(series["flow"].to_numpy(), 0.0)
-        storm = [0.0]
-        for rise, ceiling in zip(((1 + recession) / 2 * np.diff(flow)).tolist(), flow[1:].tolist()):
-            storm.append(min(max(recession * storm[-1] + rise, 0.0), ceiling))
-        return series.assign(baseflow=flow - storm)
+        return series.assign(baseflow=flow - _storm_flow(flow, recession))
 
     schema = "site_id string, obs_date date, flow double, baseflow double"
     return apply_per_series(flows.select("site_id", "obs_date", "flow"), ["site_id"], filter_series, schema)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from riverflow.operators import clustering
 from riverflow.operators.clustering import k_means
 from riverflow.operators.ranking import rank_descending
 from tests.support import assert_same_rows, frame, rows_of, session_setting
@@ -19,9 +20,9 @@ def test_ranks_match_a_window_when_one_group_spans_many_ranges(spark):
         assert_same_rows(rank_descending(rows, ["team"], "score", "place"), expected)
 
 
-def labels_of(spark, points, k, n_partitions=1, **options) -> np.ndarray:
+def labels_of(spark, points, k, n_partitions=1) -> np.ndarray:
     rows = frame(spark, "id int, p array<double>", enumerate(np.asarray(points, float).tolist()))
-    clustered = k_means(rows.repartition(n_partitions), "p", k, "cluster", **options)
+    clustered = k_means(rows.repartition(n_partitions), "p", k, "cluster")
     return np.array([label for _, label in rows_of(clustered, "id", "cluster")])
 
 
@@ -35,15 +36,24 @@ def test_a_small_set_gets_its_best_division(spark):
     assert cost(points, labels_of(spark, points, 3)) == pytest.approx(best)
 
 
-def test_condensing_finds_a_tiny_distant_cluster_whatever_the_partitioning(spark):
+def test_a_tiny_distant_cluster_is_found_whatever_the_partitioning(spark):
     sizes, centres = [600, 300, 95, 5], np.array([[0, 0], [10, 0], [0, 10], [90, 90]])
     truth = np.repeat(np.arange(4), sizes)
     points = centres[truth] + np.random.default_rng(12).normal(size=(1000, 2))
-    labels = labels_of(spark, points, 4, bucket_rows=100)
+    labels = labels_of(spark, points, 4)
     assert len(set(zip(truth, labels))) == len(set(labels)) == 4
-    assert (labels_of(spark, points, 4, n_partitions=5, bucket_rows=100) == labels).all()
+    assert (labels_of(spark, points, 4, n_partitions=5) == labels).all()
 
 
 def test_there_are_no_more_clusters_than_distinct_points(spark):
     assert labels_of(spark, [[1], [5], [1], [1]], 4).tolist() == [0, 1, 0, 0]
     assert labels_of(spark, [], 4).size == 0
+
+
+def test_a_poor_start_with_an_empty_cluster_still_ends_with_every_point_at_its_nearest_mean(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "_seeds", lambda points, k: [[[0.0], [1.0], [1e6]]])
+    points = np.arange(30.0)[:, None]
+    labels = labels_of(spark, points, 3)
+    means = np.array([points[labels == label].mean() for label in range(3)])
+    gaps = np.abs(points - means)
+    assert (gaps[np.arange(30), labels] == gaps.min(1)).all()

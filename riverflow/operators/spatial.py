@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riverflow.functions import geometry
-from riverflow.operators.relational import with_columns_once
+from riverflow.operators.relational import salted_join, with_columns_once
+from riverflow.runtime import fits_broadcast
 
 _CELL = ["_grid", "_column", "_row"]
 _GRID_FACTORS = (1, 8, 64, 512, 4096, math.inf)
@@ -29,34 +30,75 @@ def _cells(low: Column, high: Column, size: Column | float) -> Column:
     return F.explode(F.sequence(F.floor(low / size), F.floor(high / size)))
 
 
-def points_in_boxes(points: DataFrame, boxes: DataFrame, cell_size: float) -> DataFrame:
+def _cell_size(finest: float) -> Column:
+    return F.lit([float(finest * factor) for factor in _GRID_FACTORS])[F.col("_grid")]
+
+
+def _graded(boxes: DataFrame, cell_size: float) -> DataFrame:
+    """Add each box's ``_grid``: the finest on which it is at most a few cells across."""
+    min_x, min_y, max_x, max_y = map(F.col, geometry.BOUNDS)
+    extent = F.greatest(max_x - min_x, max_y - min_y) / (cell_size * _MAX_CELLS_ACROSS)
+    grid = F.coalesce(*(F.when(extent <= factor, number) for number, factor in enumerate(_GRID_FACTORS)))
+    return with_columns_once(boxes, {"_grid": grid, **{name: F.col(name) for name in geometry.BOUNDS}})
+
+
+def _filed(graded: DataFrame, cell_size: float) -> DataFrame:
+    """Each box with every cell that it touches in its ``_grid``."""
+    min_x, min_y, max_x, max_y = map(F.col, geometry.BOUNDS)
+    size = _cell_size(cell_size)
+    return graded.withColumn("_column", _cells(min_x, max_x, size)).withColumn("_row", _cells(min_y, max_y, size))
+
+
+def _grids_to_probe(probes: DataFrame, graded: DataFrame) -> Column:
+    """The grids that hold a box; all of them if the probes are so few that finding out would not pay."""
+    grids = range(len(_GRID_FACTORS)) if fits_broadcast(probes) else graded.agg(F.collect_set("_grid")).first()[0]
+    return F.lit(sorted(grids)).cast("array<int>")
+
+
+def points_in_boxes(points: DataFrame, boxes: DataFrame, cell_size: float, on: Sequence[str] = ()) -> DataFrame:
     """Pair each point with every box (``min_x``, ``min_y``, ``max_x``, ``max_y``) that holds it, once.
 
     A box is filed in the finest of several nested grids on which it is at most a few cells across, and a
-    point looks up its one cell in each grid. So a huge box is not copied without limit, and small boxes
-    do not meet distant points. ``cell_size``, that of the finest grid, affects speed only.
+    point looks up its one cell in each grid in use. So a huge box is not copied without limit, and small boxes
+    do not meet distant points. A cell with very many points is shared among tasks. ``cell_size``, that of the
+    finest grid, affects speed only. Both sides must also agree in the columns ``on``.
     """
-    sizes = [cell_size * factor for factor in _GRID_FACTORS]
-    min_x, min_y, max_x, max_y = map(F.col, geometry.BOUNDS)
-    extent = F.greatest(max_x - min_x, max_y - min_y)
-    grid = F.coalesce(*(F.when(extent <= size * _MAX_CELLS_ACROSS, number) for number, size in enumerate(sizes)))
-    size = F.lit([float(size) for size in sizes])[F.col("_grid")]
-    filed = (
-        with_columns_once(boxes, {"_grid": grid, **{name: F.col(name) for name in geometry.BOUNDS}})
-        .withColumn("_column", _cells(min_x, max_x, size))
-        .withColumn("_row", _cells(min_y, max_y, size))
-    )
-    probes = points.withColumn("_grid", F.explode(F.sequence(F.lit(0), F.lit(len(sizes) - 1)))).withColumns(
+    graded, size = _graded(boxes, cell_size), _cell_size(cell_size)
+    probes = points.withColumn("_grid", F.explode(_grids_to_probe(points, graded))).withColumns(
         {"_column": F.floor(F.col("x") / size), "_row": F.floor(F.col("y") / size)}
     )
+    min_x, min_y, max_x, max_y = map(F.col, geometry.BOUNDS)
     inside = F.col("x").between(min_x, max_x) & F.col("y").between(min_y, max_y)
-    return filed.join(probes, _CELL).where(inside).drop(*_CELL, *geometry.BOUNDS)
+    return salted_join(probes, _filed(graded, cell_size), [*on, *_CELL]).where(inside).drop(*_CELL, *geometry.BOUNDS)
+
 
+def overlapping_boxes(left: DataFrame, right: DataFrame, cell_size: float) -> DataFrame:
+    """Pair each box on the left with every box on the right that it touches, once.
 
-def points_in_polygons(points: DataFrame, polygons: DataFrame, cell_size: float = 8_000.0) -> DataFrame:
-    """Pair each point with every polygon (``rings``) that contains it. Edges count as inside."""
+    Two boxes meet in the grid of the larger, and count in the cell of their common part's south-west corner.
+    """
+    size = _cell_size(cell_size)
+
+    def visit(guests: DataFrame, hosts: DataFrame, steps_up: int) -> DataFrame:
+        grids = F.filter(_grids_to_probe(guests, hosts), lambda grid: grid >= F.col("_grid") + steps_up)
+        probes = _filed(guests.withColumn("_grid", F.explode(grids)), cell_size)
+        probes = probes.withColumn("_guest", F.struct(*geometry.BOUNDS)).drop(*geometry.BOUNDS)
+        pairs = salted_join(probes, _filed(hosts, cell_size), _CELL)
+        for axis, cell in (("x", "_column"), ("y", "_row")):
+            low, high = F.greatest(f"min_{axis}", f"_guest.min_{axis}"), F.least(f"max_{axis}", f"_guest.max_{axis}")
+            pairs = pairs.where((low <= high) & (F.floor(low / size) == F.col(cell)))
+        return pairs.drop(*_CELL, "_guest", *geometry.BOUNDS)
+
+    left, right = _graded(left, cell_size), _graded(right, cell_size)
+    return visit(left, right, steps_up=0).unionByName(visit(right, left, steps_up=1))
+
+
+def points_in_polygons(
+    points: DataFrame, polygons: DataFrame, cell_size: float = 8_000.0, on: Sequence[str] = ()
+) -> DataFrame:
+    """Pair each point with every polygon (``rings``) that contains it and agrees in ``on``. Edges count as inside."""
     boxes = polygons.withColumns(geometry.bounds(F.flatten("rings")))
-    return points_in_boxes(points, boxes, cell_size).where(geometry.polygon_contains("rings")).drop("rings")
+    return points_in_boxes(points, boxes, cell_size, on).where(geometry.polygon_contains("rings")).drop("rings")
 
 
 def snap_to_lines(points: DataFrame, lines: DataFrame, point_id: str, line_id: str, max_distance: float) -> DataFrame:

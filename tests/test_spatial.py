@@ -10,7 +10,7 @@ from riverflow.functions import geometry
 from riverflow.operators import spatial
 from riverflow.operators.projection import TransverseMercator, reproject
 from riverflow.sources.schemas import LINE, POLYGON
-from tests.support import assert_close, frame, line, ring, rows_of, square
+from tests.support import assert_close, frame, line, ring, rows_of, session_setting, square
 
 POINTS = "id int, x double, y double"
 
@@ -31,6 +31,32 @@ def test_boxes_of_every_size_find_exactly_their_points(spark):
     assert rows_of(joined, "id", "box") == inside
 
 
+def test_the_points_in_one_huge_polygon_are_shared_among_tasks(spark):
+    points = spark.range(0, 4_000, numPartitions=4).selectExpr("id", "double(id % 63) AS x", "double(id % 61) AS y")
+    huge = frame(spark, f"rings {POLYGON}", [([square(-1e8, -1e8, 2e8)],)])
+    with (
+        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        session_setting(spark, "spark.sql.adaptive.enabled", "false"),
+    ):
+        per_task = spatial.points_in_polygons(points, huge).groupBy(F.spark_partition_id()).count()
+        counts = [count for _, count in per_task.collect()]
+    assert sum(counts) == 4_000 and max(counts) <= 2_000
+
+
+def test_boxes_of_every_size_meet_each_other_once(spark):
+    chance = random.Random(2)
+
+    def boxes():
+        corners = ((chance.randint(-60, 60), chance.randint(-60, 60), size) for size in [0, 1, 5, 30, 33, 500, 1e9] * 8)
+        return [(i, x - size, y, x, y + size) for i, (x, y, size) in enumerate(corners)]
+
+    left, right, bounds = boxes(), boxes(), "min_x double, min_y double, max_x double, max_y double"
+    sides = frame(spark, f"a int, {bounds}", left), frame(spark, f"b int, {bounds}", right)
+    found = spatial.overlapping_boxes(*sides, cell_size=1.0)
+    touching = [(a[0], b[0]) for a in left for b in right if all(a[i] <= b[i + 2] and b[i] <= a[i + 2] for i in (1, 2))]
+    assert rows_of(found, "a", "b") == touching
+
+
 @pytest.mark.parametrize("direction", [1, -1])
 def test_edges_are_inside_and_holes_are_outside(spark, direction):
     holed = [square(0, 0, 10)[::direction], square(4, 4, 2)]

@@ -18,11 +18,12 @@ from riverflow.sources.upserts import UpsertTable
 def ingest_delivery(run: Run, path: str, name: str) -> DataFrame:
     """Load a CSV delivery of daily values, and count what was stored by dataset and outcome.
 
-    The files are parsed once, into the table ``lines`` of the store ``deliveries/<name>``. Good rows go to
-    its partition ``status=accepted``, and all others to ``status=quarantined`` with the reason in ``outcome``.
+    Each line is parsed on its own, so a stray quote spoils no other line and many tasks can share a large file.
+    The result is the table ``lines`` of the store ``deliveries/<name>``. Good rows go to its partition
+    ``status=accepted``, and all others to ``status=quarantined`` with the reason in ``outcome``.
     """
     run.tables.check("sites", "dataset_types")
-    lines = scan_csv(run.spark, path, SCHEMAS["daily_values"], keep_malformed_in="raw_line")
+    lines = scan_csv(run.spark, path, SCHEMAS["daily_values"], keep_malformed_in="raw_line", multiline=False)
     judged = archive.judge_lines(lines, run.tables["sites"], run.tables["dataset_types"])
     status = F.when(F.col("outcome") == "accepted", "accepted").otherwise("quarantined")
 
@@ -36,7 +37,7 @@ class DailyValueStore:
     """A stored table of one value per series and day, which late and extra readings revise."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = UpsertTable(spark, path, archive.SERIES_DAY, range_key="obs_date")
+        self.table = UpsertTable(spark, path, archive.SERIES_DAY, partition_key="obs_date")
 
     @staticmethod
     def _combine(tallies: DataFrame) -> DataFrame:

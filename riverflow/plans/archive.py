@@ -1,7 +1,7 @@
 """Summaries and upkeep of the archive of raw daily values.
 
-Every function reduces readings by partial aggregation or with mergeable sketches, so a site that files
-a large share of all readings never burdens one task.
+One site may file a large share of all readings. They are therefore reduced by partial aggregation or with
+mergeable sketches, and where raw lines must be joined by site, the join is salted.
 """
 
 from collections.abc import Sequence

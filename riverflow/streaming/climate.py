@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 
 from riverflow.plans import climate
+from riverflow.settings import Settings
+from riverflow.sources.tables import Tables
 from riverflow.streaming.live import TalliedTable
 
 
@@ -11,14 +13,22 @@ class StationEto(TalliedTable):
 
     One observation can change the soil heat of adjacent months, the filled months and the station's
     position, so a station that a batch touches is derived whole. It has a few rows per month.
+
+    It follows all stations, and refuses settings with a ``station_box``.
     """
 
     source = "met_observations"
     keys = ("station_id", "month_end")
     tally_keys = climate.MONTHLY_KEY
     scope = ("station_id",)
+    partition_key = "station_id"
     withdraws = True
 
+    def __init__(self, tables: Tables, folder: str, settings: Settings = Settings()) -> None:
+        if settings.station_box is not None:
+            raise ValueError("the station ETo stream follows all stations and cannot take a station box")
+        super().__init__(tables, folder, settings)
+
     def prepare(self, arriving: DataFrame) -> DataFrame:
         return climate.monthly_candidates(arriving)
 

@@ -34,6 +34,7 @@ class MonthlyMeterVolumes(_MeterTable):
     """Each point's metered volume by month, beside the volume that its holder reported."""
 
     keys = scope = ("wap", "month_end")
+    partition_key = "month_end"
     tally_keys = (*scope, "obs_date")
 
     @cached_property
@@ -55,6 +56,7 @@ class VolumeAlerts(_MeterTable):
     """
 
     keys = scope = ("wap", "water_year")
+    partition_key = "water_year"
     tally_keys = (*scope, "obs_date")
     withdraws = True
 

@@ -58,7 +58,7 @@ def test_the_second_of_two_rival_writers_fails(spark, tmp_path):
 
 @pytest.mark.parametrize("max_parts", [64, 2])
 def test_loads_merge_once_each(spark, tmp_path, max_parts):
-    table = UpsertTable(spark, str(tmp_path), ["site", "day"], range_key="day", max_parts=max_parts)
+    table = UpsertTable(spark, str(tmp_path), ["site", "day"], partition_key="day", max_parts=max_parts)
     loads = {
         "a": [("x", 1, 1), ("x", 1, 1), ("y", 5, 1)],
         "b": [("x", 1, 10), ("x", 2, 10)],
@@ -73,6 +73,24 @@ def test_loads_merge_once_each(spark, tmp_path, max_parts):
     assert bool(table.unused_folders()) == (max_parts == 2)
 
 
+def test_a_late_load_reads_and_compacts_only_the_months_that_it_touches(spark, tmp_path):
+    def days(*dates):
+        return frame(spark, "site string, day date, n long", [("x", day, 1) for day in dates])
+
+    between = date(2019, 1, 1)
+    table = UpsertTable(spark, str(tmp_path), ["site", "day"], partition_key="day", max_parts=2)
+    table.merge(days(EARLY, between, LATE), "all", add_up)
+    (untouched,) = tmp_path.glob("*/*=201901/*.parquet")
+    content = untouched.read_bytes()
+    untouched.write_bytes(b"spoiled for the test, so that reading this month fails")
+    for load in ("late", "later"):
+        table.merge(days(EARLY, LATE), load, add_up)
+    assert rows_of(table.read(days(LATE).select("day"))) == [("x", LATE, 3)]
+    untouched.write_bytes(content)
+    assert rows_of(table.read()) == [("x", EARLY, 3), ("x", between, 1), ("x", LATE, 3)]
+    assert table.unused_folders() and not any(untouched.is_relative_to(path) for path in table.unused_folders())
+
+
 def test_a_stopped_merge_leaves_the_table_as_it_was(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), ["site", "day"])
     table.merge(tallies(spark, ("x", 1, 1)), "a", add_up)

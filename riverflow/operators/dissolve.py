@@ -2,8 +2,9 @@
 
 With every ring running so that its land lies on the left, an edge between two neighbours is walked once
 in each direction. Summing directions per edge therefore cancels the interior and leaves the outline.
-That is an ordinary aggregation, and it can be repeated on its own result to merge merged areas. Only an
-outline, never the area within it, is gathered in one task, to be joined up into rings.
+That is an ordinary aggregation, and it can be repeated on its own result to merge merged areas. The remaining
+edges are linked into closed walks as a network. Only one such walk, never a whole outline or the area within
+it, is gathered in one task, to be joined up into rings.
 
 An *edge* row has the end points ``a`` and ``b``, lowest first, and ``direction``: +1 from ``a`` to ``b``.
 """
@@ -20,15 +21,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riverflow.functions import geometry
-from riverflow.operators.spatial import points_in_boxes
-from riverflow.runtime import materialise, spread
-from riverflow.sources.schemas import POLYGON
+from riverflow.operators import network
+from riverflow.operators.spatial import points_in_boxes, points_in_polygons
+from riverflow.runtime import checkpoint, materialise, spread
+from riverflow.sources.schemas import LINE
 
 # A vertex this close to a neighbour's edge lies on it.
 ON_EDGE_M = 1e-6
 
 _ENDS = ("ax", "ay", "bx", "by")
 _EDGE_CELL_M = 64.0
+_WALK_TILE_M = 1_024_000.0
 
 
 def _point(end: str) -> Column:
@@ -99,41 +102,58 @@ def _trace_rings(starts: list[complex], stops: list[complex]) -> Iterator[np.nda
                 path.append(stop)
 
 
-def _ring_area(ring: np.ndarray) -> float:
-    offsets = ring - ring[0]
-    return (offsets[:-1].conj() * offsets[1:]).imag.sum() / 2
-
-
-def _encloses(ring: np.ndarray, point: complex) -> bool:
-    return abs(np.angle((ring[1:] - point) * (ring[:-1] - point).conj()).sum()) > np.pi
-
-
-def _assemble(edges: pa.Table, key: str) -> pa.Table:
-    a, b = (edges[f"{end}x"].to_numpy() + 1j * edges[f"{end}y"].to_numpy() for end in "ab")
-    direction = edges["direction"].to_numpy()
-    starts, stops = np.where(direction > 0, [a, b], [b, a]).repeat(np.abs(direction), axis=1)
+def _rings_of(steps: pa.Table, key: str) -> pa.Table:
+    starts, stops = (steps[f"{end}x"].to_numpy() + 1j * steps[f"{end}y"].to_numpy() for end in "ab")
     order = np.lexsort((stops, starts))
-    rings = sorted(_trace_rings(starts[order].tolist(), stops[order].tolist()), key=_ring_area, reverse=True)
-
-    polygons = [[ring] for ring in rings if _ring_area(ring) > 0]
-    for hole in rings[len(polygons) :]:
-        around = [polygon for polygon in polygons if _encloses(polygon[0], hole[:2].mean())]
-        if around:
-            around[-1].append(hole)
-
-    rings = [ring for polygon in polygons for ring in polygon]
+    rings = list(_trace_rings(starts[order].tolist(), stops[order].tolist()))
     vertices = np.concatenate([np.empty(0, complex), *rings])
-    nested = pa.StructArray.from_arrays([pa.array(vertices.real), pa.array(vertices.imag)], ["x", "y"])
-    for parts in (rings, polygons):
-        nested = pa.ListArray.from_arrays(np.cumsum([0, *map(len, parts)], dtype=np.int32), nested)
-    pieces = np.arange(len(polygons), dtype=np.int32)
-    return pa.table({key: edges[key].take(np.zeros_like(pieces)), "piece": pieces, "rings": nested})
+    points = pa.StructArray.from_arrays([pa.array(vertices.real), pa.array(vertices.imag)], ["x", "y"])
+    nested = pa.ListArray.from_arrays(np.cumsum([0, *map(len, rings)], dtype=np.int32), points)
+    return pa.table({key: steps[key].take(np.zeros(len(rings), int)), "ring": nested})
+
+
+def _closed_walks(edges: DataFrame, key: str) -> DataFrame:
+    """Each edge as a step from ``a`` to ``b``, with the ``walk`` that it is on when every turn is the leftmost."""
+    is_forward = F.col("direction") > 0
+    opposite = dict(zip(_ENDS, _ENDS[2:] + _ENDS[:2]))
+    turned = (F.when(is_forward, F.col(end)).otherwise(F.col(opposite[end])).alias(end) for end in _ENDS)
+    steps = edges.withColumn("copy", F.explode(F.sequence(F.lit(1), F.abs("direction")))).select(key, *turned)
+    steps = materialise(steps.withColumn("node", F.monotonically_increasing_id()), "steps")
+
+    def end_at(here: str, there: str, arrives: int) -> Column:
+        angle = F.atan2(F.col(f"{there}y") - F.col(f"{here}y"), F.col(f"{there}x") - F.col(f"{here}x"))
+        return F.struct(_point(here).alias("vertex"), angle.alias("angle"), F.lit(arrives).alias("arrives"))
+
+    # Clockwise around a vertex, arriving and leaving steps pair up like opening and closing brackets.
+    ends = steps.select(key, "node", F.inline(F.array(end_at("a", "b", -1), end_at("b", "a", 1))))
+    clockwise, arrives = (F.desc("angle"), "node"), F.col("arrives")
+    depth = F.sum(arrives).over(Window.partitionBy(key, "vertex").orderBy(*clockwise)) - F.least(arrives, F.lit(0))
+    at_depth = Window.partitionBy(key, "vertex", "depth").orderBy(*clockwise)
+    following = F.coalesce(F.lead("node").over(at_depth), F.first("node").over(at_depth))
+    tiles = (F.shiftleft(F.hash(key).cast("long"), 16) + F.floor(F.col("vertex")[axis] / _WALK_TILE_M) for axis in "xy")
+    links = ends.withColumn("depth", depth).withColumn("target", following).where(arrives > 0)
+    links = links.withColumns({"ending": F.lit(None).cast("string"), **dict(zip(network.TILE, tiles))})
+    return steps.join(network.trace_paths(links).select("node", F.col("end").alias("walk")), "node")
 
 
 def assemble_polygons(edges: DataFrame, key: str) -> DataFrame:
     """Join each ``key``'s boundary edges into polygons: ``piece``, largest first, and ``rings``.
 
-    Shells run anticlockwise and holes clockwise.
+    Shells run anticlockwise and holes clockwise. A hole belongs to the smallest shell around it.
     """
-    schema = f"{key} {dict(edges.dtypes)[key]}, piece int, rings {POLYGON}"
-    return spread(edges, key).groupBy(key).applyInArrow(lambda rows: _assemble(rows, key), schema)
+    walks = spread(_closed_walks(edges, key), "walk").groupBy("walk")
+    rings = walks.applyInArrow(lambda steps: _rings_of(steps, key), f"{key} {dict(edges.dtypes)[key]}, ring {LINE}")
+    # Its size and first edge name a ring, and put the largest first.
+    area = F.col("area")
+    name = F.struct(-F.abs(area), F.slice("ring", 1, 2), F.monotonically_increasing_id())
+    rings = checkpoint(rings.withColumn("area", geometry.signed_area("ring")).withColumn("ring_id", name))
+    shells, holes = rings.where(area > 0).withColumn("shell", F.col("ring_id")), rings.where(area < 0)
+
+    middles = (((F.col("ring")[0][axis] + F.col("ring")[1][axis]) / 2).alias(axis) for axis in "xy")
+    outers = shells.select(key, "shell", F.array("ring").alias("rings"))
+    around = points_in_polygons(holes.select(key, "ring_id", *middles), outers, on=[key])
+    placed = holes.join(around.groupBy("ring_id").agg(F.max("shell").alias("shell")), "ring_id")
+    ordered = F.sort_array(F.collect_list(F.struct("ring_id", "ring")))["ring"]
+    polygons = shells.unionByName(placed).groupBy(key, "shell").agg(ordered.alias("rings"))
+    piece = F.row_number().over(Window.partitionBy(key).orderBy("shell")) - 1
+    return shells.select(key, "shell", piece.alias("piece")).join(polygons, [key, "shell"]).drop("shell")

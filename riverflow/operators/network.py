@@ -17,6 +17,7 @@ the longest path even if the tiles say nothing. There is no depth limit, and loo
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riverflow.functions.numeric import or_zero
-from riverflow.runtime import materialise
+from riverflow.runtime import materialise, materialise_measuring
 
 LOOP = "loop"
 BLOCK_ROWS = 1_000_000
@@ -34,6 +35,19 @@ TILE = ("tile_x", "tile_y")
 _TILE_BITS_PER_LEVEL = 3
 
 
+class _Combination(NamedTuple):
+    """One way to combine weights: in NumPy, as an aggregate, and of a value with another that may be null."""
+
+    in_task: np.ufunc
+    of_rows: Callable[[str], Column]
+    of_two: Callable[[Column, Column], Column]
+
+
+_SUM = _Combination(np.add, F.sum, lambda own, extra: own + or_zero(extra))
+_MAXIMUM = _Combination(np.maximum, F.max, F.greatest)
+_Weights = dict[str, _Combination]
+
+
 def end_paths(links: DataFrame, ending: Column) -> DataFrame:
     """Make paths end at exactly the nodes for which ``ending`` is not null."""
     target = F.when(ending.isNull(), F.col("target")).otherwise(F.col("node"))
@@ -124,10 +138,10 @@ def _extend(paths: DataFrame, onward: DataFrame, sums: Sequence[str]) -> DataFra
 def _finish_paths(paths: DataFrame, sums: Sequence[str], level: int, block_rows: int) -> DataFrame:
     """Shortcut within blocks, finish the portals' paths on the next level, and append those."""
     shortcut = _per_block(paths, lambda block: _shortcut_block(block, sums), paths.schema, level, block_rows)
-    paths = materialise(shortcut, "paths")
-    entered = paths.where(F.isnull("ending")).select(F.col("target").alias("node"))
-    if entered.isEmpty():
+    paths, n_unfinished = materialise_measuring(shortcut, "paths", F.count_if(F.isnull("ending")))
+    if not n_unfinished:
         return paths
+    entered = paths.where(F.isnull("ending")).select(F.col("target").alias("node"))
     portals = paths.join(entered.distinct(), "node", "left_semi")
     return _extend(paths, _finish_paths(_extend(portals, portals, sums), sums, level + 1, block_rows), sums)
 
@@ -186,15 +200,16 @@ def downstream_nodes(links: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFram
     grows with the depth of the network, so reduce it to the nodes of interest first.
     """
     walked = _per_block(links, _walk_block, "node long, reached long, hops long, open boolean", 0, block_rows)
-    paths = materialise(walked, "walks")
-    while not paths.where("open").isEmpty():
+    paths, n_open = materialise_measuring(walked, "walks", F.count_if("open"))
+    while n_open:
         heads = paths.where("open").select("node", F.col("reached").alias("via"), F.col("hops").alias("so_far"))
         extended = heads.join(paths.withColumnRenamed("node", "via"), "via").select(
             "node", "reached", (F.col("so_far") + F.col("hops")).alias("hops"), "open"
         )
         # An open row closes when the path has already been there, which stops it going round a loop.
         merged = paths.where(~F.col("open")).unionByName(extended).groupBy("node", "reached")
-        paths = materialise(merged.agg(F.min("hops").alias("hops"), F.every("open").alias("open")), "walks")
+        shortest = merged.agg(F.min("hops").alias("hops"), F.every("open").alias("open"))
+        paths, n_open = materialise_measuring(shortest, "walks", F.count_if("open"))
     return paths.drop("open")
 
 
@@ -205,28 +220,30 @@ def _exits_of_block(block: pd.DataFrame) -> Iterator[pd.DataFrame]:
     yield block.assign(block=block["node"].min(), portal=portal, leaves=leaves)
 
 
-def _accumulate_block(block: pd.DataFrame, weights: Sequence[str]) -> pd.DataFrame:
-    """Sum weights down the links within a block by repeating the step of :func:`_double`."""
+def _accumulate_block(block: pd.DataFrame, weights: _Weights) -> pd.DataFrame:
+    """Gather weights down the links within a block by repeating the step of :func:`_double`."""
     link = _local_links(block)
     totals = {name: block[name].to_numpy(copy=True) for name in weights}
     while (here := np.flatnonzero(link >= 0)).size:
         there = link[here]
-        for values in totals.values():
-            np.add.at(values, there, values[here])
+        for name, values in totals.items():
+            weights[name].in_task.at(values, there, values[here])
         link[here] = link[there]
     return pd.DataFrame({"node": block["node"], **totals})
 
 
-def _sum_into(rows: DataFrame, node: str, weights: Sequence[str]) -> DataFrame:
-    return rows.groupBy(F.col(node).alias("node")).agg(*(F.sum(name).alias(name) for name in weights))
+def _sum_into(rows: DataFrame, node: str, weights: _Weights) -> DataFrame:
+    combined = (way.of_rows(name).alias(name) for name, way in weights.items())
+    return rows.groupBy(F.col(node).alias("node")).agg(*combined)
 
 
-def _add_weights(nodes: DataFrame, extra: DataFrame, weights: Sequence[str]) -> DataFrame:
+def _add_weights(nodes: DataFrame, extra: DataFrame, weights: _Weights) -> DataFrame:
     joined = nodes.join(extra.select("node", F.struct(*weights).alias("extra")), "node", "left")
-    return joined.withColumns({name: F.col(name) + or_zero(F.col("extra")[name]) for name in weights}).drop("extra")
+    added = {name: way.of_two(F.col(name), F.col("extra")[name]) for name, way in weights.items()}
+    return joined.withColumns(added).drop("extra")
 
 
-def _double(forest: DataFrame, weights: Sequence[str]) -> DataFrame:
+def _double(forest: DataFrame, weights: _Weights) -> DataFrame:
     """A forest of half the depth with the same totals: each node hands its weight on, then skips a link."""
     handed = _sum_into(forest.where(F.isnull("ending")), "target", weights)
     onward = forest.select(F.col("node").alias("via"), "target", "ending")
@@ -234,11 +251,12 @@ def _double(forest: DataFrame, weights: Sequence[str]) -> DataFrame:
     return heavier.join(onward, "via").drop("via")
 
 
-def _accumulate_forest(forest: DataFrame, weights: Sequence[str], level: int, block_rows: int) -> DataFrame:
+def _accumulate_forest(forest: DataFrame, weights: _Weights, level: int, block_rows: int) -> DataFrame:
     """Find on the next level what flows into each portal, add it there, and sum within blocks."""
     schema = StructType([*forest.schema, *StructType.fromDDL("block long, portal long, leaves boolean")])
-    nodes = materialise(_per_block(forest, _exits_of_block, schema, level, block_rows), "blocks")
-    if not nodes.where("leaves").isEmpty():
+    exits = _per_block(forest, _exits_of_block, schema, level, block_rows)
+    nodes, n_leaving = materialise_measuring(exits, "blocks", F.count_if("leaves"))
+    if n_leaving:
         arriving = _sum_into(nodes.where("leaves"), "portal", weights)
         shortcuts = end_paths(nodes.withColumn("target", F.col("portal")), F.when(~F.col("leaves"), "root"))
         portals = shortcuts.select("node", "target", "ending", *TILE).join(arriving, "node")
@@ -249,13 +267,17 @@ def _accumulate_forest(forest: DataFrame, weights: Sequence[str], level: int, bl
     )
 
 
-def accumulate(links: DataFrame, weights: Sequence[str], block_rows: int = BLOCK_ROWS) -> DataFrame:
+def accumulate(
+    links: DataFrame, weights: Sequence[str], block_rows: int = BLOCK_ROWS, greatest: Sequence[str] = ()
+) -> DataFrame:
     """Sum the non-null ``weights`` over each ``node`` and all nodes that drain to it, each counted once.
 
+    The columns in ``greatest`` take their maximum over the same nodes, and must not be null either.
+
     A loop is cut open below its lowest node, where everything that drains into the loop then arrives.
     All nodes of the loop get that node's totals.
     """
-    links = materialise(links.select("node", "target", "ending", *TILE, *weights), "links")
+    links = materialise(links.select("node", "target", "ending", *TILE, *weights, *greatest), "links")
     looping = trace_paths(links, block_rows=block_rows).where(F.col("ending") == LOOP).select("node", "end")
     cuts = links.join(looping.where(F.col("node") == F.col("end")), "node", "left_semi")
     # A tracer put in just below each cut flows through exactly the nodes of that loop.
@@ -272,7 +294,8 @@ def accumulate(links: DataFrame, weights: Sequence[str], block_rows: int = BLOCK
         )
         .drop("cut")
     )
-    totals = materialise(_accumulate_forest(forest, [*weights, "tracer"], 0, block_rows), "totals")
+    ways = dict.fromkeys([*weights, "tracer"], _SUM) | dict.fromkeys(greatest, _MAXIMUM)
+    totals = materialise(_accumulate_forest(forest, ways, 0, block_rows), "totals")
     on_loop = totals.where(F.col("tracer") > 0)
     shared = looping.join(on_loop, "node", "left_semi").join(on_loop.withColumnRenamed("node", "end"), "end")
     return totals.where(F.col("tracer") == 0).unionByName(shared.drop("end")).drop("tracer")

@@ -72,8 +72,10 @@ def test_accumulation_counts_each_upstream_node_once(spark, block_rows):
     for node in downstream:
         for below in path_of(downstream, node):
             expected[below] += weight_of(node)
-    totals = network.accumulate(links_of(spark, downstream), ["weight"], block_rows)
-    assert_close(rows_of(totals), sorted(expected.items()))
+    links = links_of(spark, downstream).selectExpr("*", "node AS highest")
+    totals = network.accumulate(links, ["weight"], block_rows, greatest=["highest"])
+    highest = {below: node for node in sorted(downstream) for below in path_of(downstream, node)}
+    assert_close(rows_of(totals), sorted((node, total, highest[node]) for node, total in expected.items()))
 
 
 def test_depth_has_no_limit(spark):

@@ -3,29 +3,36 @@
 Each function runs its stage and those before it, reusing any that finished on the same run date.
 """
 
-from riverflow.jobs.run import Run, Stage
+from riverflow.jobs.run import Basis, Run, Stage
 from riverflow.plans import climate
 from riverflow.plans.zones import interpolate_eto
 
+_OBSERVATIONS = Basis(("met_observations",), ("station_box",))
+_STATIONS = Basis((), ("elevation", "wind_height"))
+_ZONES = Basis(("zones",), ("period", "zone_groups"))
+
 
 def run_region_extract(run: Run) -> Stage:
     """Save the raw observations that evapotranspiration needs for the stations in the run's box."""
     run.tables.check("met_observations")
     region = climate.in_region(run.tables["met_observations"], run.settings.station_box)
-    return run.stage("met_region", lambda out: out.add_table("met_region", climate.needed_observations(region)))
+    needed = climate.needed_observations(region)
+    return run.stage("met_region", lambda out: out.add_table("met_region", needed), basis=_OBSERVATIONS)
 
 
 def run_met_monthly(run: Run) -> Stage:
     """Reduce the observations to one value per station, variable and month."""
     run.tables.check("met_observations")
     region = climate.in_region(run.tables["met_observations"], run.settings.station_box)
-    return run.table_stage("met_monthly", lambda: climate.monthly_first(region))
+    return run.table_stage("met_monthly", lambda: climate.monthly_first(region), basis=_OBSERVATIONS)
 
 
 def run_station_eto(run: Run) -> Stage:
     """Compute monthly ETo at each station."""
     monthly = run_met_monthly(run)
-    return run.table_stage("station_eto", lambda: climate.estimate_eto(monthly.rows(), run.settings), monthly)
+    return run.table_stage(
+        "station_eto", lambda: climate.estimate_eto(monthly.rows(), run.settings), monthly, basis=_STATIONS
+    )
 
 
 def run_zone_eto(run: Run) -> Stage:
@@ -33,4 +40,6 @@ def run_zone_eto(run: Run) -> Stage:
     run.tables.check("zones")
     stations = run_station_eto(run)
     zones = run.tables["zones"]
-    return run.table_stage("zone_eto", lambda: interpolate_eto(zones, stations.rows(), run.settings), stations)
+    return run.table_stage(
+        "zone_eto", lambda: interpolate_eto(zones, stations.rows(), run.settings), stations, basis=_ZONES
+    )

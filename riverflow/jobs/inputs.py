@@ -1,6 +1,7 @@
-"""Jobs on the input tables themselves: validating them and exporting them as map layers."""
+"""Jobs on the input tables themselves: validating them, and exchanging them as map layers."""
 
 import functools
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,12 +9,10 @@ from pyspark.sql import functions as F
 from riverflow.functions.geometry import bounds
 from riverflow.jobs.run import Run
 from riverflow.plans import validation
-from riverflow.runtime import together
+from riverflow.runtime import checkpoint, together
+from riverflow.sources.exchange import LAYERS, describe_features, scan_features, to_features, to_table
 from riverflow.sources.snapshots import Snapshot
 
-# The tables with geometry, and the column that names a feature in each.
-LAYER_KEYS = {"sites": "site_id", "reaches": "reach_id", "unit_catchments": "reach_id", "zones": "zone_name"}
-
 
 def validate_inputs(run: Run) -> DataFrame:
     """Check schemas and rows, publish the failing rows, and return each check's counts."""
@@ -25,16 +24,16 @@ def validate_inputs(run: Run) -> DataFrame:
 
 def export_layers(run: Run) -> DataFrame:
     """Publish the tables with geometry as layers, and return the vertex count and bounds of each stored feature."""
-    run.tables.check(*LAYER_KEYS)
+    run.tables.check(*LAYERS)
 
     def write(out: Snapshot) -> None:
-        together(run.spark, *(functools.partial(out.add_layer, name, run.tables[name]) for name in LAYER_KEYS))
+        together(run.spark, *(functools.partial(out.add_layer, name, run.tables[name]) for name in LAYERS))
 
     def inventory(name: str) -> DataFrame:
         layer = saved.layer(name)
         features = layer.features.select(
             F.lit(name).alias("layer"),
-            F.col(LAYER_KEYS[name]).cast("string").alias("feature_key"),
+            F.col(LAYERS[name].key).cast("string").alias("feature_key"),
             (F.col("piece") if layer.kind == "polygon" else F.lit(0)).alias("piece"),
             layer.vertices().alias("vertices"),
         )
@@ -42,4 +41,33 @@ def export_layers(run: Run) -> DataFrame:
         return features.withColumns(measures).drop("vertices")
 
     saved = run.store("map_layers").write(run.run_date, write)
-    return functools.reduce(DataFrame.unionByName, map(inventory, LAYER_KEYS))
+    return functools.reduce(DataFrame.unionByName, map(inventory, LAYERS))
+
+
+def export_features(run: Run) -> dict[str, str]:
+    """Publish the tables with geometry as CSV with well-known text, and return the path of each."""
+    run.tables.check(*LAYERS)
+
+    def write(out: Snapshot) -> None:
+        together(run.spark, *(functools.partial(out.add_csv, n, to_features(run.tables[n], n)) for n in LAYERS))
+
+    saved = run.store("exported_features").write(run.run_date, write)
+    return {name: saved.csv_path(name) for name in LAYERS}
+
+
+def import_features(run: Run, paths: Mapping[str, str]) -> tuple[Snapshot, DataFrame]:
+    """Publish CSV with well-known text as the named input tables, each a ``<name>.parquet`` in the snapshot's folder.
+
+    A feature whose geometry cannot be used is imported without it, and listed in ``unreadable_features.csv``. Also
+    returns the description of every feature.
+    """
+    scans = (functools.partial(checkpoint, scan_features(run.spark, path, name)) for name, path in paths.items())
+    features = dict(zip(paths, together(run.spark, *scans)))
+    described = functools.reduce(DataFrame.union, (describe_features(rows, name) for name, rows in features.items()))
+
+    def write(out: Snapshot) -> None:
+        unreadable = described.dropna(subset="problem").select("layer", "feature_key", "problem", "wkt")
+        tables = (functools.partial(out.add_table, f"{n}.parquet", to_table(rows, n)) for n, rows in features.items())
+        together(run.spark, lambda: out.add_csv("unreadable_features", unreadable), *tables)
+
+    return run.store("imported_features").write(run.run_date, write), described

@@ -1,23 +1,25 @@
 """The main job, in four stages: upstream takes, usage estimates, flow estimates and natural flow.
 
 Each stage saves its outputs under the run date and later stages read them from there. Starting the job
-again on the same date reuses the stages that finished and redoes the rest.
+again on the same date reuses the stages that finished and redoes the rest. The first stage keeps its
+catchments in a store of their own, so that later runs can take them over.
 """
 
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from riverflow.jobs.run import Run, Stage
+from riverflow.jobs.run import Basis, Run, Stage, content_digest
 from riverflow.plans import usage
-from riverflow.plans.catchments import Catchments, upstream_consents
+from riverflow.plans.catchments import Catchments, Delineation, consented_points, upstream_consents
 from riverflow.plans.consents import usage_ledger
-from riverflow.plans.flow import FlowEstimation, models_to_report
+from riverflow.plans.flow import FlowEstimation, daily_flows, models_to_report
 from riverflow.plans.flow_reports import compare_runs
 from riverflow.plans.naturalisation import Naturalisation, naturalise, site_daily_rates, site_take_curves
-from riverflow.plans.sites import locate_sites
-from riverflow.runtime import materialise, together
+from riverflow.plans.sites import locate_sites, requested_sites
+from riverflow.runtime import materialise, spread, together
 from riverflow.sources.sheets import scan_sheets, sink_sheets, to_long, to_wide
 from riverflow.sources.snapshots import Snapshot
 
@@ -25,6 +27,26 @@ TAKES_TABLES = ("site_list", "sites", "consents", "reaches", "unit_catchments")
 METER_TABLES = ("restrictions", "dataset_types", "daily_values")
 FLOW_TABLES = ("site_list", "sites", "dataset_types", "series_summary", "daily_values")
 MEASURES = ("flow", "usage_rate", "natural_flow")
+SHEETS = {"flow_estimates": ("flow",), "natural_flow": MEASURES}
+
+# Parquet is read thousands of rows at a time, which for rows that each hold a whole series is too many.
+_VECTORS_PER_FILE = 512
+
+
+def save_delineation(out: Snapshot, catchments: Catchments) -> None:
+    """Save the layer ``catchments``, with each polygon once, and the table of which sites share its parts."""
+    polygons = catchments.polygons()
+    together(
+        polygons.sparkSession,
+        lambda: out.add_layer("catchments", polygons),
+        lambda: out.add_table("catchment_members", catchments.delineation().members),
+    )
+
+
+def read_delineation(saved: Snapshot) -> Delineation:
+    """The inverse of :func:`save_delineation`. Its ``pieces()`` are the polygons of each site in full."""
+    polygons = saved.layer("catchments").features.withColumnRenamed("geometry", "rings")
+    return Delineation(polygons, saved.table("catchment_members"))
 
 
 def _usage_tables(run: Run) -> tuple[str, ...]:
@@ -41,39 +63,60 @@ class NaturalisationJob:
         run.tables.check(*dict.fromkeys(needed_tables or _usage_tables(run) + FLOW_TABLES))
         self.run = run.with_filed_sites()
 
+    @cached_property
+    def catchments(self) -> Stage:
+        """The catchment of each site, for :func:`read_delineation`."""
+        tables, basis = self.run.tables, Basis(("site_list", "sites", "reaches", "unit_catchments"), ("snap_distance",))
+        if self.run.reuse_catchments:
+            sites = requested_sites(tables["site_list"], tables["sites"]).select("flow_site", "x", "y")
+            basis = Basis((), basis.settings, content_digest(sites, tables["reaches"], tables["unit_catchments"]))
+        write = partial(save_delineation, catchments=Catchments(tables, self.run.settings))
+        return self.run.stage("catchments", write, basis=basis)
+
     @cached_property
     def takes(self) -> Stage:
-        """The catchments, the abstraction points in them and their consents."""
-        return self.run.stage("upstream_takes", self.write_takes)
+        """The abstraction points in the catchments, and their consents."""
+        basis = Basis(("site_list", "sites", "consents"), ("period", "consent_statuses"))
+        return self.run.stage("upstream_takes", self.write_takes, self.catchments, basis=basis)
 
     @cached_property
     def usage(self) -> Stage:
         """The usage ratios, the completed usage and the monthly rates."""
-        return self.run.stage("usage_estimates", self.write_usage, self.takes)
+        basis = Basis(_usage_tables(self.run), ("period", "consent_statuses", "usage_from_meters", "plausibility"))
+        return self.run.stage("usage_estimates", self.write_usage, self.takes, basis=basis)
 
     @cached_property
     def flow(self) -> Stage:
         """The daily flows, the regression report and each site's status."""
-        return self.run.stage("flow_estimates", self.write_flow)
+        basis = Basis(FLOW_TABLES, ("period", "min_gaugings", "search_radius", "gap_limit", "calendar_axis"))
+        return self.run.stage("flow_estimates", self.write_flow, basis=basis)
 
     @cached_property
     def natural(self) -> Stage:
         """The daily take above each site and the natural flow."""
         earlier = together(self.run.spark, lambda: self.usage, lambda: self.flow)
-        return self.run.stage("natural_flow", self.write_natural, *earlier)
+        return self.run.stage("natural_flow", self.write_natural, *earlier, basis=Basis((), ("zero_fill_months",)))
+
+    @cached_property
+    def sheets(self) -> Stage:
+        """The wide :data:`SHEETS` of daily flow and natural flow, from the saved stages of those names."""
+        return self.run.stage("sheets", self.write_sheets, self.natural, basis=Basis((), ()))
 
     def write_takes(self, out: Snapshot) -> None:
         tables, settings = self.run.tables, self.run.settings
-        catchments = Catchments(tables, settings)
-        out.add_layer("upstream_waps", catchments.upstream_waps())
-        consents = upstream_consents(out.layer("upstream_waps").features, tables["consents"], settings)
-        located = locate_sites(tables["site_list"], tables["sites"]).dropna(subset="x")
+        delineation = read_delineation(self.catchments.snapshot)
+        listed = locate_sites(tables["site_list"], tables["sites"])
+
+        def write_consents() -> None:
+            out.add_layer("upstream_waps", delineation.upstream_waps(consented_points(tables, settings)))
+            consents = upstream_consents(out.layer("upstream_waps").features, tables["consents"], settings)
+            out.add_csv("upstream_takes", out.add_table("upstream_takes", consents))
+
         together(
             self.run.spark,
-            lambda: out.add_csv("upstream_takes", out.add_table("upstream_takes", consents)),
-            lambda: out.add_layer("flow_sites", located),
-            lambda: out.add_layer("catchments", catchments.pieces()),
-            lambda: out.add_csv("sites_without_catchment", catchments.undelineated()),
+            write_consents,
+            lambda: out.add_layer("flow_sites", listed.dropna(subset="x")),
+            lambda: out.add_csv("sites_without_catchment", delineation.undelineated(listed)),
         )
 
     @cached_property
@@ -94,10 +137,12 @@ class NaturalisationJob:
 
     def write_flow(self, out: Snapshot) -> None:
         estimation = FlowEstimation(self.run.tables, self.run.settings)
-        daily = estimation.daily()
+        vectors = out.add_table("flow_vectors", estimation.vectors(), maxRecordsPerFile=_VECTORS_PER_FILE)
+        daily = daily_flows(vectors, self.run.settings.period)
         together(
             self.run.spark,
-            lambda: out.add_csv("flow_estimates", out.add_table("flow_estimates", daily), rounded=["flow"]),
+            lambda: out.add_csv("flow_estimates", daily, rounded=["flow"]),
+            lambda: out.add_table("flow_estimates", daily),
             lambda: out.add_csv("flow_models", models_to_report(estimation.models())),
             lambda: out.add_csv("flow_site_status", estimation.site_status()),
         )
@@ -105,19 +150,39 @@ class NaturalisationJob:
     def write_natural(self, out: Snapshot) -> None:
         summed = site_take_curves(self.usage.rows(), self._upstream_waps, self.run.settings)
         curves = materialise(summed, "site-curves")
-        natural = naturalise(self.flow.rows().drop("estimated"), curves)
+        vectors = spread(self.flow.snapshot.table("flow_vectors"), "flow_site")
+        natural = naturalise(daily_flows(vectors, self.run.settings.period).drop("estimated"), curves)
         together(
             self.run.spark,
             lambda: out.add_csv("natural_flow", out.add_table("natural_flow", natural), rounded=MEASURES),
             lambda: out.add_csv("site_usage_rate", site_daily_rates(curves)),
         )
 
+    def write_sheets(self, out: Snapshot) -> None:
+        sites = self.flow.snapshot.table("flow_vectors").select("flow_site")
+
+        def write(stage: Stage) -> None:
+            out.add(stage.name, partial(sink_sheets, to_wide(stage.rows(), "flow_site", SHEETS[stage.name], sites)))
+
+        together(self.run.spark, partial(write, self.flow), partial(write, self.natural))
+
 
 def run_upstream_takes(run: Run) -> Stage:
     """Delineate the catchments and list the consented takes in them."""
     return NaturalisationJob(run, TAKES_TABLES).takes
 
 
+def summarise_takes(run: Run) -> DataFrame:
+    """Run the first stage, and give each saved catchment's size, points and takes, and whether it was ``reused``."""
+    job = NaturalisationJob(run, TAKES_TABLES)
+    sites = read_delineation(job.catchments.snapshot).sizes()
+    for name, rows in (("n_waps", job.takes.snapshot.layer("upstream_waps").features), ("n_takes", job.takes.rows())):
+        counts = rows.groupBy("flow_site").agg(F.count("*").alias(name))
+        sites = sites.join(counts, "flow_site", "left").fillna({name: 0})
+    stamps = sites.withColumns({"run_date": F.lit(run.run_date), "reused": F.lit(job.catchments.reused)})
+    return stamps.select("run_date", "flow_site", "reused", *sites.columns[1:])
+
+
 def run_usage_estimates(run: Run) -> Stage:
     """Estimate the monthly take rates in the zone groups that the catchments touch."""
     return NaturalisationJob(run, _usage_tables(run)).usage
@@ -129,8 +194,30 @@ def run_flow_estimates(run: Run) -> Stage:
 
 
 def run_natural_flow(run: Run) -> Stage:
-    """Run all four stages and return the last."""
-    return NaturalisationJob(run).natural
+    """Run all four stages and return the last. The sheets are published too if the run asks for them."""
+    job = NaturalisationJob(run)
+    stages = [job.natural, job.sheets] if run.sheets else [job.natural]
+    return stages[0]
+
+
+def describe_sheets(sheets: Stage) -> DataFrame:
+    """The number, dates and range of the filled cells in each column of the written sheets."""
+
+    def columns_of(sheet: str) -> DataFrame:
+        lines = scan_sheets(sheets.snapshot.folder.spark, sheets.snapshot.path(sheet))
+        days = to_long(lines, "flow_site", SHEETS[sheet])
+        cells = days.unpivot(["flow_site", "obs_date"], list(SHEETS[sheet]), "measure", "value").dropna(subset="value")
+        return cells.groupBy(F.lit(sheet).alias("sheet"), "flow_site", "measure").agg(
+            F.count("*").cast("int").alias("n_days"),
+            F.min("obs_date").alias("first_date"),
+            F.max("obs_date").alias("last_date"),
+            F.min("value").alias("min_value"),
+            F.avg("value").alias("mean_value"),
+            F.max("value").alias("max_value"),
+        )
+
+    daily, natural = map(columns_of, SHEETS)
+    return daily.union(natural)
 
 
 def export_sheets(run: Run, natural_flow: DataFrame, sites: DataFrame | None = None) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import functools
+import json
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field, fields, replace
 from datetime import date
 from typing import Any, NamedTuple
 
@@ -13,13 +15,36 @@ from pyspark.sql import functions as F
 
 from riverflow.settings import Settings
 from riverflow.sources.layers import Layer
+from riverflow.sources.schemas import SCHEMAS
 from riverflow.sources.snapshots import Snapshot, SnapshotStore
 from riverflow.sources.tables import Tables
-from riverflow.sources.text_files import scan_site_list
+from riverflow.sources.text_files import scan_csv
 
 _log = logging.getLogger(__name__)
 
 
+def content_digest(*tables: DataFrame) -> str:
+    """A short text that changes with the rows of the tables, but not with their order or with where they are kept."""
+    hashes = (
+        # A hash passes over nulls and the bounds of arrays; JSON keeps both.
+        table.select(F.xxhash64(F.lit(number), F.to_json(F.struct("*"))).cast("decimal(28)").alias("hash"))
+        for number, table in enumerate(tables)
+    )
+    n_rows, total = functools.reduce(DataFrame.union, hashes).agg(F.count("*"), F.sum("hash")).first()
+    return f"{n_rows}:{total}"
+
+
+class Basis(NamedTuple):
+    """What a stage is made from, besides earlier stages: input ``tables`` and ``settings`` by name, by default all.
+
+    ``content`` is a :func:`content_digest` of its input. A stage that has one can be reused on later run dates too.
+    """
+
+    tables: tuple[str, ...] = tuple(SCHEMAS)
+    settings: tuple[str, ...] = tuple(setting.name for setting in fields(Settings))
+    content: str | None = None
+
+
 class Stage(NamedTuple):
     """A finished stage. Its main table has the stage's own name."""
 
@@ -36,14 +61,18 @@ class Stage(NamedTuple):
 class Run:
     """The input tables, results folder, run date and settings of a job.
 
-    ``request`` identifies the list of sites once :meth:`with_filed_sites` has filed it.
+    Attributes:
+        reuse_catchments: Take the catchments of the latest earlier run that also had this on, unless the sites or
+            the network have changed.
+        sheets: Let the main job also publish wide sheets.
     """
 
     tables: Tables
     folder: str
     run_date: date = field(default_factory=date.today)
     settings: Settings = Settings()
-    request: str = ""
+    reuse_catchments: bool = False
+    sheets: bool = False
 
     def __post_init__(self) -> None:
         if type(self.run_date) is not date:
@@ -59,23 +88,36 @@ class Run:
         """The snapshots of the named stage, over all run dates."""
         return SnapshotStore(self.spark, f"{self.folder}/{name}")
 
-    def stage(self, name: str, write: Callable[[Snapshot], Any], *after: Stage) -> Stage:
+    def stage(self, name: str, write: Callable[[Snapshot], Any], *after: Stage, basis: Basis = Basis()) -> Stage:
         """Reuse the stage if it finished on this run date; otherwise let ``write`` produce its outputs.
 
-        A saved stage is reused only if its outputs are intact and it was made with the same settings, for
-        the same sites and from the very stages in ``after``.
+        A saved stage is reused only if its outputs are intact and it was made from tables of the same origin, with
+        the same settings, and from the very stages in ``after``.
         """
+        made_from = json.dumps(
+            {
+                "tables": {table: self.tables.origin(table) for table in basis.tables},
+                "settings": {setting: repr(getattr(self.settings, setting)) for setting in basis.settings},
+                "content": basis.content,
+                "stages": [stage.snapshot.attempt for stage in after],
+            }
+        )
+
+        def suits(saved: Snapshot | None) -> bool:
+            return saved is not None and saved.made_from == made_from and saved.is_intact()
+
         store = self.store(name)
-        made_from = " ".join([repr(self.settings), self.request, *(stage.snapshot.attempt for stage in after)])
-        saved = store.find(self.run_date)
-        reused = saved is not None and saved.made_from == made_from and saved.is_intact()
-        snapshot = saved if reused else store.write(self.run_date, write, made_from)
+        snapshot = store.find(self.run_date)
+        if basis.content and not suits(snapshot) and suits(earlier := store.latest_before(self.run_date)):
+            snapshot = store.carry_over(earlier, self.run_date)
+        if not (reused := suits(snapshot)):
+            snapshot = store.write(self.run_date, write, made_from)
         _log.info("%s %s: %s", name, "reused" if reused else "written", snapshot.folder.path)
         return Stage(name, snapshot, reused)
 
-    def table_stage(self, name: str, rows: Callable[[], DataFrame], *after: Stage) -> Stage:
+    def table_stage(self, name: str, rows: Callable[[], DataFrame], *after: Stage, basis: Basis = Basis()) -> Stage:
         """A stage that saves the one table that ``rows`` makes and exports it as CSV."""
-        return self.stage(name, lambda out: out.add_csv(name, out.add_table(name, rows())), *after)
+        return self.stage(name, lambda out: out.add_csv(name, out.add_table(name, rows())), *after, basis=basis)
 
     def save_table(self, name: str, df: DataFrame) -> DataFrame:
         """Publish a table under the run date, in place of any earlier one, and return the saved copy."""
@@ -95,7 +137,8 @@ class Run:
         The results then show what was asked for, and editing the list cannot disturb a run under way.
         """
         listed = self.tables["site_list"].select("site").dropna()
-        n_sites, digest = listed.agg(F.count("*"), F.sum(F.xxhash64("site").cast("decimal(28)"))).first()
-        run = replace(self, request=f"sites:{n_sites}:{digest}")
-        filed = run.stage("site_list", lambda out: out.add_csv("site_list", listed)).snapshot.csv_path("site_list")
-        return replace(run, tables=self.tables.replacing(site_list=scan_site_list(self.spark, filed)))
+        request = Basis(tables=("site_list",), settings=())
+        run = replace(self, tables=self.tables.replacing(content_digest(listed), site_list=listed))
+        saved = run.stage("site_list", lambda out: out.add_csv("site_list", listed), basis=request).snapshot
+        filed = scan_csv(self.spark, saved.csv_path("site_list"), SCHEMAS["site_list"])
+        return replace(self, tables=self.tables.replacing(run.tables.origin("site_list"), site_list=filed))

@@ -5,17 +5,22 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riverflow.jobs.run import Run, Stage
+from riverflow.jobs.run import Basis, Run, Stage
 from riverflow.plans import consents, usage, usage_model
 from riverflow.plans.sites import ZONE
 from riverflow.runtime import materialise, together
 from riverflow.sources.snapshots import Snapshot
 
+_METERS = Basis(
+    ("sites", "dataset_types", "daily_values", "consents", "restrictions"),
+    ("period", "consent_statuses", "plausibility"),
+)
+
 
 def run_usage_from_meters(run: Run) -> Stage:
     """Build the monthly ledger from consents, restrictions and meters, and estimate take rates from it."""
     tables, settings = run.tables, run.settings
-    tables.check("sites", "dataset_types", "daily_values", "consents", "restrictions")
+    tables.check(*_METERS.tables)
 
     def write(out: Snapshot) -> None:
         ledger = out.add_table("metered_usage", consents.metered_ledger(tables, settings))
@@ -28,7 +33,7 @@ def run_usage_from_meters(run: Run) -> Stage:
             lambda: out.add_csv("usage_ratios", ratios),
         )
 
-    return run.stage("usage_from_meters", write)
+    return run.stage("usage_from_meters", write, basis=_METERS)
 
 
 def backtest_ratio_model(run: Run, train_until: date) -> DataFrame:
@@ -48,3 +53,14 @@ def backtest_ratio_model(run: Run, train_until: date) -> DataFrame:
         out.add_csv("errors", usage_model.prediction_errors(predictions))
 
     return run.store("usage_ratio_model").write(run.run_date, write).table("predictions")
+
+
+def validate_usage_estimates(run: Run) -> DataFrame:
+    """Estimate every trusted volume from the other points alone. The estimates are published with their errors."""
+    run.tables.check("sites", "usage_monthly")
+    screened = usage.screen_usage(run.tables["usage_monthly"], run.tables["sites"], run.settings)
+
+    def write(out: Snapshot) -> None:
+        out.add_csv("errors", usage.estimate_errors(out.add_table("estimates", usage.estimate_from_others(screened))))
+
+    return run.store("usage_estimate_validation").write(run.run_date, write).table("estimates")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riverflow.functions.dates import mid_month, month_number, month_start
-from riverflow.operators.relational import with_columns_once
+from riverflow.operators.relational import POOL, pools_of, with_columns_once
 
 _SEGMENT = ("b0", "b1", "b2", "b3")
 _EARLY = ("early0", "early1", "early2", "early3")
@@ -107,21 +107,17 @@ def sum_curves(segments: DataFrame, members: DataFrame, key: str, total: str, co
     A key may count towards many totals, so the keys that count towards the same ones are summed first and
     only that *pool* is repeated.
     """
-    # A pool is named by a 128-bit digest of its set of totals, so that the set need not be gathered.
-    pool = ["pool_high", "pool_low"]
-    pooled = members.groupBy(key).agg(*(F.bit_xor(F.xxhash64(F.lit(half), total)).alias(half) for half in pool))
-    outlets = members.join(pooled, key).select(*pool, total).distinct()
-
-    pieces = _half_month_pieces(segments.join(pooled, key), pool)
+    pooled, outlets = pools_of(members, key, total)
+    pieces = _half_month_pieces(segments.join(pooled, key), POOL)
     is_late = F.col("is_late")
     by_half = (
         F.sum(F.when(chosen, F.col(control))).alias(name)
         for chosen, names in ((~is_late, _EARLY), (is_late, _LATE))
         for control, name in zip(_SEGMENT, names)
     )
-    pools = pieces.groupBy(*pool, "month").agg(*by_half, F.count_if(is_late).alias(count))
+    pools = pieces.groupBy(*POOL, "month").agg(*by_half, F.count_if(is_late).alias(count))
     sums = (F.sum(name).alias(name) for name in (*_EARLY, *_LATE, count))
-    return pools.join(outlets, pool).groupBy(total, "month").agg(*sums)
+    return pools.join(outlets, POOL).groupBy(total, "month").agg(*sums)
 
 
 def _halves(curves: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riverflow.functions.numeric import floor_nonpositive
+from riverflow.operators.relational import with_columns_once
 from riverflow.operators.timeseries import slot_of, unpack
 from riverflow.runtime import spread
 from riverflow.settings import Period
@@ -204,29 +205,32 @@ def _term_values() -> list[Column]:
     return [F.any_value(F.when(F.col("term") == term, F.col("x")), True).alias(f"x{term + 1}") for term in (0, 1)]
 
 
-def _predicted() -> Column:
+def _predicted(x1: Column, x2: Column) -> Column:
     """The model's value. Predictors at or below zero count as 0.001, and there is no bias correction."""
-    first, second = (F.get("slopes", term) * F.log(floor_nonpositive(f"x{term + 1}")) for term in (0, 1))
+    first, second = (F.get("slopes", term) * F.log(floor_nonpositive(x)) for term, x in enumerate((x1, x2)))
     return F.exp(F.col("intercept") + first + F.when(F.size("slopes") > 1, second).otherwise(0.0))
 
 
-def predict_from_vectors(models: DataFrame, vectors: DataFrame, period: Period) -> DataFrame:
-    """Repeat each model's row with its value ``y`` on every ``obs_date`` on which all its predictors have one.
+def predict_vectors(models: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Add to each model the vector ``y`` of its values, null where a predictor has none.
 
-    A row with null ``slopes`` passes its one predictor through unchanged. The result is partitioned by
-    ``target``, and no daily row is shuffled to get there.
+    A row with null ``slopes`` passes its one predictor through unchanged. The result is partitioned by ``target``.
     """
     gathered = spread(_terms(models).join(vectors, "predictor"), "target").groupBy(*models.columns).agg(*_term_values())
-    days = unpack(gathered.withColumn("x2", F.coalesce("x2", F.array())), period, "x1", "x2")
-    y = F.when(F.isnull("slopes"), F.col("x1")).otherwise(_predicted())
-    has_all = F.isnotnull("x2") | (F.size("predictors") == 1)
-    return days.where(has_all).select(*models.columns, "obs_date", y.alias("y"))
+    y = F.when(F.isnull("slopes"), F.col("x1")).otherwise(F.zip_with("x1", F.coalesce("x2", F.array()), _predicted))
+    return with_columns_once(gathered, {"y": y}).drop("x1", "x2")
+
+
+def predict_from_vectors(models: DataFrame, vectors: DataFrame, period: Period) -> DataFrame:
+    """The long form of :func:`predict_vectors`. No daily row is shuffled to get there."""
+    return unpack(predict_vectors(models, vectors), period, "y")
 
 
 def predict(models: DataFrame, series: DataFrame) -> DataFrame:
     """``target``, ``obs_date`` and ``y`` for the days on which all predictors have an ``x`` in long form."""
     days = _terms(models).join(series, "predictor").groupBy("target", "obs_date", "slopes", "intercept")
-    return days.agg(*_term_values()).select("target", "obs_date", _predicted().alias("y")).where(F.isnotnull("y"))
+    y = _predicted(F.col("x1"), F.col("x2"))
+    return days.agg(*_term_values()).select("target", "obs_date", y.alias("y")).where(F.isnotnull("y"))
 
 
 def fitted_days(models: DataFrame, aligned: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riverflow.runtime import fits_broadcast, task_count
 
+POOL = ["pool_high", "pool_low"]
 MAX_LISTED_KEYS = 200
 MAX_SALTED_KEYS = 1_000
 # Hot keys are looked for in this share of the rows. What is found shapes the plan, never the result.
@@ -55,6 +56,16 @@ def mark_known(df: DataFrame, column: str, keys: DataFrame, flag: str) -> DataFr
     return salted_join(df, known, [column], "left").select(*df.columns, F.isnotnull(flag).alias(flag))
 
 
+def pools_of(members: DataFrame, key: str, total: str) -> tuple[DataFrame, DataFrame]:
+    """Pool the keys that the distinct pairs in ``members`` assign to the same totals.
+
+    Returns each key's ``POOL``, and each pool's totals. A pool is named by a 128-bit digest of its set of totals, so
+    that the set need not be gathered.
+    """
+    pooled = members.groupBy(key).agg(*(F.bit_xor(F.xxhash64(F.lit(half), total)).alias(half) for half in POOL))
+    return pooled, members.join(pooled, key).select(*POOL, total).distinct()
+
+
 def with_columns_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Like ``withColumns``, for long formulas that later steps use several times.
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riverflow.functions.numeric import is_finite, lerp
+from riverflow.operators.relational import with_columns_once
 from riverflow.settings import Period
 
 _DAYS_PER_BLOCK = 16
@@ -74,14 +75,21 @@ def with_gaps(vectors: DataFrame, value: str) -> DataFrame:
         return F.filter("missing", lambda slot, i: ~F.get("missing", i + step).eqNullSafe(slot + step))
 
     gaps = F.arrays_zip(run_ends(-1).alias("first"), run_ends(1).alias("last"))
-    return vectors.withColumn("missing", missing).select(*vectors.columns, gaps.alias("gaps"))
+    return with_columns_once(vectors.withColumn("missing", missing), {"gaps": gaps}).drop("missing")
 
 
-def slots_missing_everywhere(vectors: DataFrame, value: str, period: Period) -> list[int]:
-    """The slots at which no vector has a value. The period's length bounds what is collected."""
-    days = vectors.select(F.posexplode(value).alias("slot", value)).where(F.isnotnull(value))
-    (seen,) = days.select("slot").distinct().toArrow().columns
-    return sorted(set(range(period.n_days)).difference(seen.to_pylist()))
+def calendars(readings: DataFrame, keys: Sequence[str], value: str, period: Period) -> DataFrame:
+    """The days of the period on which each key has a finite reading, as the ``bits`` of each ``word`` of 64 slots."""
+    slot = slot_of("obs_date", period)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), slot)
+    usable = readings.where(period.contains("obs_date") & is_finite(value))
+    return usable.groupBy(*keys, F.shiftright(slot, 6).alias("word")).agg(F.bit_or(bit).alias("bits"))
+
+
+def slots_missing_everywhere(days: DataFrame, period: Period) -> list[int]:
+    """The slots that none of the :func:`calendars` has. The period's length bounds what is collected."""
+    seen = dict(days.groupBy("word").agg(F.bit_or("bits")).collect())
+    return [slot for slot in range(period.n_days) if not seen.get(slot // 64, 0) >> slot % 64 & 1]
 
 
 def _with_gap_days(vectors: DataFrame, skipped: Sequence[int]) -> DataFrame:

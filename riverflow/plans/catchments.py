@@ -1,12 +1,16 @@
 """The catchment above each requested flow site, and the abstraction points and consents inside it."""
 
+import math
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riverflow.functions import geometry
+from riverflow.functions.numeric import finite
 from riverflow.operators import dissolve, network
+from riverflow.operators.relational import salted_join
 from riverflow.operators.spatial import make_points, points_in_polygons, snap_to_lines
 from riverflow.plans.consents import CONSENT_COLUMNS, select_consents
 from riverflow.plans.rivers import reach_links, tile_columns
@@ -21,6 +25,61 @@ def fan_out(wap_rows: DataFrame, upstream_waps: DataFrame) -> DataFrame:
     return wap_rows.join(upstream_waps.select("wap", "flow_site"), "wap")
 
 
+def consented_points(tables: Tables, settings: Settings = Settings()) -> DataFrame:
+    """The ``wap``, zone and position of each abstraction point that has a consent with an accepted status."""
+    accepted = tables["consents"].where(F.col("consent_status").isin(*settings.consent_statuses))
+    consented = accepted.select("wap").distinct()
+    waps = tables["sites"].withColumnRenamed("site_id", "wap").join(consented, "wap", "left_semi")
+    return make_points(waps, "wap", *ZONE)
+
+
+class Delineation(NamedTuple):
+    """Nested catchments, with each polygon held only once.
+
+    Attributes:
+        polygons: The ``reach_id``, ``piece`` and ``rings`` of the land that drains to each ``gauged`` reach before
+            any other. A reach without a polygon has one row with nulls.
+        members: Each ``flow_site`` with every ``gauged`` reach at or above it.
+    """
+
+    polygons: DataFrame
+    members: DataFrame
+
+    def pass_down(self, per_subcatchment: DataFrame) -> DataFrame:
+        """Repeat the rows of each ``gauged`` reach for every ``flow_site`` at or below it."""
+        return salted_join(per_subcatchment, self.members, ["gauged"]).drop("gauged")
+
+    def pieces(self) -> DataFrame:
+        """The unit-catchment polygons that make up each site's catchment."""
+        return self.pass_down(self.polygons.dropna(subset="piece")).select("flow_site", "reach_id", "piece", "rings")
+
+    def sizes(self) -> DataFrame:
+        """Each site's ``n_reaches`` and ``area_m2``."""
+        own = self.polygons.groupBy("gauged").agg(
+            F.count_distinct("reach_id").alias("n_reaches"), F.sum(geometry.polygon_area("rings")).alias("area_m2")
+        )
+        return self.pass_down(own).groupBy("flow_site").agg(*(F.sum(n).alias(n) for n in ("n_reaches", "area_m2")))
+
+    def upstream_waps(self, points: DataFrame) -> DataFrame:
+        """Those of the :func:`consented_points` that lie in each site's catchment, each once."""
+        return self.waps_above(points_in_polygons(points, self.polygons.select("gauged", "rings")))
+
+    def waps_above(self, located: DataFrame) -> DataFrame:
+        """The same, for points that already have the ``gauged`` reach of each polygon that holds them."""
+        return self.pass_down(located).select("flow_site", "wap", "x", "y", *ZONE).distinct()
+
+    def undelineated(self, listed: DataFrame) -> DataFrame:
+        """The sites of :func:`locate_sites` that get no catchment, each with the ``reason``."""
+        land = self.pass_down(self.polygons.groupBy("gauged").agg(F.count("piece").alias("n_pieces")))
+        reason = (
+            F.when(F.col("site_status") != "ok", F.col("site_status"))
+            .when(F.isnull("n_pieces"), "no_reach")
+            .when(F.col("n_pieces") == 0, "no_polygon")
+        )
+        counted = listed.join(land.groupBy("flow_site").agg(F.sum("n_pieces").alias("n_pieces")), "flow_site", "left")
+        return counted.select("flow_site", reason.alias("reason")).dropna()
+
+
 class Catchments:
     """Delineation for one list of sites. Steps that several results share are computed once.
 
@@ -58,104 +117,93 @@ class Catchments:
         return paths.select(F.col("node").alias("reach_id"), F.col("end").alias("gauged"), "hops")
 
     @cached_property
-    def _gauged_pairs(self) -> DataFrame:
-        """Each ``gauged`` reach with every gauged ``reach_id`` at or below it, and the ``hops_below`` to that."""
-        gauged = self._snapped.groupBy("reach_id").agg(F.min("x").alias("x"), F.min("y").alias("y"))
+    def _gauged_links(self) -> DataFrame:
+        """The network of gauged reaches, each with the ``hops`` to the next, its ``n_sites`` and ``first_site``."""
+        gauged = self._snapped.groupBy("reach_id").agg(
+            F.count("*").alias("n_sites"), F.min("flow_site").alias("first_site"), *(F.min(n).alias(n) for n in "xy")
+        )
         onward = self._subcatchments.toDF("downstream_id", "target", "hops")
         links = (
             gauged.join(self.tables["reaches"].select("reach_id", "downstream_id"), "reach_id")
             .join(onward, "downstream_id", "left")
             .withColumns({"hops": F.coalesce(F.col("hops") + 1, F.lit(0)), **tile_columns(F.col("x"), F.col("y"))})
-            .select(F.col("reach_id").alias("node"), "target", "hops", *network.TILE)
+            .select(F.col("reach_id").alias("node"), "target", "hops", *network.TILE, "n_sites", "first_site")
         )
-        pairs = network.downstream_nodes(network.end_paths(links, F.when(F.isnull("target"), "lowest site")))
-        return pairs.toDF("gauged", "reach_id", "hops_below")
+        return network.end_paths(links, F.when(F.isnull("target"), "lowest site"))
 
-    def _pass_down(self, per_subcatchment: DataFrame) -> DataFrame:
-        """Repeat each sub-catchment's rows for every ``flow_site`` at or below it."""
-        sites = self._gauged_pairs.join(self._snapped.select("reach_id", "flow_site"), "reach_id").drop("reach_id")
-        return per_subcatchment.join(sites, "gauged").drop("gauged")
+    @cached_property
+    def _members(self) -> DataFrame:
+        """Each ``flow_site`` with every ``gauged`` reach at or above it, and the ``hops_below`` from that."""
+        pairs = network.downstream_nodes(self._gauged_links).toDF("gauged", "reach_id", "hops_below")
+        return materialise(pairs.join(self._snapped, "reach_id").select("flow_site", "gauged", "hops_below"), "members")
+
+    @cached_property
+    def _unit_pieces(self) -> DataFrame:
+        return self.tables["unit_catchments"].where(geometry.has_parts("rings"))
+
+    def polygons(self) -> DataFrame:
+        """The :attr:`Delineation.polygons`."""
+        return self._subcatchments.drop("hops").join(self._unit_pieces, "reach_id", "left")
+
+    def delineation(self) -> Delineation:
+        """The catchments of all the sites."""
+        return Delineation(self.polygons(), self._members.drop("hops_below"))
 
     def upstream_reaches(self) -> DataFrame:
         """Every reach that drains to each site, with the fewest ``hops`` that it takes."""
         hops = (F.col("hops") + F.col("hops_below")).cast("int")
-        return self._pass_down(self._subcatchments).select("flow_site", "reach_id", hops.alias("hops"))
+        reaches = salted_join(self._subcatchments, self._members, ["gauged"])
+        return reaches.select("flow_site", "reach_id", hops.alias("hops"))
 
     def nesting(self) -> DataFrame:
         """Each site's ``reach_id``, the ``next_site`` downstream with the ``hops`` to it, and ``n_sites_above``."""
-        on_reach = self._snapped.groupBy("reach_id").agg(F.min("flow_site").alias("first"), F.count("*").alias("n"))
-        apart = self._gauged_pairs.where(F.col("gauged") != F.col("reach_id"))
-        below = (
-            apart.join(on_reach, "reach_id")
-            .groupBy(F.col("gauged").alias("reach_id"))
-            .agg(F.min_by("first", "hops_below").alias("next_site"), F.min("hops_below").cast("int").alias("hops"))
-        )
-        above = apart.join(on_reach.withColumnRenamed("reach_id", "gauged"), "gauged")
-        counts = above.groupBy("reach_id").agg(F.sum("n").alias("n_sites_above"))
-        sites = self._snapped.join(below, "reach_id", "left").join(counts, "reach_id", "left")
-        return sites.select("flow_site", "reach_id", "next_site", "hops", "n_sites_above").fillna({"n_sites_above": 0})
-
-    @cached_property
-    def _unit_pieces(self) -> DataFrame:
-        return self.tables["unit_catchments"].where(geometry.has_parts("rings"))
-
-    def pieces(self) -> DataFrame:
-        """The unit-catchment polygons that make up each site's catchment."""
-        within = spread(self._unit_pieces, "reach_id").join(self._subcatchments, "reach_id")
-        return self._pass_down(within).select("flow_site", "reach_id", "piece", "rings")
+        links = materialise(self._gauged_links, "gauged-links")
+        onward = links.where(F.col("target") != F.col("node")).select("node", "target", F.col("hops").cast("int"))
+        below = salted_join(onward, links.select("node", "first_site").toDF("target", "next_site"), ["target"])
+        totals = network.accumulate(links, ["n_sites"]).toDF("node", "total")
+        totals = totals.join(links.select("node", "n_sites"), "node")
+        reaches = totals.join(below, "node", "left").withColumnRenamed("node", "reach_id")
+        n_above = (F.col("total") - F.col("n_sites")).alias("n_sites_above")
+        return self._snapped.join(reaches, "reach_id").select("flow_site", "reach_id", "next_site", "hops", n_above)
 
     def extents(self) -> DataFrame:
         """The number of reaches and polygon pieces, the area and the bounds of each site's catchment."""
-        measured = self._unit_pieces.withColumns(
-            {"area_m2": geometry.polygon_area("rings"), **geometry.bounds(F.flatten("rings"))}
-        ).drop("rings")
-        totals = [
-            F.sum("area_m2").alias("area_m2"),
-            *((F.min if name.startswith("min") else F.max)(name).alias(name) for name in geometry.BOUNDS),
-        ]
-        per_subcatchment = (
-            self._subcatchments.join(measured, "reach_id", "left")
-            .groupBy("gauged")
-            .agg(F.count_distinct("reach_id").alias("n_reaches"), F.count("piece").alias("n_pieces"), *totals)
+        # With the lower bounds negated, all four are maxima.
+        signs = {name: -1 if name.startswith("min") else 1 for name in geometry.BOUNDS}
+        bounds = geometry.bounds(F.flatten("rings"))
+        own = self.polygons().groupBy(F.col("gauged").alias("node")).agg(
+            F.count_distinct("reach_id").alias("n_reaches"),
+            F.count("piece").alias("n_pieces"),
+            F.sum(geometry.polygon_area("rings")).alias("area_m2"),
+            *(F.coalesce(F.max(sign * bounds[name]), F.lit(-math.inf)).alias(name) for name, sign in signs.items()),
         )
-        counts = (F.sum(name).alias(name) for name in ("n_reaches", "n_pieces"))
-        return self._pass_down(per_subcatchment).groupBy("flow_site").agg(*counts, *totals).fillna({"area_m2": 0.0})
+        sums = ("n_reaches", "n_pieces", "area_m2")
+        totals = network.accumulate(self._gauged_links.join(own, "node"), sums, greatest=geometry.BOUNDS)
+        sites = self._snapped.join(totals.withColumnRenamed("node", "reach_id"), "reach_id")
+        return sites.select("flow_site", *sums, *((sign * finite(name)).alias(name) for name, sign in signs.items()))
 
     def outlines(self) -> DataFrame:
         """Each site's unit catchments merged into as few polygons as possible: ``piece`` and ``rings``."""
-        edges = dissolve.boundary_edges(self._unit_pieces.join(self._subcatchments, "reach_id"), "gauged")
-        outermost = dissolve.cancel_shared_edges(self._pass_down(spread(edges, *edges.columns)), "flow_site")
+        edges = dissolve.boundary_edges(self.polygons(), "gauged")
+        by_site = self.delineation().pass_down(spread(edges, *edges.columns))
+        outermost = dissolve.cancel_shared_edges(by_site, "flow_site")
         return dissolve.assemble_polygons(outermost, "flow_site")
 
     def undelineated(self) -> DataFrame:
         """The listed sites that get no catchment, each with the ``reason``."""
-        with_land = self._subcatchments.join(self._unit_pieces, "reach_id", "left_semi").select("gauged").distinct()
-        reason = (
-            F.when(F.col("site_status") != "ok", F.col("site_status"))
-            .when(F.isnull("reach_id"), "no_reach")
-            .otherwise("no_polygon")
-        )
-        return (
-            locate_sites(self.tables["site_list"], self.tables["sites"])
-            .join(self._pass_down(with_land), "flow_site", "left_anti")
-            .join(self._snapped.select("flow_site", "reach_id"), "flow_site", "left")
-            .select("flow_site", reason.alias("reason"))
-        )
+        return self.delineation().undelineated(locate_sites(self.tables["site_list"], self.tables["sites"]))
 
     def wap_units(self) -> DataFrame:
         """Each consented abstraction point with the ``reach_id`` of every unit-catchment piece that holds it."""
-        accepted = self.tables["consents"].where(F.col("consent_status").isin(*self.settings.consent_statuses))
-        consented = accepted.select("wap").distinct()
-        waps = self.tables["sites"].withColumnRenamed("site_id", "wap").join(consented, "wap", "left_semi")
-        return points_in_polygons(make_points(waps, "wap", *ZONE), self._unit_pieces.select("reach_id", "rings"))
+        polygons = self._unit_pieces.select("reach_id", "rings")
+        return points_in_polygons(consented_points(self.tables, self.settings), polygons)
 
     def upstream_waps(self) -> DataFrame:
         """The abstraction points in each site's catchment, each once, with their positions and zones."""
-        units, _ = together(
-            self.tables.spark, lambda: materialise(self.wap_units(), "wap-units"), lambda: self._gauged_pairs
+        units, delineation = together(
+            self.tables.spark, lambda: materialise(self.wap_units(), "wap-units"), self.delineation
         )
-        located = self._pass_down(units.join(self._subcatchments, "reach_id"))
-        return located.select("flow_site", "wap", "x", "y", *ZONE).distinct()
+        return delineation.waps_above(units.join(self._subcatchments, "reach_id"))
 
 
 def upstream_consents(upstream_waps: DataFrame, consents: DataFrame, settings: Settings = Settings()) -> DataFrame:

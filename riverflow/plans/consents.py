@@ -1,17 +1,21 @@
 """From consents, restrictions and meters to monthly allocation and usage per abstraction point and use."""
 
-from pyspark.sql import DataFrame, Window
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riverflow.functions import dates
 from riverflow.functions.numeric import finite, or_zero
-from riverflow.operators.timeseries import consecutive_runs
+from riverflow.operators.relational import POOL, pools_of
+from riverflow.operators.timeseries import consecutive_runs, slot_of
 from riverflow.plans.datasets import daily_means, meter_readings
 from riverflow.runtime import materialise, spread
 from riverflow.settings import Settings
 from riverflow.sources.tables import Tables
 
 CONSENT_COLUMNS = ("consent_id", "wap", "consent_status", "water_use", "from_date", "to_date", "annual_volume")
+RATES = ("consented_rate", "allowed_rate")
 LEDGER_KEY = ("wap", "water_use", "month_end")
 
 
@@ -55,11 +59,8 @@ def restricted_days(restrictions: DataFrame) -> DataFrame:
     return cuts.groupBy("consent_id", "restr_date").agg(F.min(fraction).alias("fraction"))
 
 
-def restrict_allocation(consents: DataFrame, restrictions: DataFrame, settings: Settings = Settings()) -> DataFrame:
-    """Monthly ``allocation`` and ``restr_allo``, the part of it that restrictions leave.
-
-    Consents are never expanded to days: a month's cuts, 31 at most, travel as one array.
-    """
+def _restricted_months(consents: DataFrame, restrictions: DataFrame, settings: Settings) -> DataFrame:
+    """Each consent row's months with the ``cuts`` on its days in force, 31 at most, as one array or null."""
     cuts = (
         restricted_days(restrictions.where(settings.period.whole_months().contains("restr_date")))
         .groupBy("consent_id", F.last_day("restr_date").alias("month_end"))
@@ -67,11 +68,16 @@ def restrict_allocation(consents: DataFrame, restrictions: DataFrame, settings:
     )
     in_force = F.filter("cuts", lambda cut: cut["restr_date"].between(F.col("first"), F.col("last")))
     months = _consent_months(consents, settings).join(cuts, ["consent_id", "month_end"], "left")
+    return months.withColumn("cuts", in_force)
+
+
+def restrict_allocation(consents: DataFrame, restrictions: DataFrame, settings: Settings = Settings()) -> DataFrame:
+    """Monthly ``allocation`` and ``restr_allo``, the part of it that restrictions leave, without expanding to days."""
     n_days = dates.days_spanned("first", "last")
     uncut_days = (n_days - F.size("cuts")).cast("double")
     allowed_days = F.aggregate("cuts", uncut_days, lambda total, cut: total + cut["fraction"])
     return (
-        months.withColumn("cuts", in_force)
+        _restricted_months(consents, restrictions, settings)
         .select(
             *LEDGER_KEY,
             (F.col("per_day") * n_days).alias("allocation"),
@@ -82,6 +88,41 @@ def restrict_allocation(consents: DataFrame, restrictions: DataFrame, settings:
     )
 
 
+def permitted_rates(
+    consents: DataFrame, restrictions: DataFrame, upstream_waps: DataFrame, settings: Settings = Settings()
+) -> DataFrame:
+    """For each site with consents above it, the vectors ``consented_rate`` and, after restrictions, ``allowed_rate``.
+
+    Volumes are summed as spans of days, mostly whole months, and become daily only in their site's own task.
+    """
+
+    def span(first: Column | date, last: Column | date, consented: Column | float, allowed: Column | float) -> Column:
+        values = (F.lit(value) for value in (first, last, consented, allowed))
+        return F.struct(*(value.alias(name) for value, name in zip(values, ("first", "last", *RATES))))
+
+    def allowed_on(day: Column) -> Column:
+        return span(day, day, 0.0, per_day * F.coalesce(F.map_from_entries("cuts")[day], F.lit(1.0)))
+
+    first, last, per_day, period = F.col("first"), F.col("last"), F.col("per_day"), settings.period
+    day_by_day = F.array_append(F.transform(F.sequence(first, last), allowed_on), span(first, last, per_day, 0.0))
+    parts = F.when(F.array_size("cuts") > 0, day_by_day).otherwise(F.array(span(first, last, per_day, per_day)))
+    pooled, outlets = pools_of(upstream_waps, "wap", "flow_site")
+    spans = _restricted_months(consents, restrictions, settings).join(pooled, "wap").select(*POOL, F.inline(parts))
+
+    sums = [F.sum(name).alias(name) for name in RATES]
+    pools = spans.groupBy(*POOL, "first", "last").agg(*sums)
+    by_site = pools.join(outlets, POOL).groupBy("flow_site", "first", "last").agg(*sums)
+    # An empty span over the whole period gives the vectors a slot for every day.
+    blank = span(period.start, period.end, 0.0, 0.0)
+    blanks = outlets.select("flow_site").distinct().select("*", F.inline(F.array(blank)))
+    slots = F.explode(F.sequence(slot_of("first", period), slot_of("last", period)))
+    days = spread(by_site.unionByName(blanks), "flow_site").withColumn("slot", slots)
+    days = days.where(F.col("slot").between(0, period.n_days - 1)).groupBy("flow_site", "slot").agg(*sums)
+    rates = ((F.col(name) / dates.SECONDS_PER_DAY).alias(name) for name in RATES)
+    in_order = F.sort_array(F.collect_list(F.struct("slot", *rates)))
+    return days.groupBy("flow_site").agg(*(in_order[name].alias(name) for name in RATES))
+
+
 def monthly_volumes(daily_volumes: DataFrame) -> DataFrame:
     """Each point's ``n_days`` with a ``volume`` in a month, and their sum, ``metered_volume``."""
     months = daily_volumes.groupBy("wap", F.last_day("obs_date").alias("month_end"))

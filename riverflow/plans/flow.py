@@ -9,12 +9,12 @@ from riverflow.functions.text import join_terms, split_terms
 from riverflow.operators import regression
 from riverflow.operators.relational import mark_known
 from riverflow.operators.spatial import make_points, within_distance
-from riverflow.operators.timeseries import date_of, slot_of
+from riverflow.operators.timeseries import date_of, slot_of, unpack
 from riverflow.plans.datasets import GAUGED_FLOW, daily_means, of_datasets
 from riverflow.plans.recorders import Recorders
 from riverflow.plans.sites import locate_sites, requested_sites
 from riverflow.runtime import checkpoint, materialise, together
-from riverflow.settings import FLOW_TOLERANCE, Settings
+from riverflow.settings import FLOW_TOLERANCE, Period, Settings
 from riverflow.sources.tables import Tables
 
 REPORT_SCHEMA = (
@@ -33,8 +33,13 @@ def _neighbours(sites: DataFrame, targets: DataFrame, predictors: DataFrame, rad
     return within_distance(*located, radius)
 
 
-def _predictors(recorders: Recorders) -> DataFrame:
-    return recorders.complete.select("site_id", "flow").toDF("predictor", "x")
+def _predictors(complete: DataFrame) -> DataFrame:
+    return complete.select("site_id", "flow").toDF("predictor", "x")
+
+
+def daily_flows(vectors: DataFrame, period: Period) -> DataFrame:
+    """The long form of :meth:`FlowEstimation.vectors`, partitioned as they are."""
+    return unpack(vectors, period, "flow").select("flow_site", "obs_date", "flow", "estimated")
 
 
 class FlowEstimation:
@@ -51,7 +56,7 @@ class FlowEstimation:
 
     @cached_property
     def _requested(self) -> DataFrame:
-        return requested_sites(self.tables["site_list"], self.tables["sites"]).select("flow_site")
+        return materialise(requested_sites(self.tables["site_list"], self.tables["sites"]).select("flow_site"), "sites")
 
     def nearby_recorders(self) -> DataFrame:
         """The recorders within the search radius of each requested site that has none of its own."""
@@ -60,22 +65,31 @@ class FlowEstimation:
         pairs = _neighbours(self.tables["sites"], unrecorded, recorders, self.settings.search_radius)
         return pairs.withColumnsRenamed(_SITE_NAMES)
 
+    @cached_property
     def _gaugings(self) -> DataFrame:
         gaugings = of_datasets(self.tables["daily_values"], self.tables["dataset_types"], GAUGED_FLOW)
         means = daily_means(gaugings.withColumnRenamed("site_id", "target"), ["target"], "y")
         requested = means.join(self._requested.toDF("target"), "target", "left_semi")
-        return regression.pack_samples(requested, self.settings.period)
+        return materialise(regression.pack_samples(requested, self.settings.period), "gaugings")
+
+    def _needed_series(self) -> DataFrame:
+        sites = self._requested.union(self._candidates.select("predictor")).toDF("site_id").distinct()
+        return materialise(self.recorders.catalogue.join(sites, "site_id", "left_semi"), "needed-series")
+
+    @cached_property
+    def complete_recorders(self) -> DataFrame:
+        """The vectors of the complete recorders that are requested, or near a requested site. No others are built."""
+        # Both branches below use the catalogue, which is thus made only once.
+        spark = self.recorders.catalogue.sparkSession
+        needed, _ = together(spark, self._needed_series, lambda: self.recorders.skipped_slots)
+        return self.recorders.complete_among(needed)
 
     @cached_property
     def _aligned(self) -> DataFrame:
         """Each site's gaugings beside the flows of each nearby complete recorder on those days."""
-        vectors, gaugings, candidates = together(
-            self.tables.spark,
-            lambda: _predictors(self.recorders),
-            lambda: materialise(self._gaugings(), "gaugings"),
-            lambda: self._candidates,
-        )
-        return checkpoint(regression.align_series(gaugings, vectors, candidates))
+        spark = self._requested.sparkSession
+        complete, gaugings = together(spark, lambda: self.complete_recorders, lambda: self._gaugings)
+        return checkpoint(regression.align_series(gaugings, _predictors(complete), self._candidates))
 
     @cached_property
     def _candidates(self) -> DataFrame:
@@ -106,19 +120,21 @@ class FlowEstimation:
         """The leave-one-out error and skill of each site's model."""
         return regression.leave_one_out(self._models, self._aligned).withColumnsRenamed(_SITE_NAMES)
 
-    def daily(self) -> DataFrame:
-        """``flow`` on every day at each recorded or modelled site, partitioned by ``flow_site``."""
+    def vectors(self) -> DataFrame:
+        """The vector ``flow`` of each recorded or modelled ``flow_site``, and whether it is ``estimated``."""
         modelled = self._models.select("target", "predictors", "slopes", "intercept")
         recorded = self._requested.select(F.col("flow_site").alias("target"), F.array("flow_site").alias("predictors"))
         sources = modelled.unionByName(recorded, allowMissingColumns=True)
-        days = regression.predict_from_vectors(sources, _predictors(self.recorders), self.settings.period)
-        return days.select("target", "obs_date", "y", F.isnotnull("slopes")).toDF(
-            "flow_site", "obs_date", "flow", "estimated"
-        )
+        predicted = regression.predict_vectors(sources, _predictors(self.complete_recorders))
+        return predicted.select("target", "y", F.isnotnull("slopes")).toDF("flow_site", "flow", "estimated")
+
+    def daily(self) -> DataFrame:
+        """``flow`` on every day at each recorded or modelled site, partitioned by ``flow_site``."""
+        return daily_flows(self.vectors(), self.settings.period)
 
     def sites_with_flow(self) -> DataFrame:
         """The ``flow_site`` of each site in :meth:`daily`, without computing any flow."""
-        recorded = self._requested.join(self.recorders.complete, F.col("flow_site") == F.col("site_id"), "left_semi")
+        recorded = self._requested.join(self.complete_recorders, F.col("flow_site") == F.col("site_id"), "left_semi")
         return recorded.union(self._models.select("target"))
 
     def extrapolation(self) -> DataFrame:
@@ -126,7 +142,7 @@ class FlowEstimation:
         used = regression.fitted_days(self._models, self._aligned).groupBy("target")
         ranges = used.agg(F.min("y").alias("lowest_gauging"), F.max("y").alias("highest_gauging"))
         models = self._models.select("target", "predictors", "slopes", "intercept").join(ranges, "target")
-        days = regression.predict_from_vectors(models, _predictors(self.recorders), self.settings.period)
+        days = regression.predict_from_vectors(models, _predictors(self.complete_recorders), self.settings.period)
         return days.groupBy(F.col("target").alias("flow_site"), "lowest_gauging", "highest_gauging").agg(
             F.count("*").alias("n_days"),
             F.count_if(F.col("y") < F.col("lowest_gauging") - FLOW_TOLERANCE).alias("days_below"),
@@ -136,7 +152,7 @@ class FlowEstimation:
     def site_status(self) -> DataFrame:
         """Where each listed site's flow comes from, or why it has none, with the evidence at hand."""
         n_gaugings = regression.paired_days(self._aligned).groupBy("target").agg(F.count_distinct("slot"))
-        complete = self.recorders.complete.select("site_id")
+        complete = self.complete_recorders.select("site_id")
         n_recorders = self._candidates.join(complete.toDF("predictor"), "predictor").groupBy("target").count()
         sites = (
             locate_sites(self.tables["site_list"], self.tables["sites"])
@@ -177,8 +193,9 @@ def extend_flows(models: DataFrame, recorders: Recorders) -> DataFrame:
 
 def infill_recorders(recorders: Recorders) -> DataFrame:
     """Complete the recorders dropped for long gaps from the nearby complete one, the ``donor``, that fits best."""
-    settings, donors = recorders.settings, _predictors(recorders)
-    dropped = checkpoint(recorders.observed.join(recorders.complete.select("site_id"), "site_id", "left_anti"))
+    settings, donors = recorders.settings, _predictors(recorders.complete)
+    incomplete = recorders.catalogue.join(recorders.complete.select("site_id"), "site_id", "left_anti")
+    dropped = checkpoint(recorders.observed(materialise(incomplete, "incomplete")))
     own = dropped.select(F.col("site_id").alias("target"), F.col("reading").alias("own"))
     samples = own.select(
         "target",

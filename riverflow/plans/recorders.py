@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riverflow.functions.numeric import round_output
 from riverflow.operators.timeseries import (
+    calendars,
     complete_series,
     consecutive_runs,
     date_of,
@@ -19,7 +20,7 @@ from riverflow.operators.timeseries import (
 )
 from riverflow.plans.archive import SERIES
 from riverflow.plans.datasets import RECORDED_FLOW, daily_means, of_datasets
-from riverflow.runtime import checkpoint, spread
+from riverflow.runtime import checkpoint, materialise, spread
 from riverflow.settings import Settings
 from riverflow.sources.tables import Tables
 
@@ -42,7 +43,7 @@ class Recorders:
         )
         place = F.row_number().over(Window.partitionBy("site_id").orderBy(F.desc("to_date"), "dataset_id"))
         chosen = covering.withColumn("place", place).where(F.col("place") == 1)
-        return chosen.select("site_id", "dataset_id", "from_date", "to_date")
+        return materialise(chosen.select("site_id", "dataset_id", "from_date", "to_date"), "recorders")
 
     def in_catalogue(self, rows: DataFrame) -> DataFrame:
         """The rows of the chosen series, without their ``dataset_id``.
@@ -60,25 +61,31 @@ class Recorders:
         """Each recorder's mean ``flow``, unfilled, on the days that meet a condition on ``obs_date``."""
         return self.in_catalogue(daily_means(self._readings.where(days), SERIES, "flow"))
 
-    def _vectors(self) -> DataFrame:
-        return self.in_catalogue(densify(self._readings, SERIES, "reading", self.settings.period))
+    def _vectors(self, series: DataFrame) -> DataFrame:
+        vectors = densify(self._readings, SERIES, "reading", self.settings.period)
+        return vectors.join(series, [*SERIES], "left_semi").drop("dataset_id")
 
-    @cached_property
-    def observed(self) -> DataFrame:
-        """Each recorder's daily mean ``reading`` as a vector, with its ``gaps``, from one pass over the archive."""
-        return checkpoint(with_gaps(self._vectors(), "reading"))
+    def observed(self, series: DataFrame | None = None) -> DataFrame:
+        """The daily mean ``reading`` as a vector, with its ``gaps``, of all the catalogue's ``series`` or of some."""
+        return with_gaps(self._vectors(self.catalogue if series is None else series), "reading")
 
     @cached_property
     def skipped_slots(self) -> list[int]:
         """The days that do not count because no recorder has a flow; none on a calendar axis."""
         if self.settings.calendar_axis:
             return []
-        return slots_missing_everywhere(self.observed, "reading", self.settings.period)
+        period = self.settings.period
+        return slots_missing_everywhere(self.in_catalogue(calendars(self._readings, SERIES, "reading", period)), period)
+
+    def complete_among(self, series: DataFrame) -> DataFrame:
+        """Those of some catalogued ``series`` whose gaps are all short, with the filled vector ``flow`` added."""
+        limit = self.settings.gap_limit
+        return checkpoint(complete_series(self.observed(series), "reading", "flow", limit, self.skipped_slots))
 
     @cached_property
     def complete(self) -> DataFrame:
-        """The recorders whose gaps are all short, with the filled vector ``flow`` beside ``reading``."""
-        return complete_series(self.observed, "reading", "flow", self.settings.gap_limit, self.skipped_slots)
+        """All recorders whose gaps are all short."""
+        return self.complete_among(self.catalogue)
 
     def _long(self, vectors: DataFrame) -> DataFrame:
         days = unpack(spread(vectors, "site_id"), self.settings.period, "flow", "reading")
@@ -90,12 +97,12 @@ class Recorders:
 
     def patched(self) -> DataFrame:
         """Like :meth:`completed`, but for all recorders: a long gap is filled only at its start."""
-        return self._long(fill_linear(self.observed, "reading", "flow", self.settings.gap_limit, self.skipped_slots))
+        return self._long(fill_linear(self.observed(), "reading", "flow", self.settings.gap_limit, self.skipped_slots))
 
     def gaps(self) -> DataFrame:
         """Every run of calendar days in the period on which a recorder has no finite reading."""
         period = self.settings.period
-        vectors = self.catalogue.join(self._vectors(), "site_id", "left")
+        vectors = self.catalogue.join(self._vectors(self.catalogue), "site_id", "left")
         vectors = vectors.select("site_id", F.coalesce("reading", nulls(period.n_days)).alias("reading"))
         first, last = F.col("first"), F.col("last")
         leading, trailing = first == 0, last == period.n_days - 1

@@ -43,6 +43,13 @@ def trace_outlets(reaches: DataFrame) -> DataFrame:
     )
 
 
+def catchment_areas(reaches: DataFrame, unit_catchments: DataFrame) -> DataFrame:
+    """The ``area_m2`` that drains to every reach."""
+    own = unit_catchments.groupBy(F.col("reach_id").alias("node")).agg(F.sum(polygon_area("rings")).alias("area_m2"))
+    links = reach_links(reaches).join(own, "node", "left").fillna({"area_m2": 0.0})
+    return network.accumulate(links, ["area_m2"]).withColumnRenamed("node", "reach_id")
+
+
 def accumulate_reaches(reaches: DataFrame, unit_catchments: DataFrame, wap_units: DataFrame) -> DataFrame:
     """The number of reaches, the area and the number of abstraction points at or above every reach.
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from riverflow.functions import dates
 from riverflow.functions.numeric import finite, is_finite, or_zero
 from riverflow.functions.text import recode
+from riverflow.operators.relational import salted_join
 from riverflow.plans.sites import ZONE
 from riverflow.runtime import materialise
 from riverflow.settings import Plausibility, Settings
@@ -119,6 +120,36 @@ def impute_usage(screened: DataFrame, ratios: DataFrame) -> DataFrame:
     )
 
 
+def estimate_from_others(screened: DataFrame) -> DataFrame:
+    """Each plausible row beside the ``estimated_volume`` that it would get if its point had never reported."""
+    rows = materialise(screened.where("plausible").withColumn("month_of_year", F.month("month_end")), "plausible")
+    # Decimal sums are exact, so taking a point's own ratios out of a total leaves no trace of them.
+    own = rows.groupBy("wap", *ZONE, *SEASON).agg(
+        F.sum(F.col("month_ratio").cast("decimal(38, 15)")).alias("total"), F.count("*").alias("n_rows")
+    )
+    pooled = own = materialise(own, "own-ratios")
+    levels = {"zone": [*ZONE, *SEASON], "group": ["zone_group", *SEASON], "overall": [*SEASON]}
+    for level, keys in levels.items():
+        everyone = own.groupBy(*keys).agg(F.sum("total").alias("all_total"), F.sum("n_rows").alias("all_rows"))
+        others = F.try_divide((F.col("all_total") - F.col("total")).cast("double"), F.col("all_rows") - F.col("n_rows"))
+        beside_all = salted_join(pooled, materialise(everyone, level), keys, "left")
+        pooled = beside_all.select(*pooled.columns, others.alias(level))
+    has_zone = F.isnotnull("zone_group") & F.isnotnull("zone_name")
+    first_known = F.coalesce(*(F.when(has_zone & F.isnotnull(level), level) for level in levels), F.lit("none"))
+    ratio = F.when(has_zone, F.coalesce(*levels))
+    ratios = pooled.select("wap", *SEASON, first_known.alias("ratio_level"), ratio.alias("ratio"))
+    estimate = (F.col("restr_allo") * F.col("ratio")).alias("estimated_volume")
+    return rows.join(ratios, ["wap", *SEASON]).select(*ROW_KEY, "water_use", "used_volume", "ratio_level", estimate)
+
+
+def estimate_errors(estimates: DataFrame) -> DataFrame:
+    """The bias and the mean absolute error of :func:`estimate_from_others`, by use and level."""
+    error = F.col("estimated_volume") - F.col("used_volume")
+    return estimates.groupBy("water_use", "ratio_level").agg(
+        F.count("*").alias("n_rows"), F.avg(error).alias("bias"), F.avg(F.abs(error)).alias("mean_absolute_error")
+    )
+
+
 def complete_usage(ledger: DataFrame, sites: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Screen the ledger rows of these sites and impute them from their own ratios."""
     screened = screen_usage(ledger, sites, settings)

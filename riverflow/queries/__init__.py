@@ -1,13 +1,17 @@
 """Ready-made queries. Each takes a session, a folder of Parquet tables and, optionally, :class:`Options`."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import date
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from riverflow.jobs.run import Run
 from riverflow.runtime import scratch_folder
 from riverflow.settings import Settings
+from riverflow.sources.exchange import scan_layer
+from riverflow.sources.folders import Folder
 from riverflow.sources.tables import Tables
 from riverflow.sources.text_files import scan_observations, scan_site_list
 
@@ -22,6 +26,9 @@ class Options:
         run_date: The date that outputs are stamped with; today if unset.
         sites_csv: A headed CSV of requested sites, read instead of the table ``site_list``.
         observations_json: Landed JSON lines, read instead of the table ``met_observations``.
+        layers_csv: By the name of a table with geometry, CSV with well-known text that is read instead.
+        reuse_catchments: Take over the catchments of an earlier run if the sites and the network are unchanged.
+        sheets: Let the main job also publish wide sheets.
     """
 
     settings: Settings = Settings()
@@ -29,17 +36,25 @@ class Options:
     run_date: date | None = None
     sites_csv: str | None = None
     observations_json: str | None = None
+    layers_csv: Mapping[str, str] = field(default_factory=dict)
+    reuse_catchments: bool = False
+    sheets: bool = False
 
     def tables(self, spark: SparkSession, data_dir: str) -> Tables:
         """The input tables."""
         tables = Tables.parquet(spark, data_dir)
-        if self.sites_csv:
-            tables = tables.replacing(site_list=scan_site_list(spark, self.sites_csv))
-        if self.observations_json:
-            tables = tables.replacing(met_observations=scan_observations(spark, self.observations_json))
+        replaced = {
+            "site_list": (self.sites_csv, scan_site_list),
+            "met_observations": (self.observations_json, scan_observations),
+            **{name: (path, partial(scan_layer, layer=name)) for name, path in self.layers_csv.items()},
+        }
+        for name, (path, scan) in replaced.items():
+            if path:
+                tables = tables.replacing(Folder(spark, path).address(), **{name: scan(spark, path)})
         return tables
 
     def run(self, spark: SparkSession, data_dir: str) -> Run:
         """A run on the input tables, for a query that publishes outputs."""
         folder = self.results or scratch_folder(spark, "results")
-        return Run(self.tables(spark, data_dir), folder, self.run_date or date.today(), self.settings)
+        tables, run_date = self.tables(spark, data_dir), self.run_date or date.today()
+        return Run(tables, folder, run_date, self.settings, self.reuse_catchments, self.sheets)

@@ -1,16 +1,13 @@
 """Queries on the raw archive and the other input tables."""
 
-import functools
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from riverflow.jobs.archive import refresh_catalogue, snapshot_extents
-from riverflow.jobs.inputs import export_layers, validate_inputs
+from riverflow.jobs.archive import refresh_catalogue
+from riverflow.jobs.inputs import export_features, export_layers, import_features, validate_inputs
 from riverflow.plans import archive
 from riverflow.plans.datasets import RECORDED_FLOW, of_datasets, scan_series
 from riverflow.queries import Options
+from riverflow.runtime import materialise
 
 
 def series_extract(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
@@ -18,23 +15,11 @@ def series_extract(spark: SparkSession, data_dir: str, options: Options = Option
     tables = options.tables(spark, data_dir)
     sites = tables["site_list"].select("site")
     extract = scan_series(tables["daily_values"], tables["dataset_types"], sites, options.settings.period)
+    extract = materialise(extract, "extract")
     options.run(spark, data_dir).save_csv("series_extract", extract.orderBy("site_id", "obs_date"))
     return extract
 
 
-def dated_snapshots(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
-    """What the archive held on 1 July of the years around the period's end, read back from snapshots.
-
-    The middle year is back-filled last and then rerun, which neither doubles it nor makes it the latest.
-    """
-    run = options.run(spark, data_dir)
-    before, middle, after = (date(options.settings.period.end.year + offset, 7, 1) for offset in (-1, 0, 1))
-    store = snapshot_extents(run, [before, after, middle, middle])
-    requests = (("latest", None), ("given", before), ("given", middle))
-    reads = (store.read(day).select(F.lit(request).alias("request"), "*") for request, day in requests)
-    return functools.reduce(DataFrame.unionByName, reads)
-
-
 def series_summary_refresh(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
     """A stored copy of the series catalogue, brought up to date with the readings held."""
     return refresh_catalogue(options.run(spark, data_dir))
@@ -59,3 +44,10 @@ def input_validation(spark: SparkSession, data_dir: str, options: Options = Opti
 def geometry_layer_export(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
     """The vertex count and bounds of every site, reach, unit catchment and zone, as exported to map layers."""
     return export_layers(options.run(spark, data_dir))
+
+
+def geometry_exchange(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
+    """Every site, reach, unit catchment and zone, exported as well-known text and measured after importing it again."""
+    run = options.run(spark, data_dir)
+    _, features = import_features(run, export_features(run))
+    return features.drop("problem")

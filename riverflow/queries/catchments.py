@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riverflow.jobs.naturalisation import run_upstream_takes
-from riverflow.plans import rivers
+from riverflow.jobs.naturalisation import run_upstream_takes, save_delineation
+from riverflow.plans import regional, rivers
 from riverflow.plans.catchments import Catchments, describe_outlines
 from riverflow.plans.sites import locate_sites
 from riverflow.queries import Options
@@ -38,8 +38,8 @@ def upstream_reaches(spark: SparkSession, data_dir: str, options: Options = Opti
 
 def catchment_delineation(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
     """The size and bounds of each requested site's catchment. Its polygons are saved as a layer."""
-    catchments = _catchments(spark, data_dir, options)
-    options.run(spark, data_dir).save_layer("catchments", catchments.pieces())
+    catchments, run = _catchments(spark, data_dir, options), options.run(spark, data_dir)
+    run.store("catchment_delineation").write(run.run_date, lambda out: save_delineation(out, catchments))
     return catchments.extents()
 
 
@@ -48,6 +48,12 @@ def catchment_outlines(spark: SparkSession, data_dir: str, options: Options = Op
     return describe_outlines(_catchments(spark, data_dir, options).outlines())
 
 
+def catchment_zone_overlay(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
+    """How much of the land above each requested site lies in each allocation zone."""
+    catchments = _catchments(spark, data_dir, options)
+    return regional.overlay_zones(catchments.delineation(), catchments.tables["zones"], options.settings)
+
+
 def wap_unit_catchments(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
     """The unit catchments that hold each consented abstraction point."""
     return _catchments(spark, data_dir, options).wap_units().select("wap", "reach_id").distinct()

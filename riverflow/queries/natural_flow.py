@@ -5,11 +5,21 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riverflow.jobs.naturalisation import compare_with_earlier_run, export_sheets, run_natural_flow
-from riverflow.plans import consents, flow_reports, usage_reports
+from riverflow.jobs.naturalisation import (
+    NaturalisationJob,
+    compare_with_earlier_run,
+    describe_sheets,
+    export_sheets,
+    run_natural_flow,
+)
+from riverflow.plans import consents, flow_reports, regional, rivers, usage_reports
 from riverflow.plans.naturalisation import Naturalisation, site_daily_rates, wap_daily_rates
 from riverflow.queries import Options
-from riverflow.runtime import materialise
+from riverflow.queries.climate import zone_nearest_station
+from riverflow.runtime import materialise, together
+
+# By this long after a period, nearly all its late readings have arrived.
+SETTLING_TIME = timedelta(days=366)
 
 
 def _study(spark: SparkSession, data_dir: str, options: Options) -> Naturalisation:
@@ -28,9 +38,23 @@ def natural_flow_from_meters(spark: SparkSession, data_dir: str, options: Option
 
 
 def natural_flow_wide_export(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
-    """Natural flow as it stands in wide sheets, exported with a column per site and measure."""
-    study = _study(spark, data_dir, options)
-    return export_sheets(options.run(spark, data_dir), study.natural_flow(), study.flows.sites_with_flow())
+    """Natural flow as it stands in wide sheets, exported with a column per site and measure.
+
+    With a results folder, the flows come from the main job's stages there, so that finished ones are reused.
+    """
+    run, study = options.run(spark, data_dir), _study(spark, data_dir, options)
+    if options.results:
+        return export_sheets(run, run_natural_flow(run).rows())
+    return export_sheets(run, study.natural_flow(), study.flows.sites_with_flow())
+
+
+def saved_run_sheets(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
+    """A summary of each column in the main job's sheets of daily and natural flow, written from its saved stages.
+
+    Unless the options give a run date, the run is dated ``SETTLING_TIME`` after the period.
+    """
+    dated = replace(options, run_date=options.run_date or options.settings.period.end + SETTLING_TIME)
+    return describe_sheets(NaturalisationJob(dated.run(spark, data_dir)).sheets)
 
 
 def wap_daily_rate(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
@@ -86,6 +110,43 @@ def allocation_pressure(spark: SparkSession, data_dir: str, options: Options = O
     return flow_reports.allocation_against_low_flow(natural, allocation, study.upstream_waps)
 
 
+def full_allocation_flow(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
+    """The daily flow that would be left at each site if every consent above it took all that it was allowed."""
+    study, settings = _study(spark, data_dir, options), options.settings
+    natural, tables = study.natural_flow(), study.tables
+    permitted = consents.permitted_rates(tables["consents"], tables["restrictions"], study.upstream_waps, settings)
+    return flow_reports.under_full_allocation(natural, permitted, settings.period)
+
+
+def flow_trends(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
+    """Long-term trends of observed and natural flow, which tell a decline caused by takes from a natural one."""
+    return flow_reports.seasonal_trends(_study(spark, data_dir, options).natural_flow())
+
+
+def ungauged_reach_flows(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
+    """The natural mean and low flow of every reach, carried over from a flow site in proportion to catchment area."""
+    study = _study(spark, data_dir, options)
+    reaches, units = study.tables["reaches"], study.tables["unit_catchments"]
+    natural, areas = together(
+        spark, study.natural_flow, lambda: materialise(rivers.catchment_areas(reaches, units), "areas")
+    )
+    means = flow_reports.long_term_means(natural)
+    return regional.transfer_to_reaches(means, study.catchments.site_reaches(), areas, reaches)
+
+
+def catchment_runoff_eto(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
+    """Each catchment's monthly natural runoff as a depth, beside the evapotranspiration over its area."""
+    study = _study(spark, data_dir, options)
+    delineation = study.catchments.delineation()
+    natural, overlay, zone_eto = together(
+        spark,
+        study.natural_flow,
+        lambda: materialise(regional.overlay_zones(delineation, study.tables["zones"], options.settings), "overlay"),
+        lambda: zone_nearest_station(spark, data_dir, options),
+    )
+    return regional.runoff_beside_eto(natural, delineation.sizes(), overlay, zone_eto)
+
+
 def river_gains(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
     """The natural flow that a river gains or loses between a site and those directly above it."""
     study = _study(spark, data_dir, options)

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from riverflow.jobs.naturalisation import run_usage_estimates
-from riverflow.jobs.usage import backtest_ratio_model, run_usage_from_meters
+from riverflow.jobs.usage import backtest_ratio_model, run_usage_from_meters, validate_usage_estimates
 from riverflow.plans import consents, usage, usage_reports
 from riverflow.plans.catchments import Catchments
 from riverflow.queries import Options
@@ -82,6 +82,11 @@ def usage_ratio_model(spark: SparkSession, data_dir: str, options: Options = Opt
     return backtest_ratio_model(options.run(spark, data_dir), train_until)
 
 
+def usage_estimate_validation(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
+    """Each trusted volume beside its estimate from the other points alone. The errors are saved by run date."""
+    return validate_usage_estimates(options.run(spark, data_dir))
+
+
 def catchment_allocation(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
     """The water allocated above each requested site by water year and use."""
     waps = Catchments(options.tables(spark, data_dir), options.settings).upstream_waps()

@@ -23,6 +23,11 @@ class Folder:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def address(self) -> str:
+        """The path in full, with its file system."""
+        system, path = self._locate()
+        return system.makeQualified(path).toString()
+
     def exists(self) -> bool:
         """Whether there is anything at the path."""
         system, path = self._locate()

@@ -5,6 +5,7 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riverflow.functions.geometry import has_position, well_known_text
 
@@ -18,6 +19,12 @@ class Layer(NamedTuple):
     kind: str
     crs: str
 
+    @classmethod
+    def of(cls, features: DataFrame) -> "Layer":
+        """The layer of features that were read with the schema that they were written with."""
+        recorded = features.schema["geometry"].metadata
+        return cls(features, recorded["kind"], recorded["crs"])
+
     def vertices(self) -> Column:
         """All of a feature's vertices as one array, empty where it has no geometry."""
         geometry = F.col("geometry")
@@ -29,15 +36,17 @@ class Layer(NamedTuple):
         return self.features.withColumn("wkt", well_known_text("geometry", self.kind)).drop("geometry")
 
 
-def sink_geometry(features: DataFrame, path: str, crs: str = GRID_CRS) -> None:
-    """Write a layer of polygons (from ``rings``), lines (``vertices``) or points (``x`` and ``y``)."""
+def sink_geometry(features: DataFrame, path: str, crs: str = GRID_CRS) -> StructType:
+    """Write a layer of polygons (from ``rings``), lines (``vertices``) or points (``x``, ``y``). Returns its schema."""
     if "rings" in features.columns:
         kind, layer = "polygon", features.withColumnRenamed("rings", "geometry")
     elif "vertices" in features.columns:
         kind, layer = "line", features.withColumnRenamed("vertices", "geometry")
     else:
         kind, layer = "point", features.withColumn("geometry", F.when(has_position(), F.struct("x", "y")))
-    layer.withMetadata("geometry", {"kind": kind, "crs": crs}).write.parquet(path)
+    layer = layer.withMetadata("geometry", {"kind": kind, "crs": crs})
+    layer.write.parquet(path)
+    return layer.schema
 
 
 def scan_geometry(spark: SparkSession, path: str, where_in: Mapping[str, Sequence[Any]] | None = None) -> Layer:
@@ -45,5 +54,4 @@ def scan_geometry(spark: SparkSession, path: str, where_in: Mapping[str, Sequenc
     features = spark.read.parquet(path)
     for name, values in (where_in or {}).items():
         features = features.where(F.col(name).isin(*values))
-    recorded = features.schema["geometry"].metadata
-    return Layer(features, recorded["kind"], recorded["crs"])
+    return Layer.of(features)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riverflow.sources.folders import CommitLog, Folder
-from riverflow.sources.layers import Layer, scan_geometry, sink_geometry
+from riverflow.sources.layers import Layer, sink_geometry
 from riverflow.sources.text_files import sink_csv
 
 _DATE_PREFIX = "run_date="
@@ -41,14 +41,19 @@ class Snapshot:
         """Where the named output lies."""
         return (self.folder / name).path
 
-    def add(self, name: str, write: Callable[[str], None], **details: Any) -> None:
-        """Have ``write`` put an output at its path, and note its size so that later damage shows."""
-        write(self.path(name))
-        self.outputs[name] = {"n_bytes": (self.folder / name).n_bytes(), **details}
+    def add(self, name: str, write: Callable[[str], StructType | None]) -> None:
+        """Have ``write`` put an output at its path. Notes any schema returned, and the size, so that damage shows."""
+        schema = write(self.path(name))
+        self.outputs[name] = {"n_bytes": (self.folder / name).n_bytes(), "schema": schema and schema.jsonValue()}
 
-    def add_table(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Save a Parquet table and return the saved copy."""
-        self.add(name, df.write.partitionBy(*partition_by).parquet, schema=df.schema.jsonValue())
+    def add_table(self, name: str, df: DataFrame, partition_by: Sequence[str] = (), **options: Any) -> DataFrame:
+        """Save a Parquet table, with any ``options`` of Spark's writer, and return the saved copy."""
+
+        def write(path: str) -> StructType:
+            df.write.options(**options).partitionBy(*partition_by).parquet(path)
+            return df.schema
+
+        self.add(name, write)
         return self.table(name)
 
     def add_csv(self, name: str, df: DataFrame, rounded: Sequence[str] = ()) -> None:
@@ -69,7 +74,7 @@ class Snapshot:
 
     def layer(self, name: str) -> Layer:
         """Read a saved map layer."""
-        return scan_geometry(self.folder.spark, self.path(f"{name}.layer"))
+        return Layer.of(self.table(f"{name}.layer"))
 
     def is_intact(self) -> bool:
         """True if every output still has the size that it was written with."""
@@ -90,23 +95,38 @@ class SnapshotStore:
 
         ``made_from`` describes the inputs, so that a later run can tell whether the snapshot suits it.
         """
-        day, attempt = self._day(run_date), f"attempt-{uuid.uuid4().hex[:12]}"
-        log = CommitLog(day)
+        log = CommitLog(self._day(run_date))
         replaced = log.latest()
-        snapshot = Snapshot(day / attempt, run_date, {}, made_from)
+        snapshot = Snapshot(self._day(run_date) / f"attempt-{uuid.uuid4().hex[:12]}", run_date, {}, made_from)
         fill(snapshot)
-        log.commit({"attempt": attempt, "made_from": made_from, "outputs": snapshot.outputs}, after=replaced)
+        log.commit(self._record(snapshot), after=replaced)
         return snapshot
 
+    def _record(self, snapshot: Snapshot) -> dict[str, Any]:
+        day = snapshot.folder.path.split("/")[-2]
+        return {"day": day, "attempt": snapshot.attempt, "made_from": snapshot.made_from, "outputs": snapshot.outputs}
+
+    def carry_over(self, snapshot: Snapshot, run_date: date) -> Snapshot:
+        """Publish a snapshot under another run date as well. Its outputs stay where they are."""
+        log = CommitLog(self._day(run_date))
+        log.commit(self._record(snapshot), after=log.latest())
+        return Snapshot(snapshot.folder, run_date, snapshot.outputs, snapshot.made_from)
+
     def find(self, run_date: date | None = None) -> Snapshot | None:
         """The published snapshot of a run date or, without one, of the greatest run date."""
         if run_date is None:
-            names = [name for name in self.folder.names() if name.startswith(_DATE_PREFIX)]
-            found = (self.find(date.fromisoformat(name.removeprefix(_DATE_PREFIX))) for name in reversed(names))
-            return next((snapshot for snapshot in found if snapshot), None)
-        day = self._day(run_date)
-        record = CommitLog(day).latest()
-        return Snapshot(day / record["attempt"], run_date, record["outputs"], record["made_from"]) if record else None
+            return self.latest_before(date.max)
+        record = CommitLog(self._day(run_date)).latest()
+        if record is None:
+            return None
+        day = self.folder / record["day"] if "day" in record else self._day(run_date)
+        return Snapshot(day / record["attempt"], run_date, record["outputs"], record["made_from"])
+
+    def latest_before(self, run_date: date) -> Snapshot | None:
+        """The published snapshot of the greatest run date before this one."""
+        names = (name for name in reversed(self.folder.names()) if name.startswith(_DATE_PREFIX))
+        days = (date.fromisoformat(name.removeprefix(_DATE_PREFIX)) for name in names)
+        return next(filter(None, (self.find(day) for day in days if day < run_date)), None)
 
     def save(self, df: DataFrame, run_date: date, name: str = "rows") -> DataFrame:
         """Publish one table as the snapshot of a run date and return the saved copy."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import hashlib
 from collections.abc import Callable, Mapping
 from datetime import date
 
@@ -12,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from riverflow.functions.dates import utc_midnight
 from riverflow.runtime import together
+from riverflow.sources.folders import Folder
 from riverflow.sources.schemas import SCHEMAS, SchemaError, schema_faults
 
 
@@ -27,10 +29,18 @@ def cast_columns(df: DataFrame, schema: str) -> DataFrame:
     return df.select(*columns)
 
 
+def _origin_of(df: DataFrame) -> str:
+    """A DataFrame is known by its plan, and only within its application."""
+    return f"{df.sparkSession.sparkContext.applicationId}:{df.semanticHash()}"
+
+
 class Tables:
     """The input tables by name: ``tables["sites"]``.
 
     Tables are lazy scans, so the columns and filters that a job asks for reach the source.
+
+    Attributes:
+        origin: Says, for a table's name, where it comes from. Saved work is reused only for the same origins.
     """
 
     def __init__(
@@ -38,10 +48,12 @@ class Tables:
         spark: SparkSession,
         scan: Callable[[str], DataFrame],
         stored_schema: Callable[[str], StructType] | None = None,
+        origin: Callable[[str], str] | None = None,
     ) -> None:
         self.spark = spark
         self._scan = scan
         self._stored_schema = stored_schema or (lambda name: scan(name).schema)
+        self.origin = origin or (lambda name: _origin_of(scan(name)))
 
     @classmethod
     def parquet(cls, spark: SparkSession, folder: str) -> Tables:
@@ -50,6 +62,7 @@ class Tables:
             spark,
             scan=lambda name: spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet"),
             stored_schema=lambda name: spark.read.parquet(f"{folder}/{name}.parquet").schema,
+            origin=lambda name: Folder(spark, f"{folder}/{name}.parquet").address(),
         )
 
     @classmethod
@@ -60,23 +73,31 @@ class Tables:
         name or a view, and ``partitionColumn`` with its bounds to read a large table in parallel.
         """
 
-        def scan(name: str) -> DataFrame:
-            chosen = {"url": url, "dbtable": name, **(options or {}).get(name, {})}
-            return cast_columns(spark.read.load(format="jdbc", **chosen), SCHEMAS[name])
+        def chosen(name: str) -> dict[str, str]:
+            return {"url": url, "dbtable": name, **(options or {}).get(name, {})}
 
-        return cls(spark, scan)
+        return cls(
+            spark,
+            scan=lambda name: cast_columns(spark.read.load(format="jdbc", **chosen(name)), SCHEMAS[name]),
+            # Origins are saved with the results, and a URL may hold a password.
+            origin=lambda name: hashlib.sha256("{url} {dbtable}".format(**chosen(name)).encode()).hexdigest()[:16],
+        )
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise KeyError(f"unknown table {name!r}; the tables are {', '.join(SCHEMAS)}")
         return self._scan(name)
 
-    def replacing(self, **frames: DataFrame) -> Tables:
-        """The same tables, with the named ones taken from DataFrames instead."""
+    def replacing(self, origin: str | None = None, **frames: DataFrame) -> Tables:
+        """The same tables, with the named ones taken from DataFrames instead.
+
+        An ``origin``, such as the path that they were read from, lets later applications recognise them.
+        """
         return Tables(
             self.spark,
             scan=lambda name: frames[name] if name in frames else self._scan(name),
             stored_schema=lambda name: frames[name].schema if name in frames else self._stored_schema(name),
+            origin=lambda name: (origin or _origin_of(frames[name])) if name in frames else self.origin(name),
         )
 
     def as_of(self, day: date) -> Tables:
@@ -86,7 +107,10 @@ class Tables:
             table = self._scan(name)
             return table.where(F.col("loaded_at") < utc_midnight(day)) if name == "daily_values" else table
 
-        return Tables(self.spark, scan, self._stored_schema)
+        def origin(name: str) -> str:
+            return f"{self.origin(name)} as of {day}" if name == "daily_values" else self.origin(name)
+
+        return Tables(self.spark, scan, self._stored_schema, origin)
 
     def check(self, *names: str) -> None:
         """Raise :class:`SchemaError` listing every way the named tables depart from their schemas."""

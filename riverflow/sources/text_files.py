@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from riverflow.functions.numeric import round_output
+from riverflow.functions.text import join_terms
 from riverflow.sources.schemas import SCHEMAS
 
 # Standard CSV: quotes are doubled, and white space around a value belongs to it.
@@ -18,8 +19,12 @@ _FULL_PRECISION_TIMES = {
 
 
 def sink_csv(df: DataFrame, path: str, rounded: Sequence[str] = (), compression: str = "none") -> None:
-    """Write headed CSV files into a new folder, with the ``rounded`` columns at three decimals."""
-    exported = df.withColumns({name: round_output(name) for name in rounded})
+    """Write headed CSV files into a new folder, with the ``rounded`` columns at three decimals.
+
+    An array becomes one comma-separated field.
+    """
+    lists = {name: join_terms(name) for name, kind in df.dtypes if kind.startswith("array")}
+    exported = df.withColumns(lists | {name: round_output(name) for name in rounded})
     exported.write.options(**_CSV_DIALECT, **_FULL_PRECISION_TIMES, compression=compression).csv(path)
 
 
@@ -43,9 +48,14 @@ def scan_csv(
     return reader.csv(path, f"{schema}, {keep_malformed_in} string", columnNameOfCorruptRecord=keep_malformed_in)
 
 
+def scan_text_fields(spark: SparkSession, path: str) -> DataFrame:
+    """Read headed CSV with whatever columns it has, all as text."""
+    return _csv_reader(spark, multiline=True).csv(path, inferSchema=False)
+
+
 def scan_site_list(spark: SparkSession, path: str) -> DataFrame:
     """Read the requested flow sites from the column ``site`` of headed CSV. Other columns are ignored."""
-    return _csv_reader(spark, multiline=True).csv(path, inferSchema=False).select("site")
+    return scan_text_fields(spark, path).select("site")
 
 
 def sink_json(df: DataFrame, path: str) -> None:

@@ -1,9 +1,11 @@
 """Helpers shared by the tests: small hand-made tables, DuckDB over the sample data, and comparisons."""
 
 import contextlib
+import csv
 import os
 from collections.abc import Iterable, Iterator, Sequence
 from datetime import date, datetime, timedelta, timezone
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -85,6 +87,12 @@ def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
 
 
+def csv_rows(path: str | Path) -> list[dict[str, str]]:
+    """The rows of a folder of headed CSV files, in the order of the files."""
+    parts = (part.read_text().splitlines(keepends=True) for part in sorted(Path(path).glob("*.csv")))
+    return [row for lines in parts for row in csv.DictReader(lines)]
+
+
 def _flat(table: pa.Table) -> pa.Table:
     """The table with lists of at most two elements spread into columns, and instants as UTC clock times."""
     columns = {}

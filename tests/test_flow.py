@@ -54,6 +54,18 @@ def test_a_dry_river_is_no_flatline(spark):
     assert rows_of(stuck) == [("a", date(2020, 1, 9), date(2020, 1, 15), 7, 0.1)]
 
 
+def test_a_distant_recorder_is_not_loaded_but_still_adds_its_days_to_the_axis(spark):
+    tables = valley(
+        spark,
+        sites=[*ROWS["sites"], ("distant", None, 400_000, 0, None, None)],
+        series_summary=[*ROWS["series_summary"][:2], ("distant", RECORDER, START, END)],
+        daily_values=[*ROWS["daily_values"], *readings("distant", RECORDER, START, [1] * 31)],
+    )
+    pruned = FlowEstimation(tables, SETTINGS)
+    assert rows_of(pruned.complete_recorders, "site_id") == [("007",)]
+    assert_close(rows_of(pruned.daily().drop("estimated")), [row[:3] for row in expected_natural_flow()])
+
+
 def test_the_planted_model_is_recovered(estimation):
     (model,) = estimation.models().collect()
     assert (model.flow_site, model.predictors, model.n_obs, model.f_value) == ("7", ["007"], 8, math.inf)

@@ -1,6 +1,5 @@
 """Whole jobs on small inputs: what they publish, reuse and refuse."""
 
-import csv
 import math
 from dataclasses import replace
 from datetime import date, datetime
@@ -10,19 +9,37 @@ import pytest
 
 from riverflow import Box, Period, Plausibility, Settings
 from riverflow.jobs import archive, climate, inputs
-from riverflow.jobs.naturalisation import NaturalisationJob, compare_with_earlier_run, export_sheets, run_natural_flow
+from riverflow.jobs.naturalisation import (
+    NaturalisationJob,
+    compare_with_earlier_run,
+    describe_sheets,
+    export_sheets,
+    read_delineation,
+    run_natural_flow,
+    summarise_takes,
+)
 from riverflow.jobs.run import Run
+from riverflow.queries import Options
 from riverflow.sources.schemas import SchemaError
-from tests.support import GAUGING, RECORDER, assert_close, frame, instant, make_tables, readings, rows_of, square
+from tests.support import (
+    GAUGING,
+    RECORDER,
+    assert_close,
+    csv_rows,
+    frame,
+    instant,
+    make_tables,
+    readings,
+    rows_of,
+    sample_folder,
+    session_setting,
+    square,
+)
 from tests.valley import END, ROWS, SETTINGS, START, expected_natural_flow, valley
 
 RUN_DATE = date(2020, 7, 1)
 
 
-def csv_rows(path: str) -> list[dict[str, str]]:
-    return [row for part in Path(path).glob("*.csv") for row in csv.DictReader(part.read_text().splitlines())]
-
-
 class StopsInFlowStage(NaturalisationJob):
     def write_flow(self, out):
         out.add_table("flow_estimates", self.run.spark.range(1))
@@ -41,7 +58,6 @@ def test_the_main_job_resumes_after_a_stop_and_publishes_everything(spark, tmp_p
     assert [{name for name in stage.snapshot.outputs if "." in name} for stage in stages] == [
         {
             "flow_sites.layer",
-            "catchments.layer",
             "upstream_waps.layer",
             "upstream_takes.csv",
             "sites_without_catchment.csv",
@@ -53,8 +69,42 @@ def test_the_main_job_resumes_after_a_stop_and_publishes_everything(spark, tmp_p
     exported = job.natural.snapshot.csv_path("natural_flow")
     assert "run_date=2020-07-01" in exported
     assert ["007", "2020-01-05", "14.0", "1.23", "15.23"] in [list(row.values()) for row in csv_rows(exported)]
-    assert run_natural_flow(run).reused
+    assert run_natural_flow(replace(run, sheets=True)).reused and job.sheets.reused
     assert_close(rows_of(export_sheets(run, job.natural.rows())), expected_natural_flow())
+    assert_close(
+        rows_of(describe_sheets(job.sheets).where("flow_site = '007'").drop("flow_site")),
+        [
+            ("flow_estimates", "flow", 31, START, END, 10.0, 25.0, 40.0),
+            ("natural_flow", "flow", 31, START, END, 10.0, 25.0, 40.0),
+            ("natural_flow", "natural_flow", 31, START, END, 11.23, 26.23, 41.23),
+            ("natural_flow", "usage_rate", 31, START, END, 1.23, 1.23, 1.23),
+        ],
+    )
+
+    saved = read_delineation(job.catchments.snapshot)
+    assert rows_of(saved.polygons.dropna(), "reach_id") == [(1,), (2,), (3,)]
+    upper = [(site, reach) for site in ("007", "7", "broken") for reach in (2, 3)]
+    assert rows_of(saved.pieces(), "flow_site", "reach_id") == [("007", 1), *upper]
+
+
+def test_catchments_are_taken_over_on_later_dates_until_the_network_changes(spark, tmp_path):
+    def lowest_site(day, **changed):
+        run = Run(valley(spark, **changed), str(tmp_path), date(2020, 7, day), SETTINGS, reuse_catchments=True)
+        return rows_of(summarise_takes(run).where("flow_site = '007'").drop("run_date", "flow_site"))
+
+    assert lowest_site(1, consents=ROWS["consents"][:1]) == [(False, 3, 3e8, 1, 1)]
+    assert lowest_site(2, reaches=ROWS["reaches"][::-1]) == [(True, 3, 3e8, 3, 2)]
+    assert lowest_site(3, reaches=ROWS["reaches"][:2]) == [(False, 2, 2e8, 2, 2)]
+    assert len(list(tmp_path.glob("catchments/*/attempt-*"))) == 2
+
+
+def test_a_stage_is_redone_for_other_tables_but_not_for_settings_that_it_does_not_use(spark, tmp_path):
+    def monthly(scale, **settings):
+        return climate.run_met_monthly(Options(Settings(**settings), str(tmp_path)).run(spark, sample_folder(scale)))
+
+    small, large = monthly("sf0.001"), monthly("sf0.01")
+    assert not large.reused and large.rows().count() > small.rows().count()
+    assert monthly("sf0.01", min_gaugings=20).reused
 
 
 def test_a_stage_is_redone_when_anything_behind_it_changes(spark, tmp_path):
@@ -150,6 +200,23 @@ def test_a_delivery_is_split_into_accepted_and_quarantined_lines(spark, tmp_path
     assert rows_of(stored.where("raw_line LIKE '%fault%'"), "status", "obs_date") == [("quarantined", date(2020, 1, 2))]
 
 
+def test_a_stray_quote_spoils_one_line_and_a_large_file_is_shared_among_tasks(spark, tmp_path):
+    lines = ["007,1,2020-01-01,1.5,2020-01-02T00:00:00Z"] * 1_000
+    # This fault is made up for the test.
+    lines[10] = '007,1,"2020-01-01,1.5,2020-01-02T00:00:00Z'
+    (tmp_path / "delivery.csv").write_text("\n".join(["site_id,dataset_id,obs_date,reading,loaded_at", *lines]))
+    run = Run(valley(spark), f"{tmp_path}/results", RUN_DATE)
+    with (
+        session_setting(spark, "spark.sql.files.maxPartitionBytes", "8k"),
+        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        session_setting(spark, "spark.sql.adaptive.enabled", "false"),
+        session_setting(spark, "spark.sql.shuffle.partitions", "16"),
+    ):
+        counts = archive.ingest_delivery(run, f"{tmp_path}/delivery.csv", "january")
+    assert rows_of(counts, "outcome", "n_rows") == [("accepted", 999), ("malformed", 1)]
+    assert len(list(tmp_path.glob("results/**/status=accepted/*.parquet"))) > 1
+
+
 def test_late_and_extra_readings_revise_a_stored_day(spark, tmp_path):
     store = archive.DailyValueStore(spark, str(tmp_path))
     for name, values in (("first", [1, math.nan]), ("second", [2]), ("third", [6]), ("second", [2])):

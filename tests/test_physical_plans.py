@@ -1,15 +1,19 @@
 """Properties of physical plans on which the jobs' efficiency rests."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 
 from riverflow import Tables
+from riverflow.jobs.naturalisation import NaturalisationJob
+from riverflow.jobs.run import Run
 from riverflow.plans import climate, flow_reports, zones
 from riverflow.plans.flow import FlowEstimation
 from riverflow.plans.naturalisation import Naturalisation
 from riverflow.plans.recorders import Recorders
 from tests.support import sample_folder, session_setting
+from tests.valley import SETTINGS, valley
 
 
 @pytest.fixture
@@ -50,6 +54,16 @@ def test_no_daily_row_is_shuffled_between_prediction_and_low_flows(tables, plan_
     assert keys[0] == {"target"}
 
 
+def test_the_last_stage_joins_saved_vectors_and_shuffles_no_daily_row(spark, tmp_path, plan_of):
+    job, out = NaturalisationJob(Run(valley(spark), str(tmp_path), settings=SETTINGS)), Mock()
+    job.write_natural(out)
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        plan = plan_of(out.add_table.call_args.args[1])
+    above_days, _, below_days = plan.partition("Generate posexplode")
+    assert "ShuffledHashJoin" in above_days and "Exchange" not in above_days
+    assert "flow:array<double>" in below_days
+
+
 def test_station_eto_takes_two_shuffles(tables, plan_of):
     keys = shuffle_keys(plan_of(climate.estimate_eto(climate.monthly_first(tables["met_observations"]))))
     assert keys == [{"station_id"}, {"station_id", "variable", "month_end"}]

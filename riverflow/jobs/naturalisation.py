@@ -39,7 +39,7 @@ def save_delineation(out: Snapshot, catchments: Catchments) -> None:
     together(
         polygons.sparkSession,
         lambda: out.add_layer("catchments", polygons),
-        lambda: out.add_table("catchment_members", catchments.delineation().members),
+        lambda: out.add_table("catchment_members", catchments.members().drop("hops_below")),
     )
 
 
@@ -126,8 +126,9 @@ class NaturalisationJob:
     def write_usage(self, out: Snapshot) -> None:
         population = usage.sites_in_groups_of(self.run.tables["sites"], self._upstream_waps)
         screened = usage.screen_usage(usage_ledger(self.run.tables, self.run.settings), population, self.run.settings)
-        ratios = usage.fallback_ratios(screened)
-        completed = materialise(usage.impute_usage(screened, ratios), "completed-usage")
+        screened = materialise(screened, "screened-usage")
+        ratios = materialise(usage.fallback_ratios(screened), "usage-ratios")
+        completed = usage.impute_usage(screened, ratios)
         together(
             self.run.spark,
             lambda: out.add_csv("usage_estimates", out.add_table("usage_estimates", usage.monthly_rates(completed))),

@@ -77,16 +77,15 @@ def interpolate_points(
         F.struct(F.count("*"), F.greatest(F.max("x") - F.min("x"), F.max("y") - F.min("y"))),
     )
     extent = extent or 1.0
-
-    def test_hulls() -> tuple[DataFrame, DataFrame]:
-        hulls = materialise(_hulls(known, by, n_rows), "hulls")
-        is_inside = geometry.has_position() & geometry.convex_contains("_corners", _ON_HULL * extent)
-        tested = salted_join(targets, hulls, [by], "left").select(*targets.columns, is_inside.alias("_inside"))
-        return hulls, materialise(tested, "targets")
-
-    (hulls, tested), tree = together(
-        known.sparkSession, test_hulls, lambda: _quadtree(known, extent, stations_per_tile)
+    hulls, tree, dealt = together(
+        known.sparkSession,
+        lambda: materialise(_hulls(known, by, n_rows), "hulls"),
+        lambda: _quadtree(known, extent, stations_per_tile),
+        lambda: materialise(spread(targets, *targets.columns), "targets"),
     )
+    is_inside = geometry.has_position() & geometry.convex_contains("_corners", _ON_HULL * extent)
+    tested = salted_join(dealt, hulls, [by], "left").select(*targets.columns, is_inside.alias("_inside"))
+    tested = materialise(tested, "tested-targets")
     inside, outside = (
         tested.where(F.col("_inside") == side).drop("_inside").withColumn("_value", F.lit(None).cast("double"))
         for side in (True, False)

@@ -131,11 +131,14 @@ class Catchments:
         )
         return network.end_paths(links, F.when(F.isnull("target"), "lowest site"))
 
-    @cached_property
-    def _members(self) -> DataFrame:
+    def members(self) -> DataFrame:
         """Each ``flow_site`` with every ``gauged`` reach at or above it, and the ``hops_below`` from that."""
         pairs = network.downstream_nodes(self._gauged_links).toDF("gauged", "reach_id", "hops_below")
-        return materialise(pairs.join(self._snapped, "reach_id").select("flow_site", "gauged", "hops_below"), "members")
+        return pairs.join(self._snapped, "reach_id").select("flow_site", "gauged", "hops_below")
+
+    @cached_property
+    def _members(self) -> DataFrame:
+        return materialise(self.members(), "members")
 
     @cached_property
     def _unit_pieces(self) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from riverflow.functions.text import join_terms, split_terms
 from riverflow.operators import regression
-from riverflow.operators.relational import mark_known
 from riverflow.operators.spatial import make_points, within_distance
 from riverflow.operators.timeseries import date_of, slot_of, unpack
 from riverflow.plans.datasets import GAUGED_FLOW, daily_means, of_datasets
@@ -151,27 +150,30 @@ class FlowEstimation:
 
     def site_status(self) -> DataFrame:
         """Where each listed site's flow comes from, or why it has none, with the evidence at hand."""
-        n_gaugings = regression.paired_days(self._aligned).groupBy("target").agg(F.count_distinct("slot"))
         complete = self.complete_recorders.select("site_id")
-        n_recorders = self._candidates.join(complete.toDF("predictor"), "predictor").groupBy("target").count()
-        sites = (
-            locate_sites(self.tables["site_list"], self.tables["sites"])
-            .join(n_recorders.toDF("flow_site", "n_recorders"), "flow_site", "left")
-            .join(n_gaugings.toDF("flow_site", "n_gaugings"), "flow_site", "left")
-        )
-        sites = mark_known(sites, "flow_site", complete, "is_complete")
-        sites = mark_known(sites, "flow_site", self.recorders.catalogue.select("site_id"), "is_catalogued")
-        sites = mark_known(sites, "flow_site", self._models.select("target"), "is_modelled")
+        evidence = {
+            "is_complete": complete,
+            "is_catalogued": self.recorders.catalogue.select("site_id"),
+            "is_modelled": self._models.select("target"),
+            "n_recorders": self._candidates.join(complete.toDF("predictor"), "predictor").select("target"),
+            "n_gaugings": regression.paired_days(self._aligned).select("target", "slot").distinct().select("target"),
+        }
+        # One row per piece of evidence lets a single aggregation stand for five joins.
+        facts = locate_sites(self.tables["site_list"], self.tables["sites"]).select("flow_site", "site_status")
+        for name, sites in evidence.items():
+            facts = facts.unionByName(sites.toDF("flow_site").withColumn(name, F.lit(1)), allowMissingColumns=True)
+        counts = (F.count(name).alias(name) for name in evidence)
+        listed = facts.groupBy("flow_site").agg(F.max("site_status").alias("site_status"), *counts).dropna()
         status = (
             F.when(F.col("site_status") == "unknown", "unknown")
-            .when(F.col("is_complete"), "recorded")
-            .when(F.col("is_catalogued"), "incomplete")
-            .when(F.col("is_modelled"), "modelled")
+            .when(F.col("is_complete") > 0, "recorded")
+            .when(F.col("is_catalogued") > 0, "incomplete")
+            .when(F.col("is_modelled") > 0, "modelled")
             .when(F.col("site_status") == "no_position", "no_position")
-            .when(F.isnull("n_recorders"), "no_recorder")
+            .when(F.col("n_recorders") == 0, "no_recorder")
             .otherwise("no_fit")
         )
-        return sites.select("flow_site", status.alias("flow_status"), "n_recorders", "n_gaugings").fillna(0)
+        return listed.select("flow_site", status.alias("flow_status"), "n_recorders", "n_gaugings")
 
 
 def models_to_report(models: DataFrame) -> DataFrame:

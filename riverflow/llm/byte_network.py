@@ -36,11 +36,33 @@ class Chunks(NamedTuple):
 
 def cut_chunks(data: np.ndarray, offsets: np.ndarray) -> Chunks:
     """Cover every byte of each document. An empty one gets a single chunk of padding."""
-    step = CHUNK_BYTES - OVERLAP_BYTES
-    counts = np.maximum(1, -(-(np.diff(offsets) - OVERLAP_BYTES) // step))
-    starts = np.repeat(offsets[:-1], counts) + step * ranges(0, counts)
-    lengths = np.minimum(np.repeat(offsets[1:], counts) - starts, CHUNK_BYTES)
-    content = sliding_window_view(np.pad(data, (0, CHUNK_BYTES)), CHUNK_BYTES)[starts]
+    counts = _chunk_counts(np.diff(offsets))
+    return _chunks(np.pad(data, (0, CHUNK_BYTES)), offsets[:-1], offsets[1:], counts, ranges(0, counts))
+
+
+def draw_chunks(
+    data: np.ndarray, offsets: np.ndarray, documents: np.ndarray, most: int, random: np.random.Generator
+) -> Chunks:
+    """Up to ``most`` chunks of each chosen document, evenly spaced from a random start.
+
+    ``data`` has ``CHUNK_BYTES`` to spare after the last document.
+    """
+    firsts, ends = offsets[documents], offsets[documents + 1]
+    available = _chunk_counts(ends - firsts)
+    counts = np.minimum(available, most)
+    shifts, spacings = (np.repeat(values, counts) for values in (random.random(len(documents)), available / counts))
+    return _chunks(data, firsts, ends, counts, ((ranges(0, counts) + shifts) * spacings).astype(np.int64))
+
+
+def _chunk_counts(lengths: np.ndarray) -> np.ndarray:
+    return np.maximum(1, -(-(lengths - OVERLAP_BYTES) // (CHUNK_BYTES - OVERLAP_BYTES)))
+
+
+def _chunks(data: np.ndarray, firsts: np.ndarray, ends: np.ndarray, counts: np.ndarray, numbers: np.ndarray) -> Chunks:
+    """The chunks with the given ``numbers``, ``counts`` of them from each document between ``firsts`` and ``ends``."""
+    starts = np.repeat(firsts, counts) + (CHUNK_BYTES - OVERLAP_BYTES) * numbers
+    lengths = np.minimum(np.repeat(ends, counts) - starts, CHUNK_BYTES)
+    content = sliding_window_view(data, CHUNK_BYTES)[starts]
     short = np.flatnonzero(lengths < CHUNK_BYTES)
     content[short] = np.where(np.arange(CHUNK_BYTES) < lengths[short, None], content[short], _PADDING)
     return Chunks(content, lengths, offsets_of(counts))

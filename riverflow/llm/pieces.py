@@ -56,19 +56,22 @@ class Vocabulary:
         rank_of = {score: rank for rank, score in enumerate(sorted(set(scores.values()), reverse=True))}
         ranks = {text: rank_of[scores[piece]] for text, piece in ids.items()}
 
-        histories = [[(piece, piece, _NEVER)] for piece in range(self.size)]
+        histories = [np.array([(piece, piece, _NEVER)], np.int32).tobytes() for piece in range(self.size)]
         for text, piece in ids.items():
-            histories[piece] = [(ids[first], ids[last], rank) for first, last, rank in _merge_history(text, ranks)]
-        self._first_state = offsets_of(np.array([len(history) for history in histories]))
-        states = np.array(list(itertools.chain(*histories)), np.int32)
+            history = [(ids[first], ids[last], rank) for first, last, rank in _merge_history(text, ranks)]
+            histories[piece] = np.array(history, np.int32).tobytes()
+        states = np.frombuffer(b"".join(histories), np.int32).reshape(-1, 3)
         self._leftmost, self._rightmost, self._next_rank = states.T.copy()
+        last_state = np.flatnonzero(self._next_rank == _NEVER)
+        self._first_state = np.r_[0, last_state[:-1] + 1]
         # A piece that merging never arrives at cannot be part of any encoding.
-        reachable = sorted((piece for piece in scores if histories[piece][-1][0] == piece), key=surfaces.__getitem__)
-        self._searched = np.array(reachable, np.int32)
+        reachable = (piece for piece in scores if self._leftmost[last_state[piece]] == piece)
+        self._searched = np.array(sorted(reachable, key=surfaces.__getitem__), np.int32)
 
         halves = ((text[:cut], text[cut:]) for text in ids for cut in range(1, len(text)))
-        pairs = sorted((ids[a] * self.size + ids[b], ranks[a + b]) for a, b in halves if a in ids and b in ids)
-        self._pairs, self._pair_ranks = np.array([*pairs, (self.size**2, _NEVER)]).T.copy()
+        merges = ((ids[a] * self.size + ids[b], ranks[a + b]) for a, b in halves if a in ids and b in ids)
+        pairs = np.fromiter(itertools.chain(merges, [(self.size**2, _NEVER)]), (np.int64, 2))
+        self._pairs, self._pair_ranks = pairs[pairs[:, 0].argsort()].T.copy()
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each text. None of the texts is null."""

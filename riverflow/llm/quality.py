@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riverflow.llm import byte_network
-from riverflow.llm.arrays import bytes_of, offsets_of, ranges, text_slices
-from riverflow.llm.byte_network import Chunks, cut_chunks, probabilities
+from riverflow.llm.arrays import bytes_of, offsets_of, text_slices
+from riverflow.llm.byte_network import CHUNK_BYTES, cut_chunks, draw_chunks, probabilities
 from riverflow.llm.optimiser import Adam, Weights
 from riverflow.runtime import materialise
 
@@ -53,20 +53,19 @@ def fit_quality(
     Null ids, labels other than 0 and 1, and ids whose labels disagree are not learned from. A repeated id counts
     once, with its greatest text, and a null text counts as empty. With nothing to learn from, every score is 0.5.
     """
-    texts = docs.select(F.col(id_column).alias("doc"), F.coalesce(text_column, F.lit("")).alias("text"))
+    texts = docs.select(id_column, F.coalesce(text_column, F.lit("")).cast("binary")).toDF("doc", "text")
     marks = labels.select(F.col(id_column).alias("doc"), F.col(label_column).cast("double").alias("label"))
-    sample = _sample(texts, marks, training)
+    sample, answers = _sample(texts, marks, training)
     random = np.random.default_rng(training.seed)
     weights = byte_network.initial_weights(random)
-    if not sample.num_rows:
+    if not len(answers):
         return weights
 
-    chunks, answers = cut_chunks(*bytes_of(sample["text"].combine_chunks())), sample["label"].to_numpy().astype(int)
     # The rarer label is drawn more than its share. The odds that this adds are taken out again at the end.
     boosts = (np.bincount(answers, minlength=2) + 1) ** -0.5
     chances, optimiser = boosts[answers] / boosts[answers].sum(), Adam(weights)
     for step, chosen in enumerate(random.choice(len(answers), (training.n_steps, training.batch_documents), p=chances)):
-        batch = _some_chunks(chunks, chosen, training.batch_chunks, random)
+        batch = draw_chunks(*sample, chosen, training.batch_chunks, random)
         if not step:
             byte_network.centre_filters(weights, batch)
         rate = training.learning_rate * (1 - step / training.n_steps)
@@ -105,8 +104,8 @@ def quality_of(text: Column, weights: Weights) -> Column:
     return quality(text.cast("string"))
 
 
-def _sample(texts: DataFrame, marks: DataFrame, training: Training) -> pa.Table:
-    """The ``text`` and ``label`` of the training sample, in the order of their draw."""
+def _sample(texts: DataFrame, marks: DataFrame, training: Training) -> tuple[tuple[np.ndarray, np.ndarray], np.ndarray]:
+    """The bytes and offsets of the training sample's texts, and their labels, in the order of their draw."""
     votes = marks.where(F.col("label").isin(0, 1)).groupBy("doc").agg(F.avg("label").alias("label"))
     usable = votes.where(F.col("label").isin(0, 1)).join(texts.select("doc").distinct(), "doc", "left_semi")
     drawn = usable.withColumn("draw", F.xxhash64(F.lit(training.seed), "doc"))
@@ -115,18 +114,14 @@ def _sample(texts: DataFrame, marks: DataFrame, training: Training) -> pa.Table:
     sample = materialise(joined.withColumn("n_bytes", F.octet_length("text")), "quality-sample")
 
     room, fitting = training.max_bytes, []
-    for draw, n_bytes in sorted(sample.select("draw", "n_bytes").collect()):
-        if n_bytes <= room:
-            room -= n_bytes
-            fitting.append(f"{draw}L")
-    return sample.where(f"draw IN ({', '.join(fitting) or 'NULL'})").toArrow().sort_by("draw")
-
-
-def _some_chunks(chunks: Chunks, documents: np.ndarray, most: int, random: np.random.Generator) -> Chunks:
-    """Up to ``most`` chunks of each document, evenly spaced from a random start."""
-    available = np.diff(chunks.offsets)[documents]
-    counts = np.minimum(available, most)
-    starts, spacings = (np.repeat(values, counts) for values in (random.random(len(documents)), available / counts))
-    places = (ranges(0, counts) + starts) * spacings
-    picked = np.repeat(chunks.offsets[documents], counts) + places.astype(np.int64)
-    return Chunks(chunks.content[picked], chunks.lengths[picked], offsets_of(counts))
+    for row in sorted(sample.select("draw", "n_bytes", "label").collect()):
+        if row.n_bytes <= room:
+            room -= row.n_bytes
+            fitting.append(row)
+
+    # The texts arrive one by one and go straight to their places, so that they are held only once.
+    offsets = offsets_of(np.array([row.n_bytes for row in fitting], np.int64))
+    data, starts = np.zeros(offsets[-1] + CHUNK_BYTES, np.uint8), {row.draw: at for row, at in zip(fitting, offsets)}
+    for row in sample.where(f"draw IN ({', '.join(f'{draw}L' for draw in starts) or 'NULL'})").toLocalIterator():
+        data[starts[row.draw] :][: row.n_bytes] = np.frombuffer(row.text, np.uint8)
+    return (data, offsets), np.array([row.label for row in fitting], int)

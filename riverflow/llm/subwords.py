@@ -2,9 +2,11 @@
 
 A task takes its texts in batches of bounded size. It indexes a batch's distinct words, laid end to end, in one
 suffix array, and finds the occurrences of every piece by binary search. These are the edges of a lattice, which
-:mod:`riverflow.llm.pieces` sorts by position and relaxes.
+:mod:`riverflow.llm.pieces` sorts by position and relaxes. Each batch's ids leave the task before the next is cut.
 """
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -29,13 +31,12 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, *, verify: bool = False, tex
     """
 
     @F.arrow_udf("struct<ids: array<int>, round_trip: boolean>")
-    def encoded(texts: pa.Array) -> pa.Array:
-        results = []
-        for part in text_slices(texts, BATCH_BYTES):
-            ids = vocabulary.encode(part)
-            agrees = pc.equal(vocabulary.decode(ids), part) if verify else pa.nulls(len(part), pa.bool_())
-            results.append(pa.StructArray.from_arrays([ids, agrees], ["ids", "round_trip"]))
-        return pa.concat_arrays(results)
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for part in text_slices(texts, BATCH_BYTES):
+                ids = vocabulary.encode(part)
+                agrees = pc.equal(vocabulary.decode(ids), part) if verify else pa.nulls(len(part), pa.bool_())
+                yield pa.StructArray.from_arrays([ids, agrees], ["ids", "round_trip"])
 
     carried = Carried(docs)
     return carried.restore(
@@ -53,9 +54,11 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, *, ids_column: str = "token_
     """
 
     @F.arrow_udf("string")
-    def decoded(id_lists: pa.Array) -> pa.Array:
-        offsets = offsets_of(pc.fill_null(pc.list_value_length(id_lists), 0).to_numpy())
-        texts = [vocabulary.decode(id_lists[first:end]) for first, end in slabs(offsets, _IDS_PER_SLAB)]
-        return pc.if_else(id_lists.is_valid(), pa.concat_arrays(texts), None)
+    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for id_lists in batches:
+            offsets = offsets_of(pc.fill_null(pc.list_value_length(id_lists), 0).to_numpy())
+            for first, end in slabs(offsets, _IDS_PER_SLAB):
+                part = id_lists[first:end]
+                yield pc.if_else(part.is_valid(), vocabulary.decode(part), None)
 
     return rows.withColumn("decoded", decoded(F.col(ids_column)))

@@ -11,7 +11,7 @@ import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from riverflow.llm import pieces, queries
+from riverflow.llm import pieces, queries, subwords
 from riverflow.llm.arrays import bytes_of, text_slices
 from riverflow.llm.pieces import DEFAULT_MODEL, Vocabulary, load_vocabulary
 from riverflow.llm.subwords import decode, encode
@@ -71,6 +71,16 @@ def test_odd_rows_make_the_round_trip(spark):
     assert decode(encode(documents(spark, []), vocabulary), vocabulary).collect() == []
 
 
+def test_results_stay_with_their_rows_when_a_batch_leaves_in_many_parts(spark, library, monkeypatch):
+    monkeypatch.setattr(subwords, "BATCH_BYTES", 500)
+    monkeypatch.setattr(subwords, "_IDS_PER_SLAB", 90)
+    rows = [(n, prose(n, 5 * n) if n % 7 else None) for n in range(30)]
+    found = decode(encode(documents(spark, rows).coalesce(1), load_vocabulary()), load_vocabulary())
+    ordered = found.toArrow().sort_by("doc_id").to_pydict()
+    assert ordered["decoded"] == [text or "" for _, text in rows]
+    assert ordered["token_ids"] == library.encode(ordered["decoded"], num_threads=1)
+
+
 def test_odd_ids_decode_without_failing(spark, library):
     the, lone_byte = library.piece_to_id("▁the"), library.piece_to_id("<0xC3>")
     lists = [None, [], [library.bos_id(), the, None, the, library.eos_id()], [lone_byte, the], [-1, 10**6]]

@@ -205,12 +205,14 @@ def _remove_lines(
     marked = marked.withColumn("lines", F.explode(F.array(_split(text))))
 
     dropped, n_lines = F.col("dropped"), F.size("lines")
-    stretches = F.zip_with(
+    # Lines are flagged, not sliced out: inside a lambda, every slice would copy the whole array.
+    flags = F.zip_with(
         F.array_prepend(dropped, -1),
         F.array_append(dropped, n_lines),
-        lambda before, after: F.slice("lines", before + 2, after - before - 1),
+        lambda before, after: F.array_append(F.array_repeat(F.lit(True), after - before - 1), False),
     )
-    kept = F.when(F.isnull(dropped), text).otherwise(F.array_join(F.flatten(stretches), "\n"))
+    staying = F.zip_with("lines", F.flatten(flags), lambda line, stays: F.when(stays, line))
+    kept = F.when(F.isnull(dropped), text).otherwise(F.array_join(staying, "\n"))
     n_dropped = F.coalesce(F.array_size(dropped), F.lit(0))
     counts = {"n_lines": n_lines.cast("long"), "n_dropped": n_dropped.cast("long")}
     return carried.restore(marked, **{text_column: kept}, **counts)

@@ -60,6 +60,13 @@ def test_odd_rows_and_borderline_keys_without_broadcasts(spark):
     assert Counter(tuple(row[name] for name in RESULT) for row in found) == Counter(brute_force(rows))
 
 
+def test_a_text_that_loses_every_other_of_very_many_lines_does_not_stall(spark):
+    n = 150_000
+    rows = [(1, "\n".join([NOTICE, "between"] * n)), (2, NOTICE), (3, NOTICE)]
+    found = rows_of(dedup_lines(documents(spark, rows), n_batches=1), *RESULT)
+    assert found == [(1, "\n".join(["between"] * n), 2 * n, n), (2, "", 1, 1), (3, NOTICE, 1, 0)]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert rows_of(dedup_lines(documents(spark, [])), *RESULT) == []
 

@@ -99,6 +99,18 @@ class Detector:
 
 
 _PHONE_CUES = ("call", "fax", "mobile", "phone", "tel", "telefon", "teléfono", "telephone", "téléphone")
+# The countries whose IBANs end with a full group of four, by length. Only that tells their end from a word in capitals.
+_FULL_GROUP_IBANS = {
+    16: "BE",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    32: "LC",
+}
+_IBAN_BODIES = (
+    *(f"(?<=(?:{countries})..)(?: ?[A-Z0-9]){{{length - 4}}}" for length, countries in _FULL_GROUP_IBANS.items()),
+    "(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?",
+)
 
 # Kinds that are reported whatever their context.
 EMAIL = Detector(
@@ -116,7 +128,7 @@ CARD = Detector(
 PHONE = Detector("phone", r"\+[0-9][ ().0-9-]+[0-9]", is_phone_number, 0.8, _PHONE_CUES)
 IBAN = Detector(
     "iban",
-    r"[A-Z](?<![A-Za-z0-9]{2})[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+    "[A-Z](?<![A-Za-z0-9]{2})[A-Z][0-9]{2}(?:" + "|".join(_IBAN_BODIES) + ")(?![A-Za-z0-9])",
     is_iban,
     0.85,
     ("account", "bank", "compte", "cuenta", "iban", "konto"),

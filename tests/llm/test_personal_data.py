@@ -77,6 +77,10 @@ def test_checksums_confirm_and_context_adjusts(spark):
         "GB82 WEST 1234 5698 7654 32": [("iban", 0, 27, 0.85)],
         "IBAN DE89370400440532013000.": [("iban", 5, 27, 1.0)],
         "GB82 WEST 1234 5698 7654 33": [],
+        "ES91 2100 0418 4502 0005 1332 BIC ABCDESMM": [("iban", 0, 29, 0.85)],
+        "BE68539007547034 1200 EUR": [("iban", 0, 16, 0.85)],
+        "AT61 1904 3002 3457 3201 BE68 5390 0754 7034": [("iban", 0, 24, 0.85), ("iban", 25, 44, 0.85)],
+        "BE68 5390 0754 7035 EUR": [],
         "SSN: 123-45-6789": [("ssn", 5, 16, 0.7)],
         "123-45-6789": [],
         "SSN 666-45-6789": [],

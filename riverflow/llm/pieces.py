@@ -23,7 +23,7 @@ from riverflow.llm.suffix_array import TERMINATOR, SuffixArray
 
 SPACE_MARK = "▁"
 DEFAULT_MODEL = "piece_bpe_32k.model"
-LATTICE_BYTES = 1 << 19
+LATTICE_BYTES = 1 << 18
 
 _NEVER = np.iinfo(np.int32).max
 # All stretches are relaxed side by side up to this position; the few that are longer go on edge by edge.

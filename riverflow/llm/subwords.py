@@ -17,7 +17,7 @@ from riverflow.llm.columns import Carried
 from riverflow.llm.pieces import Vocabulary
 
 BATCH_BYTES = 8 << 20
-_IDS_PER_SLAB = 1 << 21
+_IDS_PER_SLAB = 1 << 18
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, *, verify: bool = False, text_column: str = "text") -> DataFrame:
@@ -30,13 +30,18 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, *, verify: bool = False, tex
     not matter. A null text counts as empty, and an empty text has no tokens.
     """
 
+    def in_slabs(texts: pa.Array) -> Iterator[pa.Array]:
+        id_lists = vocabulary.encode(texts)
+        for first, end in _slabs_of(id_lists, _IDS_PER_SLAB):
+            ids = id_lists[first:end]
+            agrees = pc.equal(vocabulary.decode(ids), texts[first:end]) if verify else pa.nulls(len(ids), pa.bool_())
+            yield pa.StructArray.from_arrays([ids, agrees], ["ids", "round_trip"])
+
     @F.arrow_udf("struct<ids: array<int>, round_trip: boolean>")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             for part in text_slices(texts, BATCH_BYTES):
-                ids = vocabulary.encode(part)
-                agrees = pc.equal(vocabulary.decode(ids), part) if verify else pa.nulls(len(part), pa.bool_())
-                yield pa.StructArray.from_arrays([ids, agrees], ["ids", "round_trip"])
+                yield from in_slabs(part)
 
     carried = Carried(docs)
     return carried.restore(
@@ -56,9 +61,13 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, *, ids_column: str = "token_
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for id_lists in batches:
-            offsets = offsets_of(pc.fill_null(pc.list_value_length(id_lists), 0).to_numpy())
-            for first, end in slabs(offsets, _IDS_PER_SLAB):
+            for first, end in _slabs_of(id_lists, _IDS_PER_SLAB):
                 part = id_lists[first:end]
                 yield pc.if_else(part.is_valid(), vocabulary.decode(part), None)
 
     return rows.withColumn("decoded", decoded(F.col(ids_column)))
+
+
+def _slabs_of(id_lists: pa.Array, limit: int) -> Iterator[tuple[int, int]]:
+    """Ranges of whole lists that hold at most ``limit`` ids, unless one list is longer."""
+    return slabs(offsets_of(pc.fill_null(pc.list_value_length(id_lists), 0).to_numpy()), limit)

@@ -75,9 +75,9 @@ def test_results_stay_with_their_rows_when_a_batch_leaves_in_many_parts(spark, l
     monkeypatch.setattr(subwords, "BATCH_BYTES", 500)
     monkeypatch.setattr(subwords, "_IDS_PER_SLAB", 90)
     rows = [(n, prose(n, 5 * n) if n % 7 else None) for n in range(30)]
-    found = decode(encode(documents(spark, rows).coalesce(1), load_vocabulary()), load_vocabulary())
+    found = decode(encode(documents(spark, rows).coalesce(1), load_vocabulary(), verify=True), load_vocabulary())
     ordered = found.toArrow().sort_by("doc_id").to_pydict()
-    assert ordered["decoded"] == [text or "" for _, text in rows]
+    assert ordered["decoded"] == [text or "" for _, text in rows] and all(ordered["round_trip"])
     assert ordered["token_ids"] == library.encode(ordered["decoded"], num_threads=1)
 
 

@@ -20,6 +20,7 @@ from riverflow.jobs.naturalisation import (
 )
 from riverflow.jobs.run import Run
 from riverflow.queries import Options
+from riverflow.sources import text_files
 from riverflow.sources.schemas import SchemaError
 from tests.support import (
     GAUGING,
@@ -256,3 +257,18 @@ def test_validation_counts_and_keeps_the_failing_rows(spark, tmp_path):
     assert len(failed) == 11 and {name: count for name, count in failed.items() if count} == faults
     broken_link = run.store("input_failures").read().where("check_name = 'reach_link'")
     assert rows_of(broken_link, "row") == [('{"reach_id":7,"downstream_id":404,"vertices":[]}',)]
+
+
+def file_kinds(path):
+    return {part.suffix for part in Path(path).rglob("part-*")}
+
+
+def test_long_exports_of_the_main_job_are_gzipped_and_short_ones_are_not(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(text_files, "MAX_PLAIN_ROWS", 61)
+    job = NaturalisationJob(Run(valley(spark), str(tmp_path), RUN_DATE, SETTINGS))
+    exported = job.natural.snapshot.csv_path("natural_flow")
+    gzipped = {part.parent.name for part in tmp_path.rglob("part-*.csv.gz")}
+    assert gzipped == {"flow_estimates.csv", "natural_flow.csv", "site_usage_rate.csv"}
+    read_back = text_files.scan_csv(spark, exported, job.natural.rows().schema)
+    assert_close(rows_of(read_back), expected_natural_flow())
+    assert file_kinds(job.usage.snapshot.csv_path("usage_estimates")) == {".csv"}

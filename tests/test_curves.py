@@ -2,12 +2,13 @@
 
 import calendar
 import random
+import re
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from riverflow.operators import curves
+from riverflow.operators import curves, relational
 from tests.support import assert_same_rows, frame, rows_of
 
 RATES = "wap string, month_end date, rate double"
@@ -80,3 +81,15 @@ def test_summing_curves_equals_summing_their_daily_values(spark):
     days = frame(spark, "site string", [(site,) for site in [*above, "dry"]]).select("site", calendar_days)
     looked_up = curves.curves_on_days(days, summed, "site", "rate")
     assert_same_rows(looked_up, days.join(expected.drop("n"), ["site", "obs_date"], "left"), atol=0)
+
+
+@pytest.mark.parametrize("keys_per_share", [2, 100])
+def test_curves_repeated_for_nested_sites_are_summed_before_a_shuffle(spark, monkeypatch, capsys, keys_per_share):
+    monkeypatch.setattr(relational, "KEYS_PER_SHARE", keys_per_share)
+    segments = segments_of(spark, [(f"w{wap}", month_end(3), 2.0**wap) for wap in range(9)])
+    pairs = [(f"w{wap}", f"s{site}") for site in range(5, 10) for wap in range(site)]
+    summed = curves.sum_curves(segments, frame(spark, "wap string, site string", pairs), "wap", "site", "n")
+    assert rows_of(summed, "site", "early0", "n") == [(f"s{site}", 2**site - 1, site) for site in range(5, 10)]
+    summed.explain()
+    after_repeating = capsys.readouterr().out.partition("Generate explode(_totals")[0].rpartition("Exchange")[2]
+    assert re.search(r"HashAggregate.*functions=\[sum\(", after_repeating)

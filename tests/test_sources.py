@@ -1,8 +1,9 @@
 """Reading inputs, and round trips through every file format."""
 
 import csv
+import gzip
 import math
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 from types import SimpleNamespace
 
 import pytest
@@ -133,3 +134,13 @@ def test_database_tables_get_their_options_and_declared_types(spark):
 def test_few_and_many_keys_select_alike(spark, wanted, kept):
     keys = frame(spark, "id long", [(key,) for key in wanted])
     assert rows_of(keep_keys(spark.range(5), keys, max_listed=2)) == kept
+
+
+def test_a_sheet_of_a_long_export_is_one_gzipped_file_with_every_day(spark, tmp_path):
+    days = [date(1969, 12, 10) + timedelta(n) for n in range(60) if n != 30]
+    rows = [("a", day, None if n == 5 else (n - 8) / 16) for n, day in enumerate(days)]
+    lines = sheets.to_wide(frame(spark, "site string, obs_date date, flow double", rows), "site", ["flow"])
+    sheets.sink_sheets(lines, f"{tmp_path}/sheets", n_rows=text_files.MAX_PLAIN_ROWS + 1)
+    (path,) = tmp_path.glob("sheets/*/*.csv.gz")
+    expected = [f"{day},{'' if flow is None else round(flow, 3)}" for _, day, flow in rows]
+    assert gzip.decompress(path.read_bytes()).decode().splitlines() == ["date,a_flow", *expected]

@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from riverflow import runtime
 from riverflow.sources.folders import CommitLog, Folder
 from riverflow.sources.snapshots import SnapshotStore
 from riverflow.sources.upserts import UpsertTable
@@ -108,3 +109,16 @@ def test_rows_are_overwritten_withdrawn_and_restored(spark, tmp_path):
     assert rows_of(table.read()) == [("x", 2, 2), ("y", 1, 1)]
     table.upsert(tallies(spark, ("x", 1, None)), "c")
     assert rows_of(table.read(site_x)) == [("x", 1, None), ("x", 2, 2)]
+
+
+def test_a_large_load_is_combined_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    def watched(rows):
+        task_sizes.extend(size for (size,) in rows_of(rows.groupBy(F.spark_partition_id()).count(), "count"))
+        return add_up(rows)
+
+    monkeypatch.setattr(runtime, "MAX_RANGE_ROWS", 100)
+    task_sizes, rows = [], [(f"s{site:03d}", day, 1) for site in range(300) for day in (EARLY, LATE)]
+    table = UpsertTable(spark, str(tmp_path), ["site", "day"], partition_key="day")
+    table.merge(frame(spark, "site string, day date, n long", rows * 2).coalesce(1), "all", watched)
+    assert rows_of(table.read()) == [(site, day, 2) for site, day, _ in rows]
+    assert sum(task_sizes) == 1_200 and max(task_sizes) <= 150

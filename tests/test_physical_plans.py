@@ -1,6 +1,7 @@
 """Properties of physical plans on which the jobs' efficiency rests."""
 
 import re
+from datetime import timedelta
 from unittest.mock import Mock
 
 import pytest
@@ -12,8 +13,8 @@ from riverflow.plans import climate, flow_reports, zones
 from riverflow.plans.flow import FlowEstimation
 from riverflow.plans.naturalisation import Naturalisation
 from riverflow.plans.recorders import Recorders
-from tests.support import sample_folder, session_setting
-from tests.valley import SETTINGS, valley
+from tests.support import frame, rows_of, sample_folder, session_setting
+from tests.valley import SETTINGS, START, valley
 
 
 @pytest.fixture
@@ -72,3 +73,16 @@ def test_station_eto_takes_two_shuffles(tables, plan_of):
 def test_spatial_joins_are_equi_joins_on_grid_cells(tables, plan_of):
     for joined in (FlowEstimation(tables).nearby_recorders(), zones.check_site_zones(tables["sites"], tables["zones"])):
         assert any({"_column", "_row"} <= key for key in shuffle_keys(plan_of(joined)))
+
+
+def flows_on(spark, days, flow=float):
+    rows = [("a", START + timedelta(day), flow(day), flow(day)) for day in days]
+    return frame(spark, "flow_site string, obs_date date, flow double, natural_flow double", rows)
+
+
+def test_runs_are_compared_without_shuffling_daily_rows(tables, plan_of):
+    earlier = flows_on(tables.spark, range(70))
+    later = flows_on(tables.spark, range(40, 120), lambda day: float(max(day, 45)))
+    changes = flow_reports.compare_runs(earlier, later)
+    assert not any("obs_date" in key for key in shuffle_keys(plan_of(changes)))
+    assert rows_of(changes) == [("a", 50, 40, 5, 25, 5.0)]

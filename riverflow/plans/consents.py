@@ -1,14 +1,12 @@
 """From consents, restrictions and meters to monthly allocation and usage per abstraction point and use."""
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riverflow.functions import dates
 from riverflow.functions.numeric import finite, or_zero
-from riverflow.operators.relational import POOL, pools_of
-from riverflow.operators.timeseries import consecutive_runs, slot_of
+from riverflow.operators.relational import sum_over_members, with_columns_once
+from riverflow.operators.timeseries import consecutive_runs
 from riverflow.plans.datasets import daily_means, meter_readings
 from riverflow.runtime import materialise, spread
 from riverflow.settings import Settings
@@ -18,6 +16,8 @@ CONSENT_COLUMNS = ("consent_id", "wap", "consent_status", "water_use", "from_dat
 RATES = ("consented_rate", "allowed_rate")
 LEDGER_KEY = ("wap", "water_use", "month_end")
 
+_LONGEST_MONTH = 31
+
 
 def select_consents(consents: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """The distinct consent rows with an accepted status that are in force on some day of the period."""
@@ -93,34 +93,39 @@ def permitted_rates(
 ) -> DataFrame:
     """For each site with consents above it, the vectors ``consented_rate`` and, after restrictions, ``allowed_rate``.
 
-    Volumes are summed as spans of days, mostly whole months, and become daily only in their site's own task.
+    Volumes are summed in monthly rows that have a column per day, so no daily row is shuffled or sorted.
     """
+    per_day, period = F.col("per_day"), settings.period
 
-    def span(first: Column | date, last: Column | date, consented: Column | float, allowed: Column | float) -> Column:
-        values = (F.lit(value) for value in (first, last, consented, allowed))
-        return F.struct(*(value.alias(name) for value, name in zip(values, ("first", "last", *RATES))))
+    def whole_month(in_force: Column) -> Column:
+        n_before, n_after = F.dayofmonth("first") - 1, _LONGEST_MONTH - F.dayofmonth("last")
+        return F.concat(F.array_repeat(F.lit(0.0), n_before), in_force, F.array_repeat(F.lit(0.0), n_after))
 
     def allowed_on(day: Column) -> Column:
-        return span(day, day, 0.0, per_day * F.coalesce(F.map_from_entries("cuts")[day], F.lit(1.0)))
-
-    first, last, per_day, period = F.col("first"), F.col("last"), F.col("per_day"), settings.period
-    day_by_day = F.array_append(F.transform(F.sequence(first, last), allowed_on), span(first, last, per_day, 0.0))
-    parts = F.when(F.array_size("cuts") > 0, day_by_day).otherwise(F.array(span(first, last, per_day, per_day)))
-    pooled, outlets = pools_of(upstream_waps, "wap", "flow_site")
-    spans = _restricted_months(consents, restrictions, settings).join(pooled, "wap").select(*POOL, F.inline(parts))
-
-    sums = [F.sum(name).alias(name) for name in RATES]
-    pools = spans.groupBy(*POOL, "first", "last").agg(*sums)
-    by_site = pools.join(outlets, POOL).groupBy("flow_site", "first", "last").agg(*sums)
-    # An empty span over the whole period gives the vectors a slot for every day.
-    blank = span(period.start, period.end, 0.0, 0.0)
-    blanks = outlets.select("flow_site").distinct().select("*", F.inline(F.array(blank)))
-    slots = F.explode(F.sequence(slot_of("first", period), slot_of("last", period)))
-    days = spread(by_site.unionByName(blanks), "flow_site").withColumn("slot", slots)
-    days = days.where(F.col("slot").between(0, period.n_days - 1)).groupBy("flow_site", "slot").agg(*sums)
-    rates = ((F.col(name) / dates.SECONDS_PER_DAY).alias(name) for name in RATES)
-    in_order = F.sort_array(F.collect_list(F.struct("slot", *rates)))
-    return days.groupBy("flow_site").agg(*(in_order[name].alias(name) for name in RATES))
+        return per_day * F.coalesce(F.map_from_entries("cuts")[day], F.lit(1.0))
+
+    def with_volumes(months: DataFrame) -> DataFrame:
+        consented = F.array_repeat(per_day, dates.days_spanned("first", "last"))
+        cut = F.when(F.array_size("cuts") > 0, F.transform(F.sequence("first", "last"), allowed_on))
+        volumes = dict(zip(RATES, map(whole_month, (consented, F.coalesce(cut, consented)))))
+        return with_columns_once(months, {"month": dates.month_number("first"), **volumes})
+
+    def vector(name: str) -> Column:
+        def rates_in(month: Column) -> Column:
+            rates = F.coalesce(F.col("by_month")[month][name], F.array_repeat(F.lit(0.0), _LONGEST_MONTH))
+            return F.slice(rates, 1, dates.days_in_month(dates.month_start(month)))
+
+        months = F.sequence(*(dates.month_number(F.lit(day)) for day in (period.start, period.end)))
+        return F.slice(F.flatten(F.transform(months, rates_in)), period.start.day, period.n_days)
+
+    days = range(_LONGEST_MONTH)
+    terms = {f"{name}_{day}": F.get(name, day) for name in RATES for day in days}
+    rows = _restricted_months(consents, restrictions, settings).select("wap", "first", "last", "per_day", "cuts")
+    summed = sum_over_members(rows, upstream_waps, "wap", "flow_site", "month", terms, with_volumes)
+    rates = (F.array(*(F.col(f"{name}_{day}") / dates.SECONDS_PER_DAY for day in days)).alias(name) for name in RATES)
+    sites = summed.groupBy("flow_site").agg(F.collect_list(F.struct("month", F.struct(*rates))).alias("entries"))
+    indexed = with_columns_once(sites, {"by_month": F.map_from_entries("entries")})
+    return indexed.select("flow_site", *(vector(name).alias(name) for name in RATES))
 
 
 def monthly_volumes(daily_volumes: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from riverflow import Tables
 from riverflow.jobs.naturalisation import NaturalisationJob
 from riverflow.jobs.run import Run
-from riverflow.plans import climate, flow_reports, zones
+from riverflow.plans import climate, consents, flow_reports, zones
 from riverflow.plans.flow import FlowEstimation
 from riverflow.plans.naturalisation import Naturalisation
 from riverflow.plans.recorders import Recorders
@@ -86,3 +86,9 @@ def test_runs_are_compared_without_shuffling_daily_rows(tables, plan_of):
     changes = flow_reports.compare_runs(earlier, later)
     assert not any("obs_date" in key for key in shuffle_keys(plan_of(changes)))
     assert rows_of(changes) == [("a", 50, 40, 5, 25, 5.0)]
+
+
+def test_permitted_rates_are_summed_without_a_row_per_day(tables, plan_of):
+    upstream = tables["consents"].selectExpr("wap", "'mouth' AS flow_site").distinct()
+    plan = plan_of(consents.permitted_rates(tables["consents"], tables["restrictions"], upstream))
+    assert shuffle_keys(plan)[:2] == [{"flow_site"}, {"_share"}] and "slot#" not in plan

@@ -272,3 +272,14 @@ def test_long_exports_of_the_main_job_are_gzipped_and_short_ones_are_not(spark,
     read_back = text_files.scan_csv(spark, exported, job.natural.rows().schema)
     assert_close(rows_of(read_back), expected_natural_flow())
     assert file_kinds(job.usage.snapshot.csv_path("usage_estimates")) == {".csv"}
+
+
+def test_a_long_wide_export_is_gzipped_and_read_back_without_a_shuffle(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(text_files, "MAX_PLAIN_ROWS", 1_000)
+    measures = (f"abs(hash(id, '{name}')) / 1000 AS {name}" for name in ("flow", "usage_rate", "natural_flow"))
+    natural = spark.range(9_000).selectExpr("'007' AS flow_site", "date_from_unix_date(id) AS obs_date", *measures)
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "20k"):
+        read_back = export_sheets(Run(valley(spark), str(tmp_path)), natural)
+        read_back.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    assert file_kinds(tmp_path) == {".gz"} and rows_of(read_back) == rows_of(natural)

@@ -102,3 +102,12 @@ def test_station_eto_ends_as_the_batch_job_does_after_reissues(spark, deliver):
     assert live.read().count() == 4
     assert_same_rows(live.monthly_values(), monthly)
     assert_same_rows(live.read(), climate.estimate_eto(monthly))
+
+
+def test_only_revised_days_of_provisional_flow_are_stored_as_updates(spark, tmp_path, deliver):
+    deliver(ProvisionalNaturalFlow, readings("007", RECORDER, START, [1]))
+    live = deliver(ProvisionalNaturalFlow, readings("007", RECORDER, START, [3] + [2] * 30))
+    expected = [("007", date(2020, 1, n), 1 + (n == 1), 2.0, TAKES["007"], 2 + TAKES["007"]) for n in range(1, 32)]
+    assert_close(rows_of(live.read()), expected)
+    (updates,) = tmp_path.glob("live/results/updates-*")
+    assert rows_of(spark.read.parquet(str(updates)), "obs_date") == [(START,)]

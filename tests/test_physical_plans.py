@@ -1,5 +1,6 @@
 """Properties of physical plans on which the jobs' efficiency rests."""
 
+import math
 import re
 from datetime import timedelta
 from unittest.mock import Mock
@@ -9,11 +10,11 @@ import pytest
 from riverflow import Tables
 from riverflow.jobs.naturalisation import NaturalisationJob
 from riverflow.jobs.run import Run
-from riverflow.plans import climate, consents, flow_reports, zones
+from riverflow.plans import archive, climate, consents, flow_reports, zones
 from riverflow.plans.flow import FlowEstimation
 from riverflow.plans.naturalisation import Naturalisation
 from riverflow.plans.recorders import Recorders
-from tests.support import frame, rows_of, sample_folder, session_setting
+from tests.support import RECORDER, frame, make_tables, readings, rows_of, sample_folder, session_setting
 from tests.valley import SETTINGS, START, valley
 
 
@@ -92,3 +93,11 @@ def test_permitted_rates_are_summed_without_a_row_per_day(tables, plan_of):
     upstream = tables["consents"].selectExpr("wap", "'mouth' AS flow_site").distinct()
     plan = plan_of(consents.permitted_rates(tables["consents"], tables["restrictions"], upstream))
     assert shuffle_keys(plan)[:2] == [{"flow_site"}, {"_share"}] and "slot#" not in plan
+
+
+def test_only_the_readings_of_a_series_last_day_are_sorted(tables, plan_of):
+    rows = readings("s", RECORDER, START, [9, 2, math.nan]) + readings("s", RECORDER, START, [None, 3])
+    status = archive.series_status(make_tables(tables.spark, daily_values=rows)["daily_values"])
+    _, join, below = plan_of(status).partition("LeftSemi")
+    assert join and "Sort" not in below
+    assert rows_of(status, "n_rows", "n_missing", "last_date", "last_reading") == [(4, 1, START + timedelta(1), 3)]

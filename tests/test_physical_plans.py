@@ -101,3 +101,9 @@ def test_only_the_readings_of_a_series_last_day_are_sorted(tables, plan_of):
     _, join, below = plan_of(status).partition("LeftSemi")
     assert join and "Sort" not in below
     assert rows_of(status, "n_rows", "n_missing", "last_date", "last_reading") == [(4, 1, START + timedelta(1), 3)]
+
+
+def test_monthly_rows_are_shuffled_once_for_the_meters_and_once_for_the_flows(tables, plan_of):
+    assert set(consents.LEDGER_KEY) not in shuffle_keys(plan_of(consents.metered_ledger(tables)))
+    keys = shuffle_keys(plan_of(Naturalisation(tables).natural_flow()))
+    assert {"_share"} in keys and keys.count({"flow_site"}) == 1 and {"wap", "month_end"} not in keys

@@ -10,12 +10,12 @@ import pytest
 from riverflow import Tables
 from riverflow.jobs.naturalisation import NaturalisationJob
 from riverflow.jobs.run import Run
-from riverflow.plans import archive, climate, consents, flow_reports, zones
+from riverflow.plans import archive, climate, consents, flow_reports, regional, zones
 from riverflow.plans.flow import FlowEstimation
 from riverflow.plans.naturalisation import Naturalisation
 from riverflow.plans.recorders import Recorders
 from tests.support import RECORDER, frame, make_tables, readings, rows_of, sample_folder, session_setting
-from tests.valley import SETTINGS, START, valley
+from tests.valley import END, SETTINGS, START, valley
 
 
 @pytest.fixture
@@ -107,3 +107,14 @@ def test_monthly_rows_are_shuffled_once_for_the_meters_and_once_for_the_flows(ta
     assert set(consents.LEDGER_KEY) not in shuffle_keys(plan_of(consents.metered_ledger(tables)))
     keys = shuffle_keys(plan_of(Naturalisation(tables).natural_flow()))
     assert {"_share"} in keys and keys.count({"flow_site"}) == 1 and {"wap", "month_end"} not in keys
+
+
+def test_zones_meet_catchments_before_they_are_repeated_by_month(tables, plan_of):
+    spark, zone = tables.spark, "zone_group string, zone_name string"
+    overlaps = [(None, "x", "a", 1.0, 0.25), ("g", "y", "a", 3.0, 0.75)]
+    overlay = frame(spark, f"{zone}, flow_site string, overlap_m2 double, catchment_share double", overlaps)
+    eto = frame(spark, f"{zone}, month_end date, eto_mm double", [(None, "x", END, 40.0), ("g", "y", END, 80.0)])
+    sizes = frame(spark, "flow_site string, area_m2 double", [("a", 4.0)])
+    runoff = regional.runoff_beside_eto(flows_on(spark, range(32)), sizes, overlay, eto)
+    assert re.search(r"(?s)Generate inline\(months.*Exchange rangepartitioning\(zone.*Join \[zone", plan_of(runoff))
+    assert rows_of(runoff, "n_days", "eto_mm", "eto_coverage") == [(1, None, 0), (31, 70, 1)]

@@ -118,3 +118,12 @@ def test_zones_meet_catchments_before_they_are_repeated_by_month(tables, plan_of
     runoff = regional.runoff_beside_eto(flows_on(spark, range(32)), sizes, overlay, eto)
     assert re.search(r"(?s)Generate inline\(months.*Exchange rangepartitioning\(zone.*Join \[zone", plan_of(runoff))
     assert rows_of(runoff, "n_days", "eto_mm", "eto_coverage") == [(1, None, 0), (31, 70, 1)]
+
+
+def test_long_term_means_read_the_days_once_and_sort_none(tables, plan_of):
+    natural = flows_on(tables.spark, [-2, *range(3), *range(4, 60)])
+    means = flow_reports.long_term_means(natural)
+    plan = plan_of(means)
+    assert plan.count("Scan") == 1 and not re.search(r"Sort \[.*obs_date", plan)
+    assert rows_of(means) == [("a", 1_765 / 60, 7.0)]
+    assert rows_of(flow_reports.low_flows(natural, n_days=41), "n_days", "low_flow") == [(60, 24.0)]

@@ -81,7 +81,7 @@ class FlowEstimation:
         # Both branches below use the catalogue, which is thus made only once.
         spark = self.recorders.catalogue.sparkSession
         needed, _ = together(spark, self._needed_series, lambda: self.recorders.skipped_slots)
-        return self.recorders.complete_among(needed)
+        return self.recorders.complete_among(needed, keep_readings=False)
 
     @cached_property
     def _aligned(self) -> DataFrame:

@@ -77,10 +77,13 @@ class Recorders:
         period = self.settings.period
         return slots_missing_everywhere(self.in_catalogue(calendars(self._readings, SERIES, "reading", period)), period)
 
-    def complete_among(self, series: DataFrame) -> DataFrame:
-        """Those of some catalogued ``series`` whose gaps are all short, with the filled vector ``flow`` added."""
-        limit = self.settings.gap_limit
-        return checkpoint(complete_series(self.observed(series), "reading", "flow", limit, self.skipped_slots))
+    def complete_among(self, series: DataFrame, keep_readings: bool = True) -> DataFrame:
+        """Those of some catalogued ``series`` whose gaps are all short, with the filled vector ``flow`` added.
+
+        Without ``keep_readings`` the unfilled vector is left out, which halves what is stored.
+        """
+        filled = complete_series(self.observed(series), "reading", "flow", self.settings.gap_limit, self.skipped_slots)
+        return checkpoint(filled if keep_readings else filled.drop("reading"))
 
     @cached_property
     def complete(self) -> DataFrame:

@@ -15,10 +15,12 @@ from riverflow.jobs.naturalisation import (
     describe_sheets,
     export_sheets,
     read_delineation,
+    run_flow_estimates,
     run_natural_flow,
     summarise_takes,
 )
 from riverflow.jobs.run import Run
+from riverflow.plans.flow import FlowEstimation
 from riverflow.queries import Options
 from riverflow.sources import text_files
 from riverflow.sources.schemas import SchemaError
@@ -283,3 +285,11 @@ def test_a_long_wide_export_is_gzipped_and_read_back_without_a_shuffle(spark, tm
         read_back.explain()
     assert "Exchange hashpartitioning" not in capsys.readouterr().out
     assert file_kinds(tmp_path) == {".gz"} and rows_of(read_back) == rows_of(natural)
+
+
+def test_the_flow_stage_stores_one_vector_per_recorder_and_reuses_a_gzipped_export(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(text_files, "MAX_PLAIN_ROWS", 61)
+    run = Run(valley(spark), str(tmp_path), RUN_DATE, SETTINGS)
+    assert FlowEstimation(run.tables, SETTINGS).complete_recorders.columns == ["site_id", "flow"]
+    assert file_kinds(run_flow_estimates(run).snapshot.csv_path("flow_estimates")) == {".gz"}
+    assert run_flow_estimates(run).reused

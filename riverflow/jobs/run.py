@@ -123,9 +123,9 @@ class Run:
         """Publish a table under the run date, in place of any earlier one, and return the saved copy."""
         return self.store(name).save(df, self.run_date)
 
-    def save_csv(self, name: str, df: DataFrame) -> str:
-        """Publish headed CSV in the same way, and return its path."""
-        return self.store(name).write(self.run_date, lambda out: out.add_csv(name, df)).csv_path(name)
+    def save_csv(self, name: str, df: DataFrame, n_rows: int = 0) -> str:
+        """Publish headed CSV in the same way, gzipped if ``n_rows`` says that it is long, and return its path."""
+        return self.store(name).write(self.run_date, lambda out: out.add_csv(name, df, n_rows=n_rows)).csv_path(name)
 
     def save_layer(self, name: str, features: DataFrame) -> Layer:
         """Publish a map layer in the same way, and return the saved copy."""

@@ -12,6 +12,7 @@ from riverflow.jobs.naturalisation import (
     export_sheets,
     run_natural_flow,
 )
+from riverflow.operators.curves import count_days
 from riverflow.plans import consents, flow_reports, regional, rivers, usage_reports
 from riverflow.plans.naturalisation import Naturalisation, site_daily_rates, wap_daily_rates
 from riverflow.queries import Options
@@ -65,8 +66,9 @@ def wap_daily_rate(spark: SparkSession, data_dir: str, options: Options = Option
 
 def site_usage_rate(spark: SparkSession, data_dir: str, options: Options = Options()) -> DataFrame:
     """The total daily take above each requested site, also exported as CSV."""
-    rates = site_daily_rates(_study(spark, data_dir, options).site_curves)
-    options.run(spark, data_dir).save_csv("site_usage_rate", rates)
+    curves = _study(spark, data_dir, options).site_curves
+    rates = site_daily_rates(curves)
+    options.run(spark, data_dir).save_csv("site_usage_rate", rates, n_rows=count_days(curves))
     return rates
 
 

@@ -22,12 +22,14 @@ from riverflow.jobs.naturalisation import (
 from riverflow.jobs.run import Run
 from riverflow.plans.flow import FlowEstimation
 from riverflow.queries import Options
+from riverflow.queries.natural_flow import site_usage_rate
 from riverflow.sources import text_files
 from riverflow.sources.schemas import SchemaError
 from tests.support import (
     GAUGING,
     RECORDER,
     assert_close,
+    assert_same_rows,
     csv_rows,
     frame,
     instant,
@@ -293,3 +295,11 @@ def test_the_flow_stage_stores_one_vector_per_recorder_and_reuses_a_gzipped_expo
     assert FlowEstimation(run.tables, SETTINGS).complete_recorders.columns == ["site_id", "flow"]
     assert file_kinds(run_flow_estimates(run).snapshot.csv_path("flow_estimates")) == {".gz"}
     assert run_flow_estimates(run).reused
+
+
+def test_a_long_export_of_daily_takes_is_gzipped_and_whole(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(text_files, "MAX_PLAIN_ROWS", 1_000)
+    rates = site_usage_rate(spark, sample_folder("sf0.001"), Options(results=str(tmp_path)))
+    (exported,) = tmp_path.glob("site_usage_rate/*/*/site_usage_rate.csv")
+    assert file_kinds(exported) == {".gz"}
+    assert_same_rows(text_files.scan_csv(spark, str(exported), rates.schema), rates, atol=0)

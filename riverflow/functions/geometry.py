@@ -121,11 +121,13 @@ def convex_contains(corners: ColumnOrName, slack: float = 0.0) -> Column:
     """True if ``x``, ``y`` is inside anticlockwise convex ``corners``, or at most ``slack`` outside; never null."""
     corners, x, y = as_column(corners), F.col("x"), F.col("y")
 
-    def is_left(a: Column, b: Column) -> Column:
-        return turn(a, b, x, y) >= -slack * norm(b["x"] - a["x"], b["y"] - a["y"])
+    def is_left(i: Column) -> Column:
+        a, b = corners[i - 1], corners[i % F.size(corners)]
+        side = turn(a, b, x, y)
+        return (side >= 0) | (side >= -slack * norm(b["x"] - a["x"], b["y"] - a["y"]))
 
-    sides = _per_edge(F.concat(corners, F.slice(corners, 1, 1)), is_left)
-    return F.coalesce(F.array_min(sides), F.lit(False))
+    inside = F.when(F.size(corners) > 0, F.forall(F.sequence(F.lit(1), F.size(corners)), is_left))
+    return F.coalesce(inside, F.lit(False))
 
 
 def well_known_text(geometry: ColumnOrName, kind: str) -> Column:

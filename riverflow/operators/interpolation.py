@@ -15,7 +15,8 @@ go on into a crowded view. So the triangles are exact at any distance. Stations
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -38,6 +39,7 @@ STATIONS_PER_HULL = 1_000_000
 
 _TILE = ["_level", "_column", "_row"]
 _LEVELS_PER_PASS = 8
+_ROWS_PER_BATCH = 2_000
 # Below this many levels, coordinates no longer have the digits to tell tiles apart.
 _MAX_DEPTH = 48
 _ON_HULL = 1e-12
@@ -147,6 +149,14 @@ def _quadtree(stations: DataFrame, extent: float, stations_per_tile: int) -> _Qu
     raise ValueError(f"more than {stations_per_tile} stations lie too close to be told apart; round their positions")
 
 
+def _runs(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """The batches cut wherever one of the ``keys``, which are not null, changes."""
+    for batch in filter(len, batches):
+        columns = (batch[name].to_numpy(zero_copy_only=False) for name in keys)
+        changes = np.flatnonzero(np.any([column[1:] != column[:-1] for column in columns], axis=0)) + 1
+        yield from (batch.slice(start, stop - start) for start, stop in pairwise([0, *changes, len(batch)]))
+
+
 def _per_tile(
     points: DataFrame,
     targets: DataFrame,
@@ -157,8 +167,23 @@ def _per_tile(
 ) -> DataFrame:
     """Apply ``work`` to each tile's ``points``: its stations, and its ``targets``, which have no value yet.
 
-    A tile with more than ``limit`` targets is dealt in shares, each with all its stations.
+    A tile with more than ``limit`` targets is dealt in shares, each with all its stations. Tiles are small and many,
+    so they reach Python in common batches rather than one by one.
     """
+    group = [*keys, "_share"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done, n_done = [], 0
+        for _, parts in groupby(_runs(batches, group), lambda part: [part[name][0].as_py() for name in group]):
+            if len(result := work(pa.Table.from_batches(parts))):
+                done.append(result)
+                n_done += len(result)
+            if n_done >= _ROWS_PER_BATCH:
+                yield from pa.concat_tables(done).combine_chunks().to_batches()
+                done, n_done = [], 0
+        if done:
+            yield from pa.concat_tables(done).combine_chunks().to_batches()
+
     is_target = F.isnull("_value")
     counts = targets.groupBy(*keys).agg(F.ceil(F.count("*") / limit).alias("_n_shares"))
     overfull = materialise(counts.where(F.col("_n_shares") > 1), "overfull-tiles")
@@ -166,7 +191,7 @@ def _per_tile(
     own = F.pmod(F.xxhash64(*targets.columns), n_shares)
     first, last = F.when(is_target, own).otherwise(0), F.when(is_target, own).otherwise(n_shares - 1)
     shares = _each(salted_join(points, overfull, keys, "left"), "_share", first, last)
-    return spread(shares, *keys, "_share").groupBy(*keys, "_share").applyInArrow(work, schema)
+    return spread(shares.dropna(subset=group), *group).sortWithinPartitions(*group).mapInArrow(run, schema)
 
 
 def _local(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -10,6 +10,7 @@ import pytest
 from riverflow import Tables
 from riverflow.jobs.naturalisation import NaturalisationJob
 from riverflow.jobs.run import Run
+from riverflow.operators import interpolation
 from riverflow.plans import archive, climate, consents, flow_reports, regional, zones
 from riverflow.plans.flow import FlowEstimation
 from riverflow.plans.naturalisation import Naturalisation
@@ -127,3 +128,14 @@ def test_long_term_means_read_the_days_once_and_sort_none(tables, plan_of):
     assert plan.count("Scan") == 1 and not re.search(r"Sort \[.*obs_date", plan)
     assert rows_of(means) == [("a", 1_765 / 60, 7.0)]
     assert rows_of(flow_reports.low_flows(natural, n_days=41), "n_days", "low_flow") == [(60, 24.0)]
+
+
+def test_small_tiles_share_batches_and_each_is_still_worked_whole(tables, plan_of):
+    def size_of(rows):
+        return rows.group_by("tile").aggregate([("id", "count")])
+
+    points = tables.spark.range(200).selectExpr("id", "id % 40 AS tile", "double(NULL) AS _value")
+    with session_setting(tables.spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "7"):
+        sizes = interpolation._per_tile(points, points, ["tile"], size_of, "tile long, id_count long", limit=100)
+        assert "FlatMapGroups" not in plan_of(sizes)
+        assert rows_of(sizes) == [(tile, 5) for tile in range(40)]

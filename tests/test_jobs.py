@@ -5,6 +5,7 @@ from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from riverflow import Box, Period, Plausibility, Settings
@@ -303,3 +304,12 @@ def test_a_long_export_of_daily_takes_is_gzipped_and_whole(spark, tmp_path, monk
     (exported,) = tmp_path.glob("site_usage_rate/*/*/site_usage_rate.csv")
     assert file_kinds(exported) == {".gz"}
     assert_same_rows(text_files.scan_csv(spark, str(exported), rates.schema), rates, atol=0)
+
+
+def test_stored_days_and_their_revisions_are_packed_with_zstandard(spark, tmp_path):
+    store = archive.DailyValueStore(spark, str(tmp_path))
+    for name, values in (("first", [1, 5]), ("second", [3])):
+        store.merge(make_tables(spark, daily_values=readings("s", RECORDER, END, values))["daily_values"], name)
+    assert rows_of(store.read(), "reading", "n_readings") == [(2, 2), (5, 1)]
+    codecs = [pq.read_metadata(part).row_group(0).column(0).compression for part in tmp_path.rglob("*.parquet")]
+    assert codecs == ["ZSTD"] * 4

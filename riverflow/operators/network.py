@@ -17,6 +17,7 @@ the longest path even if the tiles say nothing. There is no depth limit, and loo
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -33,6 +34,8 @@ BLOCK_ROWS = 1_000_000
 TILE = ("tile_x", "tile_y")
 
 _TILE_BITS_PER_LEVEL = 3
+# A block of this size takes in no further tile. Tiles share few links, so that would only cost memory.
+_AMPLE_ROWS = 50_000
 
 
 class _Combination(NamedTuple):
@@ -54,6 +57,22 @@ def end_paths(links: DataFrame, ending: Column) -> DataFrame:
     return links.withColumns({"ending": ending, "target": target})
 
 
+def _blocks(batches: Iterable[pd.DataFrame], block_rows: int) -> Iterator[pd.DataFrame]:
+    """Regroup rows in order of ``_tile`` into blocks whose size follows the tiles, not the task's whole input."""
+    held, n_held, last_tile = [], 0, None
+    for batch in batches:
+        tiles = batch.pop("_tile").to_numpy()
+        cuts = {*range(0, len(batch), block_rows), *np.searchsorted(tiles, tiles[::-_AMPLE_ROWS]), len(batch)}
+        for start, stop in pairwise(sorted(cuts)):
+            if n_held + stop - start > block_rows or (n_held >= _AMPLE_ROWS and tiles[start] != last_tile):
+                block, held, n_held = pd.concat(held, ignore_index=True), [], 0
+                yield block
+            held.append(batch.iloc[start:stop])
+            n_held, last_tile = n_held + stop - start, tiles[stop - 1]
+    if held:
+        yield pd.concat(held, ignore_index=True)
+
+
 def _per_block(
     nodes: DataFrame,
     work: Callable[[pd.DataFrame], Iterable[pd.DataFrame]],
@@ -64,21 +83,12 @@ def _per_block(
     """Apply ``work`` to blocks of at most ``block_rows`` nearby nodes. A crowded tile is split."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, n_held = [], 0
-        for batch in batches:
-            for start in range(0, len(batch), block_rows):
-                rows = batch.iloc[start : start + block_rows]
-                if n_held + len(rows) > block_rows:
-                    yield from work(pd.concat(held, ignore_index=True))
-                    held, n_held = [], 0
-                held.append(rows)
-                n_held += len(rows)
-        if held:
-            yield from work(pd.concat(held, ignore_index=True))
+        for block in _blocks(batches, block_rows):
+            yield from work(block)
 
     tile = F.xxhash64(*(F.shiftright(name, min(level * _TILE_BITS_PER_LEVEL, 63)) for name in TILE))
     nearby = nodes.withColumn("_tile", tile).hint("rebalance", "_tile").sortWithinPartitions("_tile")
-    return nearby.drop("_tile").mapInPandas(run, schema)
+    return nearby.mapInPandas(run, schema)
 
 
 def _local_links(block: pd.DataFrame) -> np.ndarray:

@@ -10,7 +10,7 @@ import pytest
 from riverflow import Tables
 from riverflow.jobs.naturalisation import NaturalisationJob
 from riverflow.jobs.run import Run
-from riverflow.operators import interpolation
+from riverflow.operators import interpolation, network
 from riverflow.plans import archive, climate, consents, flow_reports, regional, zones
 from riverflow.plans.flow import FlowEstimation
 from riverflow.plans.naturalisation import Naturalisation
@@ -139,3 +139,12 @@ def test_small_tiles_share_batches_and_each_is_still_worked_whole(tables, plan_o
         sizes = interpolation._per_tile(points, points, ["tile"], size_of, "tile long, id_count long", limit=100)
         assert "FlatMapGroups" not in plan_of(sizes)
         assert rows_of(sizes) == [(tile, 5) for tile in range(40)]
+
+
+def test_a_task_with_many_small_tiles_holds_only_some_at_a_time_and_splits_none(spark):
+    def size_of(block):
+        yield block.head(1).assign(size=len(block))[["size"]]
+
+    nodes = spark.range(700_000).selectExpr("id AS node", "id DIV 70 AS tile_x", "0L AS tile_y")
+    sizes = [size for (size,) in rows_of(network._per_block(nodes, size_of, "size long", 0, network.BLOCK_ROWS))]
+    assert sum(sizes) == 700_000 and max(sizes) < 110_000 and not any(size % 70 for size in sizes)

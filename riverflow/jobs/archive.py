@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from riverflow.jobs.run import Run
 from riverflow.plans import archive
-from riverflow.runtime import materialise
+from riverflow.runtime import materialise, with_open_partitions
 from riverflow.sources.schemas import SCHEMAS
 from riverflow.sources.snapshots import Snapshot, SnapshotStore
 from riverflow.sources.text_files import scan_csv
@@ -23,7 +23,8 @@ def ingest_delivery(run: Run, path: str, name: str) -> DataFrame:
     ``status=accepted``, and all others to ``status=quarantined`` with the reason in ``outcome``.
     """
     run.tables.check("sites", "dataset_types")
-    lines = scan_csv(run.spark, path, SCHEMAS["daily_values"], keep_malformed_in="raw_line", multiline=False)
+    spark = with_open_partitions(run.spark, 2)
+    lines = scan_csv(spark, path, SCHEMAS["daily_values"], keep_malformed_in="raw_line", multiline=False)
     judged = archive.judge_lines(lines, run.tables["sites"], run.tables["dataset_types"])
     status = F.when(F.col("outcome") == "accepted", "accepted").otherwise("quarantined")
 

@@ -57,6 +57,21 @@ def mark_known(df: DataFrame, column: str, keys: DataFrame, flag: str) -> DataFr
     return salted_join(df, known, [column], "left").select(*df.columns, F.isnotnull(flag).alias(flag))
 
 
+def mark_mostly_known(df: DataFrame, column: str, keys: DataFrame, flag: str) -> DataFrame:
+    """Like :func:`mark_known`, for a long ``df`` whose values repeat and are mostly among the ``keys``.
+
+    If the keys are too many to broadcast, one more pass over ``column`` finds the distinct values that they lack, and
+    the rows are matched with those instead. Rows are shuffled only if the unknown values are too many as well.
+    """
+    keys = keys.toDF(column)
+    if fits_broadcast(keys.withColumn(flag, F.lit(True))):
+        return mark_known(df, column, keys, flag)
+    unknown = df.select(column).where(F.isnotnull(column)).distinct().join(keys, column, "left_anti")
+    # Many tiny files would make a short list look too large to broadcast.
+    unknown = materialise(unknown.hint("rebalance"), "unknown-keys")
+    return mark_known(df, column, unknown, flag).withColumn(flag, F.isnotnull(column) & ~F.col(flag))
+
+
 def pools_of(members: DataFrame, key: str, total: str) -> DataFrame:
     """Pool the keys that the distinct pairs in ``members`` assign to the same totals, and return each key's ``POOL``.
 

@@ -1,7 +1,8 @@
 """Summaries and upkeep of the archive of raw daily values.
 
 One site may file a large share of all readings. They are therefore reduced by partial aggregation or with
-mergeable sketches, and where raw lines must be joined by site, the join is salted.
+mergeable sketches. The sites of raw lines are looked up once each, and where the lines must still be shuffled by
+site, the join is salted.
 """
 
 from collections.abc import Sequence
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from riverflow.functions.dates import utc_date, water_year
 from riverflow.functions.numeric import finite, is_finite
-from riverflow.operators.relational import mark_known
+from riverflow.operators.relational import mark_known, mark_mostly_known
 from riverflow.runtime import fits_broadcast, materialise
 
 SERIES = ("site_id", "dataset_id")
@@ -89,8 +90,8 @@ def judge_lines(lines: DataFrame, sites: DataFrame, dataset_types: DataFrame) ->
 
     ``raw_line`` is not null where a field did not parse.
     """
-    known = mark_known(lines, "dataset_id", dataset_types.select("dataset_id"), "has_dataset")
-    known = mark_known(known, "site_id", sites.select("site_id"), "has_site")
+    known = mark_mostly_known(lines, "site_id", sites.select("site_id"), "has_site")
+    known = mark_known(known, "dataset_id", dataset_types.select("dataset_id"), "has_dataset")
     outcome = (
         F.when(F.isnotnull("raw_line") | F.isnull("obs_date") | F.isnull("loaded_at"), "malformed")
         .when(~F.col("has_dataset"), "unknown_dataset")

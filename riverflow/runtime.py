@@ -79,6 +79,20 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def with_open_partitions(spark: SparkSession, n_partitions: int) -> SparkSession:
+    """A session with the same settings, whose tasks write to so many partitions of a table side by side.
+
+    Otherwise each task first sorts all its rows by partition, and spills them. ``spark`` itself is left as it is,
+    because other jobs may be writing through it.
+    """
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    # Spark goes back to sorting as soon as this many files are open.
+    session.conf.set("spark.sql.maxConcurrentOutputFileWriters", n_partitions + 1)
+    return session
+
+
 def task_count(spark: SparkSession) -> int:
     """How many partitions keep the whole cluster busy."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
